@@ -1,18 +1,30 @@
-"""Comparing results, and opening a folder of tables in DuckDB."""
+"""Building small tables, querying them in DuckDB, and comparing results."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from wellstead.schema import DELIVERIES, REGISTRY, REMOVALS, REVISIONS, WAREHOUSE_TABLES
+from wellstead.schema import DELIVERIES, REGISTRY, REMOVALS, REVISIONS, WAREHOUSE_TABLES, Table
 
 ALL_TABLES = (*WAREHOUSE_TABLES, REGISTRY, DELIVERIES, REVISIONS, REMOVALS)
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -72,3 +84,51 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def write_table(path: Path, table: Table, rows: Sequence[tuple]) -> None:
+    """Write one Parquet file. A row that stops short has null in the remaining columns."""
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in table.dtypes)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(table.columns, r)) for r in rows], schema), path)
+
+
+def write_tables(
+    folder: Path, tables: Mapping[Table, Sequence[tuple]], leave_out: Table | None = None
+) -> str:
+    """Write a plain folder of all tables; those that are not given are empty."""
+    for table in set(ALL_TABLES) - {leave_out}:
+        write_table(folder / f"{table.name}.parquet", table, tables.get(table, []))
+    return str(folder)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was run."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def metres_between(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Haversine distances from each latitude, longitude row of ``a`` to each one of ``b``."""
+    (lat_a, lon_a), (lat_b, lon_b) = np.radians(a).T[:, :, None], np.radians(b).T[:, None, :]
+    sideways = np.cos(lat_a) * np.cos(lat_b) * np.sin((lon_a - lon_b) / 2) ** 2
+    half_chord = np.sqrt(np.sin((lat_a - lat_b) / 2) ** 2 + sideways)
+    return 2 * 6_371_000 * np.arcsin(np.minimum(half_chord, 1))
+
+
+def components_of(nodes: Iterable, links: Iterable[tuple]) -> dict:
+    """The lowest node that each node can reach, by flood fill."""
+    neighbours = defaultdict(list)
+    for a, b in links:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    component = {}
+    for start in sorted(nodes):
+        waiting = [start]
+        while waiting:
+            if (node := waiting.pop()) not in component:
+                component[node] = start
+                waiting += neighbours[node]
+    return component

@@ -50,7 +50,7 @@ def census(spark: SparkSession, outputs: Mapping[str, DataFrame], label: str) ->
 
 def tables_of(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> dict:
     """The warehouse's tables by name."""
-    return {table.name: warehouse.read(table.name) for table in tables}
+    return {table.name: warehouse.read(table) for table in tables}
 
 
 def load_changes(before: Warehouse, after: Warehouse, loaded_keys: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def dangling_rows(warehouse: Warehouse) -> DataFrame:
     """Each stored row once for every foreign key of it that points to no row."""
     findings = (
         constraints.check_foreign_key(
-            warehouse.read(key.child.name), warehouse.read(key.parent.name), key.parent.id
+            warehouse.read(key.child), warehouse.read(key.parent), key.parent.id
         ).selectExpr(
             f"'{key.name}' AS constraint_name",
             f"{key.child.id} AS row_id",
@@ -103,7 +103,7 @@ def constraint_summary(warehouse: Warehouse) -> DataFrame:
 
     findings = []
     for table in WAREHOUSE_TABLES:
-        rows = warehouse.read(table.name)
+        rows = warehouse.read(table)
         for key in ((table.id,), table.natural_key):
             repeats = constraints.check_unique(rows, key, F.min(table.id).alias("first_id"))
             findings.append(finding(table, repeats, f"'unique({', '.join(key)})'", "first_id"))
@@ -112,7 +112,7 @@ def constraint_summary(warehouse: Warehouse) -> DataFrame:
     strays = constraints.check_ranges(warehouse.wells, COORDINATE_RANGES)
     findings.append(finding(WELL, strays, "constraint_name", WELL.id))
     for key in FOREIGN_KEYS:
-        child, parent = warehouse.read(key.child.name), warehouse.read(key.parent.name)
+        child, parent = warehouse.read(key.child), warehouse.read(key.parent)
         dangling = constraints.check_foreign_key(child, parent, key.parent.id)
         findings.append(finding(key.child, dangling, f"'{key.name}'", key.child.id))
     return (

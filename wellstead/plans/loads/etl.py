@@ -103,7 +103,7 @@ def run_etl(
     if apply_schema:
         own_states = read_parquet_input(spark, inputs.states, STATE) if inputs.states else None
         create_warehouse(warehouse, own_states)
-    if absent := [table.name for table in WAREHOUSE_TABLES if table.name not in warehouse]:
+    if absent := [table.name for table in WAREHOUSE_TABLES if table not in warehouse]:
         raise LookupError(f"{warehouse_dir} lacks {', '.join(absent)}; apply the schema first.")
 
     def load_fact() -> DataFrame:

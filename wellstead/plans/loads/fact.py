@@ -45,7 +45,7 @@ def delivered_fact_rows(delivered: DataFrame, states: DataFrame) -> DataFrame:
 def merge_into_fact(warehouse: Warehouse, batch: DataFrame) -> None:
     """Write the fact with ``batch`` upserted, sorted within files for readers of one state."""
     merged = upsert(warehouse.fact, batch, FACT, INSERT_ORDER)
-    warehouse.replace(FACT.name, merged.sortWithinPartitions(*FACT.natural_key))
+    warehouse.replace(FACT, merged.sortWithinPartitions(*FACT.natural_key))
 
 
 def load_volumes(warehouse: Warehouse, paired: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def create_and_seed_warehouse(
 ) -> DataFrame:
     """Start an otherwise empty warehouse from the stored states and the US ones; gives the states."""
     root = output_folder(spark, out_dir)
-    warehouse = Warehouse(spark, data_dir).branch(root, only=[STATE.name])
+    warehouse = Warehouse(spark, data_dir).branch(root, only=[STATE])
     create_warehouse(warehouse)
     warehouse.commit()
     register_county_view(warehouse)
@@ -134,7 +134,7 @@ def _extend(spark: SparkSession, data_dir: str, out_dir: str | None, dimension:
         lambda: wells.report_unknown_states(warehouse, raw),
     )
     warehouse.commit()
-    return warehouse.read(dimension.name)
+    return warehouse.read(dimension)
 
 
 def extend_operator_dimension(

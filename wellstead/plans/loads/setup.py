@@ -70,24 +70,24 @@ def create_warehouse(warehouse: Warehouse, own_states: DataFrame | None = None)
     ``own_states``, in the form of ``dim_state``, takes the place of the US states in a new
     warehouse.
     """
-    is_new = STATE.name not in warehouse
+    is_new = STATE not in warehouse
     for table in WAREHOUSE_TABLES:
-        warehouse.create(table.name, table.ddl)
+        warehouse.create(table)
     if own_states is None:
         seed_states(warehouse)
     elif is_new:
-        warehouse.append(STATE.name, own_states)
+        warehouse.append(STATE, own_states)
 
 
 def seed_states(warehouse: Warehouse) -> None:
     """Add the US states whose codes are not stored yet, with ids in the order of their names."""
     listed = pa.table({"state_code": list(US_STATES), "state_name": list(US_STATES.values())})
     standard = warehouse.spark.createDataFrame(listed)
-    warehouse.append(STATE.name, insert_first_wins(warehouse.states, standard, STATE, ["state_name"]))
+    warehouse.append(STATE, insert_first_wins(warehouse.states, standard, STATE, ["state_name"]))
 
 
 def register_views(warehouse: Warehouse) -> None:
     """Let ``spark.sql`` query every table by its name, and the county view."""
-    for name in warehouse.layouts:
-        warehouse.read(name).createOrReplaceTempView(name)
+    for name, layout in warehouse.layouts.items():
+        warehouse.read(layout.table).createOrReplaceTempView(name)
     register_county_view(warehouse)

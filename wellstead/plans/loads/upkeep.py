@@ -13,12 +13,12 @@ from wellstead.plans.loads.wells import ineligibility
 from wellstead.plans.registry.cleaning import DESCRIPTION
 from wellstead.plans.wells.directory import stored_directory
 from wellstead.runtime import checkpoint, concurrently
-from wellstead.schema import STATE, STATUS, WELL, WELL_DIMENSIONS
+from wellstead.schema import STATE, STATUS, WELL, WELL_DIMENSIONS, Table
 from wellstead.sources.warehouse import Warehouse
 
 
-def _replace_all(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
-    writes = (partial(warehouse.replace, name, rows) for name, rows in tables.items())
+def _replace_all(warehouse: Warehouse, tables: dict[Table, DataFrame]) -> None:
+    writes = (partial(warehouse.replace, table, rows) for table, rows in tables.items())
     concurrently(warehouse.spark, *writes)
 
 
@@ -31,16 +31,16 @@ def delete_states(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     }
     outcomes = checkpoint(delete_restrict(warehouse.states, requests, STATE.id, children))
     deleted = outcomes.where("outcome = 'deleted'")
-    warehouse.replace(STATE.name, warehouse.states.join(deleted, STATE.id, "left_anti"))
+    warehouse.replace(STATE, warehouse.states.join(deleted, STATE.id, "left_anti"))
     return outcomes
 
 
 def delete_members(warehouse: Warehouse, requests: DataFrame) -> None:
     """Delete the requested counties, operators and statuses; their wells stay, without them."""
-    tables = {WELL.name: warehouse.wells}
+    tables = {WELL: warehouse.wells}
     for dimension in WELL_DIMENSIONS:
-        tables[dimension.name], tables[WELL.name] = delete_set_null(
-            warehouse.read(dimension.name), requests, dimension.id, tables[WELL.name]
+        tables[dimension], tables[WELL] = delete_set_null(
+            warehouse.read(dimension), requests, dimension.id, tables[WELL]
         )
     _replace_all(warehouse, tables)
 
@@ -54,7 +54,7 @@ def merge_statuses(warehouse: Warehouse) -> DataFrame:
     wells = lookup(warehouse.wells, repeats, "status_id")
     repointed = wells.withColumn("status_id", F.coalesce("new_status_id", "status_id"))
     merged = statuses.join(repeats, "status_id", "left_anti")
-    _replace_all(warehouse, {STATUS.name: merged, WELL.name: repointed})
+    _replace_all(warehouse, {STATUS: merged, WELL: repointed})
     return wells.where("new_status_id IS NOT NULL").selectExpr(
         "well_id", "status_id AS old_status_id", "new_status_id", "status_desc"
     )

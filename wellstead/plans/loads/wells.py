@@ -52,8 +52,8 @@ def extend_dimension(warehouse: Warehouse, dimension: Table, records: DataFrame)
     name = dimension.natural_key[-1]
     naming = records.where(F.isnotnull("state_id") & is_filled(name))
     members = naming.select(*dimension.natural_key, *SOURCE_ORDER)
-    new = insert_first_wins(warehouse.read(dimension.name), members, dimension, SOURCE_ORDER)
-    warehouse.append(dimension.name, new)
+    new = insert_first_wins(warehouse.read(dimension), members, dimension, SOURCE_ORDER)
+    warehouse.append(dimension, new)
 
 
 def extend_dimensions(warehouse: Warehouse, records: DataFrame) -> None:
@@ -65,7 +65,7 @@ def extend_dimensions(warehouse: Warehouse, records: DataFrame) -> None:
 def resolve_foreign_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Add the operator, status and county ids. A name without a member gives null."""
     for dimension in WELL_DIMENSIONS:
-        members = warehouse.read(dimension.name).where(is_filled(dimension.natural_key[-1]))
+        members = warehouse.read(dimension).where(is_filled(dimension.natural_key[-1]))
         if dimension is STATUS:
             # Older warehouses hold a description several times; the newest row is the one in use.
             members = members.groupBy(*STATUS.natural_key).agg(F.max(STATUS.id).alias(STATUS.id))
@@ -131,7 +131,7 @@ def load_registry(
     rejected = rejected_records(with_cells, new_wells)
     concurrently(
         spark,
-        lambda: warehouse.append(WELL.name, resolve_foreign_keys(warehouse, new_wells)),
+        lambda: warehouse.append(WELL, resolve_foreign_keys(warehouse, new_wells)),
         lambda: set_aside(rejected, warehouse.root, "rejected_records"),
     )
     return records

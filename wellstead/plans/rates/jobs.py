@@ -47,7 +47,7 @@ def production_monthly(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    include: Collection[str] | None = None,
+    include: Collection[str] = (),
 ) -> DataFrame:
     """Oil and gas per delivery, area and month; faulty deliveries are set aside whole."""
     deliveries = read_input(spark, data_dir, DELIVERIES)

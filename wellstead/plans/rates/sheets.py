@@ -74,7 +74,7 @@ def split_sheet(text: Column) -> Column:
     return _once(F.transform(lines, lambda line: F.split(line, ",")), structure)
 
 
-def read_rates(text: Column, include: Collection[str] | None = None) -> Column:
+def read_rates(text: Column, include: Collection[str] = ()) -> Column:
     """A file's rates and its ``fault``, as a struct that is never null.
 
     ``months`` has an entry per data line and ``areas`` one per kept column; ``rates`` holds a

@@ -26,7 +26,7 @@ def rate_files(deliveries: DataFrame, products: Collection[str] = PRODUCTS) -> D
     return spread(deliveries, "delivery_id").select("delivery_id", F.inline(F.array(*files)))
 
 
-def parse_files(files: DataFrame, include: Collection[str] | None = None) -> DataFrame:
+def parse_files(files: DataFrame, include: Collection[str] = ()) -> DataFrame:
     """Each file with its ``months``, ``areas``, ``rates`` and ``fault`` in the place of its text."""
     # As the output of a generator, the parse is not repeated by filters on its fields.
     parsed = F.inline(F.array(read_rates(F.col("text"), include)))
@@ -54,7 +54,7 @@ def refused_files(parsed_files: DataFrame) -> DataFrame:
     return refused.select("delivery_id", "product", "fault")
 
 
-def parse_deliveries(deliveries: DataFrame, include: Collection[str] | None = None) -> DataFrame:
+def parse_deliveries(deliveries: DataFrame, include: Collection[str] = ()) -> DataFrame:
     """Each delivery with its files read into the structs ``oil`` and ``gas``."""
     both = F.transform(F.array("oil_csv", "gas_csv"), lambda text: read_rates(text, include))
     parsed = spread(deliveries, "delivery_id").withColumn("files", F.explode(F.array(both)))
@@ -113,7 +113,7 @@ def paired_volumes(parsed: DataFrame) -> DataFrame:
 def accept_deliveries(
     deliveries: DataFrame,
     out_dir: str,
-    include: Collection[str] | None = None,
+    include: Collection[str] = (),
     strict: bool = False,
 ) -> DataFrame:
     """The paired volumes of the sound deliveries; the others are set aside under ``out_dir``.

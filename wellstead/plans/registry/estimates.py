@@ -49,7 +49,8 @@ def dominant_operators(records: DataFrame, min_share: float = 0.0045) -> DataFra
             F.expr(f"approx_top_k_accumulate(operator_name, {_TRACKED_NAMES}) AS sketch"),
         )
     )
-    merged = partial.agg(
+    # Combining no sketches fails. Grouping by a constant gives no row for no input instead.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("records").alias("total_records"),
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_NAMES}) AS sketch"),
     )

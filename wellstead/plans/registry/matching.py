@@ -11,14 +11,14 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellstead.functions.geo import has_real_position, has_valid_coordinates
+from wellstead.functions.geo import chord_m, globe_point, has_real_position, has_valid_coordinates
 from wellstead.functions.text import company_core, is_filled, letters_and_digits
+from wellstead.operators.grid import cube_of
 from wellstead.operators.joins import lookup, matching
 from wellstead.runtime import checkpoint
 
 WELL_NUMBER_DIGITS = 14
-# Positions agree if they are equal to this many steps per degree, about eleven metres.
-_POSITION_STEPS = 10_000
+SAME_POSITION_M = 15.0
 
 # Points for a field on which both sides agree, and for one on which they differ. Wells change
 # hands and neighbours share a county, so those two say little.
@@ -116,13 +116,10 @@ def _traits() -> Column:
     def unless_empty(text: Column) -> Column:
         return F.nullif(text, F.lit(""))
 
-    position = F.struct(
-        *(F.floor(F.col(c) * _POSITION_STEPS + 0.5).alias(c) for c in ("latitude", "longitude"))
-    )
     significant_digits = F.regexp_replace("source_well_id", r"\A[^1-9]+|\D+", "")
     return F.struct(
         unless_empty(significant_digits).alias("number"),
-        F.when(has_valid_coordinates() & has_real_position(), position).alias("position"),
+        F.when(has_valid_coordinates() & has_real_position(), globe_point()).alias("position"),
         unless_empty(letters_and_digits(F.col("well_name"))).alias("name"),
         "spud_date",
         unless_empty(company_core(F.col("operator_name"))).alias("operator"),
@@ -132,11 +129,12 @@ def _traits() -> Column:
 
 def _fingerprints(traits: str) -> Column:
     """A hash per combination whose fields are all known. A collision only costs a comparison."""
+    fields = {name: F.col(f"{traits}.{name}") for name in EVIDENCE}
+    hashed = fields | {"position": cube_of(f"{traits}.position", SAME_POSITION_M)}
 
     def fingerprint(combination: tuple[str, ...]) -> Column:
-        fields = [F.col(f"{traits}.{name}") for name in combination]
-        known = reduce(and_, map(F.isnotnull, fields))
-        return F.when(known, F.xxhash64(F.lit("+".join(combination)), *fields))
+        known = reduce(and_, (F.isnotnull(fields[name]) for name in combination))
+        return F.when(known, F.xxhash64(F.lit(str(combination)), *map(hashed.get, combination)))
 
     hashes = F.array_compact(F.array(*map(fingerprint, IDENTIFYING_COMBINATIONS)))
     return F.explode(hashes).alias("fingerprint")
@@ -144,6 +142,8 @@ def _fingerprints(traits: str) -> Column:
 
 def _weigh() -> tuple[Column, Column]:
     agrees = {name: F.col(f"sent.{name}") == F.col(f"stored.{name}") for name in EVIDENCE}
+    apart = chord_m(F.col("sent.position"), F.col("stored.position"))
+    agrees["position"] = apart <= SAME_POSITION_M
     points = (
         F.when(agrees[name], gain).when(~agrees[name], loss).otherwise(0)
         for name, (gain, loss) in EVIDENCE.items()

@@ -1,6 +1,6 @@
 """The raw inputs, the six warehouse tables and the rules that hold between them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -10,11 +10,15 @@ class Table:
     name: str
     ddl: str
     natural_key: tuple[str, ...] = ()
-    required: tuple[str, ...] = ()
+    required: tuple[str, ...] = field(default=(), compare=False)
+
+    @property
+    def dtypes(self) -> list[tuple[str, ...]]:
+        return [tuple(column.split()) for column in self.ddl.split(",")]
 
     @property
     def columns(self) -> list[str]:
-        return [column.split()[0] for column in self.ddl.split(",")]
+        return [name for name, _ in self.dtypes]
 
     @property
     def id(self) -> str:

@@ -1,7 +1,12 @@
 """The few file operations that Spark has no Python API for. None of them deletes anything."""
 
+from threading import Lock
+
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but a local disk does not, so threads take turns.
+_RENAMING = Lock()
+
 
 class Files:
     """The Hadoop file system that holds ``location``: HDFS, an object store or a local disk."""
@@ -43,7 +48,9 @@ class Files:
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
-        self._system.mkdirs(self._path(target).getParent())
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
-            error = FileExistsError if self.exists(target) else OSError
-            raise error(f"Cannot rename {source} to {target}.")
+        old, new = self._path(source), self._path(target)
+        self._system.mkdirs(new.getParent())
+        with _RENAMING:
+            if self.exists(target) or not self._system.rename(old, new):
+                error = FileExistsError if self.exists(target) else OSError
+                raise error(f"Cannot rename {source} to {target}.")

@@ -11,13 +11,13 @@ stops halfway leaves nothing to repair. Written folders are never changed or rem
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellstead.schema import Table
 from wellstead.sources.files import Files
 
 # Reading a table subtracts the keys of its patches, so it is written anew once it has this many.
@@ -31,17 +31,15 @@ class Part(NamedTuple):
     hides: str | None = None
 
 
-@dataclass(frozen=True)
-class Layout:
+class Layout(NamedTuple):
     """Where a table's rows lie, oldest part first. Folders under the root are relative to it."""
 
-    ddl: str
+    table: Table
     parts: tuple[Part, ...] = ()
-    patch_keys: tuple[str, ...] = ()
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another writer committed after these tables were opened."""
+    """Another writer has changed a table that this one has read or written."""
 
 
 class TableSet:
@@ -54,108 +52,130 @@ class TableSet:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
-        self.layouts: dict[str, Layout] = {}
-        self.last_batches: dict[str, int] = {}
         self.version = self._newest_version()
-        if self.version:
-            commit = json.loads(self._files.read_text(self._commit_path(self.version)))
-            self.last_batches = commit["last_batches"]
-            for name, table in commit["tables"].items():
-                parts = tuple(Part(*part) for part in table["parts"])
-                self.layouts[name] = Layout(table["ddl"], parts, tuple(table["patch_keys"]))
+        self.layouts, self.last_batches = self._load()
+        self._committed = dict(self.layouts)
+        self._used: set[str] = set()
 
-    def __contains__(self, name: str) -> bool:
-        return name in self.layouts
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self.layouts
 
     def reopen(self) -> Self:
         """The tables as a new reader finds them."""
         return type(self)(self.spark, self.root)
 
-    def branch(self, root: str, only: Sequence[str] | None = None) -> Self:
-        """The tables under ``root``; if it has none yet, they start out as these, without a copy."""
+    def branch(self, root: str, only: Sequence[Table] | None = None) -> Self:
+        """The tables under ``root``. If it has none yet, they start as these, without a copy."""
         branch = type(self)(self.spark, root)
         if not branch.layouts:
-            for name in self.layouts.keys() & (only or self.layouts):
-                layout = self.layouts[name]
-                parts = (Part(*(f and self._locate(f) for f in part)) for part in layout.parts)
-                branch.layouts[name] = replace(layout, parts=tuple(parts))
+            for name, (table, parts) in self.layouts.items():
+                if only is None or name in (wanted.name for wanted in only):
+                    located = (Part(*(f and self._locate(f) for f in part)) for part in parts)
+                    branch.layouts[name] = Layout(table, tuple(located))
             branch.commit()
         return branch
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, table: Table) -> DataFrame:
         """A table's present rows. Later writes do not change the returned DataFrame."""
-        if name not in self:
-            raise LookupError(f"There is no table {name} under {self.root}.")
-        layout = self.layouts[name]
-        if not any(part.hides for part in layout.parts):
-            return self._scan(layout, *(part.rows for part in layout.parts))
+        if table not in self:
+            raise LookupError(f"There is no table {table.name} under {self.root}.")
+        parts = self._parts(table)
+        if not any(part.hides for part in parts):
+            return self._scan(table, *(part.rows for part in parts))
 
         def stack(folders: Sequence[str | None]) -> DataFrame:
             scans = (
-                self._scan(layout, folder).withColumn("_part", F.lit(place))
+                self._scan(table, folder).withColumn("_part", F.lit(place))
                 for place, folder in enumerate(folders)
                 if folder
             )
             return reduce(DataFrame.unionByName, scans)
 
-        rows = stack([part.rows for part in layout.parts])
-        hidden = stack([part.hides for part in layout.parts])
-        same_key = [rows[key] == hidden[key] for key in layout.patch_keys]
+        rows = stack([part.rows for part in parts])
+        hidden = stack([part.hides for part in parts])
+        same_key = [rows[key] == hidden[key] for key in table.natural_key]
         later = hidden["_part"] > rows["_part"]
         return rows.join(hidden, [*same_key, later], "left_anti").drop("_part")
 
-    def create(self, name: str, ddl: str) -> None:
+    def create(self, table: Table) -> None:
         """Add an empty, typed table unless there is one of that name."""
-        self.layouts.setdefault(name, Layout(ddl))
+        self._set_parts(table, *self._parts(table))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self.layouts[name] = Layout(self.layouts[name].ddl, (Part(self._write_rows(name, rows)),))
+        self._set_parts(table, Part(self._write(table, rows, table.columns)))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting the stored ones, and return them as written."""
-        layout = self.layouts[name]
-        part = Part(self._write_rows(name, rows))
-        self.layouts[name] = replace(layout, parts=(*layout.parts, part))
-        return self._scan(layout, part.rows)
+        folder = self._write(table, rows, table.columns)
+        self._set_parts(table, *self._parts(table), Part(folder))
+        return self._scan(table, folder)
 
-    def patch(
-        self, name: str, rows: DataFrame, keys: Sequence[str], touched: DataFrame | None = None
-    ) -> None:
-        """Put ``rows`` in the place of the stored rows with their keys, writing only the change.
+    def patch(self, table: Table, rows: DataFrame, touched: DataFrame | None = None) -> None:
+        """Put ``rows`` in the place of the stored rows with their natural keys, writing only them.
 
         ``touched`` lists the keys to replace where some of them are left with no row at all.
         """
-        layout = self.layouts[name]
-        if layout.patch_keys not in ((), tuple(keys)):
-            raise ValueError(f"{name} is patched by {layout.patch_keys}, not by {tuple(keys)}.")
-        if not layout.parts:
-            self.append(name, rows)
+        if not self._parts(table):
+            self.append(table, rows)
             return
-        folder = self._write_rows(name, rows)
-        hides = folder if touched is None else self._write(name, touched.select(*keys))
-        parts = (*layout.parts, Part(folder, hides))
-        self.layouts[name] = Layout(layout.ddl, parts, tuple(keys))
-        if sum(1 for part in parts if part.hides) >= MAX_PATCHES:
-            self.replace(name, self.read(name))
+        folder = self._write(table, rows, table.columns)
+        hides = folder if touched is None else self._write(table, touched, table.natural_key)
+        self._set_parts(table, *self._parts(table), Part(folder, hides))
+        if sum(1 for part in self._parts(table) if part.hides) >= MAX_PATCHES:
+            self.replace(table, self.read(table))
 
     def commit(self) -> None:
-        """Show all writes so far to readers, at once."""
-        tables = {name: asdict(layout) for name, layout in self.layouts.items()}
+        """Show all writes so far to readers, at once.
+
+        Writers may run side by side as long as none changes a table that another one uses.
+        """
+        while not self._publish(self.version + 1):
+            newer = self.reopen()
+            theirs = {n: t for n, t in newer.layouts.items() if t != self._committed.get(n)}
+            if clashes := sorted(theirs.keys() & self._used):
+                raise ConcurrentCommitError(f"{', '.join(clashes)} changed; run the job again.")
+            self.version = newer.version
+            self.layouts |= theirs
+            for stream, batch in newer.last_batches.items():
+                self.last_batches[stream] = max(batch, self.last_batches.get(stream, batch))
+        self.version += 1
+        self._committed = dict(self.layouts)
+
+    def _publish(self, version: int) -> bool:
+        """Write a commit and rename it into place; false if another writer has taken its number."""
+        tables = {
+            name: {"ddl": table.ddl, "natural_key": table.natural_key, "parts": parts}
+            for name, (table, parts) in self.layouts.items()
+        }
         draft = f"{self.root}/_commits/draft-{uuid.uuid4().hex}"
         commit = {"tables": tables, "last_batches": self.last_batches}
         self._files.write_text(draft, json.dumps(commit, indent=1))
         try:
-            self._files.rename(draft, self._commit_path(self.version + 1))
-        except FileExistsError as taken:
-            raise ConcurrentCommitError(f"{self.root} has changed; run the job again.") from taken
-        self.version += 1
+            self._files.rename(draft, self._commit_path(version))
+        except FileExistsError:
+            return False
+        return True
+
+    def _load(self) -> tuple[dict[str, Layout], dict[str, int]]:
+        """The layout of each table, and the last micro-batch that each stream has applied."""
+        if not self.version:
+            return {}, {}
+        commit = json.loads(self._files.read_text(self._commit_path(self.version)))
+        layouts = {
+            name: Layout(
+                Table(name, entry["ddl"], tuple(entry["natural_key"])),
+                tuple(Part(*part) for part in entry["parts"]),
+            )
+            for name, entry in commit["tables"].items()
+        }
+        return layouts, commit["last_batches"]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
     def _newest_version(self) -> int:
-        """Commits are numbered without gaps, so doubling strides find the last without a listing."""
+        """Commits are numbered without gaps, so doubling strides find the last with no listing."""
         version, stride = 0, 1
         while stride:
             if self._files.exists(self._commit_path(version + stride)):
@@ -164,17 +184,24 @@ class TableSet:
                 stride //= 2
         return version
 
+    def _parts(self, table: Table) -> tuple[Part, ...]:
+        self._used.add(table.name)
+        return self.layouts[table.name].parts if table in self else ()
+
+    def _set_parts(self, table: Table, *parts: Part) -> None:
+        self._used.add(table.name)
+        self.layouts[table.name] = Layout(table, parts)
+
     def _locate(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
-    def _scan(self, layout: Layout, *folders: str) -> DataFrame:
-        return self.spark.read.schema(layout.ddl).parquet(*map(self._locate, folders))
-
-    def _write_rows(self, name: str, rows: DataFrame) -> str:
-        columns = [column.split()[0] for column in self.layouts[name].ddl.split(",")]
-        return self._write(name, rows.select(*columns))
+    def _scan(self, table: Table, *folders: str) -> DataFrame:
+        return self.spark.read.schema(table.ddl).parquet(*map(self._locate, folders))
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> str:
+        rows = rows.select(*columns)
+        if wrong := sorted(set(rows.dtypes) - set(table.dtypes)):
+            raise TypeError(f"{table.name} is ({table.ddl}) and cannot take {wrong}.")
+        folder = f"{table.name}/{uuid.uuid4().hex}"
         rows.write.parquet(self._locate(folder))
         return folder

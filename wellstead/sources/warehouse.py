@@ -9,40 +9,41 @@ from wellstead.sources.table_set import Layout, Part, TableSet
 
 
 class Warehouse(TableSet):
-    """A warehouse folder: one with commits, or else a plain one with ``<table>.parquet`` entries."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        if not self.version:
-            for table in WAREHOUSE_TABLES:
-                path = table_path(self.root, table)
-                if self._files.exists(path):
-                    part = Part(path.removeprefix(f"{self.root}/"))
-                    self.layouts[table.name] = Layout(table.ddl, (part,))
+    """A warehouse folder: one with commits, or a plain one with ``<table>.parquet`` entries."""
+
+    def _load(self) -> tuple[dict[str, Layout], dict[str, int]]:
+        if self.version:
+            return super()._load()
+        layouts = {
+            table.name: Layout(table, (Part(path.removeprefix(f"{self.root}/")),))
+            for table in WAREHOUSE_TABLES
+            if self._files.exists(path := table_path(self.root, table))
+        }
+        return layouts, {}
 
     @property
     def states(self) -> DataFrame:
-        return self.read(STATE.name)
+        return self.read(STATE)
 
     @property
     def counties(self) -> DataFrame:
-        return self.read(COUNTY.name)
+        return self.read(COUNTY)
 
     @property
     def operators(self) -> DataFrame:
-        return self.read(OPERATOR.name)
+        return self.read(OPERATOR)
 
     @property
     def statuses(self) -> DataFrame:
-        return self.read(STATUS.name)
+        return self.read(STATUS)
 
     @property
     def wells(self) -> DataFrame:
-        return self.read(WELL.name)
+        return self.read(WELL)
 
     @property
     def fact(self) -> DataFrame:
-        return self.read(FACT.name)
+        return self.read(FACT)
 
 
 def writable_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:

@@ -14,9 +14,9 @@ Step = Callable[[DataFrame, Warehouse], None]
 def ensure_tables(warehouse: Warehouse, *tables: Table) -> None:
     """Commit the absent ones of a stream's tables, empty, so readers find them from the start."""
     current = warehouse.reopen()
-    if any(table.name not in current for table in tables):
+    if any(table not in current for table in tables):
         for table in tables:
-            current.create(table.name, table.ddl)
+            current.create(table)
         current.commit()
 
 
@@ -48,7 +48,7 @@ def keep_aggregate(aggregate: DataFrame, warehouse: Warehouse, table: Table) ->
     ensure_tables(warehouse, table)
 
     def patch(changed: DataFrame, current: Warehouse) -> None:
-        current.patch(table.name, changed, table.natural_key)
+        current.patch(table, changed)
 
     return apply_batches(aggregate, warehouse, table.name, patch, "update")
 

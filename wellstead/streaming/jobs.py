@@ -25,7 +25,7 @@ def _caught_up(
 ) -> DataFrame:
     warehouse = writable_warehouse(spark, data_dir, out_dir)
     catch_up(keep(follow_input(spark, data_dir, source), warehouse))
-    return warehouse.reopen().read(result.name)
+    return warehouse.reopen().read(result)
 
 
 def stream_rate_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

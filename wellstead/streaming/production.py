@@ -54,19 +54,19 @@ def keep_fact(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def step(batch: DataFrame, current: Warehouse) -> None:
         parsed = checkpoint(volumes.parse_deliveries(batch))
         offered = volumes.latest_volumes(volumes.paired_volumes(parsed))
-        loaded = current.read(LOADED_DELIVERIES.name)
+        loaded = current.read(LOADED_DELIVERIES)
         newer = checkpoint(superseding(offered, loaded, volumes.AREA_MONTH, volumes.DELIVERY_ORDER))
 
         def patch_fact() -> None:
             rows = delivered_fact_rows(newer, current.states)
             changes = with_stable_ids(current.fact, rows, FACT, INSERT_ORDER)
-            current.patch(FACT.name, changes, FACT.natural_key)
+            current.patch(FACT, changes)
 
         concurrently(
             current.spark,
             patch_fact,
-            lambda: current.patch(LOADED_DELIVERIES.name, newer, LOADED_DELIVERIES.natural_key),
-            lambda: current.append(REFUSED_DELIVERIES.name, volumes.refused_deliveries(parsed)),
+            lambda: current.patch(LOADED_DELIVERIES, newer),
+            lambda: current.append(REFUSED_DELIVERIES, volumes.refused_deliveries(parsed)),
         )
 
     return apply_batches(deliveries, warehouse, "rate_load", step)
@@ -85,24 +85,23 @@ def keep_trailing_totals(
         return with_state_code(trailing_by_state(monthly, months), current.states)
 
     start = warehouse.reopen()
-    if TRAILING_TOTALS.name not in start:
-        start.create(REVISED_MONTHS.name, REVISED_MONTHS.ddl)
-        start.create(TRAILING_TOTALS.name, TRAILING_TOTALS.ddl)
-        start.replace(TRAILING_TOTALS.name, totals(start.fact, start))
+    if TRAILING_TOTALS not in start:
+        start.create(REVISED_MONTHS)
+        start.replace(TRAILING_TOTALS, totals(start.fact, start))
         start.commit()
 
     def step(batch: DataFrame, current: Warehouse) -> None:
         offered = for_each_state(latest_revisions(batch), current.states)
-        newer = superseding(offered, current.read(REVISED_MONTHS.name), key, REVISION_ORDER)
+        newer = superseding(offered, current.read(REVISED_MONTHS), key, REVISION_ORDER)
         newer = checkpoint(newer.select(*REVISED_MONTHS.columns))
-        current.patch(REVISED_MONTHS.name, newer, key)
+        current.patch(REVISED_MONTHS, newer)
         touched = newer.select("state_id").distinct()
         revised, stored = (
             rows.join(touched, "state_id", "left_semi").select(*key, *VOLUMES)
-            for rows in (current.read(REVISED_MONTHS.name), current.fact)
+            for rows in (current.read(REVISED_MONTHS), current.fact)
         )
         monthly = revised.unionByName(stored.join(revised, key, "left_anti"))
-        current.patch(TRAILING_TOTALS.name, totals(monthly, current), TRAILING_TOTALS.natural_key)
+        current.patch(TRAILING_TOTALS, totals(monthly, current))
 
     return apply_batches(revisions, warehouse, TRAILING_TOTALS.name, step)
 

@@ -53,6 +53,7 @@ STATUS_CHANGES = Table(
     "status_changes",
     "record_id bigint, source_well_id string, sent_at timestamp_ntz, old_status string, "
     "new_status string",
+    natural_key=_WELL,
 )
 REGISTRY_QUALITY = Table(
     "registry_quality",
@@ -75,12 +76,12 @@ def keep_new_wells(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         eligible = records.where("reason IS NULL").select(*NEW_WELLS.columns)
         firsts = first_per_key(eligible, _WELL, SOURCE_ORDER)
         unstored = firsts.join(current.wells, "source_well_id", "left_anti")
-        known = current.read(NEW_WELLS.name)
+        known = current.read(NEW_WELLS)
         earlier = superseding(unstored, known, _WELL, SOURCE_ORDER, earliest_wins=True)
         concurrently(
             current.spark,
-            lambda: current.patch(NEW_WELLS.name, earlier, _WELL),
-            lambda: current.append(INELIGIBLE_RECORDS.name, records.where("reason IS NOT NULL")),
+            lambda: current.patch(NEW_WELLS, earlier),
+            lambda: current.append(INELIGIBLE_RECORDS, records.where("reason IS NOT NULL")),
         )
 
     return apply_batches(raw, warehouse, NEW_WELLS.name, step)
@@ -107,18 +108,16 @@ def keep_county_counts(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
     def step(batch: DataFrame, current: Warehouse) -> None:
         latest = last_per_key(batch, _WELL, SOURCE_ORDER)
-        known = current.read(CURRENT_WELLS.name)
+        known = current.read(CURRENT_WELLS)
         changed = checkpoint(superseding(latest, known, _WELL, SOURCE_ORDER))
 
         def patch_counts() -> None:
             moves = total(tally(changed, 1).union(tally(changed.select("superseded.*"), -1)))
-            before = current.read(COUNTY_COUNTS.name).join(moves, list(county), "left_semi")
+            before = current.read(COUNTY_COUNTS).join(moves, list(county), "left_semi")
             after = checkpoint(total(before.unionByName(moves)))
-            current.patch(COUNTY_COUNTS.name, after.where("well_count > 0"), county, touched=after)
+            current.patch(COUNTY_COUNTS, after.where("well_count > 0"), touched=after)
 
-        concurrently(
-            current.spark, patch_counts, lambda: current.patch(CURRENT_WELLS.name, changed, _WELL)
-        )
+        concurrently(current.spark, patch_counts, lambda: current.patch(CURRENT_WELLS, changed))
 
     keyed = clean_records(raw).where(is_filled("source_well_id")).select(*CURRENT_WELLS.columns)
     return apply_batches(keyed, warehouse, COUNTY_COUNTS.name, step)
@@ -149,12 +148,12 @@ def keep_status_changes(raw: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     ensure_tables(warehouse, STATUS_REPORTS, STATUS_CHANGES)
 
     def step(batch: DataFrame, current: Warehouse) -> None:
-        earlier = current.read(STATUS_REPORTS.name)
-        arrived = current.append(STATUS_REPORTS.name, batch)
+        earlier = current.read(STATUS_REPORTS)
+        arrived = current.append(STATUS_REPORTS, batch)
         touched = arrived.select(*_WELL).distinct()
         reports = matching(earlier, touched, _WELL).unionByName(arrived)
         changes = status_changes(reports, current.wells, current.statuses)
-        current.patch(STATUS_CHANGES.name, changes, _WELL, touched=touched)
+        current.patch(STATUS_CHANGES, changes, touched=touched)
 
     records = clean_records(raw, keep=["record_id", "sent_at"])
     reports = records.where(is_filled("source_well_id") & is_filled("status_desc"))
