@@ -4,24 +4,40 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_tables
+from tests.plan_log import PlanLog
 from tests.support import settings, write_tables
 from wellstead.runtime import ROWS_PER_TASK_SETTING, build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def event_folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(event_folder):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_folder),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
             # A zone far from UTC that once skipped a whole day exposes any use of it.
             "spark.sql.session.timeZone": "Pacific/Apia",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def plan_log(spark, event_folder) -> PlanLog:
+    return PlanLog(spark, event_folder)
 
 
 @pytest.fixture(scope="session")

@@ -51,8 +51,8 @@ def test_area_label_ends_at_the_first_metric(check):
 
 @pytest.mark.parametrize("ansi", [True, False])
 def test_numbers_are_plain_decimals(spark, check, ansi):
-    good = {"-7.5": -7.5, ".5": 0.5, "+5.": 5.0, "4.2E+01": 42.0, "-INF": -math.inf}
-    junk = ["12d", "1f", "0x1p3", "4,5", "NAN", "1e", ".", "", "1 2", "1\n"]
+    good = {"-7.5": -7.5, "\xa0.5\n": 0.5, "+5.": 5.0, "4.2E+01": 42.0, "-INF": -math.inf}
+    junk = ["12d", "1f", "0x1p3", "4,5", "NAN", "1e", ".", "", "1 2", " "]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         check(numbers.try_double, good | dict.fromkeys(junk))
 

@@ -10,8 +10,9 @@ RESTATED = [name for name in JOBS if name in statement_files()]
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_on_sample_tables(spark, sample_dir, name):
+def test_on_sample_tables(spark, sample_dir, plan_log, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, statement(name))
+    assert plan_log.unscalable_steps() == []
 
 
 @pytest.mark.parametrize("name", RESTATED)

@@ -54,6 +54,14 @@ def test_registry_files_of_different_layouts_keep_every_cell_and_their_order(spa
     assert rows_of(read) == [(number, *record) for number, record in expected]
 
 
+def test_a_split_registry_file_keeps_its_order(spark, tmp_path):
+    write_csv(tmp_path / "big.csv", [*REGISTRY_HEADERS, "", "county"], [[n] * 11 for n in range(900)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        read = read_registry_csv(spark, str(tmp_path), multi_line=False)
+    numbered = sorted(rows_of(read.select("source_order", "county")))
+    assert numbered == [(n + 1, str(n)) for n in range(900)]
+
+
 def test_exported_csv_reads_back_character_for_character(spark, tmp_path):
     records = [(cell,) * 9 for cell in HARD_CELLS]
     export_csv(spark.createDataFrame(records, list(REGISTRY_HEADERS)), f"{tmp_path}/registry")
@@ -103,7 +111,7 @@ def test_every_geojson_file_is_a_complete_collection_of_bounded_size(spark, tmp_
     rows = spark.range(100, numPartitions=4).where(wanted)
     point = geometry("Point", F.array(F.col("id") / 7, F.lit(1.0)))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
-        read_back = export_geojson(rows, f"{tmp_path}/map", point, ["id"])
+        read_back = export_geojson(rows, f"{tmp_path}/map", point, ["id"], bundle_bytes=100)
 
     documents = [json.loads(file.read_text()) for file in tmp_path.glob("map/part-*")]
     assert {document["type"] for document in documents} == {"FeatureCollection"}
@@ -115,7 +123,7 @@ def test_every_geojson_file_is_a_complete_collection_of_bounded_size(spark, tmp_
 
 def test_the_directory_serves_one_state_from_the_scan(spark, sample_dir, tmp_path):
     whole = well_directory(spark, sample_dir, str(tmp_path))
-    part = read_directory(spark, f"{tmp_path}/well_directory.parquet", ["well_id"], "NY")
+    part = read_directory(spark, f"{tmp_path}/processed/well_directory.parquet", ["well_id"], "NY")
     assert sorted(rows_of(part)) == sorted((r.well_id,) for r in whole.collect() if r.state_code == "NY")
     assert "EqualTo(state_code,NY)" in final_plan(part)
 

@@ -35,7 +35,7 @@ def _etl(
     spark: SparkSession, warehouse: str, processed: str | None, **options: object
 ) -> DataFrame:
     inputs = EtlInputs(**{f.name: options.pop(f.name) for f in dataclasses.fields(EtlInputs)})
-    run = run_etl(spark, inputs, warehouse, processed or f"{warehouse}/processed", **options)
+    run = run_etl(spark, inputs, warehouse, processed, **options)
     written = census(spark, tables_of(run.warehouse) | run.files, "output_name")
     return written.orderBy("output_name")
 

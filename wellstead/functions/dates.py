@@ -1,61 +1,67 @@
 """Reading dates from text, and calendar arithmetic. Nothing here uses the session's time zone."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wellstead.functions.text import PADDING, strip_text
+
 MONTH_NAMES = (
     "january february march april may june july august september october november december"
 ).split()
 _SHORT_MONTH_NAMES = [name[:3] for name in MONTH_NAMES]
 
-_YEAR = r"((?!0000)\d{4})"
-_MONTH = "(0?[1-9]|1[0-2])"
-_DAY = r"(\d\d?)"
-_NAMED_MONTH = f"(?i:{'|'.join(MONTH_NAMES + _SHORT_MONTH_NAMES)}) {_YEAR}"
+# The numeric layouts in order of preference, and what their fields look like.
+NUMERIC_LAYOUTS = ("yyyy-M-d", "M/d/yyyy", "d/M/yyyy", "yyyy/M/d", "yyyy-M", "yyyyMMdd")
+_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "M": "0?[1-9]|1[0-2]",
+    "dd": r"\d\d",
+    "d": r"\d\d?",
+}
+_TIME_OR_END = rf"(?:[ T]\d\d?:\d\d(?s:.*)|{PADDING}\z)"
 
-# The numeric layouts in order of preference, each with its rewrite as year-month-day.
-_NUMERIC_LAYOUTS = (
-    (f"{_YEAR}-{_MONTH}-{_DAY}", "$1-$2-$3"),
-    (f"{_MONTH}/{_DAY}/{_YEAR}", "$3-$1-$2"),
-    (f"{_DAY}/{_MONTH}/{_YEAR}", "$3-$2-$1"),
-    (f"{_YEAR}/{_MONTH}/{_DAY}", "$1-$2-$3"),
-    (f"{_YEAR}-{_MONTH}", "$1-$2-1"),
-    (rf"{_YEAR}(\d\d)(\d\d)", "$1-$2-$3"),
-)
 
+def _numeric_rewrite() -> tuple[str, str]:
+    """A pattern and a replacement that turn any numeric layout into ``year-month-day``.
 
-def _whole_text(layout: str) -> str:
-    """A pattern for text that is the layout and, optionally, a time of day."""
-    return rf"(?s)\A{layout}(?:[ T]\d\d?:\d\d.*)?\z"
+    The replacement names the groups of all layouts, as those that did not match are empty. Text in
+    no layout becomes dashes.
+    """
+    field = re.compile("|".join(_FIELDS))
+    shapes = field.sub(lambda found: f"({_FIELDS[found[0]]})", "|".join(NUMERIC_LAYOUTS))
+    groups = list(enumerate(field.findall("|".join(NUMERIC_LAYOUTS)), 1))
+    parts = ("".join(f"${group}" for group, name in groups if name[0] == unit) for unit in "yMd")
+    return rf"\A(?:{PADDING}(?:{shapes}){_TIME_OR_END}|(?s:.+))", "-".join(parts)
 
 
-def try_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
-    """The date that stripped text spells, else null. A trailing time and zone are ignored.
+def try_date(cell: Column, extra_formats: Sequence[str] = ()) -> Column:
+    """The date that a cell spells, else null. Padding and a trailing time and zone are ignored.
 
     Reads ``2001-3-4``, ``2001-03``, ``Mar 2001``, ``March 2001``, ``3/4/2001``, ``2001/3/4`` and
     ``20010304``; the day comes first only where the month cannot. ``extra_formats`` are Spark
     datetime patterns to try after those.
 
-    Layouts are told apart by their shape, because every failed parse costs the JVM an exception.
+    One pattern reads all numeric layouts. Trying them in turn would cost an exception per miss,
+    and would generate a method too long for the JVM to compile.
     """
-    named = _whole_text(_NAMED_MONTH)
+    numeric = F.btrim(F.regexp_replace(cell, *_numeric_rewrite()), F.lit("-"))
+    names = "|".join(_SHORT_MONTH_NAMES + MONTH_NAMES)
+    is_named = cell.rlike(rf"\A{PADDING}(?=\D)(?i:{names}) {_FIELDS['yyyy']}{_TIME_OR_END}")
+    text = strip_text(cell)
+    year = F.substring(text, F.instr(text, " ") + 1, 4)
     month = F.find_in_set(F.lower(F.substring(text, 1, 3)), F.lit(",".join(_SHORT_MONTH_NAMES)))
-    iso_text = F.coalesce(
-        *(
-            F.when(text.rlike(pattern), F.regexp_replace(text, pattern, rewrite))
-            for layout, rewrite in _NUMERIC_LAYOUTS
-            for pattern in [_whole_text(layout)]
-        ),
-        F.when(text.rlike(named), F.concat_ws("-", F.regexp_extract(text, named, 1), month)),
-    )
-    return F.coalesce(iso_text.try_cast("date"), *(F.try_to_date(text, f) for f in extra_formats))
-
-
-def month_start(text: Column) -> Column:
-    """The first day of the month that stripped text names, else null."""
-    return F.trunc(try_date(text), "month")
+    iso_text = F.when(is_named, F.concat_ws("-", year, month)).otherwise(numeric)
+    usual = F.nullif(iso_text, F.lit("")).try_cast("date")
+    return F.coalesce(usual, *(F.try_to_date(text, layout) for layout in extra_formats))
+
+
+def month_start(cell: Column) -> Column:
+    """The first day of the month that a cell names, else null."""
+    return F.trunc(try_date(cell), "month")
 
 
 def days_in_month(day: Column | str) -> Column:

@@ -17,7 +17,7 @@ AXES = ("x", "y", "z")
 
 
 def _within_ranges() -> Column:
-    return reduce(and_, (F.col(r.column).between(r.low, r.high) for r in COORDINATE_RANGES))
+    return reduce(and_, (F.abs(rule.column) <= rule.high for rule in COORDINATE_RANGES))
 
 
 def has_valid_coordinates() -> Column:

@@ -4,19 +4,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wellstead.functions.dates import days_in_month
+from wellstead.functions.text import PADDING, strip_text
 
 # Rates come in thousand barrels or million cubic feet; volumes are barrels or thousand cubic feet.
 VOLUME_UNITS_PER_RATE_UNIT = 1000.0
 
-_NUMBER = r"\A[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity))\z"
+_NUMBER = r"[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity))"
 
 
-def try_double(text: Column) -> Column:
-    """The decimal number that stripped text spells, else null.
+def try_double(cell: Column) -> Column:
+    """The decimal number that a cell spells, else null. Only padded cells pay for stripping.
 
     A bare cast would also take ``12d``, ``0x1p3`` and ``nan``.
     """
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    bare = F.when(cell.rlike(rf"\A{_NUMBER}\z"), cell)
+    text = bare.when(cell.rlike(rf"\A{PADDING}{_NUMBER}{PADDING}\z"), strip_text(cell))
+    return text.cast("double")
 
 
 def rate_to_volume(rate: Column, month: Column | str) -> Column:

@@ -31,6 +31,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+PADDING = r"\p{IsWhite_Space}*+"
 
 # Words that give a company's legal form rather than its name.
 LEGAL_FORMS = ("inc", "llc", "co", "corp", "ltd", "company", "lp")
@@ -51,7 +52,7 @@ def strip_text(text: Column) -> Column:
 
 def is_filled(column: str) -> Column:
     """Whether a text column is neither null nor empty. Never null itself."""
-    return F.col(column).isNotNull() & (F.col(column) != "")
+    return F.coalesce(F.col(column) != "", F.lit(False))
 
 
 def title_case(text: Column) -> Column:

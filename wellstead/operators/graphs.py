@@ -34,6 +34,7 @@ def connected_components(links: DataFrame, locality: Sequence[str] = ()) -> Data
         links, remaining = checkpoint_counted(shared.where("a != b").select("a", "b").distinct())
         locality = ()
 
+    # What remains has been counted, and is no more than one task's share.
     components = checkpoint(_label_within_partitions(links.select("a", "b").coalesce(1)))
     for earlier in reversed(relabellings):
         components = checkpoint(relabel(earlier, "component", components))

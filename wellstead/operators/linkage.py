@@ -88,19 +88,18 @@ def _nearby_pairs(cubes: DataFrame, side: float, reach: float) -> DataFrame:
 
 def _judge(pairs: DataFrame, reach: float) -> DataFrame:
     """Drop pairs whose boxes are too far apart, and mark those that their first points link."""
-    gaps = (
-        F.expr(f"greatest(one.low.{axis} - other.high.{axis}, other.low.{axis} - one.high.{axis}, 0)")
-        for axis in AXES
+    gap = "greatest(one.low.{0} - other.high.{0}, other.low.{0} - one.high.{0}, 0)"
+    near = pairs.where(vector_length(*(F.expr(gap.format(axis)) for axis in AXES)) <= reach)
+    return near.withColumns(
+        {"linked": chord_m(F.col("one.point"), F.col("other.point")) <= reach}
+        | {box: F.struct(f"{box}.size", f"{box}.cube") for box in ("one", "other")}
     )
-    first_points = chord_m(F.col("one.point"), F.col("other.point"))
-    return pairs.where(vector_length(*gaps) <= reach).withColumn("linked", first_points <= reach)
 
 
 def _with_close_points(pairs: DataFrame, points: DataFrame, side: float, reach: float) -> DataFrame:
     """The pairs of cubes with two points in reach. The emptier cube's points are fetched first."""
-    by_size = [F.struct(f"{box}.size", f"{box}.cube") for box in ("one", "other")]
     ordered = pairs.withColumns(
-        {"few": F.least(*by_size)["cube"], "many": F.greatest(*by_size)["cube"]}
+        {"few": F.least("one", "other")["cube"], "many": F.greatest("one", "other")["cube"]}
     )
     contents = points.select(cube_of("point", side), "point")
     return (

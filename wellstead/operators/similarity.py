@@ -1,6 +1,6 @@
 """Linking texts that are one edit apart, without comparing texts in pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,9 +16,10 @@ def one_edit_links(texts: DataFrame, text: str, row_id: str) -> DataFrame:
     # Even slots lie between characters and odd ones on a character.
     head = F.left(text, F.shiftright(slot, 1))
     tail = F.substr(text, F.shiftright(slot + 3, 1))
-    # A digest keeps the shuffle linear in the length of the texts.
-    pattern = F.unhex(F.md5(F.concat(head, F.lit("*"), tail)))
+    pattern = F.concat(head, F.lit("*"), tail)
+    # 128 bits of hash stand for a pattern, which keeps the shuffle linear in the texts' length.
+    digest = {f"hash_{salt}": F.xxhash64(F.lit(salt), pattern) for salt in (1, 2)}
     slots = texts.withColumn("slot", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
-    groups = slots.groupBy(pattern).agg(F.collect_list(row_id).alias("ids")).where("size(ids) > 1")
-    links = groups.select(F.array_min("ids").alias("a"), F.explode("ids").alias("b"))
+    first = F.min(row_id).over(Window.partitionBy(*digest))
+    links = slots.withColumns(digest).select(first.alias("a"), F.col(row_id).alias("b"))
     return links.where("a != b")

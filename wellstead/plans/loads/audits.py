@@ -60,18 +60,16 @@ def load_changes(before: Warehouse, after: Warehouse, loaded_keys: DataFrame) ->
         "table_name", "row_count AS rows_before"
     )
     overwritten = before.fact.join(loaded_keys, list(FACT.natural_key), "left_semi")
-    updates = overwritten.select(
-        F.lit(FACT.name).alias("table_name"), F.count("*").alias("rows_updated")
-    )
+    updated = F.when(F.col("table_name") == FACT.name, overwritten.agg(F.count("*")).scalar())
     return (
         census(spark, tables_of(after), "table_name")
         .join(old, "table_name")
-        .join(updates, "table_name", "left")
+        .withColumn("rows_updated", F.zeroifnull(updated))
         .selectExpr(
             "table_name",
             "rows_before",
             "row_count - rows_before AS rows_inserted",
-            "coalesce(rows_updated, 0) AS rows_updated",
+            "rows_updated",
             "row_count AS rows_after",
             "max_id",
         )

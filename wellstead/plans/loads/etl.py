@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from wellstead.plans.loads import processed
 from wellstead.plans.loads.fact import load_volumes, production_snapshot_rows
 from wellstead.plans.loads.setup import create_warehouse
-from wellstead.plans.loads.wells import identified_records, load_registry, well_snapshot_rows
+from wellstead.plans.loads.wells import load_registry, well_snapshot_rows
 from wellstead.plans.rates.volumes import accept_deliveries
 from wellstead.plans.wells.counts import register_county_view
 from wellstead.runtime import concurrently
 from wellstead.schema import DELIVERIES, REGISTRY, STATE, WAREHOUSE_TABLES
-from wellstead.sources.exports import export_parquet
+from wellstead.sources.exports import export_parquet, processed_folder
 from wellstead.sources.inputs import read_parquet_input, spread, table_path
 from wellstead.sources.rate_files import read_rate_files
 from wellstead.sources.registry_csv import read_registry_csv
@@ -82,7 +82,7 @@ def run_etl(
     spark: SparkSession,
     inputs: EtlInputs,
     warehouse_dir: str,
-    processed_dir: str,
+    processed_dir: str | None = None,
     *,
     apply_schema: bool = False,
     make_geojson: bool = False,
@@ -127,7 +127,8 @@ def run_etl(
         records = load_wells()
     warehouse.commit()
     register_county_view(warehouse)
-    return EtlResult(warehouse, _export(warehouse, delivered, records, processed_dir, make_geojson))
+    folder = processed_dir or processed_folder(spark, warehouse.root)
+    return EtlResult(warehouse, _export(warehouse, delivered, records, folder, make_geojson))
 
 
 def _export(
@@ -146,7 +147,7 @@ def _export(
             files[processed.WELL_MAP] = processed.export_well_map(files[name], folder)
 
     def report() -> None:
-        written = processed.export_county_report(identified_records(records), folder)
+        written = processed.export_county_report(records, warehouse.states, folder)
         files[processed.COUNTY_REPORT] = written
 
     concurrently(warehouse.spark, production, wells, report)

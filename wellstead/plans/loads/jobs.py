@@ -30,7 +30,7 @@ from wellstead.schema import (
     WELL,
     Table,
 )
-from wellstead.sources.exports import export_parquet, set_aside
+from wellstead.sources.exports import export_parquet, processed_folder, set_aside
 from wellstead.sources.inputs import read_input, read_registry, table_path
 from wellstead.sources.warehouse import Warehouse, writable_warehouse
 
@@ -39,8 +39,8 @@ class _DrillStop(Exception):
     """Ends the first attempt of a restart drill."""
 
 
-def _records(data_dir: str, warehouse: Warehouse, missing_text: str | None = None) -> DataFrame:
-    cleaned = clean_records(read_registry(warehouse.spark, data_dir), missing_text=missing_text)
+def _records(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    cleaned = clean_records(read_registry(warehouse.spark, data_dir))
     return wells.with_state_id(cleaned, warehouse.states)
 
 
@@ -48,7 +48,7 @@ def etl_first_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Build a new warehouse and all processed files from raw input; lists what was written."""
     root = output_folder(spark, out_dir)
     inputs = EtlInputs.in_folder(data_dir, states=table_path(data_dir, STATE))
-    run = run_etl(spark, inputs, root, f"{root}/processed", apply_schema=True, make_geojson=True)
+    run = run_etl(spark, inputs, root, apply_schema=True, make_geojson=True)
     return audits.census(spark, audits.tables_of(run.warehouse) | run.files, "output_name")
 
 
@@ -57,7 +57,7 @@ def etl_incremental_run(
 ) -> DataFrame:
     """Load raw input on top of the stored warehouse; lists what changed in each table."""
     before = writable_warehouse(spark, data_dir, out_dir)
-    run = run_etl(spark, EtlInputs.in_folder(data_dir), before.root, f"{before.root}/processed")
+    run = run_etl(spark, EtlInputs.in_folder(data_dir), before.root)
     loaded = fact.for_each_state(run.files[processed.PRODUCTION_SNAPSHOT], before.states)
     return audits.load_changes(before, run.warehouse, loaded)
 
@@ -68,7 +68,7 @@ def etl_restart_and_rerun(
     """A recovery drill: stop a run halfway, restart it, repeat it; lists what readers saw."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)
     inputs = EtlInputs.in_folder(data_dir)
-    attempt = partial(run_etl, spark, inputs, warehouse.root, f"{warehouse.root}/processed")
+    attempt = partial(run_etl, spark, inputs, warehouse.root)
 
     def stop(_merged_fact: DataFrame) -> None:
         raise _DrillStop
@@ -101,7 +101,7 @@ def production_snapshot(
     root = output_folder(spark, out_dir)
     paired = accept_deliveries(read_input(spark, data_dir, DELIVERIES), root)
     delivered = fact.delivered_volumes(paired, Warehouse(spark, data_dir).states, root)
-    path = f"{root}/{processed.PRODUCTION_SNAPSHOT}"
+    path = f"{processed_folder(spark, root)}/{processed.PRODUCTION_SNAPSHOT}"
     return export_parquet(fact.production_snapshot_rows(delivered), path)
 
 
@@ -183,7 +183,7 @@ def wells_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     records = checkpoint(_records(data_dir, warehouse))
     wells.extend_dimensions(warehouse, records)
     warehouse.commit()
-    path = f"{warehouse.root}/{processed.WELL_SNAPSHOT}"
+    path = f"{processed_folder(spark, warehouse.root)}/{processed.WELL_SNAPSHOT}"
     return export_parquet(wells.well_snapshot_rows(warehouse, records), path)
 
 
@@ -192,7 +192,8 @@ def export_wells_geojson(
 ) -> DataFrame:
     """Write the well snapshot and from it ``wells.geojson``; gives a row per point."""
     root = output_folder(spark, out_dir)
-    features = processed.export_well_map(wells_snapshot(spark, data_dir, root), root)
+    snapshot = wells_snapshot(spark, data_dir, root)
+    features = processed.export_well_map(snapshot, processed_folder(spark, root))
     return features.selectExpr(
         "geometry.type AS geometry_type",
         "geometry.coordinates[0] AS x",
@@ -205,14 +206,15 @@ def wells_by_county_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write ``wells_by_county.csv``: the records with valid coordinates per county name."""
-    identified = wells.identified_records(_records(data_dir, Warehouse(spark, data_dir)))
-    return processed.export_county_report(identified, output_folder(spark, out_dir))
+    records = clean_records(read_registry(spark, data_dir))
+    states = Warehouse(spark, data_dir).states
+    return processed.export_county_report(records, states, processed_folder(spark, out_dir))
 
 
 def legacy_county_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county report with missing text spelt ``nan``, to compare with pandas-made reports."""
-    records = _records(data_dir, Warehouse(spark, data_dir), missing_text="nan")
-    return processed.county_report(wells.identified_records(records))
+    records = clean_records(read_registry(spark, data_dir), missing_text="nan")
+    return processed.county_report(records, Warehouse(spark, data_dir).states)
 
 
 def delete_states_restrict(
@@ -251,7 +253,7 @@ def merge_wells_latest_wins(
     """Write ``merged_wells.parquet``: stored and new wells, each in its latest description."""
     stored = Warehouse(spark, data_dir)
     merged = upkeep.latest_descriptions(stored, _records(data_dir, stored))
-    return export_parquet(merged, f"{output_folder(spark, out_dir)}/merged_wells.parquet")
+    return export_parquet(merged, f"{processed_folder(spark, out_dir)}/merged_wells.parquet")
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

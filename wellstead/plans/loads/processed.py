@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellstead.functions.geo import geometry, has_valid_coordinates
+from wellstead.functions.text import is_filled
+from wellstead.operators.joins import matching
 from wellstead.sources.exports import export_csv
 from wellstead.sources.geojson import export_geojson
 
@@ -13,16 +15,21 @@ COUNTY_REPORT = "wells_by_county.csv"
 WELL_MAP = "wells.geojson"
 
 
-def county_report(identified: DataFrame) -> DataFrame:
-    """Records that can go on a map per county name, the largest count first. Repeats all count."""
-    mappable = identified.where("coord_valid AND county_name IS NOT NULL")
-    counts = mappable.groupBy("county_name").agg(F.count("*").alias("well_count"))
+def county_report(records: DataFrame, states: DataFrame) -> DataFrame:
+    """Per county name, the records of known states that have a well number and can go on a map.
+
+    Repeated wells count each time. The largest count comes first.
+    """
+    mappable = records.where(F.col("coord_valid") & is_filled("source_well_id"))
+    per_state = mappable.groupBy("state_code", "county_name").agg(F.count("county_name").alias("n"))
+    named = matching(per_state.where("n > 0"), states, "state_code")
+    counts = named.groupBy("county_name").agg(F.sum("n").alias("well_count"))
     return counts.orderBy(F.desc("well_count"), "county_name")
 
 
-def export_county_report(identified: DataFrame, folder: str) -> DataFrame:
+def export_county_report(records: DataFrame, states: DataFrame, folder: str) -> DataFrame:
     """Write the county report, and return it as read back."""
-    written = export_csv(county_report(identified), f"{folder}/{COUNTY_REPORT}")
+    written = export_csv(county_report(records, states), f"{folder}/{COUNTY_REPORT}")
     # The report has no null name, so an empty cell is the empty name.
     return written.fillna({"county_name": ""})
 

@@ -37,11 +37,6 @@ def ineligibility() -> Column:
     )
 
 
-def identified_records(records: DataFrame) -> DataFrame:
-    """The records that have a known state and a well number, repeats included."""
-    return records.where(F.isnotnull("state_id") & is_filled("source_well_id"))
-
-
 def report_unknown_states(warehouse: Warehouse, records: DataFrame) -> None:
     """Set aside the state codes whose records a load refuses."""
     set_aside(unknown_states(records, warehouse.states), warehouse.root, "unknown_state_codes")
@@ -74,11 +69,10 @@ def resolve_foreign_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 
 def well_snapshot_rows(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """The processed snapshot: identified records with their ids, before any is picked or checked."""
+    """The processed snapshot: every record with a known state and a well number, with its ids."""
+    identified = records.where(F.isnotnull("state_id") & is_filled("source_well_id"))
     ids = ["state_id", *(dimension.id for dimension in WELL_DIMENSIONS)]
-    return resolve_foreign_keys(warehouse, identified_records(records)).select(
-        *CLEANED_COLUMNS, *ids
-    )
+    return resolve_foreign_keys(warehouse, identified).select(*CLEANED_COLUMNS, *ids)
 
 
 def rejected_records(records: DataFrame, inserted: DataFrame) -> DataFrame:

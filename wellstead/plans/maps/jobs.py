@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wellstead.functions.geo import geometry
 from wellstead.plans.maps import density, distances
-from wellstead.runtime import output_folder
+from wellstead.sources.exports import processed_folder
 from wellstead.sources.geojson import export_geojson
 from wellstead.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def field_outlines(
     wells = Warehouse(spark, data_dir).wells
     features = export_geojson(
         density.well_fields(wells, cells_per_degree, min_cell_wells, min_field_wells),
-        f"{output_folder(spark, out_dir)}/fields.geojson",
+        f"{processed_folder(spark, out_dir)}/fields.geojson",
         geometry("Polygon", F.col("rings")),
         ["field_id", "well_count", "area_km2"],
     )

@@ -1,5 +1,6 @@
 """Curves through each state's daily rates, fitted for all states at once by aggregation."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,10 +17,10 @@ HORIZON_MONTHS = 12
 MIN_REPORTS, HISTORY_MONTHS = 24, 36
 # The starting level is the median of this many latest reports.
 _LEVEL_REPORTS = 7
-# A month's seasonal effect rests on three reports at most, so only this share of it is believed.
-_SEASON_TRUST = 0.4
+# A month's seasonal effect rests on three reports at most, so it is believed only in part.
+_SEASON_TRUST, _STRONGEST_SEASON = 0.7, math.log(1.25)
 # A trend may at most double or halve the rate in a year.
-_STEEPEST_SLOPE = 0.058
+_STEEPEST_SLOPE = math.log(2) / 12
 
 
 def exponential_declines(fact: DataFrame, states: DataFrame, min_months: int = 12) -> DataFrame:
@@ -95,20 +96,18 @@ def forecast_volumes(fact: DataFrame, last_known: date) -> DataFrame:
         alike = F.filter("reports", lambda report: F.pmod(report["t"], 12) == month)["level"]
         # The usual level joins the vote, so that one odd report out of two cannot carry it.
         usual = F.col("usual_level")
-        votes = F.when(F.size(alike) == 1, F.array(usual)).when(
-            F.size(alike) == 3, alike
-        ).otherwise(F.array_append(alike, usual))
-        return (array_median(votes) - usual) * _SEASON_TRUST
+        effect = array_median(F.array_append(alike, usual)) - usual
+        return _clamp(effect * _SEASON_TRUST, _STRONGEST_SEASON)
 
     def season_at(months: Column) -> Column:
         return F.get("seasons", F.pmod(months, 12))
 
     latest = F.slice("reports", 1, _LEVEL_REPORTS)
-    level = array_median(F.transform(latest, lambda report: report["level"] - season_at(report["t"])))
+    levels = F.transform(latest, lambda report: report["level"] - season_at(report["t"]))
     models = (
         fitted.withColumn("usual_level", array_median(F.col("reports.level")))
         .withColumn("seasons", F.transform(F.sequence(F.lit(0), F.lit(11)), seasonal_effect))
-        .withColumn("level", level)
+        .withColumn("level", array_median(levels))
     )
     months = models.withColumn("t", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_MONTHS))))
     month = F.add_months(F.lit(last_known), t)
@@ -120,7 +119,7 @@ def forecast_volumes(fact: DataFrame, last_known: date) -> DataFrame:
 
 def backtest(fact: DataFrame, states: DataFrame) -> DataFrame:
     """Forecasts of the fact's last twelve months, made without them, beside what was reported."""
-    latest = fact.agg(F.max("period_month")).first()[0] or date.today()
+    latest = fact.agg(F.max("period_month")).first()[0] or date.max
     last_known = _before(latest, HORIZON_MONTHS)
     actuals = product_series(fact.where(F.col("period_month") > last_known))
     compared = forecast_volumes(fact, last_known).join(actuals, [*SERIES, "period_month"], "left")

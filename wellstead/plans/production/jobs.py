@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstead.plans.production import forecasts, revisions, totals, trends
-from wellstead.runtime import output_folder
 from wellstead.schema import REVISIONS
-from wellstead.sources.exports import export_csv
+from wellstead.sources.exports import export_csv, processed_folder
 from wellstead.sources.inputs import read_input
 from wellstead.sources.warehouse import Warehouse
 
@@ -100,7 +99,7 @@ def annual_production_sheet(
     """Write ``annual_production.csv``, a spreadsheet with a column per month."""
     stored = Warehouse(spark, data_dir)
     sheet = trends.annual_sheet(stored.fact, stored.states)
-    path = f"{output_folder(spark, out_dir)}/annual_production.csv"
+    path = f"{processed_folder(spark, out_dir)}/annual_production.csv"
     return export_csv(sheet.sortWithinPartitions("state_code", "product", "year"), path)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wellstead.functions.dates import month_start
 from wellstead.functions.numbers import try_double
-from wellstead.functions.text import normalize_missing, strip_text
+from wellstead.functions.text import normalize_missing
 from wellstead.operators.constraints import check_unique
 from wellstead.plans.rates.sheets import NATIONAL_TOTAL, REPEATED_KEY, split_sheet
 from wellstead.plans.rates.volumes import file_volumes, is_accepted
@@ -85,10 +85,10 @@ def total_mismatches(files: DataFrame, allowance: float = 1.0) -> DataFrame:
         .where(F.size(totals) == 1)
         .withColumns({"total_at": F.get(totals, 0), "parts_at": parts})
     )
-    part_cells = F.transform("parts_at", lambda at: strip_text(F.get("cells", at)))
+    part_rates = F.transform("parts_at", lambda at: try_double(F.get("cells", at)))
     rates = F.struct(
-        try_double(strip_text(F.get("cells", "total_at"))).alias("stated_rate"),
-        F.array_compact(F.transform(part_cells, try_double)).alias("numbers"),
+        try_double(F.get("cells", "total_at")).alias("stated_rate"),
+        F.array_compact(part_rates).alias("numbers"),
     )
     lines = (
         _data_lines(sheets)
@@ -100,7 +100,7 @@ def total_mismatches(files: DataFrame, allowance: float = 1.0) -> DataFrame:
         "delivery_id",
         "product",
         "line_no",
-        month_start(strip_text(F.col("month_text"))).alias("period_month"),
+        month_start(F.col("month_text")).alias("period_month"),
         "stated_rate",
         "summed_rate",
         "difference",

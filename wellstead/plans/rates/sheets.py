@@ -5,6 +5,7 @@ commas between cells and no quoting. As a file is one value of a row, it is spli
 validated where it lies, and none of that needs a shuffle.
 """
 
+import math
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
@@ -16,7 +17,7 @@ from wellstead.functions.text import normalize_missing, strip_text
 
 MONTH_HEADER = "Month"
 # What follows the area in a header.
-METRIC_PATTERN = "Crude Oil|Natural Gas"
+METRIC_NAMES = ("Crude Oil", "Natural Gas")
 
 NATIONAL_TOTAL = "U.S."
 # Areas that are sums of others or lie outside every state. They are never loaded.
@@ -43,7 +44,9 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def area_label(header: Column) -> Column:
     """The area that a column reports on: its header up to the name of the metric."""
-    return strip_text(F.get(F.split(header, METRIC_PATTERN, 2), 0))
+    for metric in METRIC_NAMES:
+        header = F.substring_index(header, metric, 1)
+    return strip_text(header)
 
 
 def split_sheet(text: Column) -> Column:
@@ -54,12 +57,12 @@ def split_sheet(text: Column) -> Column:
     """
 
     def structure(grid: Column) -> Column:
-        headers = F.transform(F.get(grid, 0), strip_text)
+        headers = F.get(grid, 0)
         columns = F.transform(
             headers, lambda header, at: F.struct(at.alias("at"), area_label(header).alias("area"))
         )
         return _once(
-            F.array_position(headers, MONTH_HEADER).cast("int") - 1,
+            F.array_position(F.transform(headers, strip_text), MONTH_HEADER).cast("int") - 1,
             lambda month_at: F.when(
                 month_at >= 0,
                 F.struct(
@@ -70,7 +73,7 @@ def split_sheet(text: Column) -> Column:
             ),
         )
 
-    lines = F.array_remove(F.split(text, r"\r?\n"), "")
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     return _once(F.transform(lines, lambda line: F.split(line, ",")), structure)
 
 
@@ -88,10 +91,7 @@ def read_rates(text: Column, include: Collection[str] = ()) -> Column:
 
     def convert(sheet: Column) -> Column:
         def down(at: Column, read: Callable[[Column], Column]) -> Column:
-            cells = F.transform(
-                sheet["lines"], lambda line: strip_text(normalize_missing(F.get(line, at)))
-            )
-            return F.transform(cells, read)
+            return F.transform(sheet["lines"], lambda line: read(F.get(line, at)))
 
         kept = F.filter(sheet["columns"], is_kept)
         return F.struct(
@@ -118,7 +118,7 @@ def read_rates(text: Column, include: Collection[str] = ()) -> Column:
 
 def _rate_or_nan(cell: Column) -> Column:
     """Null for a missing cell, and NaN for junk: no cell that is a number reads as NaN."""
-    return F.when(cell.isNotNull(), F.coalesce(try_double(cell), F.lit(float("nan"))))
+    return F.coalesce(try_double(cell), F.when(normalize_missing(cell).isNotNull(), math.nan))
 
 
 def _has_repeats(values: Column) -> Column:

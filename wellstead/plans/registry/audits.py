@@ -55,11 +55,9 @@ def unknown_states(records: DataFrame, states: DataFrame) -> DataFrame:
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per raw column, how many cells are missing, blank, junk or good, in one pass."""
     readers = dict.fromkeys(NUMBER_CELLS, try_double) | dict.fromkeys(DATE_CELLS, try_date)
-    stripped = raw.withColumns(
+    read = raw.withColumns(
         {f"{cell}_text": strip_text(normalize_missing(F.col(cell))) for cell in REGISTRY_CELLS}
-    )
-    read = stripped.withColumns(
-        {f"{cell}_value": reader(F.col(f"{cell}_text")) for cell, reader in readers.items()}
+        | {f"{cell}_value": reader(F.col(cell)) for cell, reader in readers.items()}
     )
 
     def tally(cell: str) -> Column:

@@ -51,18 +51,12 @@ def clean_records(
     go on a map. ``date_formats`` are datetime patterns to try beyond the usual ones.
     """
     require_columns(raw.columns, ["state_code", *REGISTRY_CELLS], "The well registry")
-    stripped = raw.select(
-        *keep,
-        "state_code",
-        *(
-            strip_text(normalize_missing(F.col(cell), fill)).alias(name)
-            for cells, fill in ((TEXT_CELLS, missing_text), (NUMBER_CELLS | DATE_CELLS, None))
-            for cell, name in cells.items()
-        ),
-    )
-    typed = stripped.withColumns(
-        {"county_name": title_case(F.col("county_name"))}
-        | {name: try_double(F.col(name)) for name in NUMBER_CELLS.values()}
-        | {name: try_date(F.col(name), date_formats) for name in DATE_CELLS.values()}
-    )
+    texts = {
+        name: strip_text(normalize_missing(F.col(cell), missing_text))
+        for cell, name in TEXT_CELLS.items()
+    }
+    texts["county_name"] = title_case(texts["county_name"])
+    numbers = {name: try_double(F.col(cell)) for cell, name in NUMBER_CELLS.items()}
+    dates = {name: try_date(F.col(cell), date_formats) for cell, name in DATE_CELLS.items()}
+    typed = raw.withColumns(texts | numbers | dates)
     return typed.withColumn("coord_valid", has_valid_coordinates()).select(*keep, *CLEANED_COLUMNS)

@@ -17,7 +17,7 @@ def well_versions(records: DataFrame) -> DataFrame:
     """Each stretch of time in which a well's records agree on its operator and status."""
     tracked = ["operator_name", "status_desc"]
     keyed = records.where(is_filled("source_well_id")).select(*_WELL, *_SENT_ORDER, *tracked)
-    return runs(keyed, _WELL, _SENT_ORDER, tracked).selectExpr(
+    return runs(checkpoint(keyed), _WELL, _SENT_ORDER, tracked).selectExpr(
         "source_well_id",
         "run_no AS version_no",
         *tracked,
@@ -30,6 +30,7 @@ def well_versions(records: DataFrame) -> DataFrame:
 def transfers(records: DataFrame) -> DataFrame:
     """Per pair of operators, how often and when wells passed from the one to the other."""
     operated = records.where(is_filled("source_well_id") & is_filled("operator_name"))
+    operated = checkpoint(operated.select(*_WELL, *_SENT_ORDER, "operator_name"))
     placed = in_sequence(operated, _WELL, _SENT_ORDER, carry=["operator_name"])
     return (
         placed.where("previous.operator_name != operator_name")

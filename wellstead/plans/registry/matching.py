@@ -68,21 +68,23 @@ def link_records(records: DataFrame, directory: DataFrame) -> DataFrame:
             "fingerprint",
         )
         .groupBy("fingerprint")
-        .agg(F.min("well_id").alias("well_id"), F.count("*").alias("wells"))
-        .where("wells = 1")
+        .agg(F.when(F.count("*") == 1, F.min("well_id")).alias("well_id"))
     )
+    # A pair without a well stands for a combination that several wells share.
     pairs = lookup(sought, identified, "fingerprint", "inner").select("record_id", "well_id")
-    candidates = lookup(pairs.distinct().join(keyless, "record_id"), wells, "well_id", "inner")
+    candidates = lookup(pairs.distinct().join(keyless, "record_id"), wells, "well_id")
     verdict = F.struct(*_weigh(), "well_id", "stored_well_number")
     ranked = candidates.groupBy("record_id").agg(
-        F.sort_array(F.collect_list(verdict), asc=False).alias("ranked")
+        F.sort_array(F.collect_list(verdict), asc=False).alias("ranked"),
+        F.bool_or(F.isnull("well_id")).alias("fits_several"),
     )
 
     best, second = F.get("ranked", 0), F.get("ranked", 1)
+    fits = best["score"] >= MIN_SCORE
     outcome = (
-        F.when(best.isNull() | (best["score"] < MIN_SCORE), "unmatched")
-        .when(best["score"] - second["score"] < MIN_LEAD, "ambiguous")
-        .otherwise("linked")
+        F.when(fits & (best["score"] - F.zeroifnull(second["score"]) >= MIN_LEAD), "linked")
+        .when(fits | F.col("fits_several"), "ambiguous")
+        .otherwise("unmatched")
     )
     return (
         keyless.join(ranked, "record_id", "left")

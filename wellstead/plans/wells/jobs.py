@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstead.plans.wells import companies, counts, directory, models
-from wellstead.runtime import output_folder
+from wellstead.sources.exports import processed_folder
 from wellstead.sources.warehouse import Warehouse
 
 
@@ -47,7 +47,7 @@ def drilling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def well_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``well_directory.parquet``: the stored wells with names in the place of ids."""
-    path = f"{output_folder(spark, out_dir)}/well_directory.parquet"
+    path = f"{processed_folder(spark, out_dir)}/well_directory.parquet"
     return directory.publish_directory(directory.stored_directory(Warehouse(spark, data_dir)), path)
 
 

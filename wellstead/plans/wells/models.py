@@ -20,8 +20,9 @@ HOLD_OUT_EVERY = 5
 PLUGGING_FACTORS = {"spud_era": 10.0, "operator_id": 12.0, "county_id": 40.0}
 _ERA_YEARS = 5
 
-# The grids in which neighbours vote on a county, in cells per degree; 0 is the whole state.
-VOTING_GRIDS = (32.0, 8.0, 4.0, 2.0, 1.0, 0.5, 0.0)
+# Neighbours vote on a county in square wards, this many of the finest map cells wide.
+FINEST_CELLS_PER_DEGREE = 16
+WARD_WIDTHS = (1, 2, 4, 8, 16, 32, 361 * FINEST_CELLS_PER_DEGREE)
 
 
 def _row_role(label: str) -> Column:
@@ -72,28 +73,38 @@ def plugging_probabilities(wells: DataFrame, statuses: DataFrame) -> DataFrame:
 def county_predictions(wells: DataFrame, counties: DataFrame) -> DataFrame:
     """The likely county of each held-out or unlabelled well that has a position.
 
-    The training wells of its state vote, in the smallest map cell that it shares with any. A well
+    The training wells of its state vote, in the smallest ward that it shares with any. A well
     of a state without training wells gets the county that has the most.
     """
     known = counties.select("county_id", F.col("county_id").alias("known_county_id"))
-    placed = lookup(wells.where(has_real_position()), known, "county_id")
-    placed = placed.withColumn("row_role", _row_role("known_county_id"))
+    placed = lookup(wells.where(has_real_position()), known, "county_id").select(
+        "well_id",
+        _row_role("known_county_id").alias("row_role"),
+        "known_county_id",
+        "state_id",
+        *map_cell(FINEST_CELLS_PER_DEGREE),
+    )
+    placed = checkpoint(placed)
     training, asked = placed.where("row_role = 'train'"), placed.where("row_role != 'train'")
 
-    cell = ["state_id", "grid", "lat_cell", "lon_cell"]
+    spot = ["state_id", "lat_cell", "lon_cell"]
+    ballots = _in_wards(training.groupBy(*spot, "known_county_id").count())
+    votes = ballots.groupBy("ward", "known_county_id").agg(F.sum("count").alias("count"))
+    winners = last_per_key(votes, ["ward"], ["count"])
+    offers = lookup(_in_wards(asked.select(*spot).distinct()), winners, "ward", "inner")
+    voted = offers.groupBy(*spot).agg(F.min_by("known_county_id", "ward.width").alias("voted"))
+    commonest = last_per_key(training.groupBy("known_county_id").count(), [], ["count"])
+    prediction = F.coalesce("voted", commonest.select("known_county_id").scalar())
+    return lookup(asked, voted, spot).select(
+        "well_id", "row_role", "known_county_id", prediction.alias("predicted_county_id")
+    )
 
-    def in_cells(rows: DataFrame, column: str) -> DataFrame:
-        gridded = rows.withColumn("grid", F.explode(F.lit(list(VOTING_GRIDS))))
-        return gridded.select(column, "state_id", "grid", *map_cell(F.col("grid")))
 
-    votes = in_cells(training, "county_id").groupBy(*cell, "county_id").count()
-    winners = last_per_key(votes, cell, ["count"])
-    offers = lookup(in_cells(asked, "well_id"), winners, cell, "inner")
-    finest = offers.groupBy("well_id").agg(F.max_by("county_id", "grid").alias("voted"))
-    commonest = last_per_key(training.groupBy("county_id").count(), [], ["count"])
-    return asked.join(finest, "well_id", "left").select(
-        "well_id",
-        "row_role",
-        "known_county_id",
-        F.coalesce("voted", commonest.select("county_id").scalar()).alias("predicted_county_id"),
-    )
+def _in_wards(cells: DataFrame) -> DataFrame:
+    """Each of the finest cells once for every size of ``ward`` that it votes in."""
+    width = F.col("width")
+    # Counting from the south-west corner of the map lets the widest ward cover all of it.
+    row = F.floor((F.col("lat_cell") + 90 * FINEST_CELLS_PER_DEGREE) / width)
+    column = F.floor((F.col("lon_cell") + 180 * FINEST_CELLS_PER_DEGREE) / width)
+    ward = F.struct("state_id", width, row.alias("row"), column.alias("column"))
+    return cells.withColumn("width", F.explode(F.lit(list(WARD_WIDTHS)))).withColumn("ward", ward)

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellstead.runtime import output_folder
 from wellstead.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,11 @@ CSV_DIALECT = {
 EXAMPLES_IN_WARNING = 3
 
 
+def processed_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """Where a job's exports go: ``processed`` inside its output folder."""
+    return f"{output_folder(spark, out_dir)}/processed"
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new folder to write to, which takes the place of ``path`` once it is complete.

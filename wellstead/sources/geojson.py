@@ -13,10 +13,15 @@ from wellstead.sources.exports import replacing
 
 
 def export_geojson(
-    rows: DataFrame, path: str, geometry: Column, properties: Sequence[str]
+    rows: DataFrame,
+    path: str,
+    geometry: Column,
+    properties: Sequence[str],
+    bundle_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Write one feature per row in the place of any earlier export.
 
+    A file takes about ``bundle_bytes`` of values, which is two to three times as much in JSON.
     Without rows the export is one empty collection. Returns the features as read back, with the
     columns ``type``, ``geometry`` and ``properties``.
     """
@@ -26,7 +31,7 @@ def export_geojson(
         geometry.alias("geometry"),
         F.struct(*properties).alias("properties"),
     )
-    bundles = _bundle(rows.select(feature.alias("feature")))
+    bundles = _bundle(rows.select(feature.alias("feature")), bundle_bytes)
     collections = bundles.select(F.lit("FeatureCollection").alias("type"), "features")
     with replacing(spark, path) as folder:
         collections.write.options(maxRecordsPerFile=1, ignoreNullFields=False).json(folder)
@@ -34,27 +39,26 @@ def export_geojson(
     return written.select(F.inline("features"))
 
 
-def _bundle(features: DataFrame) -> DataFrame:
-    """Pack features into arrays where they lie, with no shuffle.
-
-    Each Arrow batch becomes one array, so ``spark.sql.execution.arrow.maxRecordsPerBatch`` and
-    ``maxBytesPerBatch`` bound the size of a file.
-    """
+def _bundle(features: DataFrame, bundle_bytes: int) -> DataFrame:
+    """Pack features into arrays of bounded size where they lie, with no shuffle."""
     feature_type = features.schema["feature"].dataType.toNullable()
     arrow_type = to_arrow_type(feature_type)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def as_one_row(values: pa.Array) -> pa.RecordBatch:
+        def as_one_row(chunks: list[pa.Array]) -> pa.RecordBatch:
+            values = pa.concat_arrays(chunks)
             array = pa.ListArray.from_arrays([0, len(values)], values)
             return pa.record_batch([array], names=["features"])
 
-        packed_any = False
+        held = []
         for batch in batches:
-            packed_any = True
-            yield as_one_row(batch.column(0))
+            if sum(chunk.nbytes for chunk in held) >= bundle_bytes:
+                yield as_one_row(held)
+                held = []
+            held.append(batch.column(0))
         # Spark writes a file for the first partition even without rows; it must be valid too.
-        if not packed_any and TaskContext.get().partitionId() == 0:
-            yield as_one_row(pa.array([], arrow_type))
+        if held or TaskContext.get().partitionId() == 0:
+            yield as_one_row(held or [pa.array([], arrow_type)])
 
     if features.isEmpty():
         nothing = F.array().cast(ArrayType(feature_type)).alias("features")

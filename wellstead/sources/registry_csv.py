@@ -9,6 +9,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wellstead.functions.text import normalize_missing
 from wellstead.runtime import checkpoint
@@ -17,19 +18,20 @@ from wellstead.sources.exports import CSV_DIALECT
 from wellstead.sources.inputs import require_columns
 
 
-def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_registry_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The nine registry cells of every record under ``path``, with its ``source_order``.
 
     Each file is read by its own header; other columns are ignored, and an absent one raises
     ``ValueError``. Cells keep every character, except that missing ones become null.
     ``source_order`` runs from 1 through the files taken by name.
 
-    A quoted cell may hold line breaks, so a file cannot be split: each is read by one task.
+    A quoted cell may hold line breaks, so a file cannot be split and is read by one task. Turn
+    ``multi_line`` off for huge files that are known to have none.
     """
     layouts = _files_by_header(spark, path)
     if not layouts:
         raise ValueError(f"{path} holds no registry file with a header.")
-    scans = (_scan(spark, header, files) for header, files in layouts.items())
+    scans = (_scan(spark, header, files, multi_line) for header, files in layouts.items())
     return _number_by_file(reduce(DataFrame.unionByName, scans))
 
 
@@ -48,36 +50,38 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return layouts
 
 
-def _scan(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
-    """The records of files that share a header line, with their ``file`` and ``place`` in it."""
+def _scan(spark: SparkSession, header: str, files: list[str], multi_line: bool) -> DataFrame:
+    """The records of files that share a header line, with their ``place`` in a ``split``."""
     names = [name.strip() for name in next(csv.reader([header.lstrip("\ufeff")]))]
     require_columns(names, REGISTRY_HEADERS if header else REGISTRY_HEADERS[:1], files[0])
     dialect = CSV_DIALECT | {"lineSep": "\r\n" if header.endswith("\r") else "\n"}
-    schema = ", ".join(f"_c{place} string" for place in range(len(names)))
+    schema = StructType()
+    for place, name in enumerate(names):
+        is_first = name.lower() not in map(str.lower, names[:place])
+        schema.add(name if name and is_first else f"_c{place}", "string")
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
-    records = spark.read.schema(schema).options(**dialect, multiLine=True).csv(literal_paths)
+    records = spark.read.schema(schema).options(**dialect, multiLine=multi_line).csv(literal_paths)
     return records.select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         *(
-            normalize_missing(F.col(f"_c{names.index(name)}")).alias(name.lower())
+            normalize_missing(records[names.index(name)]).alias(name.lower())
             for name in REGISTRY_HEADERS
         ),
     )
 
 
 def _number_by_file(records: DataFrame) -> DataFrame:
-    """Turn places within files into one sequence. Only a count per file leaves the executors."""
+    """Turn places within splits into one sequence. Only a count per split leaves the executors."""
     records = checkpoint(records)
-    extents = records.groupBy("file").agg(F.min("place"), F.count("*")).collect()
-    shifts, next_number = {}, 1
-    for file, first_place, count in sorted(extents, key=lambda extent: unquote(extent.file)):
-        shifts[file] = next_number - first_place
+    extents = records.groupBy("file", "split").agg(F.min("place"), F.count("*")).collect()
+    shifts, next_number = [], 1
+    for file, split, first_place, count in sorted(extents, key=lambda e: (unquote(e[0]), e[1])):
+        shifts.append({"file": file, "split": split, "shift": next_number - first_place})
         next_number += count
-    by_file = pa.table(
-        {"file": list(shifts), "shift": list(shifts.values())},
-        schema=pa.schema({"file": pa.string(), "shift": pa.int64()}),
-    )
-    return records.join(records.sparkSession.createDataFrame(by_file), "file").select(
+    schema = pa.schema({"file": pa.string(), "split": pa.int64(), "shift": pa.int64()})
+    by_split = records.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
+    return records.join(by_split, ["file", "split"]).select(
         (F.col("place") + F.col("shift")).alias("source_order"), *REGISTRY_CELLS
     )

@@ -196,6 +196,9 @@ class TableSet:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
     def _scan(self, table: Table, *folders: str) -> DataFrame:
+        if not folders:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.dtypes)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(table.ddl).parquet(*map(self._locate, folders))
 
     def _write(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> str:
