@@ -20,11 +20,13 @@ STATES = [
 ]
 STATE_IDS = [1, 1, 2, 5, BIG, 7, 8, 404]
 AREAS = ["Northland", "Westland", "Twin", "Île \U0001d49c", "Île ﬁ", "Padded", "northland", ""]
-STATUSES = [(1, "Active"), (2, "Plugged"), (4, "Active"), (5, None), (6, None), (7, ""), (8, "ACTIVE")]
+STATUSES = {1: "Active", 2: "Plugged", 4: "Active", 5: None, 6: None, 7: "", 8: "ACTIVE"}
+SPUD_DATES = [None, date(1860, 1, 1), date(2021, 2, 28), date(2021, 3, 1), date(2030, 1, 1)]
 
+RATES = ["0", "7", " 12 ", "1.5", "-2", "3e2", "", "NA"]
 NO_VALUE = [None, "", "NA", " NA ", "nan", "#N/A N/A", " ", "\t\xa0"]
-COUNTIES = ["Erie", " ERIE ", "o'brien", "wilkes-barre", "st. léger", "a1b  c", "Nan", 'x,"y"\r\nz\\']
-OPERATORS = ["Acme, Inc.", "Acme, Inc.\x85", "ACME LLC", "Birch", "Cedar\nOil", "Dune \\ Co", "Élan"]
+COUNTIES = ["Erie", " ERIE ", "o'brien", "elk-run", "st. léger", "a1b  c", "Nan", 'x,"y"\r\nz\\']
+OPERATORS = ["Acme, Inc.", "Acme, Inc.\x85", "ACME LLC", "Birch", "Cedar\nOil", "Dune\\Co", "Élan"]
 LATITUDES = ["42.5", " 42.50 ", "-90", "90.0001", "0", "-0", ".5", "4.2E+01", "-Inf", "12d", "4,5"]
 LONGITUDES = ["-78.5", "180", "-180", "181", "0", "+7.", "0x1p3", "infinity", "1e", "٣"]
 DATES = [
@@ -60,7 +62,7 @@ def awkward_tables(seed: int) -> dict[schema.Table, list[tuple]]:
             (BIG, BIG, "O'Brien"),
         ],
         schema.OPERATOR: [(1, "Acme, Inc."), (2, ""), (3, " Birch"), (4, "Idle"), (BIG, "Élan")],
-        schema.STATUS: STATUSES,
+        schema.STATUS: list(STATUSES.items()),
         schema.WELL: [_well(draw, number) for number in range(1, 200)],
         schema.FACT: _fact(draw),
         schema.REGISTRY: [_record(draw, n) for n in draw.sample(range(-50, 5000), 500)],
@@ -106,7 +108,7 @@ def _well(draw: random.Random, number: int) -> tuple:
         draw.choice([1, 2, 4, 5, 7, 8, 404, None]),
         _sometimes(draw, [42.5, 42.6, 42.75], [None, 0.0, -42.5, 90.0]),
         _sometimes(draw, [-78.5, -78.4], [None, 0.0, 180.0, -180.0]),
-        draw.choice([None, date(1860, 1, 1), date(2021, 2, 28), date(2021, 3, 1), date(2030, 1, 1)]),
+        draw.choice(SPUD_DATES),
         draw.choice([None, date(2001, 3, 4), date(2020, 1, 31), date(2030, 1, 1)]),
     )
 
@@ -154,14 +156,16 @@ def _rate_file(draw: random.Random, metric: str) -> str | None:
         cells = [
             _sometimes(draw, spellings, ["Total", "", "Feb 2024"], 0.04)
             if area == "Month"
-            else _sometimes(draw, ["0", "7", " 12 ", "1.5", "-2", "3e2", "", "NA"], ["W", " "], 0.02)
+            else _sometimes(draw, RATES, ["W", " "], 0.02)
             for area in areas
         ]
-        lines += _sometimes(draw, [[",".join(cells)]], [[",".join(cells[:-1]), ""], [",".join(cells) + ",9"]])
+        whole, short = ",".join(cells), ",".join(cells[:-1])
+        lines += _sometimes(draw, [[whole]], [[short, ""], [whole + ",9"]])
     return draw.choice(["\n", "\r\n"]).join(_sometimes(draw, [lines], [["", *lines, ""]]))
 
 
 def _revision(draw: random.Random, revision_id: int) -> tuple:
-    anywhere = (draw.choice([*AREAS, None]), _sometimes(draw, [_month(draw.randrange(40, 56))], [None]))
+    name = draw.choice([*AREAS, None])
+    anywhere = (name, _sometimes(draw, [_month(draw.randrange(40, 56))], [None]))
     key = draw.choice([("Westland", _month(41)), anywhere, anywhere])
     return revision_id, *key, _volume(draw), _volume(draw), draw.choice(["S", None]), _moment(draw)

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-_WINDOW_WITHOUT_PARTITION = re.compile(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindow)")
+_UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindow)")
 
 
 class PlanLog:
@@ -36,4 +36,4 @@ class PlanLog:
         """Cross joins, row-at-a-time Python, and windows that take all rows through one task."""
         steps = list(self.steps())
         assert steps
-        return [s for s in steps if s.startswith(_UNSCALABLE) or _WINDOW_WITHOUT_PARTITION.search(s)]
+        return [s for s in steps if s.startswith(_UNSCALABLE) or _UNPARTITIONED_WINDOW.search(s)]

@@ -44,7 +44,8 @@ NAMES = [
 
 def core(name: str) -> str:
     words = re.findall(r"[^\W_]+", name.lower())
-    return "".join(w for w in words if w not in {"inc", "llc", "co", "corp", "ltd", "company", "lp"})
+    legal_forms = {"inc", "llc", "co", "corp", "ltd", "company", "lp"}
+    return "".join(word for word in words if word not in legal_forms)
 
 
 def linked(a: str, b: str) -> bool:
@@ -55,7 +56,7 @@ def linked(a: str, b: str) -> bool:
 
 
 @pytest.mark.parametrize("source", ["sample", "awkward"])
-def test_groups_are_the_components_of_all_linked_pairs(spark, request, sample_dir, tmp_path, source):
+def test_groups_are_the_components_of_linked_pairs(spark, request, sample_dir, tmp_path, source):
     data_dir = sample_dir
     if source == "awkward":
         request.getfixturevalue("as_if_large")

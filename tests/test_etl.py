@@ -96,7 +96,8 @@ def test_the_fact_holds_monthly_volumes_of_known_states(first):
 
 def test_the_first_valid_record_of_each_well_is_stored(first):
     stored = first.warehouse
-    assert sorted(rows_of(stored.counties)) == [(1, NY, "Erie"), (2, NY, "O'Brien"), (3, NY, "Yates")]
+    counties = [(1, NY, "Erie"), (2, NY, "O'Brien"), (3, NY, "Yates")]
+    assert sorted(rows_of(stored.counties)) == counties
     operators = [name for _, name in sorted(rows_of(stored.operators))]
     assert operators == ["Acme, Inc.", "Birch", "BIRCH", "Cedar"]
     assert sorted(rows_of(stored.statuses)) == [(1, "Active"), (2, "Plugged")]
@@ -227,7 +228,7 @@ def test_a_run_needs_a_schema_and_one_source_of_each_input(spark, tmp_path):
 
 def test_seeding_adds_only_the_absent_codes_and_only_once(spark, awkward_dir, tmp_path):
     _, stored = run_sql(awkward_dir, "FROM dim_state")
-    absent = sorted((name, code) for code, name in US_STATES.items() if code not in ("NY", "WV", "IL"))
+    absent = sorted((US_STATES[code], code) for code in US_STATES.keys() - {"NY", "WV", "IL"})
     added = [(i, code, name) for i, (name, code) in enumerate(absent, max(stored)[0] + 1)]
     for _ in range(2):
         states = JOBS["create_and_seed_warehouse"](spark, awkward_dir, str(tmp_path))

@@ -30,7 +30,8 @@ def layouts_dir(tmp_path_factory) -> str:
     random = np.random.default_rng(7)
 
     def crowd(latitude, longitude, metres, count):
-        return (random.uniform(-metres, metres, (count, 2)) * METRE + (latitude, longitude)).tolist()
+        offsets = random.uniform(-metres, metres, (count, 2))
+        return (offsets * METRE + (latitude, longitude)).tolist()
 
     def slanted_rows(latitude, longitude, apart):
         along = np.linspace(0, 20, 150)[:, None] * (0.6, 0.8)
@@ -50,7 +51,8 @@ def layouts_dir(tmp_path_factory) -> str:
         *[(90.0, longitude) for longitude in (-120.0, 0.0, 77.0)],
         *[(-90.0 + 20 * METRE, longitude) for longitude in (-90.0, 90.0)],
         *[(0.5, 180.0), (0.5, -180.0), (0.5, 180 - 30 * METRE), (0.5, -180 + 700 * METRE)],
-        *[(70.0, 70.0), (70.0 + 999.99 * METRE, 70.0), (71.0, 70.0), (71.0 + 1000.01 * METRE, 70.0)],
+        *[(70.0, 70.0), (70.0 + 999.99 * METRE, 70.0)],
+        *[(71.0, 70.0), (71.0 + 1000.01 * METRE, 70.0)],
         *[(0.0, 0.0), (0.0, 0.0), (0.0, 10 * METRE), (None, 3.0), (3.0, None), (None, None)],
     ]
     return write_wells(tmp_path_factory.mktemp("layouts"), positions)
@@ -66,7 +68,8 @@ def data_dir(request) -> str:
 def real_positions(data_dir) -> tuple[list[int], np.ndarray]:
     _, wells = run_sql(
         data_dir,
-        "SELECT well_id, latitude, longitude FROM dim_well WHERE abs(latitude) + abs(longitude) > 0",
+        "SELECT well_id, latitude, longitude FROM dim_well "
+        "WHERE abs(latitude) + abs(longitude) > 0",
     )
     return [well[0] for well in wells], np.array([well[1:] for well in wells])
 
@@ -124,7 +127,8 @@ def test_service_areas_are_compact_and_settled(spark, data_dir):
         assert list(dict.fromkeys(areas)) == numbers
         centres = np.array([points[areas == number].mean(axis=0) for number in numbers])
         directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-        assert np.allclose(unit_vectors([row[3:] for row in rows]), directions[areas - 1], atol=1e-9)
+        stated = unit_vectors([row[3:] for row in rows])
+        assert np.allclose(stated, directions[areas - 1], atol=1e-9)
         squares = ((points[:, None] - centres) ** 2).sum(axis=2)
         own = squares[np.arange(len(rows)), areas - 1]
         settled += (own <= squares.min(axis=1)).sum()
@@ -179,7 +183,8 @@ def check_outlines(spark, data_dir, per_degree, min_cell_wells, min_field_wells)
     """Each polygon is valid and covers exactly the cells of one field. Returns their rings."""
     wells_in = defaultdict(list)
     for well_id, (latitude, longitude) in zip(*real_positions(data_dir)):
-        wells_in[math.floor(longitude * per_degree), math.floor(latitude * per_degree)].append(well_id)
+        cell = math.floor(longitude * per_degree), math.floor(latitude * per_degree)
+        wells_in[cell].append(well_id)
     dense = {cell for cell, wells in wells_in.items() if len(wells) >= min_cell_wells}
     touching = (((x, y), n) for x, y in dense for n in ((x + 1, y), (x, y + 1)) if n in dense)
     regions = defaultdict(list)
@@ -201,7 +206,7 @@ def check_outlines(spark, data_dir, per_degree, min_cell_wells, min_field_wells)
         assert all(r[0] == r[-1] and len(set(map(tuple, r))) == len(r) - 1 for r in rings)
         assert signed_area(rings[0]) > 0 and all(signed_area(hole) < 0 for hole in rings[1:])
         assert sum(map(signed_area, rings)) == pytest.approx(len(cells) / per_degree**2)
-        assert all(encloses(rings, (x + 0.5) / per_degree, (y + 0.5) / per_degree) for x, y in cells)
+        assert all(encloses(rings, *middle) for middle in (np.array(cells) + 0.5) / per_degree)
     return polygons
 
 

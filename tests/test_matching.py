@@ -35,15 +35,23 @@ def test_each_kind_of_evidence_and_of_doubt(spark, tmp_path, as_if_large):
         (4, "03100000000004", None, 1, None, None, None, 9.0, 9.0, spud),
         *((100 + n, f"{100 + n:014d}", *twin, spud) for n in range(100)),
     ]
+    dashed = ("31-00000000002",)
+    sold = ("0" * 14, "SMITH 1", None, "New Owner", None, "42.5", "-78.5")
+    unlocated = (None, "smith 2", "ERIE", "Acme LLC")
+    remeasured = (" ", "Smith 1", None, None, None, "42.50007", "-78.5", "5/6/1990")
+    next_in_row = ("NA", "Smith 3", "Erie", "Acme", None, "42.5006", "-78.5", "5/6/1990")
+    torn = ("", "Jones", None, None, None, "9", "9", "5/6/1990")
+    one_of_many = ("", "Twin", "Erie", "Acme", None, "5", "5", "5/6/1990")
+    featureless = ("", None, None, None, None, "inf", "0")
     cases = {
-        ("31-00000000002",): ("mangled", "linked", 2),
-        ("0" * 14, "SMITH 1", None, "New Owner", None, "42.5", "-78.5"): ("placeholder", "linked", 1),
-        (None, "smith 2", "ERIE", "Acme LLC"): ("missing", "linked", 2),
-        (" ", "Smith 1", None, None, None, "42.50007", "-78.5", "5/6/1990"): ("missing", "linked", 1),
-        ("NA", "Smith 3", "Erie", "Acme", None, "42.5006", "-78.5", "5/6/1990"): ("missing", "unmatched", None),
-        ("", "Jones", None, None, None, "9", "9", "5/6/1990"): ("missing", "ambiguous", None),
-        ("", "Twin", "Erie", "Acme", None, "5", "5", "5/6/1990"): ("missing", "ambiguous", None),
-        ("", None, None, None, None, "inf", "0"): ("missing", "unmatched", None),
+        dashed: ("mangled", "linked", 2),
+        sold: ("placeholder", "linked", 1),
+        unlocated: ("missing", "linked", 2),
+        remeasured: ("missing", "linked", 1),
+        next_in_row: ("missing", "unmatched", None),
+        torn: ("missing", "ambiguous", None),
+        one_of_many: ("missing", "ambiguous", None),
+        featureless: ("missing", "unmatched", None),
     }
     records = [(n, datetime(2025, 1, 1), "NY", *cells) for n, cells in enumerate(cases)]
     usable = (99, datetime(2025, 1, 1), "NY", "03100000000001")

@@ -61,8 +61,8 @@ def test_rows_know_their_place_and_neighbours(spark, events, any_size):
 
 def test_a_hot_key_is_shared_between_tasks(spark, events, as_if_large):
     placed = in_sequence(frame_of(spark, events), ["key"], ["step"])
-    tasks = {row[1] for row in placed.select("key", F.spark_partition_id(), "position").collect() if row[0] == "hot"}
-    assert len(tasks) > 1
+    rows = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows if row.key == "hot"}) > 1
 
 
 def test_runs_of_equal_values_collapse(spark, events, any_size):
@@ -98,7 +98,8 @@ def test_numbers_are_consecutive_whatever_the_partitioning(spark, events, any_si
 @pytest.mark.parametrize(("stored_ids", "first"), [([], 1), ([3, 2**60], 2**60 + 1), ([-9], -8)])
 def test_surrogate_keys_follow_the_largest_stored_one(spark, stored_ids, first):
     stored = spark.createDataFrame([(i,) for i in stored_ids], "id bigint")
-    new = assign_surrogate_keys(spark.createDataFrame([("b",), ("a",)], "x string"), stored, "id", ["x"])
+    batch = spark.createDataFrame([("b",), ("a",)], "x string")
+    new = assign_surrogate_keys(batch, stored, "id", ["x"])
     assert sorted(rows_of(new)) == [("a", first), ("b", first + 1)]
 
 
@@ -124,7 +125,8 @@ def test_null_keys_never_match_in_a_lookup(spark):
 
 
 def test_spark_splits_a_hot_key_in_a_lookup_but_not_in_a_plain_join(spark, as_if_large):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "id")
+    a_third_on_one_key = F.expr("if(id % 3 = 0, 0, id % 999)")
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", a_third_on_one_key)
     lowest = rows.groupBy("key").agg(F.min("id").alias("lowest"))
     small_limits = {
         "spark.sql.shuffle.partitions": 20,

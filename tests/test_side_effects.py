@@ -73,7 +73,8 @@ def test_every_kind_of_broken_constraint_is_counted(spark, tmp_path):
         STATUS: [(1, None), (2, None)],
         WELL: [(7, "a", None, 1, 9, None, None, 91.0), (8, "b", None, 1, 9)],
     }
-    assert sorted(rows_of(JOBS["check_warehouse_constraints"](spark, write_tables(tmp_path, tables)))) == [
+    summary = JOBS["check_warehouse_constraints"](spark, write_tables(tmp_path, tables))
+    assert sorted(rows_of(summary)) == [
         ("dim_operator", "unique(operator_id)", 1, 5),
         ("dim_state", "not_null(state_name)", 1, 2),
         ("dim_state", "unique(state_code)", 1, 1),

@@ -55,7 +55,8 @@ def test_registry_files_of_different_layouts_keep_every_cell_and_their_order(spa
 
 
 def test_a_split_registry_file_keeps_its_order(spark, tmp_path):
-    write_csv(tmp_path / "big.csv", [*REGISTRY_HEADERS, "", "county"], [[n] * 11 for n in range(900)])
+    header = [*REGISTRY_HEADERS, "", "county"]
+    write_csv(tmp_path / "big.csv", header, [[n] * 11 for n in range(900)])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
         read = read_registry_csv(spark, str(tmp_path), multi_line=False)
     numbered = sorted(rows_of(read.select("source_order", "county")))
@@ -84,12 +85,12 @@ def test_a_registry_table_without_a_column_is_refused(spark, tmp_path):
 
 
 def test_rate_files_pair_up_by_folder(spark, tmp_path):
-    for name, text in {"b/oil.csv": "\ufeffB", "a/oil.csv": "A", "a/gas.csv": "G"}.items():
+    for name, text in {"b/oil.csv": '\ufeff"B,C",D', "a/oil.csv": "A", "a/gas.csv": "G"}.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
     noon = datetime(2011, 12, 30, 12)
     deliveries = read_rate_files(spark, f"{tmp_path}/*/oil.csv", f"{tmp_path}/*/gas.csv", noon)
-    assert sorted(rows_of(deliveries)) == [(1, noon, "A", "G"), (2, noon, "B", None)]
+    assert sorted(rows_of(deliveries)) == [(1, noon, "A", "G"), (2, noon, "B C,D", None)]
     with pytest.raises(ValueError, match="only one file"):
         read_rate_files(spark, f"{tmp_path}/a/*.csv", f"{tmp_path}/a/gas.csv")
 
@@ -124,7 +125,8 @@ def test_every_geojson_file_is_a_complete_collection_of_bounded_size(spark, tmp_
 def test_the_directory_serves_one_state_from_the_scan(spark, sample_dir, tmp_path):
     whole = well_directory(spark, sample_dir, str(tmp_path))
     part = read_directory(spark, f"{tmp_path}/processed/well_directory.parquet", ["well_id"], "NY")
-    assert sorted(rows_of(part)) == sorted((r.well_id,) for r in whole.collect() if r.state_code == "NY")
+    expected = [(row.well_id,) for row in whole.collect() if row.state_code == "NY"]
+    assert sorted(rows_of(part)) == sorted(expected)
     assert "EqualTo(state_code,NY)" in final_plan(part)
 
 

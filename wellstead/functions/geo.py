@@ -1,6 +1,6 @@
 """Positions on the globe, for rows with ``latitude`` and ``longitude`` columns in degrees.
 
-Distances go through Cartesian points, which have no seam at the poles or the 180th meridian.
+Searches go through Cartesian points, which have no seam at the poles or the 180th meridian.
 """
 
 import math
@@ -81,6 +81,16 @@ def arc_m(chord: Column) -> Column:
     return F.asin(F.when(chord > diameter, 1.0).otherwise(chord / diameter)) * diameter
 
 
+def haversine_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The great-circle distance between two positions in degrees."""
+
+    def haversine(a: str, b: str) -> Column:
+        return F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2)
+
+    sideways = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * haversine(lon_a, lon_b)
+    return arc_m(F.sqrt(haversine(lat_a, lat_b) + sideways) * 2 * EARTH_RADIUS_M)
+
+
 def chord_of_arc(metres: float) -> float:
     """The straight-line distance that corresponds to a great-circle distance."""
     diameter = 2 * EARTH_RADIUS_M

@@ -68,6 +68,6 @@ def letters_and_digits(text: Column) -> Column:
 
 
 def company_core(name: Column) -> Column:
-    """A company name without case, punctuation and legal form: ``Acme Oil, Inc.`` is ``acmeoil``."""
+    """A name without case, punctuation and legal form: ``Acme Oil, Inc.`` is ``acmeoil``."""
     legal_form = f"(?<![{_WORD_CHARACTERS}])(?:{'|'.join(LEGAL_FORMS)})(?![{_WORD_CHARACTERS}])"
     return letters_and_digits(F.regexp_replace(F.lower(name), legal_form, ""))

@@ -47,7 +47,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFram
 def delete_restrict(
     parent: DataFrame, requests: DataFrame, key: str, children: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Judge requests to delete parent rows, allowing only those that no child row points to.
+    """Decide on requests to delete parent rows, allowing those that no child row points to.
 
     Gives one row per requested key, with its ``outcome`` (``not_found``, ``blocked`` or
     ``deleted``) and, under each name in ``children``, the number of rows that point to it.

@@ -15,7 +15,7 @@ from wellstead.runtime import checkpoint, checkpoint_counted, checkpoint_measure
 def connected_components(links: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` of the links ``(a, b)``, its ``component``: the lowest node it can reach.
 
-    Each pass deals the links out in task-sized shares, and each task contracts what it can see to
+    Each pass deals the links out in task-sized shares, and each task merges what it can see into
     single nodes. Links that remain between those go into the next pass. Where ``locality`` names
     columns that sort nearby links together, the first pass settles almost everything.
     """

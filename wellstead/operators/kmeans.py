@@ -66,7 +66,7 @@ def _assign(centres: str) -> Column:
 
 
 def _lloyd_pass(sites: DataFrame, model: DataFrame, group: str) -> DataFrame:
-    """The next model, one row per group: the centres ``used`` to assign and the clusters' ``means``.
+    """The next model, a row per group: the centres ``used`` to assign, and the new ``means``.
 
     ``strays`` weighs the points that this pass puts in another cluster than the one before did.
     """

@@ -3,7 +3,7 @@
 Points are boxed in cubes whose diagonal is that distance, so a cube is one cluster without any
 comparison. Two nearby cubes are linked if any two of their points are close enough. Bounding boxes
 and one point of each settle most pairs of cubes. Points are compared directly only when one cube
-has just a few; two crowded cubes are split into smaller ones and judged again.
+has just a few; two crowded cubes are split into smaller ones and screened again.
 """
 
 import math
@@ -66,7 +66,7 @@ def _links(points: DataFrame, cubes: DataFrame, side: float, reach: float) -> It
     crowded = ~F.col("linked") & (F.least("one.size", "other.size") > FEW_POINTS)
     pairs = _nearby_pairs(cubes, side, reach)
     while True:
-        pairs, crowded_pairs = checkpoint_measured(_judge(pairs, reach), F.count_if(crowded))
+        pairs, crowded_pairs = checkpoint_measured(_screen(pairs, reach), F.count_if(crowded))
         linked = pairs.where("linked").select(*link)
         yield linked
         sparse = pairs.where(~F.col("linked") & ~crowded)
@@ -86,7 +86,7 @@ def _nearby_pairs(cubes: DataFrame, side: float, reach: float) -> DataFrame:
     return seekers.join(residents, "cube").where("a < b").withColumnRenamed("cube", "block")
 
 
-def _judge(pairs: DataFrame, reach: float) -> DataFrame:
+def _screen(pairs: DataFrame, reach: float) -> DataFrame:
     """Drop pairs whose boxes are too far apart, and mark those that their first points link."""
     gap = "greatest(one.low.{0} - other.high.{0}, other.low.{0} - one.high.{0}, 0)"
     near = pairs.where(vector_length(*(F.expr(gap.format(axis)) for axis in AXES)) <= reach)
@@ -110,7 +110,7 @@ def _with_close_points(pairs: DataFrame, points: DataFrame, side: float, reach:
 
 
 def _split(pairs: DataFrame, points: DataFrame, side: float) -> tuple[DataFrame, DataFrame]:
-    """The pairs of the smaller cubes inside each pair, and the points that are still in question."""
+    """The pairs of the smaller cubes inside each pair, and the points still in question."""
     in_question = pairs.select(F.explode(F.array("one.cube", "other.cube")).alias("cube"))
     placed = points.withColumn("cube", cube_of("point", side))
     points = checkpoint(matching(placed, in_question.distinct(), "cube").drop("cube"))

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellstead.operators.numbering import assign_surrogate_keys
+from wellstead.runtime import checkpoint_measured, max_broadcast_key_bytes
 from wellstead.schema import Table
 
+_BYTES_PER_BROADCAST_ROW = 48
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column
@@ -41,6 +44,19 @@ def _pick(
     return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])
 
 
+def checkpoint_with_keys(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Checkpoint a batch, and return it with its distinct keys for picking rows out of a table.
+
+    The keys are measured on the way. Small ones are broadcast, so that a small batch costs a huge
+    table a scan but no shuffle; large ones take an ordinary join.
+    """
+    key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_BROADCAST_ROW)
+    batch, size = checkpoint_measured(batch, key_bytes)
+    distinct = batch.select(*keys).distinct()
+    is_small = size <= max_broadcast_key_bytes(batch.sparkSession)
+    return batch, F.broadcast(distinct) if is_small else distinct
+
+
 def superseding(
     batch: DataFrame,
     current: DataFrame,
@@ -58,26 +74,39 @@ def superseding(
     return batch.join(held, list(keys), "left").where(F.col("superseded").isNull() | wins)
 
 
+def among(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of the keys."""
+    return stored.join(keys, keys.columns, "left_semi")
+
+
 def insert_first_wins(
-    stored: DataFrame, batch: DataFrame, table: Table, order: Sequence[str]
+    stored: DataFrame,
+    batch: DataFrame,
+    table: Table,
+    order: Sequence[str],
+    batch_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The rows to add to an insert-only table: the first of each natural key that it lacks.
 
-    They keep all columns of ``batch`` and get ids in ``order``.
+    They keep all columns of ``batch`` and get ids in ``order``. For a large table, pass the
+    ``batch_keys`` that ``checkpoint_with_keys`` gives.
     """
     keys = list(table.natural_key)
-    unseen = first_per_key(batch, keys, order).join(stored, keys, "left_anti")
+    held = stored if batch_keys is None else among(stored, batch_keys)
+    unseen = first_per_key(batch, keys, order).join(held, keys, "left_anti")
     return assign_surrogate_keys(unseen, stored, table.id, order)
 
 
-def with_stable_ids(
+def upsert_parts(
     stored: DataFrame, batch: DataFrame, table: Table, order: Sequence[str]
-) -> DataFrame:
-    """``batch``, which holds a natural key once, with each key's stored id or else a new one."""
+) -> tuple[DataFrame, DataFrame]:
+    """The two parts of an upsert: the batch with its ids, and the stored rows that it leaves."""
     keys = list(table.natural_key)
-    known = batch.join(stored.select(*keys, table.id), keys)
-    new = assign_surrogate_keys(batch.join(stored, keys, "left_anti"), stored, table.id, order)
-    return known.unionByName(new).select(*table.columns)
+    batch, batch_keys = checkpoint_with_keys(batch, keys)
+    held = among(stored, batch_keys).select(*keys, table.id)
+    new = assign_surrogate_keys(batch.join(held, keys, "left_anti"), stored, table.id, order)
+    written = batch.join(held, keys).unionByName(new).select(*table.columns)
+    return written, stored.join(batch_keys, keys, "left_anti")
 
 
 def upsert(stored: DataFrame, batch: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
@@ -86,5 +115,5 @@ def upsert(stored: DataFrame, batch: DataFrame, table: Table, order: Sequence[st
     A batch row replaces all values of its key, also by null, but not its id. New keys get ids in
     ``order``. Other stored rows stay.
     """
-    untouched = stored.join(batch, list(table.natural_key), "left_anti")
-    return with_stable_ids(stored, batch, table, order).unionByName(untouched)
+    written, untouched = upsert_parts(stored, batch, table, order)
+    return written.unionByName(untouched)

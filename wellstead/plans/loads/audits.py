@@ -92,7 +92,7 @@ def dangling_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def constraint_summary(warehouse: Warehouse) -> DataFrame:
-    """Each broken constraint of any kind, with its number of breaches and the first row at fault."""
+    """Each broken constraint, with its number of breaches and the first row at fault."""
 
     def finding(table: Table, rows: DataFrame, rule: str, row_id: str) -> DataFrame:
         return rows.selectExpr(

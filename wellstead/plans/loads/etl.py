@@ -62,12 +62,10 @@ class EtlInputs:
 
     def read_registry(self, spark: SparkSession) -> DataFrame:
         if self.registry:
-            records = read_parquet_input(spark, self.registry, REGISTRY)
-        else:
-            records = read_registry_csv(spark, self.registry_csv).withColumns(
-                {REGISTRY.id: F.col("source_order"), "state_code": F.lit(self.registry_state)}
-            )
-        return spread(records, REGISTRY.id)
+            return spread(read_parquet_input(spark, self.registry, REGISTRY), REGISTRY.id)
+        return read_registry_csv(spark, self.registry_csv).withColumns(
+            {REGISTRY.id: F.col("source_order"), "state_code": F.lit(self.registry_state)}
+        )
 
 
 @dataclass(frozen=True)

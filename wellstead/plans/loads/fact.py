@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from wellstead.operators.merge import upsert
 from wellstead.plans.production.revisions import latest_revisions, unloadable_revisions
+from wellstead.plans.production.totals import with_state_code
 from wellstead.plans.rates.volumes import latest_volumes
 from wellstead.runtime import checkpoint, concurrently
-from wellstead.schema import FACT, VOLUMES
+from wellstead.schema import FACT, PRODUCTS, VOLUMES
 from wellstead.sources.exports import set_aside
 from wellstead.sources.warehouse import Warehouse
 
@@ -42,6 +43,35 @@ def delivered_fact_rows(delivered: DataFrame, states: DataFrame) -> DataFrame:
     return for_each_state(delivered, states).withColumns(stamps)
 
 
+def pending_changes(fact: DataFrame, batch: DataFrame, states: DataFrame) -> DataFrame:
+    """Each volume that upserting ``batch`` would change: ``added``, ``revised`` or ``erased``.
+
+    An upsert sets both volumes, so an area that only one file of a delivery has loses the other.
+    """
+    key = list(FACT.natural_key)
+    old, new = (rows.select(*key, F.struct(*VOLUMES)) for rows in (fact, batch))
+    pairs = (
+        F.struct(
+            F.lit(product).alias("product"),
+            F.col(f"old.{volume}").alias("stored_volume"),
+            F.col(f"new.{volume}").alias("new_volume"),
+        )
+        for product, volume in PRODUCTS.items()
+    )
+    change = (
+        F.when(F.isnull("stored_volume"), "added")
+        .when(F.isnull("new_volume"), "erased")
+        .otherwise("revised")
+    )
+    changes = (
+        new.toDF(*key, "new")
+        .join(old.toDF(*key, "old"), key, "left")
+        .select(*key, F.inline(F.array(*pairs)))
+        .where("stored_volume IS DISTINCT FROM new_volume")
+    )
+    return with_state_code(changes.withColumn("change", change), states)
+
+
 def merge_into_fact(warehouse: Warehouse, batch: DataFrame) -> None:
     """Write the fact with ``batch`` upserted, sorted within files for readers of one state."""
     merged = upsert(warehouse.fact, batch, FACT, INSERT_ORDER)
@@ -62,6 +92,6 @@ def load_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
     skipped = unloadable_revisions(revisions, states)
     concurrently(
         warehouse.spark,
-        lambda: merge_into_fact(warehouse, checkpoint(batch)),
+        lambda: merge_into_fact(warehouse, batch),
         lambda: set_aside(skipped, warehouse.root, "skipped_revisions"),
     )

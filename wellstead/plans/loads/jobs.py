@@ -14,7 +14,7 @@ from wellstead.operators.merge import first_per_key
 from wellstead.plans.loads import audits, fact, processed, upkeep, wells
 from wellstead.plans.loads.etl import EtlInputs, run_etl
 from wellstead.plans.loads.setup import create_warehouse
-from wellstead.plans.rates.volumes import accept_deliveries
+from wellstead.plans.rates import volumes
 from wellstead.plans.registry.cleaning import clean_records
 from wellstead.plans.wells.counts import register_county_view
 from wellstead.runtime import checkpoint, concurrently, output_folder
@@ -85,7 +85,7 @@ def etl_restart_and_rerun(
 def create_and_seed_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Start an otherwise empty warehouse from the stored states and the US ones; gives the states."""
+    """Start an empty warehouse with the stored states and the US ones; gives the states."""
     root = output_folder(spark, out_dir)
     warehouse = Warehouse(spark, data_dir).branch(root, only=[STATE])
     create_warehouse(warehouse)
@@ -99,7 +99,7 @@ def production_snapshot(
 ) -> DataFrame:
     """Write ``production_monthly.parquet``: the last delivered volumes of known states."""
     root = output_folder(spark, out_dir)
-    paired = accept_deliveries(read_input(spark, data_dir, DELIVERIES), root)
+    paired = volumes.accept_deliveries(read_input(spark, data_dir, DELIVERIES), root)
     delivered = fact.delivered_volumes(paired, Warehouse(spark, data_dir).states, root)
     path = f"{processed_folder(spark, root)}/{processed.PRODUCTION_SNAPSHOT}"
     return export_parquet(fact.production_snapshot_rows(delivered), path)
@@ -110,12 +110,21 @@ def load_production_fact(
 ) -> DataFrame:
     """Upsert the rate files into the production fact; gives the whole fact."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)
-    paired = accept_deliveries(read_input(spark, data_dir, DELIVERIES), warehouse.root)
+    paired = volumes.accept_deliveries(read_input(spark, data_dir, DELIVERIES), warehouse.root)
     fact.load_volumes(warehouse, paired)
     warehouse.commit()
     return warehouse.fact
 
 
+def preview_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the fact load: the volumes that it would add, revise or erase."""
+    stored = Warehouse(spark, data_dir)
+    parsed = volumes.parse_deliveries(read_input(spark, data_dir, DELIVERIES))
+    latest = volumes.latest_volumes(volumes.paired_volumes(parsed))
+    batch = fact.for_each_state(latest, stored.states)
+    return fact.pending_changes(stored.fact, batch, stored.states)
+
+
 def upsert_production(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the feed of revisions into the production fact; gives the whole fact."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)

@@ -1,5 +1,6 @@
 WITH unresolved (constraint_name, row_id, missing_id) AS (
-    SELECT 'fk_county_state', county_id, state_id FROM dim_county ANTI JOIN dim_state USING (state_id)
+    SELECT 'fk_county_state', county_id, state_id
+    FROM dim_county ANTI JOIN dim_state USING (state_id)
     UNION ALL
     SELECT 'fk_well_state', well_id, state_id FROM dim_well ANTI JOIN dim_state USING (state_id)
     UNION ALL

@@ -3,7 +3,8 @@ WITH counted AS (
         state_id,
         (SELECT count(*) FROM dim_county WHERE state_id = r.state_id) AS county_refs,
         (SELECT count(*) FROM dim_well WHERE state_id = r.state_id) AS well_refs,
-        (SELECT count(*) FROM fact_state_production_monthly WHERE state_id = r.state_id) AS fact_refs
+        (SELECT count(*) FROM fact_state_production_monthly WHERE state_id = r.state_id)
+            AS fact_refs
     FROM (SELECT DISTINCT state_id FROM removal_requests WHERE state_id IS NOT NULL) AS r
 )
 SELECT

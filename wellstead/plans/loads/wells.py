@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from wellstead.functions.geo import breaks_coordinate_range
 from wellstead.functions.text import is_filled
 from wellstead.operators.joins import lookup
-from wellstead.operators.merge import insert_first_wins
+from wellstead.operators.merge import checkpoint_with_keys, insert_first_wins
 from wellstead.plans.registry.audits import unknown_states
 from wellstead.plans.registry.cleaning import CLEANED_COLUMNS, clean_records
-from wellstead.runtime import checkpoint, concurrently
+from wellstead.runtime import concurrently
 from wellstead.schema import REGISTRY_CELLS, STATUS, WELL, WELL_DIMENSIONS, Table
 from wellstead.sources.exports import set_aside
 from wellstead.sources.warehouse import Warehouse
@@ -76,7 +76,7 @@ def well_snapshot_rows(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 
 def rejected_records(records: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Every record that is not among the ``inserted``, with its ``reason`` and its ``raw`` cells."""
+    """Every record that is not among the ``inserted``, with its ``reason`` and ``raw`` cells."""
     kept = inserted.select("source_well_id", F.col("record_id").alias("kept_record_id"))
     reason = (
         ineligibility()
@@ -114,11 +114,11 @@ def load_registry(
     with_cells = records_with_raw_cells(
         raw, warehouse.states, missing_text=missing_text, date_formats=date_formats
     )
-    records = checkpoint(with_cells.drop("raw"))
+    records, numbers = checkpoint_with_keys(with_cells.drop("raw"), WELL.natural_key)
     eligible = records.where(ineligibility().isNull())
     new_wells, *_ = concurrently(
         spark,
-        lambda: insert_first_wins(warehouse.wells, eligible, WELL, SOURCE_ORDER),
+        lambda: insert_first_wins(warehouse.wells, eligible, WELL, SOURCE_ORDER, numbers),
         lambda: extend_dimensions(warehouse, records),
         lambda: report_unknown_states(warehouse, records),
     )

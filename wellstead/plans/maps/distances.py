@@ -7,15 +7,30 @@ from wellstead.functions import geo
 from wellstead.operators.joins import lookup
 from wellstead.operators.kmeans import kmeans_per_group
 from wellstead.operators.linkage import linked_clusters
+from wellstead.operators.merge import first_per_key
 from wellstead.operators.nearest import nearest_neighbours
 from wellstead.operators.sequences import medians
 
+# The usual slips in typing a position, each with the latitude and longitude that undo it.
+SLIPS = {
+    "latitude_sign": ("-latitude", "longitude"),
+    "longitude_sign": ("latitude", "-longitude"),
+    "two_signs": ("-latitude", "-longitude"),
+    "swapped": ("longitude", "latitude"),
+}
+_CENTRE = ("centre_latitude", "centre_longitude")
+
 
 def _points(wells: DataFrame) -> DataFrame:
     located = wells.where(geo.has_real_position())
     return located.select("well_id", "state_id", geo.globe_point().alias("point"))
 
 
+def _with_distance_to_centre(rows: DataFrame) -> DataFrame:
+    metres = geo.haversine_m("latitude", "longitude", *_CENTRE)
+    return rows.withColumn("distance_km", metres / 1000)
+
+
 def spacing(wells: DataFrame, within_m: float = 1000.0) -> DataFrame:
     """Each well's nearest neighbour and the distance to it; null if none is ``within_m``."""
     nearest = nearest_neighbours(_points(wells), "well_id", geo.chord_of_arc(within_m))
@@ -64,15 +79,21 @@ def far_from_county(wells: DataFrame, limit_km: float = 200.0, min_wells: int =
             )
         )
     )
-    chord = geo.chord_m(F.col("point"), F.col("centre"))
-    return (
-        lookup(
-            located.withColumn("point", geo.globe_point()),
-            centres.withColumn("centre", geo.globe_point("centre_latitude", "centre_longitude")),
-            "county_id",
-            "inner",
-        )
-        .withColumn("distance_km", geo.arc_m(chord) / 1000)
-        .where(F.col("distance_km") > limit_km)
-        .select("well_id", "county_id", "centre_latitude", "centre_longitude", "distance_km")
+    measured = _with_distance_to_centre(lookup(located, centres, "county_id", "inner"))
+    return measured.where(F.col("distance_km") > limit_km)
+
+
+def likely_typos(misplaced: DataFrame, limit_km: float = 200.0) -> DataFrame:
+    """For each misplaced well, the slip whose undoing brings it nearest to its county's centre.
+
+    Wells that no slip brings within ``limit_km`` are left out; their county may be what is wrong.
+    """
+    undone = (
+        F.expr(f"struct('{slip}' AS slip, {north} AS latitude, {east} AS longitude)")
+        for slip, (north, east) in SLIPS.items()
     )
+    candidates = misplaced.select("well_id", *_CENTRE, F.inline(F.array(*undone)))
+    measured = _with_distance_to_centre(candidates.where(geo.has_valid_coordinates()))
+    best = first_per_key(measured, ["well_id"], ["distance_km", "slip"])
+    near = best.where(F.col("distance_km") <= limit_km)
+    return near.select("well_id", "slip", "latitude", "longitude", "distance_km")

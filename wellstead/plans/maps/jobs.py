@@ -43,7 +43,16 @@ def field_outlines(
 
 def misplaced_wells(spark: SparkSession, data_dir: str, limit_km: float = 200.0) -> DataFrame:
     """The wells whose coordinates are in range but far from the rest of their county."""
-    return distances.far_from_county(Warehouse(spark, data_dir).wells, limit_km)
+    misplaced = distances.far_from_county(Warehouse(spark, data_dir).wells, limit_km)
+    return misplaced.drop("latitude", "longitude")
+
+
+def suggest_coordinate_fixes(
+    spark: SparkSession, data_dir: str, limit_km: float = 200.0
+) -> DataFrame:
+    """Corrected positions for the misplaced wells that a wrong sign or a swap explains."""
+    misplaced = distances.far_from_county(Warehouse(spark, data_dir).wells, limit_km)
+    return distances.likely_typos(misplaced, limit_km)
 
 
 def nearest_well_spacing(spark: SparkSession, data_dir: str, within_m: float = 1000.0) -> DataFrame:

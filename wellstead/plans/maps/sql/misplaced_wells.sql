@@ -9,14 +9,7 @@ WITH centred AS (
     QUALIFY count(*) OVER county >= 5
 )
 SELECT
-    well_id,
-    county_id,
-    centre_latitude,
-    centre_longitude,
-    2 * 6371 * asin(least(1, sqrt(
-        sin(radians(latitude - centre_latitude) / 2) ** 2
-        + cos(radians(latitude)) * cos(radians(centre_latitude))
-        * sin(radians(longitude - centre_longitude) / 2) ** 2
-    ))) AS distance_km
+    well_id, county_id, centre_latitude, centre_longitude,
+    (${kilometres_from_centre}) AS distance_km
 FROM centred
 WHERE distance_km > 200

@@ -81,6 +81,12 @@ def production_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.reporting_gaps(stored.fact, stored.states)
 
 
+def production_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months each state's reports lag, and so how dated its trailing totals are."""
+    stored = Warehouse(spark, data_dir)
+    return trends.freshness(stored.fact, stored.states)
+
+
 def production_outliers(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
     """The months whose daily rate leaps or collapses, as outages and unit slips make it."""
     stored = Warehouse(spark, data_dir)

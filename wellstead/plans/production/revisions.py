@@ -20,7 +20,8 @@ REVISION_ORDER = ["load_ts", "revision_id"]
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The last revision of each name and month; ``first_seen`` orders its first revision."""
     first_seen = F.min(F.struct(*REVISION_ORDER)).alias("first_seen")
-    return last_per_key(revisions.dropna(subset=REVISED_KEY), REVISED_KEY, REVISION_ORDER, first_seen)
+    keyed = revisions.dropna(subset=REVISED_KEY)
+    return last_per_key(keyed, REVISED_KEY, REVISION_ORDER, first_seen)
 
 
 def unloadable_revisions(revisions: DataFrame, states: DataFrame) -> DataFrame:

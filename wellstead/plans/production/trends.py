@@ -102,6 +102,15 @@ def reporting_gaps(fact: DataFrame, states: DataFrame) -> DataFrame:
     return with_state_code(gaps.where("gap_months > 0"), states)
 
 
+def freshness(fact: DataFrame, states: DataFrame) -> DataFrame:
+    """Each series' last reported month, and how far it is behind the latest of its product."""
+    last = product_series(fact).groupBy(*SERIES).agg(F.max("period_month").alias("last_reported"))
+    known = with_state_code(last, states)
+    newest = known.groupBy("product").agg(F.max("last_reported").alias("newest"))
+    behind = month_number("newest") - month_number("last_reported")
+    return lookup(known, newest, "product").select(*known.columns, behind.alias("months_behind"))
+
+
 def rate_outliers(
     fact: DataFrame,
     states: DataFrame,

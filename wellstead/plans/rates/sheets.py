@@ -100,7 +100,7 @@ def read_rates(text: Column, include: Collection[str] = ()) -> Column:
             F.transform(kept, lambda column: down(column["at"], _rate_or_nan)).alias("rates"),
         )
 
-    def judge(file: Column) -> Column:
+    def with_fault(file: Column) -> Column:
         months, areas = file["months"], file["areas"]
         fault = (
             F.when(text.isNull(), ABSENT)
@@ -113,7 +113,7 @@ def read_rates(text: Column, include: Collection[str] = ()) -> Column:
         )
         return file.withField("fault", fault)
 
-    return _once(_once(split_sheet(text), convert), judge)
+    return _once(_once(split_sheet(text), convert), with_fault)
 
 
 def _rate_or_nan(cell: Column) -> Column:

@@ -27,7 +27,7 @@ def rate_files(deliveries: DataFrame, products: Collection[str] = PRODUCTS) -> D
 
 
 def parse_files(files: DataFrame, include: Collection[str] = ()) -> DataFrame:
-    """Each file with its ``months``, ``areas``, ``rates`` and ``fault`` in the place of its text."""
+    """Each file with its ``months``, ``areas``, ``rates`` and ``fault`` instead of its text."""
     # As the output of a generator, the parse is not repeated by filters on its fields.
     parsed = F.inline(F.array(read_rates(F.col("text"), include)))
     return files.select("delivery_id", "product", parsed)

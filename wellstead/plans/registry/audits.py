@@ -90,16 +90,13 @@ def county_count_differences(records: DataFrame, states: DataFrame) -> DataFrame
     """
     county = ["state_code", "county_name"]
     keyed = matching(records, states, "state_code").where(is_filled("source_well_id"))
-    judged = keyed.withColumn("in_range", ~breaks_coordinate_range())
-    loadable = checkpoint(
-        judged.select("source_well_id", "record_id", *county, "coord_valid", "in_range")
-    ).where("in_range")
+    in_range = keyed.where(~breaks_coordinate_range())
+    loadable = checkpoint(in_range.select("source_well_id", "record_id", *county, "coord_valid"))
+    reported = loadable.where("coord_valid").withColumn("is_load", F.lit(False))
     loaded = first_per_key(loadable, ["source_well_id"], ["record_id"])
-    counted = loadable.where("coord_valid").withColumn("is_load", F.lit(False)).unionByName(
-        loaded.withColumn("is_load", F.lit(True))
-    )
     return (
-        counted.where(is_filled("county_name"))
+        reported.unionByName(loaded.withColumn("is_load", F.lit(True)))
+        .where(is_filled("county_name"))
         .groupBy(*county)
         .agg(
             F.expr("count_if(NOT is_load) AS report_count"),

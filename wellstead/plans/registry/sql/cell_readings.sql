@@ -18,7 +18,8 @@ parsed AS (
             WHEN day_text ~ '\d{4}-\d\d?-\d\d?' THEN try_strptime(day_text, '%Y-%m-%d')
             WHEN day_text ~ '\d{4}-\d\d?' THEN try_strptime(day_text, '%Y-%m')
             WHEN day_text ~ '[A-Za-z]+ \d{4}' THEN try_strptime(day_text, ['%b %Y', '%B %Y'])
-            WHEN day_text ~ '\d\d?/\d\d?/\d{4}' THEN try_strptime(day_text, ['%m/%d/%Y', '%d/%m/%Y'])
+            WHEN day_text ~ '\d\d?/\d\d?/\d{4}'
+                THEN try_strptime(day_text, ['%m/%d/%Y', '%d/%m/%Y'])
             WHEN day_text ~ '\d{4}/\d\d?/\d\d?' THEN try_strptime(day_text, '%Y/%m/%d')
             WHEN day_text ~ '\d{8}' THEN try_strptime(day_text, '%Y%m%d')
         END AS moment

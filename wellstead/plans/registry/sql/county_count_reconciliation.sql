@@ -3,7 +3,8 @@ WITH judged AS (
         state_code,
         county_name,
         coord_valid AS reported,
-        in_range AND record_id = min(record_id) OVER (PARTITION BY source_well_id, in_range) AS loaded
+        in_range
+            AND record_id = min(record_id) OVER (PARTITION BY source_well_id, in_range) AS loaded
     FROM (${cleaned_records}) SEMI JOIN dim_state USING (state_code)
     WHERE source_well_id <> ''
 )

@@ -35,8 +35,9 @@ def stored_directory(warehouse: Warehouse) -> DataFrame:
     """One row per stored well. A name is null where an id on the way is null or unknown."""
     states = warehouse.states.select("state_id", "state_code")
     counties = named_counties(warehouse.counties, states, "left")
+    counties = counties.withColumnRenamed("state_code", "county_state_code")
     wells = lookup(warehouse.wells, states, "state_id")
-    wells = lookup(wells, counties.withColumnRenamed("state_code", "county_state_code"), "county_id")
+    wells = lookup(wells, counties, "county_id")
     wells = lookup(wells, warehouse.operators, "operator_id")
     return lookup(wells, warehouse.statuses, "status_id").select(*DIRECTORY_COLUMNS)
 

@@ -1 +1,3 @@
-SELECT county_id, state_code, county_name, count(*) AS well_count FROM (${county_wells}) GROUP BY ALL
+SELECT county_id, state_code, county_name, count(*) AS well_count
+FROM (${county_wells})
+GROUP BY ALL

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.wellstead.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 250_000
+BROADCAST_KEYS_SETTING = "spark.wellstead.maxBroadcastKeyBytes"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,7 +33,12 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key or one graph a task may take before they are split up."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "250000"))
+
+
+def max_broadcast_key_bytes(spark: SparkSession) -> int:
+    """Up to what measured size the keys of a batch are sent to every executor."""
+    return int(spark.conf.get(BROADCAST_KEYS_SETTING, str(64 << 20)))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -67,7 +67,7 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
 
 
 def set_aside(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Keep rows that a load cannot take in ``rejects/<name>.parquet``, and warn if there are any."""
+    """Keep rows that a load cannot take in ``rejects/<name>.parquet``, and warn of any."""
     path = f"{out_dir}/rejects/{name}.parquet"
     written = export_parquet(rows, path)
     examples = [row.asDict() for row in written.take(EXAMPLES_IN_WARNING)]

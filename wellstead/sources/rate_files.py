@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstead.operators.numbering import number_rows
@@ -25,11 +25,23 @@ def read_rate_files(
         folders = [file.rsplit("/", 1)[0] for file in files.inputFiles()]
         if len(set(folders)) < len(folders):
             raise ValueError(f"A delivery's folder may hold only one file for {name}.")
-        text = F.regexp_replace("value", r"\A\ufeff", "")
-        return files.select(folder.alias("folder"), text.alias(name))
+        return files.select(folder.alias("folder"), _plain(F.col("value")).alias(name))
 
     paired = by_folder(oil, "oil_csv").join(by_folder(gas, "gas_csv"), "folder", "full")
     stamp = (received_at or datetime.now()).strftime("%Y-%m-%d %H:%M:%S")
     return number_rows(paired, ["folder"], "delivery_id").select(
         "delivery_id", F.lit(stamp).cast("timestamp_ntz").alias("received_at"), "oil_csv", "gas_csv"
     )
+
+
+def _plain(text: Column) -> Column:
+    """A file without the byte order mark and the quotes that a spreadsheet may have added.
+
+    A separator inside quotes becomes a space, as no month, rate or state name has one.
+    """
+
+    def unquote(piece: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, F.translate(piece, ",\r\n", "   ")).otherwise(piece)
+
+    pieces = F.split(F.regexp_replace(text, r"\A\ufeff", ""), '"')
+    return F.array_join(F.transform(pieces, unquote), "")

@@ -15,7 +15,7 @@ from wellstead.functions.text import normalize_missing
 from wellstead.runtime import checkpoint
 from wellstead.schema import REGISTRY_CELLS, REGISTRY_HEADERS
 from wellstead.sources.exports import CSV_DIALECT
-from wellstead.sources.inputs import require_columns
+from wellstead.sources.inputs import require_columns, spread
 
 
 def read_registry_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -74,7 +74,7 @@ def _scan(spark: SparkSession, header: str, files: list[str], multi_line: bool)
 
 def _number_by_file(records: DataFrame) -> DataFrame:
     """Turn places within splits into one sequence. Only a count per split leaves the executors."""
-    records = checkpoint(records)
+    records = checkpoint(spread(records, "place"))
     extents = records.groupBy("file", "split").agg(F.min("place"), F.count("*")).collect()
     shifts, next_number = [], 1
     for file, split, first_place, count in sorted(extents, key=lambda e: (unquote(e[0]), e[1])):

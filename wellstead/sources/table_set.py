@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from wellstead.schema import Table
 from wellstead.sources.files import Files
 
-# Reading a table subtracts the keys of its patches, so it is written anew once it has this many.
+# A reader lists every part and subtracts the keys of every patch, so a table is written anew once
+# it has this many.
+MAX_PARTS = 256
 MAX_PATCHES = 8
 
 
@@ -105,11 +107,9 @@ class TableSet:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._set_parts(table, Part(self._write(table, rows, table.columns)))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting the stored ones, and return them as written."""
-        folder = self._write(table, rows, table.columns)
-        self._set_parts(table, *self._parts(table), Part(folder))
-        return self._scan(table, folder)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows without rewriting the stored ones."""
+        self._add_part(table, Part(self._write(table, rows, table.columns)))
 
     def patch(self, table: Table, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with their natural keys, writing only them.
@@ -121,9 +121,7 @@ class TableSet:
             return
         folder = self._write(table, rows, table.columns)
         hides = folder if touched is None else self._write(table, touched, table.natural_key)
-        self._set_parts(table, *self._parts(table), Part(folder, hides))
-        if sum(1 for part in self._parts(table) if part.hides) >= MAX_PATCHES:
-            self.replace(table, self.read(table))
+        self._add_part(table, Part(folder, hides))
 
     def commit(self) -> None:
         """Show all writes so far to readers, at once.
@@ -192,6 +190,12 @@ class TableSet:
         self._used.add(table.name)
         self.layouts[table.name] = Layout(table, parts)
 
+    def _add_part(self, table: Table, part: Part) -> None:
+        parts = (*self._parts(table), part)
+        self._set_parts(table, *parts)
+        if len(parts) >= MAX_PARTS or sum(1 for each in parts if each.hides) >= MAX_PATCHES:
+            self.replace(table, self.read(table))
+
     def _locate(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 

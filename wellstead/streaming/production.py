@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wellstead.operators.merge import superseding, with_stable_ids
+from wellstead.operators.merge import among, checkpoint_with_keys, superseding, upsert_parts
 from wellstead.plans.loads.fact import INSERT_ORDER, delivered_fact_rows, for_each_state
 from wellstead.plans.production.revisions import REVISION_ORDER, latest_revisions
 from wellstead.plans.production.totals import trailing_by_state, with_state_code
@@ -54,12 +54,13 @@ def keep_fact(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def step(batch: DataFrame, current: Warehouse) -> None:
         parsed = checkpoint(volumes.parse_deliveries(batch))
         offered = volumes.latest_volumes(volumes.paired_volumes(parsed))
-        loaded = current.read(LOADED_DELIVERIES)
-        newer = checkpoint(superseding(offered, loaded, volumes.AREA_MONTH, volumes.DELIVERY_ORDER))
+        offered, keys = checkpoint_with_keys(offered, volumes.AREA_MONTH)
+        loaded = among(current.read(LOADED_DELIVERIES), keys)
+        newer = superseding(offered, loaded, volumes.AREA_MONTH, volumes.DELIVERY_ORDER)
 
         def patch_fact() -> None:
             rows = delivered_fact_rows(newer, current.states)
-            changes = with_stable_ids(current.fact, rows, FACT, INSERT_ORDER)
+            changes, _ = upsert_parts(current.fact, rows, FACT, INSERT_ORDER)
             current.patch(FACT, changes)
 
         concurrently(
@@ -77,7 +78,7 @@ def keep_trailing_totals(
 ) -> DataStreamWriter:
     """Keep each state's trailing totals over the stored fact and the revisions so far.
 
-    A batch recomputes only the states in which it changes a month.
+    A batch recomputes only the states that it names.
     """
     key = list(REVISED_MONTHS.natural_key)
 
@@ -92,12 +93,11 @@ def keep_trailing_totals(
 
     def step(batch: DataFrame, current: Warehouse) -> None:
         offered = for_each_state(latest_revisions(batch), current.states)
-        newer = superseding(offered, current.read(REVISED_MONTHS), key, REVISION_ORDER)
-        newer = checkpoint(newer.select(*REVISED_MONTHS.columns))
-        current.patch(REVISED_MONTHS, newer)
-        touched = newer.select("state_id").distinct()
+        offered, touched = checkpoint_with_keys(offered, ["state_id"])
+        known = among(current.read(REVISED_MONTHS), touched)
+        current.patch(REVISED_MONTHS, superseding(offered, known, key, REVISION_ORDER))
         revised, stored = (
-            rows.join(touched, "state_id", "left_semi").select(*key, *VOLUMES)
+            among(rows, touched).select(*key, *VOLUMES)
             for rows in (current.read(REVISED_MONTHS), current.fact)
         )
         monthly = revised.unionByName(stored.join(revised, key, "left_anti"))

@@ -11,7 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from wellstead.functions.dates import week_start
 from wellstead.functions.text import is_filled
 from wellstead.operators.joins import lookup, matching
-from wellstead.operators.merge import first_per_key, last_per_key, superseding
+from wellstead.operators.merge import (
+    among,
+    checkpoint_with_keys,
+    first_per_key,
+    last_per_key,
+    superseding,
+)
 from wellstead.operators.sequences import in_sequence
 from wellstead.plans.loads.wells import SOURCE_ORDER, ineligibility, with_state_id
 from wellstead.plans.registry.cleaning import clean_records
@@ -72,11 +78,11 @@ def keep_new_wells(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def step(batch: DataFrame, current: Warehouse) -> None:
         records = with_state_id(clean_records(spread(batch, "record_id")), current.states)
-        records = checkpoint(records.withColumn("reason", ineligibility()))
+        records, named = checkpoint_with_keys(records.withColumn("reason", ineligibility()), _WELL)
         eligible = records.where("reason IS NULL").select(*NEW_WELLS.columns)
         firsts = first_per_key(eligible, _WELL, SOURCE_ORDER)
-        unstored = firsts.join(current.wells, "source_well_id", "left_anti")
-        known = current.read(NEW_WELLS)
+        unstored = firsts.join(among(current.wells, named), "source_well_id", "left_anti")
+        known = among(current.read(NEW_WELLS), named)
         earlier = superseding(unstored, known, _WELL, SOURCE_ORDER, earliest_wins=True)
         concurrently(
             current.spark,
@@ -107,8 +113,8 @@ def keep_county_counts(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         return rows.groupBy(*county).agg(*sums)
 
     def step(batch: DataFrame, current: Warehouse) -> None:
-        latest = last_per_key(batch, _WELL, SOURCE_ORDER)
-        known = current.read(CURRENT_WELLS)
+        latest, named = checkpoint_with_keys(last_per_key(batch, _WELL, SOURCE_ORDER), _WELL)
+        known = among(current.read(CURRENT_WELLS), named)
         changed = checkpoint(superseding(latest, known, _WELL, SOURCE_ORDER))
 
         def patch_counts() -> None:
@@ -148,12 +154,14 @@ def keep_status_changes(raw: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     ensure_tables(warehouse, STATUS_REPORTS, STATUS_CHANGES)
 
     def step(batch: DataFrame, current: Warehouse) -> None:
-        earlier = current.read(STATUS_REPORTS)
-        arrived = current.append(STATUS_REPORTS, batch)
-        touched = arrived.select(*_WELL).distinct()
-        reports = matching(earlier, touched, _WELL).unionByName(arrived)
-        changes = status_changes(reports, current.wells, current.statuses)
-        current.patch(STATUS_CHANGES, changes, touched=touched)
+        arrived, named = checkpoint_with_keys(batch, _WELL)
+        reports = matching(current.read(STATUS_REPORTS), named, _WELL).unionByName(arrived)
+        changes = status_changes(reports, among(current.wells, named), current.statuses)
+        concurrently(
+            current.spark,
+            lambda: current.patch(STATUS_CHANGES, changes, touched=named),
+            lambda: current.append(STATUS_REPORTS, arrived),
+        )
 
     records = clean_records(raw, keep=["record_id", "sent_at"])
     reports = records.where(is_filled("source_well_id") & is_filled("status_desc"))
