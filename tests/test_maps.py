@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import components_of, metres_between, rows_of, run_sql, write_tables
 from wellstead.plans.maps import density, jobs
+from wellstead.runtime import rows_per_task
 from wellstead.schema import WELL
 from wellstead.sources.warehouse import Warehouse
 
@@ -214,7 +215,22 @@ def test_field_outlines_of_the_sample(spark, sample_dir):
     check_outlines(spark, sample_dir, 32, 3, 10)
 
 
-def test_field_outlines_keep_holes_and_pinches_apart(spark, tmp_path, as_if_large):
-    lace = np.argwhere(np.random.default_rng(3).random((24, 24)) < 0.68) - 11.5
-    polygons = check_outlines(spark, write_wells(tmp_path, lace.tolist()), 1, 1, 1)
+@pytest.fixture
+def lace() -> list:
+    """Wells in the middle of one-degree cells that join up around many holes."""
+    return (np.argwhere(np.random.default_rng(3).random((24, 24)) < 0.68) - 11.5).tolist()
+
+
+def test_field_outlines_keep_holes_and_pinches_apart(spark, tmp_path, lace):
+    polygons = check_outlines(spark, write_wells(tmp_path, lace), 1, 1, 1)
     assert max(map(len, polygons)) > 10
+
+
+def test_a_vast_field_is_cut_into_pieces_that_cover_it_once(spark, tmp_path, lace, as_if_large):
+    pieces = jobs.field_outlines(spark, write_wells(tmp_path, lace), None, 1, 1, 1).collect()
+    polygons = [json.loads(piece.geometry)["coordinates"] for piece in pieces]
+
+    assert max(piece.well_count for piece in pieces) <= rows_per_task(spark)
+    assert max(Counter(piece.field_id for piece in pieces).values()) > 10
+    assert sum(signed_area(ring) for rings in polygons for ring in rings) == len(lace)
+    assert all(sum(encloses(rings, x, y) for rings in polygons) == 1 for y, x in lace)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellstead.operators.joins import lookup
-from wellstead.runtime import checkpoint, checkpoint_counted, checkpoint_measured, rows_per_task
+from wellstead.runtime import (
+    checkpoint,
+    checkpoint_as_table,
+    checkpoint_counted,
+    checkpoint_measured,
+    rows_per_task,
+)
 
 
 def connected_components(links: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +37,8 @@ def connected_components(links: DataFrame, locality: Sequence[str] = ()) -> Data
         lowest = checkpoint(local.groupBy("node").agg(F.min("component").alias("component")))
         relabellings.append(lowest)
         shared = lookup(local.toDF("node", "a"), lowest.toDF("node", "b"), "node", "inner")
-        links, remaining = checkpoint_counted(shared.where("a != b").select("a", "b").distinct())
+        between = shared.where("a != b").select("a", "b").distinct()
+        links, remaining = checkpoint_counted(between, save=checkpoint_as_table)
         locality = ()
 
     # What remains has been counted, and is no more than one task's share.
@@ -75,9 +82,9 @@ def follow_chains(steps: DataFrame, node: str, successor: str) -> DataFrame:
     onward = steps.select(F.col(node).alias("final"), F.lit(False).alias("ended"))
     first_hop = steps.withColumns({"final": F.col(successor), "hops": F.lit(1).cast("bigint")})
     paths = lookup(first_hop, onward, "final").fillna({"ended": True})
-    open_before = None
+    open_paths, open_before = F.count_if(~F.col("ended")), None
     while True:
-        paths, still_open = checkpoint_measured(paths, F.count_if(~F.col("ended")))
+        paths, still_open = checkpoint_measured(paths, open_paths, save=checkpoint_as_table)
         if still_open in (0, open_before):
             break
         open_before = still_open

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wellstead.functions.geo import AXES, chord_m
 from wellstead.operators.grid import per_axis
 from wellstead.operators.joins import lookup
-from wellstead.runtime import checkpoint, checkpoint_measured
+from wellstead.runtime import checkpoint, checkpoint_as_table, checkpoint_measured
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +37,13 @@ def kmeans_per_group(
     sites = checkpoint(
         points.groupBy(group, "point").agg(F.count("*").alias("weight"), F.min(row_id).alias("id"))
     )
-    model = checkpoint(_lloyd_pass(sites, _seed(sites, group, k), group))
+    model = checkpoint_as_table(_lloyd_pass(sites, _seed(sites, group, k), group))
     for _ in range(max_passes):
         following, strays, total = checkpoint_measured(
-            _lloyd_pass(sites, model, group), F.sum("strays"), F.sum("weight")
+            _lloyd_pass(sites, model, group),
+            F.sum("strays"),
+            F.sum("weight"),
+            save=checkpoint_as_table,
         )
         if strays <= (1 - settled_share) * total:
             break
@@ -138,5 +141,5 @@ def _seed(sites: DataFrame, group: str, k: int) -> DataFrame:
 
     vectors = "array<struct<x: double, y: double, z: double>>"
     schema = f"{group} {dict(sites.dtypes)[group]}, means {vectors}, anchors {vectors}"
-    seeds = checkpoint(sample.groupBy(group).applyInArrow(fit, schema))
+    seeds = checkpoint_as_table(sample.groupBy(group).applyInArrow(fit, schema))
     return seeds.withColumn("used", F.col("means"))

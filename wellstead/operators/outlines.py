@@ -1,44 +1,62 @@
 """Regions of touching grid cells, and their exact outlines as polygons."""
 
+import math
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellstead.operators.graphs import connected_components, relabel
-from wellstead.runtime import checkpoint
+from wellstead.operators.joins import lookup
+from wellstead.runtime import checkpoint, checkpoint_counted, rows_per_task
 
 # The corners of a cell, counter-clockwise, as steps from its south-western one.
 _CORNERS = ((0, 0), (1, 0), (1, 1), (0, 1))
 
 
-def outline_regions(
-    cells: DataFrame, cell_id: str, x: str, y: str, *measures: Column
-) -> DataFrame:
+def outline_regions(cells: DataFrame, cell_id: str, x: str, y: str, *measures: Column) -> DataFrame:
     """Join grid cells that share a side into regions, and trace the outline of each.
 
     Gives one row per region: its lowest cell id as ``region_id``, the ``measures`` aggregated over
     its cells, and ``rings``, closed lists of ``[x, y]`` grid corners. The first ring is the
     counter-clockwise outer one and the others are clockwise holes.
 
-    Only a region's border is gathered, and the grid bounds its length.
+    A border is traced by one task. A region with more cells than a task may take is therefore cut
+    along square tiles, and gives one row for each piece, marked ``is_piece``.
     """
+    limit = rows_per_task(cells.sparkSession)
+    cells, cell_count = checkpoint_counted(cells.withColumn("piece_id", F.col(cell_id)))
+    members, border = _pieces(cells.withColumn("tile", F.lit(None).cast("string")), x, y)
+    members = members.withColumn("region_id", F.col("piece_id"))
+    if cell_count > limit:
+        sizes = members.groupBy("region_id").agg(F.count("*").alias("_size"))
+        oversized, any_oversized = checkpoint_counted(sizes.where(F.col("_size") > limit))
+        if any_oversized:
+            tile = F.concat_ws(" ", *(F.floor(F.col(axis) / math.isqrt(limit)) for axis in (x, y)))
+            tiled = lookup(members, oversized, "region_id").withColumns(
+                {"tile": F.when(F.isnotnull("_size"), tile), "piece_id": F.col(cell_id)}
+            )
+            members, border = _pieces(checkpoint(tiled), x, y)
+
+    outlines = border.groupBy("piece_id").agg(_trace(F.collect_list("side")).alias("rings"))
+    pieces = members.groupBy("piece_id", "region_id", F.isnotnull("tile").alias("is_piece"))
+    return pieces.agg(*measures).join(outlines, "piece_id").drop("piece_id")
+
+
+def _pieces(cells: DataFrame, x: str, y: str) -> tuple[DataFrame, DataFrame]:
+    """Give touching cells of one tile one ``piece_id``; also returns each piece's outer sides."""
     corners = [F.array(F.col(x) + east, F.col(y) + north) for east, north in _CORNERS]
     around = F.array(*(F.array(a, b) for a, b in zip(corners, corners[1:] + corners[:1])))
     sides = checkpoint(
-        cells.select(cell_id, F.explode(around).alias("side"))
-        .groupBy(F.sort_array("side").alias("ends"))
-        .agg(F.min(cell_id).alias("a"), F.max(cell_id).alias("b"), F.min("side").alias("side"))
-    )
-    regions = connected_components(sides.where("a != b"), locality=["ends"])
-    border = sides.where("a = b").select(F.col("a").alias("region_id"), "side")
-    outlines = (
-        relabel(border, "region_id", regions)
-        .groupBy("region_id")
-        .agg(_trace(F.collect_list("side")).alias("rings"))
+        cells.select("piece_id", "tile", F.explode(around).alias("side"))
+        .groupBy("tile", F.sort_array("side").alias("ends"))
+        .agg(
+            F.min("piece_id").alias("a"), F.max("piece_id").alias("b"), F.min("side").alias("side")
+        )
     )
-    members = relabel(cells.withColumn("region_id", F.col(cell_id)), "region_id", regions)
-    return members.groupBy("region_id").agg(*measures).join(outlines, "region_id")
+    pieces = connected_components(sides.where("a != b"), locality=["ends"])
+    border = sides.where("a = b").select(F.col("a").alias("piece_id"), "side")
+    return relabel(cells, "piece_id", pieces), relabel(border, "piece_id", pieces)
 
 
 def _trace(border: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wellstead.functions.geo import EARTH_RADIUS_M, has_real_position, is_located, map_cell
 from wellstead.operators.outlines import outline_regions
-from wellstead.runtime import checkpoint
 
 _CELL = ["lat_cell", "lon_cell"]
 _KM_PER_DEGREE = math.radians(EARTH_RADIUS_M / 1000)
@@ -51,9 +50,10 @@ def well_fields(
 
     The outline follows the cells, bays and holes included, in longitude, latitude order. A field
     is named after its lowest well id. As GeoJSON asks, one that crosses the 180th meridian is cut
-    there, and the parts count as two fields.
+    there, and the parts count as two fields. One too vast for a single polygon comes as several
+    rows with one id.
     """
-    cells = checkpoint(
+    cells = (
         wells.where(has_real_position())
         .select("well_id", *map_cell(cells_per_degree))
         .groupBy(
@@ -79,6 +79,6 @@ def well_fields(
             ring, lambda corner: F.transform(corner, lambda step: step / cells_per_degree)
         ),
     )
-    return fields.where(F.col("well_count") >= min_field_wells).select(
+    return fields.where(F.col("is_piece") | (F.col("well_count") >= min_field_wells)).select(
         F.col("region_id").alias("field_id"), "well_count", "area_km2", in_degrees.alias("rings")
     )

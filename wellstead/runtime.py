@@ -68,20 +68,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, *measures: Column) -> tuple:
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, from which Spark learns the true size of the rows.
+
+    A plain checkpoint keeps the planner's estimate. In a loop with a self-join that estimate is
+    squared in every pass, until planning stalls on numbers with millions of digits.
+    """
+    spark = rows.sparkSession
+    folder = output_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint_measured(
+    rows: DataFrame, *measures: Column, save: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple:
     """Checkpoint ``rows`` and take counts or sums of them in the same pass.
 
     Returns the checkpointed rows followed by one number per measure, 0 if there are no rows.
     """
     observation = Observation()
     named = {f"measure_{place}": measure for place, measure in enumerate(measures)}
-    saved = checkpoint(rows.observe(observation, *(m.alias(name) for name, m in named.items())))
+    saved = save(rows.observe(observation, *(m.alias(name) for name, m in named.items())))
     return saved, *(observation.get.get(name) or 0 for name in named)
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def checkpoint_counted(
+    rows: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them in the same pass."""
-    return checkpoint_measured(rows, F.count("*"))
+    return checkpoint_measured(rows, F.count("*"), save=save)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:

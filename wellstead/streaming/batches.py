@@ -43,16 +43,6 @@ def apply_batches(
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
 
 
-def keep_aggregate(aggregate: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
-    """A writer that patches ``table`` with the groups of a streaming aggregate that changed."""
-    ensure_tables(warehouse, table)
-
-    def patch(changed: DataFrame, current: Warehouse) -> None:
-        current.patch(table, changed)
-
-    return apply_batches(aggregate, warehouse, table.name, patch, "update")
-
-
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

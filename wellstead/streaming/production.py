@@ -12,7 +12,7 @@ from wellstead.plans.rates import volumes
 from wellstead.runtime import checkpoint, concurrently
 from wellstead.schema import FACT, VOLUMES, Table
 from wellstead.sources.warehouse import Warehouse
-from wellstead.streaming.batches import apply_batches, ensure_tables, keep_aggregate
+from wellstead.streaming.batches import apply_batches, ensure_tables
 
 LOADED_DELIVERIES = Table(
     "loaded_deliveries",
@@ -111,18 +111,31 @@ def keep_revision_activity(
 ) -> DataStreamWriter:
     """Count revisions over periods of ``days`` that start every midnight; a re-sent one once.
 
-    Spark's state store holds every revision id, since a copy may come at any time.
+    Spark's state store holds every revision, since a copy may come at any time. It is kept by an
+    aggregation, which unlike ``dropDuplicates`` collapses a flood of copies before the shuffle.
     """
-    period = F.window("load_ts", f"{days} days", "1 day")
-    activity = (
-        revisions.dropDuplicates(["revision_id"])
-        .groupBy(period)
-        .agg(
-            F.count("*").alias("revision_count"),
-            F.count_if(F.coalesce(*VOLUMES).isNull()).alias("without_volumes"),
-            F.min("period_month").alias("oldest_month"),
-            F.max("period_month").alias("newest_month"),
+    ensure_tables(warehouse, REVISION_ACTIVITY)
+    # In a stream this is the logged start of the micro-batch, which a replay leaves as it was.
+    stamped = revisions.withColumn("batch_time", F.current_timestamp())
+    is_blank = F.coalesce(*VOLUMES).isNull().alias("is_blank")
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    sightings = stamped.groupBy("revision_id", "load_ts", "period_month", is_blank).agg(is_new)
+
+    def step(batch: DataFrame, current: Warehouse) -> None:
+        counted = batch.where("is_new").select(
+            F.to_date(F.window("load_ts", f"{days} days", "1 day")["start"]).alias("period_start"),
+            F.lit(1).alias("revision_count"),
+            F.col("is_blank").cast("int").alias("without_volumes"),
+            F.col("period_month").alias("oldest_month"),
+            F.col("period_month").alias("newest_month"),
         )
-        .withColumn("period_start", F.to_date("window.start"))
-    )
-    return keep_aggregate(activity, warehouse, REVISION_ACTIVITY)
+        periods = current.read(REVISION_ACTIVITY).unionByName(counted).groupBy("period_start")
+        activity = periods.agg(
+            F.sum("revision_count").alias("revision_count"),
+            F.sum("without_volumes").alias("without_volumes"),
+            F.min("oldest_month").alias("oldest_month"),
+            F.max("newest_month").alias("newest_month"),
+        )
+        current.replace(REVISION_ACTIVITY, activity)
+
+    return apply_batches(sightings, warehouse, REVISION_ACTIVITY.name, step, "update")

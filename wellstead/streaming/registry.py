@@ -25,7 +25,7 @@ from wellstead.runtime import checkpoint, concurrently
 from wellstead.schema import ACTIVE, Table
 from wellstead.sources.inputs import spread
 from wellstead.sources.warehouse import Warehouse
-from wellstead.streaming.batches import apply_batches, ensure_tables, keep_aggregate
+from wellstead.streaming.batches import apply_batches, ensure_tables
 
 _WELL = ("source_well_id",)
 
@@ -171,6 +171,7 @@ def keep_status_changes(raw: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
 def keep_registry_quality(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count, per state and week of sending, the records that lack something a load needs."""
+    ensure_tables(warehouse, REGISTRY_QUALITY)
     weekly = (
         clean_records(raw, keep=["sent_at"])
         .groupBy("state_code", week_start("sent_at").alias("week_start"))
@@ -182,4 +183,8 @@ def keep_registry_quality(raw: DataFrame, warehouse: Warehouse) -> DataStreamWri
             F.count_if(F.isnull("spud_date")).alias("no_spud_date"),
         )
     )
-    return keep_aggregate(weekly, warehouse, REGISTRY_QUALITY)
+
+    def step(changed_weeks: DataFrame, current: Warehouse) -> None:
+        current.patch(REGISTRY_QUALITY, changed_weeks)
+
+    return apply_batches(weekly, warehouse, REGISTRY_QUALITY.name, step, "update")
