@@ -241,6 +241,19 @@ def test_seeding_adds_only_the_absent_codes_and_only_once(spark, awkward_dir, tm
     assert spark.table("vw_wells_by_county").count() == 0
 
 
+def test_landed_files_follow_on_from_earlier_ones(spark, tmp_path):
+    inputs, data_dir = write_inputs(tmp_path), f"{tmp_path}/data"
+    files = ["--oil-csv", inputs.oil_csv, "--gas-csv", inputs.gas_csv]
+    for state in ("NY", "WV"):
+        registry = ["--registry-csv", inputs.registry_csv, "--registry-state", state]
+        main(["land", data_dir, *files, *registry], spark)
+
+    records = JOBS["clean_wells"](spark, data_dir).select("record_id", "state_code")
+    assert sorted(rows_of(records)) == list(enumerate(["NY"] * 10 + ["WV"] * 10, 1))
+    deliveries = JOBS["production_monthly"](spark, data_dir).groupBy("delivery_id").count()
+    assert sorted(rows_of(deliveries)) == [(1, 9), (2, 9)]
+
+
 def test_the_command_line_loads_reports_and_queries(spark, tmp_path, capsys):
     inputs, warehouse = write_inputs(tmp_path), f"{tmp_path}/warehouse"
     files = ["--oil-csv", inputs.oil_csv, "--gas-csv", inputs.gas_csv]

@@ -1,4 +1,4 @@
-"""The command line: run the full load, any single job, or SQL over a warehouse."""
+"""The command line: load a warehouse, land raw files, run any single job, or run SQL."""
 
 import argparse
 import dataclasses
@@ -6,13 +6,16 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstead.catalog import JOBS
 from wellstead.plans.loads.audits import census, tables_of
 from wellstead.plans.loads.etl import EtlInputs, run_etl
+from wellstead.plans.loads.landing import land_rate_files, land_registry_files
 from wellstead.plans.loads.setup import register_views
 from wellstead.runtime import build_session
+from wellstead.schema import DELIVERIES, REGISTRY
 from wellstead.sources.warehouse import Warehouse
 
 
@@ -23,7 +26,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
         result = command(spark or build_session(), **options)
-    except (LookupError, ValueError) as refusal:
+    except (AnalysisException, LookupError, ValueError) as refusal:
         raise SystemExit(f"wellstead: {refusal}") from refusal
     if save:
         result.write.parquet(save)
@@ -40,6 +43,24 @@ def _etl(
     return written.orderBy("output_name")
 
 
+def _land(
+    spark: SparkSession,
+    data_dir: str,
+    oil_csv: str | None,
+    gas_csv: str | None,
+    registry_csv: str | None,
+    registry_state: str,
+) -> DataFrame:
+    if bool(oil_csv) != bool(gas_csv) or not (oil_csv or registry_csv):
+        raise ValueError("Give both oil and gas files, or registry files, or all three.")
+    tables = {}
+    if oil_csv:
+        tables[DELIVERIES.name] = land_rate_files(spark, data_dir, oil_csv, gas_csv)
+    if registry_csv:
+        tables[REGISTRY.name] = land_registry_files(spark, data_dir, registry_csv, registry_state)
+    return census(spark, tables, "table_name").select("table_name", "row_count")
+
+
 def _sql(spark: SparkSession, warehouse: str, query: str) -> DataFrame:
     register_views(Warehouse(spark, warehouse))
     return spark.sql(query)
@@ -57,6 +78,9 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     _add_etl_options(add("etl", _etl, "Load rate files and a well registry into a warehouse."))
+    land = add("land", _land, "Append CSV files to the raw tables that the jobs below read.")
+    land.add_argument("data_dir", help="the folder of the raw tables")
+    _add_file_options(land)
     sql = add("sql", _sql, "Run a Spark SQL query over a warehouse's tables.")
     sql.add_argument("warehouse")
     sql.add_argument("query")
@@ -65,16 +89,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_file_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--oil-csv", help="a wide file of daily oil rates, or a pattern")
+    sub.add_argument("--gas-csv", help="a wide file of daily gas rates, or a pattern")
+    sub.add_argument("--registry-csv", help="a registry file, a folder of them, or a pattern")
+    sub.add_argument("--registry-state", default="NY", help="the state that sent those files")
+
+
 def _add_etl_options(etl: argparse.ArgumentParser) -> None:
     etl.add_argument("warehouse", help="the warehouse's folder")
     etl.add_argument("--processed", help="folder of the exports (default: WAREHOUSE/processed)")
-    etl.add_argument("--oil-csv", help="a wide file of daily oil rates, or a pattern")
-    etl.add_argument("--gas-csv", help="a wide file of daily gas rates, or a pattern")
-    etl.add_argument("--deliveries", help="a Parquet table of rate files, instead of the two")
+    _add_file_options(etl)
+    etl.add_argument("--deliveries", help="a Parquet table of deliveries, instead of rate files")
+    etl.add_argument("--registry", help="a Parquet table of records, instead of registry files")
     etl.add_argument("--areas", nargs="+", default=(), help="load only these areas' rates")
-    etl.add_argument("--registry-csv", help="a registry file, a folder of them, or a pattern")
-    etl.add_argument("--registry-state", default="NY", help="the state that sent those files")
-    etl.add_argument("--registry", help="a Parquet table of registry records, instead of files")
     etl.add_argument("--missing-text", help="text to store for a missing cell, instead of null")
     etl.add_argument("--date-formats", nargs="+", default=(), help="more date patterns to try")
     etl.add_argument("--states", help="a Parquet table of states, instead of the US states")

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,3 +78,8 @@ def month_number(day: Column | str) -> Column:
 def week_start(moment: Column | str) -> Column:
     """The Monday on or before a date or zoneless timestamp."""
     return F.trunc(F.to_date(moment), "week")
+
+
+def wall_clock(moment: datetime | str | None = None) -> Column:
+    """A zoneless timestamp as a constant; by default the local time now, in whole seconds."""
+    return F.lit(str(moment or datetime.now().replace(microsecond=0))).cast("timestamp_ntz")

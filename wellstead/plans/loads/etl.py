@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellstead.plans.loads import processed
 from wellstead.plans.loads.fact import load_volumes, production_snapshot_rows
+from wellstead.plans.loads.landing import registry_records
 from wellstead.plans.loads.setup import create_warehouse
 from wellstead.plans.loads.wells import load_registry, well_snapshot_rows
 from wellstead.plans.rates.volumes import accept_deliveries
@@ -18,7 +18,6 @@ from wellstead.schema import DELIVERIES, REGISTRY, STATE, WAREHOUSE_TABLES
 from wellstead.sources.exports import export_parquet, processed_folder
 from wellstead.sources.inputs import read_parquet_input, spread, table_path
 from wellstead.sources.rate_files import read_rate_files
-from wellstead.sources.registry_csv import read_registry_csv
 from wellstead.sources.warehouse import Warehouse
 
 
@@ -63,9 +62,7 @@ class EtlInputs:
     def read_registry(self, spark: SparkSession) -> DataFrame:
         if self.registry:
             return spread(read_parquet_input(spark, self.registry, REGISTRY), REGISTRY.id)
-        return read_registry_csv(spark, self.registry_csv).withColumns(
-            {REGISTRY.id: F.col("source_order"), "state_code": F.lit(self.registry_state)}
-        )
+        return registry_records(spark, self.registry_csv, self.registry_state)
 
 
 @dataclass(frozen=True)
@@ -103,15 +100,14 @@ def run_etl(
         create_warehouse(warehouse, own_states)
     if absent := [table.name for table in WAREHOUSE_TABLES if table not in warehouse]:
         raise LookupError(f"{warehouse_dir} lacks {', '.join(absent)}; apply the schema first.")
+    # Both are opened up front, so that a wrong path fails before either load starts.
+    deliveries, raw = inputs.read_deliveries(spark), inputs.read_registry(spark)
 
     def load_fact() -> DataFrame:
-        deliveries = inputs.read_deliveries(spark)
-        return load_volumes(
-            warehouse, accept_deliveries(deliveries, warehouse.root, inputs.areas, strict)
-        )
+        paired = accept_deliveries(deliveries, warehouse.root, inputs.areas, strict)
+        return load_volumes(warehouse, paired)
 
     def load_wells() -> DataFrame:
-        raw = inputs.read_registry(spark)
         records = load_registry(warehouse, raw, inputs.missing_text, inputs.date_formats)
         if strict and (stray := records.where("state_id IS NULL").first()):
             raise ValueError(f"The warehouse has no state with the code {stray.state_code}.")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellstead.functions.dates import wall_clock
 from wellstead.operators.constraints import check_not_null
 from wellstead.operators.joins import lookup
 from wellstead.operators.merge import last_per_key
@@ -61,7 +62,7 @@ def restated_years(
             revision_id.cast("bigint").alias("revision_id"),
             F.struct(*VOLUMES).alias("volumes"),
         )
-        early = F.col("load_ts") < F.lit(str(cutoff)).cast("timestamp_ntz")
+        early = F.col("load_ts") < wall_clock(cutoff)
         return [F.when(early, version).alias("earlier"), version.alias("now")]
 
     newest = [F.max(name).alias(name) for name in ("earlier", "now")]

@@ -24,13 +24,6 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names in a folder in ascending order; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        listing = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in listing)
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

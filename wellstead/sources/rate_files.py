@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellstead.functions.dates import wall_clock
 from wellstead.operators.numbering import number_rows
 
 
@@ -28,9 +29,8 @@ def read_rate_files(
         return files.select(folder.alias("folder"), _plain(F.col("value")).alias(name))
 
     paired = by_folder(oil, "oil_csv").join(by_folder(gas, "gas_csv"), "folder", "full")
-    stamp = (received_at or datetime.now()).strftime("%Y-%m-%d %H:%M:%S")
     return number_rows(paired, ["folder"], "delivery_id").select(
-        "delivery_id", F.lit(stamp).cast("timestamp_ntz").alias("received_at"), "oil_csv", "gas_csv"
+        "delivery_id", wall_clock(received_at).alias("received_at"), "oil_csv", "gas_csv"
     )
 
 
