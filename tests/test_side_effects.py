@@ -44,14 +44,22 @@ def test_a_change_in_place_is_committed_and_can_be_repeated(spark, awkward_dir,
         assert_same_rows(rows_of(after), rows_of(before))
 
 
-def test_rejected_records_are_kept_with_their_raw_cells(spark, awkward_dir, tmp_path):
-    JOBS["load_wells"](spark, awkward_dir, str(tmp_path))
+@pytest.mark.parametrize(
+    ("name", "with_cells"),
+    [
+        ("well_load_rejects", "true"),
+        ("load_wells", "reason NOT IN ('already_stored', 'repeated_key')"),
+    ],
+)
+def test_rejected_records_are_kept(spark, awkward_dir, tmp_path, name, with_cells):
+    JOBS[name](spark, awkward_dir, str(tmp_path))
     kept = spark.read.parquet(f"{tmp_path}/rejects/rejected_records.parquet")
+    assert_matches_sql(kept.drop("raw"), awkward_dir, statement("well_load_rejects"))
     assert_matches_sql(
-        kept.select("record_id", "source_well_id", "reason", "kept_record_id", "raw.*"),
+        kept.where("raw IS NOT NULL").select("record_id", "raw.*"),
         awkward_dir,
-        f"SELECT * EXCLUDE (sent_at) FROM ({statement('well_load_rejects')}) "
-        "JOIN well_registry USING (record_id)",
+        f"SELECT r.* EXCLUDE (sent_at) FROM ({statement('well_load_rejects')}) "
+        f"JOIN well_registry AS r USING (record_id) WHERE {with_cells}",
     )
 
 

@@ -55,6 +55,8 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def _label_within_partitions(links: DataFrame) -> DataFrame:
+    """Each partition's nodes with the lowest node that they reach by that partition's links."""
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
         if not pairs:
@@ -62,6 +64,7 @@ def _label_within_partitions(links: DataFrame) -> DataFrame:
         nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
         ends = ends.reshape(-1, 2)
         root = np.arange(len(nodes))
+        # Hang the higher end of each link under the lower one, then flatten the trees.
         while len(ends):
             np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
             while not np.array_equal(root, higher := root[root]):

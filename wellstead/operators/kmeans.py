@@ -1,4 +1,9 @@
-"""k-means within every group of a table at once. MLlib would need one fit per group."""
+"""k-means within every group of a table at once. MLlib would need one fit per group.
+
+The model is a table with one row per group and one array entry per cluster: the centres that were
+``used`` to assign the points, the ``means`` of the points so assigned, and the ``anchors``. An
+anchor is a point that stays in its cluster whatever happens, so that none can run empty.
+"""
 
 import logging
 
@@ -7,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellstead.functions.geo import AXES, chord_m
+from wellstead.functions.geo import AXES
 from wellstead.operators.grid import per_axis
 from wellstead.operators.joins import lookup
 from wellstead.runtime import checkpoint, checkpoint_as_table, checkpoint_measured
@@ -17,7 +22,7 @@ log = logging.getLogger(__name__)
 # Starting centres come from at most this many points per group. Up to this rank, Spark cuts a
 # ranked window down in each task before the shuffle.
 SEEDING_POINTS = 1000
-_SEEDING_RESTARTS = 3
+_SEEDING_ATTEMPTS = 3
 
 
 def kmeans_per_group(
@@ -34,13 +39,15 @@ def kmeans_per_group(
     of the cluster's points. Lloyd's passes run over all rows until at least ``settled_share`` of
     them are nearest to their own centre.
     """
+    if k < 1:
+        raise ValueError(f"A group needs at least one cluster, not {k}.")
     sites = checkpoint(
         points.groupBy(group, "point").agg(F.count("*").alias("weight"), F.min(row_id).alias("id"))
     )
-    model = checkpoint_as_table(_lloyd_pass(sites, _seed(sites, group, k), group))
+    model = checkpoint_as_table(_lloyd_pass(sites, _seed(sites, group, k), group, k))
     for _ in range(max_passes):
         following, strays, total = checkpoint_measured(
-            _lloyd_pass(sites, model, group),
+            _lloyd_pass(sites, model, group, k),
             F.sum("strays"),
             F.sum("weight"),
             save=checkpoint_as_table,
@@ -49,9 +56,9 @@ def kmeans_per_group(
             break
         model = following
     else:
-        log.warning("k-means stopped after %d passes with %d rows unsettled", max_passes, strays)
+        log.warning("k-means stopped unsettled after %d passes", max_passes)
 
-    placed = lookup(points, model, group).withColumn("_cluster", _assign("used"))
+    placed = lookup(points, model, group).withColumn("_cluster", _assign("used", k))
     first_id = F.get("first_ids", "_cluster")
     return placed.select(
         *points.columns,
@@ -60,21 +67,22 @@ def kmeans_per_group(
     )
 
 
-def _assign(centres: str) -> Column:
-    """The index of the nearest centre. A cluster's anchor point stays, so none can run empty."""
-    distances = F.transform(centres, lambda centre: chord_m(F.col("point"), centre))
+def _assign(centres: str, k: int) -> Column:
+    """The index of a point's cluster: the one that it anchors, or else the nearest."""
+
+    def squared_distance(index: int) -> str:
+        return " + ".join(f"pow(point.{axis} - get({centres}, {index}).{axis}, 2)" for axis in AXES)
+
+    distances = F.array(*(F.expr(squared_distance(index)) for index in range(k)))
     nearest = F.array_position(distances, F.array_min(distances))
     anchored = F.nullifzero(F.array_position("anchors", F.col("point")))
     return (F.coalesce(anchored, nearest) - 1).cast("int")
 
 
-def _lloyd_pass(sites: DataFrame, model: DataFrame, group: str) -> DataFrame:
-    """The next model, a row per group: the centres ``used`` to assign, and the new ``means``.
-
-    ``strays`` weighs the points that this pass puts in another cluster than the one before did.
-    """
+def _lloyd_pass(sites: DataFrame, model: DataFrame, group: str, k: int) -> DataFrame:
+    """The next model. ``strays`` weighs the points that it moves to another cluster."""
     placed = lookup(sites, model.select(group, "anchors", "used", "means"), group).withColumns(
-        {"cluster": _assign("means"), "cluster_before": _assign("used")}
+        {"cluster": _assign("means", k), "cluster_before": _assign("used", k)}
     )
     weight = F.col("weight")
     clusters = placed.groupBy(group, "cluster").agg(
@@ -94,7 +102,7 @@ def _lloyd_pass(sites: DataFrame, model: DataFrame, group: str) -> DataFrame:
 
 
 def _seed(sites: DataFrame, group: str, k: int) -> DataFrame:
-    """A starting model per group, from weighted k-means++ on a priority sample of its points."""
+    """A starting model, fitted to a priority sample of each group, which favours heavy points."""
     uniform = (F.pmod(F.xxhash64("id"), 1 << 30) + 1) / (1 << 30)
     by_priority = Window.partitionBy(group).orderBy(F.desc("priority"), "id")
     sample = (
@@ -103,43 +111,56 @@ def _seed(sites: DataFrame, group: str, k: int) -> DataFrame:
         .where(F.col("rank") <= SEEDING_POINTS)
         .select(group, "point.*", "weight", "priority", "rank")
     )
-    sample_size, restarts, axes = SEEDING_POINTS, _SEEDING_RESTARTS, AXES
+    fit = _small_kmeans(k)
 
-    def fit(rows: pa.Table) -> pa.Table:
+    def seed_group(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("rank")
-        xyz = np.column_stack([rows[axis] for axis in axes])
         weights = np.asarray(rows["weight"], dtype=float)
-        if len(xyz) == sample_size:
+        if len(rows) == SEEDING_POINTS:
+            # A light point that made it into a full sample stands for others that did not.
             weights = np.maximum(weights, rows["priority"][-1].as_py())
-        random = np.random.default_rng(0)
-
-        def squared_distances(centres: np.ndarray) -> np.ndarray:
-            return ((xyz[:, None] - centres) ** 2).sum(axis=2)
-
-        def attempt() -> tuple[float, np.ndarray, np.ndarray]:
-            picks, odds = [], weights
-            while len(picks) < k and odds.any():
-                picks.append(random.choice(len(xyz), p=odds / odds.sum()))
-                odds = weights * squared_distances(xyz[picks]).min(axis=1)
-            labels, cost = squared_distances(xyz[picks]).argmin(axis=1), np.inf
-            while True:
-                members = labels[:, None] == np.arange(len(picks))
-                shares = members * weights[:, None]
-                centres = shares.T @ xyz / shares.sum(axis=0)[:, None]
-                distances = squared_distances(centres)
-                labels, before, cost = distances.argmin(axis=1), cost, (shares * distances).sum()
-                if cost >= before or len(np.unique(labels)) < len(picks):
-                    return cost, centres, xyz[np.where(members, distances, np.inf).argmin(axis=0)]
-
-        def as_one_row(vectors: np.ndarray) -> list:
-            return [[dict(zip(axes, vector)) for vector in vectors]]
-
-        _, centres, anchors = min((attempt() for _ in range(restarts)), key=lambda tried: tried[0])
-        return pa.table(
-            {group: rows[group][:1], "means": as_one_row(centres), "anchors": as_one_row(anchors)}
-        )
+        fitted = fit(np.column_stack([rows[axis] for axis in AXES]), weights)
+        means, anchors = ([[dict(zip(AXES, vector)) for vector in part]] for part in fitted)
+        return pa.table({group: rows[group][:1], "means": means, "anchors": anchors})
 
     vectors = "array<struct<x: double, y: double, z: double>>"
     schema = f"{group} {dict(sites.dtypes)[group]}, means {vectors}, anchors {vectors}"
-    seeds = checkpoint_as_table(sample.groupBy(group).applyInArrow(fit, schema))
+    seeds = checkpoint_as_table(sample.groupBy(group).applyInArrow(seed_group, schema))
     return seeds.withColumn("used", F.col("means"))
+
+
+def _small_kmeans(k: int):
+    """A function from a few weighted points to their k-means++ centres and an anchor for each.
+
+    It is a closure so that Spark sends its code along, and executors need not import this package.
+    """
+
+    def squared_distances(xyz: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        return ((xyz[:, None] - centres) ** 2).sum(axis=2)
+
+    def spread_out_picks(xyz: np.ndarray, weights: np.ndarray, random) -> np.ndarray:
+        picks, odds = [], weights
+        while len(picks) < k and odds.any():
+            picks.append(random.choice(len(xyz), p=odds / odds.sum()))
+            odds = weights * squared_distances(xyz, xyz[picks]).min(axis=1)
+        return xyz[picks]
+
+    def settle(xyz: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple:
+        labels, cost = squared_distances(xyz, centres).argmin(axis=1), np.inf
+        while True:
+            members = labels[:, None] == np.arange(len(centres))
+            shares = members * weights[:, None]
+            centres = shares.T @ xyz / shares.sum(axis=0)[:, None]
+            distances = squared_distances(xyz, centres)
+            cost_before, cost = cost, (shares * distances).sum()
+            labels = distances.argmin(axis=1)
+            if cost >= cost_before or len(np.unique(labels)) < len(centres):
+                return cost, centres, xyz[np.where(members, distances, np.inf).argmin(axis=0)]
+
+    def fit(xyz: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        random = np.random.default_rng(0)
+        starts = (spread_out_picks(xyz, weights, random) for _ in range(_SEEDING_ATTEMPTS))
+        attempts = (settle(xyz, weights, start) for start in starts)
+        return min(attempts, key=lambda attempt: attempt[0])[1:]
+
+    return fit

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wellstead.operators.merge import upsert
 from wellstead.plans.production.revisions import latest_revisions, unloadable_revisions
-from wellstead.plans.production.totals import with_state_code
 from wellstead.plans.rates.volumes import latest_volumes
+from wellstead.plans.states import for_each_state, with_state_code
 from wellstead.runtime import checkpoint, concurrently
 from wellstead.schema import FACT, PRODUCTS, VOLUMES
 from wellstead.sources.exports import set_aside
@@ -32,11 +32,6 @@ def production_snapshot_rows(delivered: DataFrame) -> DataFrame:
     return delivered.select("period_month", "state_name", *VOLUMES)
 
 
-def for_each_state(named_rows: DataFrame, states: DataFrame) -> DataFrame:
-    """Each row once for every state of its name, with the ``state_id``. Names may be shared."""
-    return named_rows.join(states.select("state_name", "state_id"), "state_name")
-
-
 def delivered_fact_rows(delivered: DataFrame, states: DataFrame) -> DataFrame:
     """Delivered volumes as fact rows without ids, stamped with their delivery's time."""
     stamps = {"source": F.lit(RATE_FILE_SOURCE), "load_ts": F.col("received_at")}

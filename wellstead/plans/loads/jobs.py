@@ -10,12 +10,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstead.operators.merge import first_per_key
 from wellstead.plans.loads import audits, fact, processed, upkeep, wells
 from wellstead.plans.loads.etl import EtlInputs, run_etl
 from wellstead.plans.loads.setup import create_warehouse
 from wellstead.plans.rates import volumes
 from wellstead.plans.registry.cleaning import clean_records
+from wellstead.plans.states import for_each_state, with_state_id
 from wellstead.plans.wells.counts import register_county_view
 from wellstead.runtime import checkpoint, concurrently, output_folder
 from wellstead.schema import (
@@ -41,7 +41,7 @@ class _DrillStop(Exception):
 
 def _records(data_dir: str, warehouse: Warehouse) -> DataFrame:
     cleaned = clean_records(read_registry(warehouse.spark, data_dir))
-    return wells.with_state_id(cleaned, warehouse.states)
+    return with_state_id(cleaned, warehouse.states)
 
 
 def etl_first_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def etl_incremental_run(
     """Load raw input on top of the stored warehouse; lists what changed in each table."""
     before = writable_warehouse(spark, data_dir, out_dir)
     run = run_etl(spark, EtlInputs.in_folder(data_dir), before.root)
-    loaded = fact.for_each_state(run.files[processed.PRODUCTION_SNAPSHOT], before.states)
+    loaded = for_each_state(run.files[processed.PRODUCTION_SNAPSHOT], before.states)
     return audits.load_changes(before, run.warehouse, loaded)
 
 
@@ -121,7 +121,7 @@ def preview_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = Warehouse(spark, data_dir)
     parsed = volumes.parse_deliveries(read_input(spark, data_dir, DELIVERIES))
     latest = volumes.latest_volumes(volumes.paired_volumes(parsed))
-    batch = fact.for_each_state(latest, stored.states)
+    batch = for_each_state(latest, stored.states)
     return fact.pending_changes(stored.fact, batch, stored.states)
 
 
@@ -136,7 +136,7 @@ def upsert_production(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _extend(spark: SparkSession, data_dir: str, out_dir: str | None, dimension: Table) -> DataFrame:
     warehouse = writable_warehouse(spark, data_dir, out_dir)
     raw = read_registry(spark, data_dir)
-    records = wells.with_state_id(clean_records(raw), warehouse.states)
+    records = with_state_id(clean_records(raw), warehouse.states)
     concurrently(
         spark,
         lambda: wells.extend_dimension(warehouse, dimension, records),
@@ -177,12 +177,7 @@ def load_wells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def well_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A dry run of the well load: write each record that it would not insert, with the reason."""
-    stored = Warehouse(spark, data_dir)
-    records = wells.records_with_raw_cells(read_registry(spark, data_dir), stored.states)
-    eligible = records.where(wells.ineligibility().isNull()).select("source_well_id", "record_id")
-    firsts = first_per_key(eligible, WELL.natural_key, wells.SOURCE_ORDER)
-    inserted = firsts.join(stored.wells, "source_well_id", "left_anti")
-    rejected = wells.rejected_records(records, inserted)
+    rejected = wells.would_be_rejected(Warehouse(spark, data_dir), read_registry(spark, data_dir))
     return set_aside(rejected, output_folder(spark, out_dir), "rejected_records").drop("raw")
 
 

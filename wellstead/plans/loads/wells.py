@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from wellstead.functions.geo import breaks_coordinate_range
 from wellstead.functions.text import is_filled
 from wellstead.operators.joins import lookup
-from wellstead.operators.merge import checkpoint_with_keys, insert_first_wins
+from wellstead.operators.merge import checkpoint_with_keys, first_per_key, insert_first_wins
 from wellstead.plans.registry.audits import unknown_states
 from wellstead.plans.registry.cleaning import CLEANED_COLUMNS, clean_records
+from wellstead.plans.states import with_state_id
 from wellstead.runtime import concurrently
 from wellstead.schema import REGISTRY_CELLS, STATUS, WELL, WELL_DIMENSIONS, Table
 from wellstead.sources.exports import set_aside
@@ -23,11 +24,6 @@ from wellstead.sources.warehouse import Warehouse
 SOURCE_ORDER = ["record_id"]
 
 
-def with_state_id(records: DataFrame, states: DataFrame) -> DataFrame:
-    """Cleaned records with the ``state_id`` of their code, null if the warehouse lacks it."""
-    return lookup(records, states.select("state_code", "state_id"), "state_code")
-
-
 def ineligibility() -> Column:
     """Why a record with a state id can never become a well; null if it can."""
     return (
@@ -93,10 +89,24 @@ def rejected_records(records: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
-def records_with_raw_cells(raw: DataFrame, states: DataFrame, **cleaning) -> DataFrame:
+def _with_raw_cells(
+    raw: DataFrame,
+    states: DataFrame,
+    missing_text: str | None = None,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
     """Cleaned records with their state id and, as the struct ``raw``, the cells as they came."""
     kept = raw.withColumn("raw", F.struct("state_code", *REGISTRY_CELLS))
-    return with_state_id(clean_records(kept, ["record_id", "raw"], **cleaning), states)
+    cleaned = clean_records(kept, ["record_id", "raw"], missing_text, date_formats)
+    return with_state_id(cleaned, states)
+
+
+def would_be_rejected(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """The records that a load would not insert, all with their raw cells. Nothing is loaded."""
+    records = _with_raw_cells(raw, warehouse.states)
+    eligible = records.where(ineligibility().isNull()).select(*WELL.natural_key, *SOURCE_ORDER)
+    firsts = first_per_key(eligible, WELL.natural_key, SOURCE_ORDER)
+    return rejected_records(records, firsts.join(warehouse.wells, "source_well_id", "left_anti"))
 
 
 def load_registry(
@@ -107,25 +117,24 @@ def load_registry(
 ) -> DataFrame:
     """Extend the dimensions, insert the new wells and set the other records aside.
 
-    A well number that is not stored gets the first of its records that passes the checks. Returns
-    the cleaned records with their state ids.
+    A well number that is not stored gets the first of its records that passes the checks. Records
+    that fail them are set aside with their raw cells, mere repeats without. The registry is read
+    once. Returns the cleaned records with their state ids.
     """
-    spark = warehouse.spark
-    with_cells = records_with_raw_cells(
-        raw, warehouse.states, missing_text=missing_text, date_formats=date_formats
-    )
-    records, numbers = checkpoint_with_keys(with_cells.drop("raw"), WELL.natural_key)
-    eligible = records.where(ineligibility().isNull())
+    records = _with_raw_cells(raw, warehouse.states, missing_text, date_formats)
+    is_eligible = ineligibility().isNull()
+    records = records.withColumn("raw", F.when(~is_eligible, F.col("raw")))
+    records, numbers = checkpoint_with_keys(records, WELL.natural_key)
+    eligible = records.where(is_eligible).drop("raw")
     new_wells, *_ = concurrently(
-        spark,
+        warehouse.spark,
         lambda: insert_first_wins(warehouse.wells, eligible, WELL, SOURCE_ORDER, numbers),
         lambda: extend_dimensions(warehouse, records),
         lambda: report_unknown_states(warehouse, records),
     )
-    rejected = rejected_records(with_cells, new_wells)
     concurrently(
-        spark,
+        warehouse.spark,
         lambda: warehouse.append(WELL, resolve_foreign_keys(warehouse, new_wells)),
-        lambda: set_aside(rejected, warehouse.root, "rejected_records"),
+        lambda: set_aside(rejected_records(records, new_wells), warehouse.root, "rejected_records"),
     )
-    return records
+    return records.drop("raw")

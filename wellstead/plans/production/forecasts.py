@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wellstead.functions.dates import days_in_month, month_number
 from wellstead.functions.numbers import array_median
-from wellstead.plans.production.totals import with_state_code
 from wellstead.plans.production.trends import SERIES, product_series
+from wellstead.plans.states import with_state_code
 
 HORIZON_MONTHS = 12
 

@@ -106,7 +106,8 @@ def annual_production_sheet(
     stored = Warehouse(spark, data_dir)
     sheet = trends.annual_sheet(stored.fact, stored.states)
     path = f"{processed_folder(spark, out_dir)}/annual_production.csv"
-    return export_csv(sheet.sortWithinPartitions("state_code", "product", "year"), path)
+    written = export_csv(sheet.sortWithinPartitions("state_code", "product", "year"), path)
+    return written.fillna({"state_code": ""})
 
 
 def approx_production_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from wellstead.operators.constraints import check_not_null
 from wellstead.operators.joins import lookup
 from wellstead.operators.merge import last_per_key
 from wellstead.operators.sequences import runs
-from wellstead.plans.production.totals import with_state_code
+from wellstead.plans.states import with_state_code
 from wellstead.runtime import checkpoint
 from wellstead.schema import VOLUMES
 

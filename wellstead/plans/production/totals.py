@@ -6,15 +6,10 @@ from pyspark.sql import functions as F
 from wellstead.functions.geo import is_located
 from wellstead.operators.joins import lookup
 from wellstead.operators.periods import trailing_months
+from wellstead.plans.states import in_state, with_state_code
 from wellstead.schema import VOLUMES
 
 
-def with_state_code(rows: DataFrame, states: DataFrame, key: str = "state_id") -> DataFrame:
-    """The rows of known states, with a leading ``state_code`` in the place of ``key``."""
-    rest = [name for name in rows.columns if name != key]
-    return rows.join(states.select(key, "state_code"), key).select("state_code", *rest)
-
-
 def trailing_by_state(monthly: DataFrame, months: int = 12, key: str = "state_id") -> DataFrame:
     """Each state's totals over its own last ``months`` calendar months.
 
@@ -27,17 +22,11 @@ def trailing_by_state(monthly: DataFrame, months: int = 12, key: str = "state_id
     )
 
 
-def _in_state(states: DataFrame, state_code: str) -> Column:
-    """A filter on ``state_id``. As a scalar subquery it reaches the Parquet scan; a join won't."""
-    state = states.where(F.col("state_code") == state_code)
-    return F.col("state_id") == state.select("state_id").scalar()
-
-
 def state_trailing_totals(
     fact: DataFrame, states: DataFrame, state_code: str, months: int = 12
 ) -> DataFrame:
     """One row with a state's trailing totals, which are null if it is unknown or has no rows."""
-    totals = trailing_by_state(fact.where(_in_state(states, state_code)), months)
+    totals = trailing_by_state(fact.where(in_state(states, state_code)), months)
     return totals.select(
         F.lit(f"{state_code} total last {months} months").alias("metric"),
         *(F.sum(f"total_{v}").alias(f"total_{v}") for v in VOLUMES),
@@ -95,7 +84,7 @@ def per_well_in_state(
     months: int = 12,
 ) -> DataFrame:
     """One row with a state's trailing totals per well; all null if it has no production rows."""
-    chosen = _in_state(states, state_code)
+    chosen = in_state(states, state_code)
     figures = _totals_with_wells(fact.where(chosen), wells, counties.where(chosen), months)
     one_row = figures.agg(*(F.max(name).alias(name) for name in figures.columns))
     return one_row.select(

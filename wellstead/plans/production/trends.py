@@ -7,7 +7,7 @@ from wellstead.functions.dates import days_in_month, month_number
 from wellstead.functions.numbers import array_median, percent_change, percent_of
 from wellstead.operators.joins import lookup
 from wellstead.operators.sequences import in_sequence
-from wellstead.plans.production.totals import with_state_code
+from wellstead.plans.states import with_state_code
 from wellstead.runtime import checkpoint
 from wellstead.schema import PRODUCTS, VOLUMES
 

@@ -5,9 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstead.plans.production.totals import trailing_by_state, with_state_code
+from wellstead.plans.production.totals import trailing_by_state
 from wellstead.plans.rates import audits, volumes
 from wellstead.plans.rates.sheets import NATIONAL_TOTAL
+from wellstead.plans.states import with_state_code
 from wellstead.runtime import checkpoint, output_folder
 from wellstead.schema import DELIVERIES, PRODUCTS
 from wellstead.sources.exports import set_aside

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wellstead.functions.numbers import percent_of
 from wellstead.operators.joins import lookup
-from wellstead.plans.production.totals import with_state_code
+from wellstead.plans.states import with_state_code
 from wellstead.plans.wells.directory import named_counties
 from wellstead.sources.warehouse import Warehouse
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wellstead.operators.merge import among, checkpoint_with_keys, superseding, upsert_parts
-from wellstead.plans.loads.fact import INSERT_ORDER, delivered_fact_rows, for_each_state
+from wellstead.plans.loads.fact import INSERT_ORDER, delivered_fact_rows
 from wellstead.plans.production.revisions import REVISION_ORDER, latest_revisions
-from wellstead.plans.production.totals import trailing_by_state, with_state_code
+from wellstead.plans.production.totals import trailing_by_state
 from wellstead.plans.rates import volumes
+from wellstead.plans.states import for_each_state, with_state_code
 from wellstead.runtime import checkpoint, concurrently
 from wellstead.schema import FACT, VOLUMES, Table
 from wellstead.sources.warehouse import Warehouse

@@ -19,8 +19,9 @@ from wellstead.operators.merge import (
     superseding,
 )
 from wellstead.operators.sequences import in_sequence
-from wellstead.plans.loads.wells import SOURCE_ORDER, ineligibility, with_state_id
+from wellstead.plans.loads.wells import SOURCE_ORDER, ineligibility
 from wellstead.plans.registry.cleaning import clean_records
+from wellstead.plans.states import with_state_id
 from wellstead.runtime import checkpoint, concurrently
 from wellstead.schema import ACTIVE, Table
 from wellstead.sources.inputs import spread
