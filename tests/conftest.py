@@ -5,8 +5,8 @@ import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.plan_log import PlanLog
-from tests.support import settings, write_tables
-from wellstead.runtime import BROADCAST_KEYS_SETTING, ROWS_PER_TASK_SETTING, build_session
+from tests.support import AS_IF_LARGE, settings, write_tables
+from wellstead.runtime import build_session
 
 
 @pytest.fixture(scope="session")
@@ -63,13 +63,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: split groups, many partitions and no broadcast."""
-    large = {
-        ROWS_PER_TASK_SETTING: 40,
-        BROADCAST_KEYS_SETTING: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.shuffle.partitions": 5,
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -13,10 +13,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from wellstead.runtime import BROADCAST_KEYS_SETTING, ROWS_PER_TASK_SETTING
 from wellstead.schema import DELIVERIES, REGISTRY, REMOVALS, REVISIONS, WAREHOUSE_TABLES, Table
 
 ALL_TABLES = (*WAREHOUSE_TABLES, REGISTRY, DELIVERIES, REVISIONS, REMOVALS)
 
+# Settings that take the paths meant for large data: split groups, many partitions, no broadcast.
+AS_IF_LARGE = {
+    ROWS_PER_TASK_SETTING: 40,
+    BROADCAST_KEYS_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 5,
+}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -2,29 +2,45 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 from wellstead.catalog import JOBS
 from wellstead.crosscheck import statement, statement_files
+from wellstead.runtime import concurrently
 
 RESTATED = [name for name in JOBS if name in statement_files()]
+OTHERS = [name for name in JOBS if name not in RESTATED]
+
+
+@pytest.fixture(scope="module")
+def large_session(spark):
+    session = spark.newSession()
+    with settings(session, AS_IF_LARGE):
+        yield session
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_on_sample_tables(spark, sample_dir, plan_log, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, statement(name))
+def test_a_job_matches_its_sql(
+    spark, large_session, sample_dir, awkward_dir, empty_dir, plan_log, name
+):
+    def check(session, data_dir):
+        assert_matches_sql(JOBS[name](session, data_dir), data_dir, statement(name))
+
+    concurrently(
+        spark,
+        lambda: check(spark, sample_dir),
+        lambda: check(large_session, awkward_dir),
+        lambda: check(spark, empty_dir),
+    )
     assert plan_log.unscalable_steps() == []
 
 
-@pytest.mark.parametrize("name", RESTATED)
-def test_on_awkward_tables_as_if_they_were_large(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, statement(name))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in RESTATED:
-        assert_matches_sql(result, empty_dir, statement(name))
-    else:
-        fixed_rows = {"create_and_seed_warehouse": 51, "approx_registry_distincts": 1}
-        assert len(result.collect()) == fixed_rows.get(name, 0)
+@pytest.mark.parametrize("name", OTHERS)
+def test_other_jobs_take_awkward_and_empty_tables(spark, awkward_dir, empty_dir, plan_log, name):
+    from_awkward, from_empty = concurrently(
+        spark,
+        lambda: JOBS[name](spark, awkward_dir).collect(),
+        lambda: JOBS[name](spark, empty_dir).collect(),
+    )
+    fixed_rows = {"create_and_seed_warehouse": 51, "approx_registry_distincts": 1}
+    assert from_awkward and len(from_empty) == fixed_rows.get(name, 0)
+    assert plan_log.unscalable_steps() == []

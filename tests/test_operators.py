@@ -15,6 +15,7 @@ from wellstead.operators.joins import lookup, matching, unmatched
 from wellstead.operators.numbering import assign_surrogate_keys, number_rows
 from wellstead.operators.periods import trailing_months
 from wellstead.operators.sequences import in_sequence, medians, runs
+from wellstead.operators.similarity import one_edit_links
 from wellstead.schema import Range, Table
 
 PRICES = Table("prices", "id bigint, item string, price double", natural_key=("item",))
@@ -155,6 +156,20 @@ def test_components_of_chains_stars_and_tangles(spark, any_size):
     assert sorted(rows_of(found)) == sorted(expected.items())
 
 
+def test_one_edit_links_at_every_place_of_a_long_text(spark):
+    draw, texts, expected = random.Random(2), [], set()
+    for at in range(257):
+        for inserted, removed in (("x", 0), ("x", 1), ("", 1), ("xx", 2)):
+            text = "".join(draw.choices("abcdé", k=256))
+            edited = text[:at] + inserted + text[at + removed :]
+            if edited != text:
+                if inserted != "xx":
+                    expected.add((len(texts), len(texts) + 1))
+                texts += [text, edited]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    assert set(rows_of(one_edit_links(rows, "text", "id"))) == expected
+
+
 def test_chains_end_or_run_into_cycles(spark):
     successor = {n: n + 1 for n in range(70)} | {100: 101, 101: 102, 102: 100, 99: 100, 200: 35}
     steps = spark.createDataFrame(successor.items(), "node bigint, successor bigint")

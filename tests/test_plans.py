@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, settings
 from wellstead.catalog import JOBS
-from wellstead.crosscheck import statement_files
 
 
 @pytest.fixture
 def well_split(spark):
     """Inputs that come in more splits than there are cores, as large ones do."""
-    values = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.maxMetadataStringLength": 1000}
+    values = {
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.files.minPartitionNum": 5 * spark.sparkContext.defaultParallelism,
+        "spark.sql.maxMetadataStringLength": 1000,
+    }
     with settings(spark, values):
         yield
 
@@ -29,12 +32,6 @@ def test_the_plan_log_notices_unscalable_steps(spark, plan_log):
     }
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in statement_files()])
-def test_jobs_without_sql_have_no_unscalable_step_either(spark, awkward_dir, plan_log, name):
-    JOBS[name](spark, awkward_dir).collect()
-    assert plan_log.unscalable_steps() == []
-
-
 @pytest.mark.parametrize("name", ["production_monthly", "rate_file_faults", "unpivot_rate_cells"])
 def test_rate_files_are_read_checked_and_paired_without_a_shuffle(
     spark, sample_dir, well_split, plan_log, name

@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A pattern is spelt out only in the stretch of this many characters that holds its ``*``. The text
+# around a stretch is hashed once for all its patterns, which keeps very long texts affordable.
+_STRETCH = 128
+# Two hashes of 64 bits stand for a pattern.
+_SALTS = (1, 2)
+
 
 def one_edit_links(texts: DataFrame, text: str, row_id: str) -> DataFrame:
     """Links ``(a, b)`` that connect all texts one inserted, deleted or replaced character apart.
@@ -12,14 +18,23 @@ def one_edit_links(texts: DataFrame, text: str, row_id: str) -> DataFrame:
     they share a pattern, so the alphabet bounds the size of a pattern's group, and it is enough to
     link each member to the group's first.
     """
-    slot = F.col("slot")
-    # Even slots lie between characters and odd ones on a character.
-    head = F.left(text, F.shiftright(slot, 1))
-    tail = F.substr(text, F.shiftright(slot + 3, 1))
-    pattern = F.concat(head, F.lit("*"), tail)
-    # 128 bits of hash stand for a pattern, which keeps the shuffle linear in the texts' length.
-    digest = {f"hash_{salt}": F.xxhash64(F.lit(salt), pattern) for salt in (1, 2)}
-    slots = texts.withColumn("slot", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
+    start, replaced, at = F.col("start"), F.col("replaced"), F.col("at")
+    before, after = F.left(text, start), F.substr(text, start + _STRETCH + replaced)
+    stretches = (
+        texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_STRETCH))))
+        .withColumn("replaced", F.explode(F.lit([0, 1])))
+        .where(start + replaced <= F.length(text))
+        .select(
+            row_id,
+            replaced,
+            F.substr(text, start + 1, replaced + (_STRETCH - 1)).alias("inside"),
+            *(F.xxhash64(F.lit(salt), before, after).alias(f"around_{salt}") for salt in _SALTS),
+        )
+    )
+    last_at = F.length("inside") - replaced
+    slots = stretches.withColumn("at", F.explode(F.sequence(F.lit(0), last_at)))
+    pattern = F.concat(F.left("inside", at), F.lit("*"), F.substr("inside", at + replaced + 1))
+    digest = {f"hash_{salt}": F.xxhash64(f"around_{salt}", pattern) for salt in _SALTS}
     first = F.min(row_id).over(Window.partitionBy(*digest))
     links = slots.withColumns(digest).select(first.alias("a"), F.col(row_id).alias("b"))
     return links.where("a != b")

@@ -20,10 +20,15 @@ DELIVERY_ORDER = ["received_at", "delivery_id"]
 _CONVERTIBLE = (NO_FAULT, REPEATED_KEY)
 
 
+def _spread(deliveries: DataFrame) -> DataFrame:
+    """One Parquet row group of files is minutes of parsing, so one split per core is too few."""
+    return spread(deliveries, "delivery_id", splits_per_core=4)
+
+
 def rate_files(deliveries: DataFrame, products: Collection[str] = PRODUCTS) -> DataFrame:
     """One row per delivery and ``product``, with the ``text`` of its file."""
     files = (F.struct(F.lit(p).alias("product"), F.col(f"{p}_csv").alias("text")) for p in products)
-    return spread(deliveries, "delivery_id").select("delivery_id", F.inline(F.array(*files)))
+    return _spread(deliveries).select("delivery_id", F.inline(F.array(*files)))
 
 
 def parse_files(files: DataFrame, include: Collection[str] = ()) -> DataFrame:
@@ -57,7 +62,7 @@ def refused_files(parsed_files: DataFrame) -> DataFrame:
 def parse_deliveries(deliveries: DataFrame, include: Collection[str] = ()) -> DataFrame:
     """Each delivery with its files read into the structs ``oil`` and ``gas``."""
     both = F.transform(F.array("oil_csv", "gas_csv"), lambda text: read_rates(text, include))
-    parsed = spread(deliveries, "delivery_id").withColumn("files", F.explode(F.array(both)))
+    parsed = _spread(deliveries).withColumn("files", F.explode(F.array(both)))
     return parsed.selectExpr("delivery_id", "received_at", "files[0] AS oil", "files[1] AS gas")
 
 

@@ -33,15 +33,16 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_parquet_input(spark, table_path(data_dir, table), table)
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal an input that is too small to be split out to all cores, ahead of costly parsing.
+def spread(rows: DataFrame, unique_column: str, splits_per_core: int = 1) -> DataFrame:
+    """Deal a small input out to all cores, ahead of costly parsing.
 
-    An input with a split for every core is returned as it is, without a shuffle.
+    An input that comes in ``splits_per_core`` splits for every core is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    splits = rows.rdd.getNumPartitions()
+    if splits >= splits_per_core * cores:
         return rows
-    return rows.repartition(cores, unique_column)
+    return rows.repartition(max(splits, cores), unique_column)
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
