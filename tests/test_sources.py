@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows_of, settings, write_table
 from wellstead.functions.geo import geometry
+from wellstead.plans.rates.jobs import oil_volumes
 from wellstead.plans.registry.jobs import clean_wells
 from wellstead.plans.wells.directory import read_directory
 from wellstead.plans.wells.jobs import well_directory
@@ -95,6 +96,15 @@ def test_rate_files_pair_up_by_folder(spark, tmp_path):
         read_rate_files(spark, f"{tmp_path}/a/*.csv", f"{tmp_path}/a/gas.csv")
 
 
+def test_oil_files_of_different_layouts_convert_straight_from_a_path(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Month,Ohio Crude Oil,Utah Crude Oil\nFeb 2024,1,junk\n")
+    (tmp_path / "b.csv").write_text("Ohio Crude Oil,Month\r\n2,2023-02-15")
+    assert sorted(rows_of(oil_volumes(spark, f"{tmp_path}/*.csv", include=["Ohio"]))) == [
+        (1, date(2024, 2, 1), "Ohio", 29_000.0),
+        (2, date(2023, 2, 1), "Ohio", 56_000.0),
+    ]
+
+
 def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
     path = f"{tmp_path}/numbers.parquet"
     export_parquet(spark.range(2), path)

@@ -93,6 +93,8 @@ def haversine_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
 
 def chord_of_arc(metres: float) -> float:
     """The straight-line distance that corresponds to a great-circle distance."""
+    if not 0 < metres <= math.pi * EARTH_RADIUS_M:
+        raise ValueError(f"{metres} m is no distance between two places on the globe.")
     diameter = 2 * EARTH_RADIUS_M
     return diameter * math.sin(metres / diameter)
 

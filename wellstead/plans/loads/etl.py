@@ -43,7 +43,8 @@ class EtlInputs:
     date_formats: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if not bool(self.oil_csv) == bool(self.gas_csv) != bool(self.deliveries):
+        rate_files = [path for path in (self.oil_csv, self.gas_csv) if path]
+        if len(rate_files) != (0 if self.deliveries else 2):
             raise ValueError("Give either a table of deliveries or both oil and gas files.")
         if bool(self.registry) == bool(self.registry_csv):
             raise ValueError("Give either a registry table or registry CSV files.")

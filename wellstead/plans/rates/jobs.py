@@ -9,15 +9,15 @@ from wellstead.plans.production.totals import trailing_by_state
 from wellstead.plans.rates import audits, volumes
 from wellstead.plans.rates.sheets import NATIONAL_TOTAL
 from wellstead.plans.states import with_state_code
-from wellstead.runtime import checkpoint, output_folder
-from wellstead.schema import DELIVERIES, PRODUCTS
-from wellstead.sources.exports import set_aside
+from wellstead.runtime import output_folder
+from wellstead.schema import DELIVERIES
 from wellstead.sources.inputs import read_input
+from wellstead.sources.rate_files import read_product_files
 from wellstead.sources.warehouse import Warehouse
 
 
-def _files(spark: SparkSession, data_dir: str, products: Collection[str] = PRODUCTS) -> DataFrame:
-    return volumes.rate_files(read_input(spark, data_dir, DELIVERIES), products)
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volumes.rate_files(read_input(spark, data_dir, DELIVERIES))
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,23 +25,27 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _product_volumes(
-    spark: SparkSession, data_dir: str, out_dir: str | None, product: str
+    spark: SparkSession, source: str, out_dir: str | None, include: Collection[str], product: str
 ) -> DataFrame:
-    parsed = checkpoint(volumes.parse_files(_files(spark, data_dir, [product])))
-    refused = volumes.refused_files(parsed)
-    set_aside(refused, output_folder(spark, out_dir), f"refused_{product}_files")
-    converted = volumes.file_volumes(parsed)
-    return converted.drop("product").withColumnRenamed("volume", PRODUCTS[product])
+    if source.lower().endswith(".csv"):
+        deliveries = read_product_files(spark, source, product)
+    else:
+        deliveries = read_input(spark, source, DELIVERIES)
+    return volumes.accept_files(deliveries, product, output_folder(spark, out_dir), include)
 
 
-def oil_volumes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Monthly barrels per delivery and area; unreadable oil files are set aside."""
-    return _product_volumes(spark, data_dir, out_dir, "oil")
+def oil_volumes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, include: Collection[str] = ()
+) -> DataFrame:
+    """Monthly barrels per oil file and area. ``data_dir`` may also name ``.csv`` files."""
+    return _product_volumes(spark, data_dir, out_dir, include, "oil")
 
 
-def gas_volumes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Monthly thousand cubic feet per delivery and area; unreadable gas files are set aside."""
-    return _product_volumes(spark, data_dir, out_dir, "gas")
+def gas_volumes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, include: Collection[str] = ()
+) -> DataFrame:
+    """Monthly thousand cubic feet per gas file and area. ``data_dir`` may name ``.csv`` files."""
+    return _product_volumes(spark, data_dir, out_dir, include, "gas")
 
 
 def production_monthly(

@@ -53,10 +53,14 @@ def file_volumes(parsed_files: DataFrame) -> DataFrame:
     return cells.select("delivery_id", "product", "period_month", "state_name", volume)
 
 
-def refused_files(parsed_files: DataFrame) -> DataFrame:
-    """The files that cannot be converted, with their ``fault``."""
-    refused = parsed_files.where(~F.col("fault").isin(*_CONVERTIBLE))
-    return refused.select("delivery_id", "product", "fault")
+def accept_files(
+    deliveries: DataFrame, product: str, out_dir: str, include: Collection[str] = ()
+) -> DataFrame:
+    """One product's volumes, file by file; files that cannot be converted are set aside."""
+    parsed = checkpoint(parse_files(rate_files(deliveries, [product]), include))
+    refused = parsed.where(~F.col("fault").isin(*_CONVERTIBLE))
+    set_aside(refused.drop("months", "areas", "rates"), out_dir, f"refused_{product}_files")
+    return file_volumes(parsed).drop("product").withColumnRenamed("volume", PRODUCTS[product])
 
 
 def parse_deliveries(deliveries: DataFrame, include: Collection[str] = ()) -> DataFrame:

@@ -34,6 +34,14 @@ def read_rate_files(
     )
 
 
+def read_product_files(spark: SparkSession, path: str, product: str) -> DataFrame:
+    """The files of one product, each as a delivery of its own, numbered in the order of names."""
+    files = spark.read.text(path, wholetext=True).select(
+        "_metadata.file_path", _plain(F.col("value")).alias(f"{product}_csv")
+    )
+    return number_rows(files, ["file_path"], "delivery_id")
+
+
 def _plain(text: Column) -> Column:
     """A file without the byte order mark and the quotes that a spreadsheet may have added.
 

@@ -49,6 +49,7 @@ class Warehouse(TableSet):
 def writable_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
     """The warehouse that a job changes: the one in ``out_dir``, which starts as ``data_dir``'s.
 
-    ``data_dir`` is only written to if it is also given as ``out_dir``.
+    ``data_dir`` is only written to if it is also given as ``out_dir``. The tables of its streams
+    are not taken over, as they belong with those streams' offsets.
     """
-    return Warehouse(spark, data_dir).branch(output_folder(spark, out_dir))
+    return Warehouse(spark, data_dir).branch(output_folder(spark, out_dir), WAREHOUSE_TABLES)

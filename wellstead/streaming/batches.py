@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wellstead.schema import Table
+from wellstead.sources.files import Files
 from wellstead.sources.warehouse import Warehouse
 
 Step = Callable[[DataFrame, Warehouse], None]
@@ -28,6 +29,10 @@ def apply_batches(
     The batch's number is part of the commit. If the stream stops after the commit but before Spark
     has noted the batch as done, Spark offers the batch again, and it is recognised and skipped.
     """
+    offsets = f"{warehouse.root}/_streams/{name}"
+    has_run = name in warehouse.reopen().last_batches
+    if has_run and not Files(warehouse.spark, offsets).exists(offsets):
+        raise LookupError(f"{offsets} is gone, so the stream cannot resume; use a new folder.")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = warehouse.reopen()
@@ -40,7 +45,7 @@ def apply_batches(
         current.commit()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    return writer.option("checkpointLocation", offsets)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
