@@ -1,7 +1,10 @@
 """How raw text reads."""
 
 import math
-from datetime import date
+import re
+from contextlib import suppress
+from datetime import date, datetime
+from itertools import cycle, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +74,31 @@ def test_dates_follow_the_list_of_layouts(spark, check, ansi):
         check(dates.try_date, expected)
 
 
+def date_by_trying_each_layout(cell: str) -> date | None:
+    layouts = {
+        r"\d{4}-\d\d?-\d\d?": ["%Y-%m-%d"],
+        r"\d{4}-\d\d?": ["%Y-%m"],
+        r"[A-Za-z]+ \d{4}": ["%b %Y", "%B %Y"],
+        r"\d\d?/\d\d?/\d{4}": ["%m/%d/%Y", "%d/%m/%Y"],
+        r"\d{4}/\d\d?/\d\d?": ["%Y/%m/%d"],
+        r"\d{8}": ["%Y%m%d"],
+    }
+    day = re.sub(r"(?s)[ T]\d\d?:\d\d.*", "", cell.strip())
+    for shape, patterns in layouts.items():
+        for pattern in patterns if re.fullmatch(shape, day) else []:
+            with suppress(ValueError):
+                return datetime.strptime(day, pattern).date()
+    return None
+
+
+def test_dates_agree_with_trying_each_layout_in_turn(check):
+    fields = ["2024", "1900", "0000", "0001", "2", "02", "12", "13", "29", "31", "00", "May", ""]
+    days = (mark.join(three) for three in product(fields, repeat=3) for mark in ("-", "/", " ", ""))
+    endings = cycle(["", "", "\xa0", " 9:05 PM", "T23:59:59Z\n", "  1:00", " 100:00"])
+    cells = {day.strip("-/") + ending for day, ending in zip(days, endings)}
+    check(dates.try_date, {cell: date_by_trying_each_layout(cell) for cell in cells})
+
+
 def test_callers_can_add_date_layouts(check):
     check(lambda cell: dates.try_date(cell, ["d MMMM yyyy"]), {"4 March 2001": date(2001, 3, 4)})
 

@@ -3,11 +3,12 @@
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings, write_tables
 from wellstead.catalog import JOBS
 from wellstead.crosscheck import statement
 from wellstead.plans.loads.audits import tables_of
-from wellstead.schema import COUNTY, FACT, OPERATOR, STATE, STATUS, WELL
+from wellstead.runtime import ROWS_PER_TASK_SETTING
+from wellstead.schema import COUNTY, FACT, OPERATOR, REVISIONS, STATE, STATUS, WELL
 from wellstead.sources.warehouse import Warehouse
 
 WRITTEN_TABLES = {
@@ -44,6 +45,15 @@ def test_a_change_in_place_is_committed_and_can_be_repeated(spark, awkward_dir,
         assert_same_rows(rows_of(after), rows_of(before))
 
 
+def test_a_few_revisions_do_not_rewrite_a_large_fact(spark, tmp_path):
+    tables = awkward_tables(seed=1)
+    folder = write_tables(tmp_path, tables | {REVISIONS: tables[REVISIONS][:8]})
+    with settings(spark, {ROWS_PER_TASK_SETTING: 8}):
+        result = JOBS["upsert_production"](spark, folder, folder)
+    assert_matches_sql(result, folder, statement("upsert_production"))
+    assert 0 < spark.read.parquet(f"{folder}/{FACT.name}/*").count() <= 8
+
+
 @pytest.mark.parametrize(
     ("name", "with_cells"),
     [

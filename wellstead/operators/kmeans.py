@@ -44,10 +44,10 @@ def kmeans_per_group(
     sites = checkpoint(
         points.groupBy(group, "point").agg(F.count("*").alias("weight"), F.min(row_id).alias("id"))
     )
-    model = checkpoint_as_table(_lloyd_pass(sites, _seed(sites, group, k), group, k))
+    model = checkpoint_as_table(_lloyd_pass(sites, _seed(sites, group, k), group))
     for _ in range(max_passes):
         following, strays, total = checkpoint_measured(
-            _lloyd_pass(sites, model, group, k),
+            _lloyd_pass(sites, model, group),
             F.sum("strays"),
             F.sum("weight"),
             save=checkpoint_as_table,
@@ -58,7 +58,7 @@ def kmeans_per_group(
     else:
         log.warning("k-means stopped unsettled after %d passes", max_passes)
 
-    placed = lookup(points, model, group).withColumn("_cluster", _assign("used", k))
+    placed = lookup(points, model, group).withColumn("_cluster", _assign("used"))
     first_id = F.get("first_ids", "_cluster")
     return placed.select(
         *points.columns,
@@ -67,22 +67,19 @@ def kmeans_per_group(
     )
 
 
-def _assign(centres: str, k: int) -> Column:
+def _assign(centres: str) -> Column:
     """The index of a point's cluster: the one that it anchors, or else the nearest."""
-
-    def squared_distance(index: int) -> str:
-        return " + ".join(f"pow(point.{axis} - get({centres}, {index}).{axis}, 2)" for axis in AXES)
-
-    distances = F.array(*(F.expr(squared_distance(index)) for index in range(k)))
+    squared = " + ".join(f"pow(point.{axis} - centre.{axis}, 2)" for axis in AXES)
+    distances = F.expr(f"transform({centres}, centre -> {squared})")
     nearest = F.array_position(distances, F.array_min(distances))
     anchored = F.nullifzero(F.array_position("anchors", F.col("point")))
     return (F.coalesce(anchored, nearest) - 1).cast("int")
 
 
-def _lloyd_pass(sites: DataFrame, model: DataFrame, group: str, k: int) -> DataFrame:
+def _lloyd_pass(sites: DataFrame, model: DataFrame, group: str) -> DataFrame:
     """The next model. ``strays`` weighs the points that it moves to another cluster."""
     placed = lookup(sites, model.select(group, "anchors", "used", "means"), group).withColumns(
-        {"cluster": _assign("means", k), "cluster_before": _assign("used", k)}
+        {"cluster": _assign("means"), "cluster_before": _assign("used")}
     )
     weight = F.col("weight")
     clusters = placed.groupBy(group, "cluster").agg(

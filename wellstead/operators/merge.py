@@ -4,6 +4,7 @@ Rows are picked by aggregation, so each task reduces its share of a hot key befo
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,23 +98,26 @@ def insert_first_wins(
     return assign_surrogate_keys(unseen, stored, table.id, order)
 
 
-def upsert_parts(
-    stored: DataFrame, batch: DataFrame, table: Table, order: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The two parts of an upsert: the batch with its ids, and the stored rows that it leaves."""
-    keys = list(table.natural_key)
-    batch, batch_keys = checkpoint_with_keys(batch, keys)
-    held = among(stored, batch_keys).select(*keys, table.id)
-    new = assign_surrogate_keys(batch.join(held, keys, "left_anti"), stored, table.id, order)
-    written = batch.join(held, keys).unionByName(new).select(*table.columns)
-    return written, stored.join(batch_keys, keys, "left_anti")
+class Upsert(NamedTuple):
+    """The outcome of an upsert: the batch with its ids, and the stored rows that it leaves."""
+
+    written: DataFrame
+    untouched: DataFrame
 
+    @property
+    def merged(self) -> DataFrame:
+        return self.written.unionByName(self.untouched)
 
-def upsert(stored: DataFrame, batch: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
-    """The table after merging ``batch``, which holds a natural key once.
+
+def upsert(stored: DataFrame, batch: DataFrame, table: Table, order: Sequence[str]) -> Upsert:
+    """Merge ``batch``, which holds a natural key once, into the stored rows of a table.
 
     A batch row replaces all values of its key, also by null, but not its id. New keys get ids in
     ``order``. Other stored rows stay.
     """
-    written, untouched = upsert_parts(stored, batch, table, order)
-    return written.unionByName(untouched)
+    keys = list(table.natural_key)
+    batch, batch_keys = checkpoint_with_keys(batch, keys)
+    held = among(stored, batch_keys).select(*keys, table.id)
+    new = assign_surrogate_keys(batch.join(held, keys, "left_anti"), stored, table.id, order)
+    written = batch.join(held, keys).unionByName(new).select(*table.columns)
+    return Upsert(written, stored.join(batch_keys, keys, "left_anti"))

@@ -56,17 +56,13 @@ def link_records(records: DataFrame, directory: DataFrame) -> DataFrame:
         .where("key_problem IS NOT NULL")
         .select("record_id", "source_well_id", "key_problem", _traits().alias("sent"))
     )
-    wells = directory.select(
-        "well_id", F.col("source_well_id").alias("stored_well_number"), _traits().alias("stored")
-    )
+    number = F.col("source_well_id").alias("stored_well_number")
+    wells = checkpoint(directory.select("well_id", number, _traits().alias("stored")))
 
-    sought = keyless.select("record_id", _fingerprints("sent"))
+    sought = _fingerprints(keyless, "record_id", "sent")
+    offered = _fingerprints(wells, "well_id", "stored")
     identified = (
-        matching(
-            wells.select("well_id", _fingerprints("stored")),
-            sought.select("fingerprint").distinct(),
-            "fingerprint",
-        )
+        matching(offered, sought.select("fingerprint").distinct(), "fingerprint")
         .groupBy("fingerprint")
         .agg(F.when(F.count("*") == 1, F.min("well_id")).alias("well_id"))
     )
@@ -129,17 +125,15 @@ def _traits() -> Column:
     )
 
 
-def _fingerprints(traits: str) -> Column:
+def _fingerprints(rows: DataFrame, row_id: str, traits: str) -> DataFrame:
     """A hash per combination whose fields are all known. A collision only costs a comparison."""
-    fields = {name: F.col(f"{traits}.{name}") for name in EVIDENCE}
-    hashed = fields | {"position": cube_of(f"{traits}.position", SAME_POSITION_M)}
-
-    def fingerprint(combination: tuple[str, ...]) -> Column:
-        known = reduce(and_, (F.isnotnull(fields[name]) for name in combination))
-        return F.when(known, F.xxhash64(F.lit(str(combination)), *map(hashed.get, combination)))
-
-    hashes = F.array_compact(F.array(*map(fingerprint, IDENTIFYING_COMBINATIONS)))
-    return F.explode(hashes).alias("fingerprint")
+    place = F.when(F.isnotnull("position"), cube_of("position", SAME_POSITION_M))
+    fields = rows.select(row_id, f"{traits}.*").withColumn("position", place)
+    hashes = (
+        F.when(reduce(and_, map(F.isnotnull, names)), F.xxhash64(F.lit(number), *names))
+        for number, names in enumerate(IDENTIFYING_COMBINATIONS)
+    )
+    return fields.select(row_id, F.explode(F.array(*hashes)).alias("fingerprint")).dropna()
 
 
 def _weigh() -> tuple[Column, Column]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wellstead.operators.merge import among, checkpoint_with_keys, superseding, upsert_parts
+from wellstead.operators.merge import among, checkpoint_with_keys, superseding, upsert
 from wellstead.plans.loads.fact import INSERT_ORDER, delivered_fact_rows
 from wellstead.plans.production.revisions import REVISION_ORDER, latest_revisions
 from wellstead.plans.production.totals import trailing_by_state
@@ -61,8 +61,7 @@ def keep_fact(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
         def patch_fact() -> None:
             rows = delivered_fact_rows(newer, current.states)
-            changes, _ = upsert_parts(current.fact, rows, FACT, INSERT_ORDER)
-            current.patch(FACT, changes)
+            current.patch(FACT, upsert(current.fact, rows, FACT, INSERT_ORDER).written)
 
         concurrently(
             current.spark,
