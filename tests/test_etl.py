@@ -152,6 +152,11 @@ def test_reports_read_the_committed_warehouse(spark, first, job, options, expect
     assert rows_of(JOBS[job](spark, first.warehouse.root, **options)) == expected
 
 
+def test_a_run_from_csv_files_has_no_unscalable_step(spark, loaded, tmp_path, plan_log):
+    load(spark, write_inputs(tmp_path), tmp_path)
+    assert plan_log.unscalable_steps() == []
+
+
 def test_missing_text_can_be_spelt_out(spark, tmp_path):
     inputs = replace(write_inputs(tmp_path), missing_text="nan")
     run = load(spark, inputs, tmp_path, apply_schema=True)
@@ -205,6 +210,7 @@ def test_a_crashed_run_shows_nothing_and_needs_no_clean_up(spark, first, tmp_pat
     [
         ("Date,Ohio\nFeb 2024,1", "NY", "no_month_column"),
         ("Month,Ohio\njunk,1", "NY", "bad_month"),
+        ('Month,Ohio,U.S.\nFeb 2024,1,5"\nJan 2024,1,5', "NY", "bad_month"),
         ("Month,Ohio\nFeb 2024,W", "NY", "bad_rate"),
         ("Month,Ohio\nFeb 2024,1\n2024-02-15,1", "NY", "repeated_key"),
         ("Month,Ohio\nFeb 2024,1", "ZZ", "no state with the code ZZ"),

@@ -79,8 +79,8 @@ def rejected_records(records: DataFrame, inserted: DataFrame) -> DataFrame:
         .when(F.isnull("kept_record_id"), "already_stored")
         .when(F.col("kept_record_id") != F.col("record_id"), "repeated_key")
     )
-    judged = lookup(records, kept, "source_well_id").withColumn("reason", reason)
-    return judged.where("reason IS NOT NULL").selectExpr(
+    explained = lookup(records, kept, "source_well_id").withColumn("reason", reason)
+    return explained.where("reason IS NOT NULL").selectExpr(
         "record_id",
         "source_well_id",
         "reason",

@@ -28,7 +28,10 @@ def read_rate_files(
             raise ValueError(f"A delivery's folder may hold only one file for {name}.")
         return files.select(folder.alias("folder"), _plain(F.col("value")).alias(name))
 
-    paired = by_folder(oil, "oil_csv").join(by_folder(gas, "gas_csv"), "folder", "full")
+    texts = by_folder(oil, "oil_csv").unionByName(
+        by_folder(gas, "gas_csv"), allowMissingColumns=True
+    )
+    paired = texts.groupBy("folder").agg(*(F.max(n).alias(n) for n in ("oil_csv", "gas_csv")))
     return number_rows(paired, ["folder"], "delivery_id").select(
         "delivery_id", wall_clock(received_at).alias("received_at"), "oil_csv", "gas_csv"
     )
@@ -45,11 +48,12 @@ def read_product_files(spark: SparkSession, path: str, product: str) -> DataFram
 def _plain(text: Column) -> Column:
     """A file without the byte order mark and the quotes that a spreadsheet may have added.
 
-    A separator inside quotes becomes a space, as no month, rate or state name has one.
+    A comma inside quotes becomes a space, as no month, rate or state name has one. After a stray
+    quote the lines therefore have no readable month, and the file is refused.
     """
 
     def unquote(piece: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, F.translate(piece, ",\r\n", "   ")).otherwise(piece)
+        return F.when(place % 2 == 1, F.translate(piece, ",", " ")).otherwise(piece)
 
     pieces = F.split(F.regexp_replace(text, r"\A\ufeff", ""), '"')
     return F.array_join(F.transform(pieces, unquote), "")
