@@ -152,8 +152,9 @@ def test_reports_read_the_committed_warehouse(spark, first, job, options, expect
     assert rows_of(JOBS[job](spark, first.warehouse.root, **options)) == expected
 
 
-def test_a_run_from_csv_files_has_no_unscalable_step(spark, loaded, tmp_path, plan_log):
-    load(spark, write_inputs(tmp_path), tmp_path)
+def test_two_rate_files_become_one_delivery_without_a_cross_join(spark, tmp_path, plan_log):
+    deliveries = write_inputs(tmp_path).read_deliveries(spark)
+    assert rows_of(deliveries.drop("received_at")) == [(1, OIL, GAS)]
     assert plan_log.unscalable_steps() == []
 
 
