@@ -55,8 +55,8 @@ def try_date(cell: Column, extra_formats: Sequence[str] = ()) -> Column:
     text = strip_text(cell)
     year = F.substring(text, F.instr(text, " ") + 1, 4)
     month = F.find_in_set(F.lower(F.substring(text, 1, 3)), F.lit(",".join(_SHORT_MONTH_NAMES)))
-    iso_text = F.when(is_named, F.concat_ws("-", year, month)).otherwise(numeric)
-    usual = F.nullif(iso_text, F.lit("")).try_cast("date")
+    named = F.when(is_named, F.concat_ws("-", year, month))
+    usual = F.coalesce(F.nullif(numeric, F.lit("")), named).try_cast("date")
     return F.coalesce(usual, *(F.try_to_date(text, layout) for layout in extra_formats))
 
 
