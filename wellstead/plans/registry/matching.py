@@ -68,11 +68,12 @@ def link_records(records: DataFrame, directory: DataFrame) -> DataFrame:
     )
     # A pair without a well stands for a combination that several wells share.
     pairs = lookup(sought, identified, "fingerprint", "inner").select("record_id", "well_id")
-    candidates = lookup(pairs.distinct().join(keyless, "record_id"), wells, "well_id")
+    pairs = checkpoint(pairs.distinct())
+    crowded = pairs.where("well_id IS NULL").selectExpr("record_id", "true AS fits_several")
+    candidates = lookup(pairs.dropna().join(keyless, "record_id"), wells, "well_id", "inner")
     verdict = F.struct(*_weigh(), "well_id", "stored_well_number")
     ranked = candidates.groupBy("record_id").agg(
-        F.sort_array(F.collect_list(verdict), asc=False).alias("ranked"),
-        F.bool_or(F.isnull("well_id")).alias("fits_several"),
+        F.sort_array(F.collect_list(verdict), asc=False).alias("ranked")
     )
 
     best, second = F.get("ranked", 0), F.get("ranked", 1)
@@ -84,6 +85,7 @@ def link_records(records: DataFrame, directory: DataFrame) -> DataFrame:
     )
     return (
         keyless.join(ranked, "record_id", "left")
+        .join(crowded, "record_id", "left")
         .withColumn("outcome", outcome)
         .withColumn("link", F.when(F.col("outcome") == "linked", best))
         .select(
