@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK_SETTING = "spark.wellstead.rowsPerTask"
 BROADCAST_KEYS_SETTING = "spark.wellstead.maxBroadcastKeyBytes"
 
+# A way to compute rows once and read them back from the shared folder.
+Save = Callable[[DataFrame], DataFrame]
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -76,15 +80,29 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     A plain checkpoint keeps the planner's estimate. In a loop with a self-join that estimate is
     squared in every pass, until planning stalls on numbers with millions of digits.
     """
-    spark = rows.sparkSession
-    folder = output_folder(spark)
+    return _write_and_reread(rows, output_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """Like ``checkpoint_as_table``, for tables that nothing reads once the block has ended.
+
+    They go to a folder that is made for the block, and that folder is removed with it.
+    """
+    own_folder = output_folder(spark)
+    try:
+        yield lambda rows: _write_and_reread(rows, f"{own_folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint_measured(
-    rows: DataFrame, *measures: Column, save: Callable[[DataFrame], DataFrame] = checkpoint
-) -> tuple:
+def checkpoint_measured(rows: DataFrame, *measures: Column, save: Save = checkpoint) -> tuple:
     """Checkpoint ``rows`` and take counts or sums of them in the same pass.
 
     Returns the checkpointed rows followed by one number per measure, 0 if there are no rows.
@@ -95,9 +113,7 @@ def checkpoint_measured(
     return saved, *(observation.get.get(name) or 0 for name in named)
 
 
-def checkpoint_counted(
-    rows: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint
-) -> tuple[DataFrame, int]:
+def checkpoint_counted(rows: DataFrame, save: Save = checkpoint) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them in the same pass."""
     return checkpoint_measured(rows, F.count("*"), save=save)
 
