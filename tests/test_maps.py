@@ -7,7 +7,17 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import components_of, metres_between, rows_of, run_sql, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    components_of,
+    metres_between,
+    rows_of,
+    run_sql,
+    settings,
+    write_tables,
+)
+from wellstead.operators.kmeans import kmeans_per_group
 from wellstead.plans.maps import density, jobs
 from wellstead.runtime import rows_per_task
 from wellstead.schema import WELL
@@ -145,6 +155,12 @@ def test_a_state_with_few_places_gets_an_area_for_each(spark, tmp_path):
     assert sorted(Counter(row.area_no for row in areas.collect()).values()) == [2, 2, 9]
 
 
+def test_unsettled_areas_are_never_returned(spark):
+    line = spark.range(500).selectExpr("id", "1 AS g", "(pow(id, 2) AS x, 0d AS y, 0d AS z) point")
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans_per_group(line, "g", "id", k=3, settled_share=1.0, max_passes=1)
+
+
 def test_preview_sample_covers_and_weighs_every_cell_without_bias(spark, sample_dir):
     _, cells = run_sql(
         sample_dir,
@@ -226,11 +242,9 @@ def test_field_outlines_keep_holes_and_pinches_apart(spark, tmp_path, lace):
     assert max(map(len, polygons)) > 10
 
 
-def test_a_vast_field_is_cut_into_pieces_that_cover_it_once(spark, tmp_path, lace, as_if_large):
-    pieces = jobs.field_outlines(spark, write_wells(tmp_path, lace), None, 1, 1, 1).collect()
-    polygons = [json.loads(piece.geometry)["coordinates"] for piece in pieces]
-
-    assert max(piece.well_count for piece in pieces) <= rows_per_task(spark)
-    assert max(Counter(piece.field_id for piece in pieces).values()) > 10
-    assert sum(signed_area(ring) for rings in polygons for ring in rings) == len(lace)
-    assert all(sum(encloses(rings, x, y) for rings in polygons) == 1 for y, x in lace)
+def test_a_vast_field_has_the_same_single_outline_in_small_tasks(spark, tmp_path, lace):
+    data_dir = write_wells(tmp_path, lace)
+    usual = rows_of(jobs.field_outlines(spark, data_dir, None, 1, 1, 1))
+    with settings(spark, AS_IF_LARGE):
+        assert max(well_count for _, well_count, *_ in usual) > rows_per_task(spark)
+        assert_same_rows(rows_of(jobs.field_outlines(spark, data_dir, None, 1, 1, 1)), usual)

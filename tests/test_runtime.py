@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from wellstead.operators.numbering import number_rows
-from wellstead.runtime import checkpoint, concurrently, shared_folder
+from wellstead.runtime import (
+    checkpoint,
+    checkpoint_as_table,
+    concurrently,
+    scratch_tables,
+    shared_folder,
+)
 
 
 def stand_in_session(master: str, configured: str | None) -> Mock:
@@ -56,3 +62,11 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(9).count, lambda: "quick") == [9, "quick"]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(9).count, lambda: 1 / 0)
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    with scratch_tables(spark) as save:
+        passing = save(spark.range(3))
+        lasting = checkpoint_as_table(passing)
+    assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
+    assert passing.inputFiles() and lasting.count() == 3

@@ -1,4 +1,4 @@
-"""Connected components and successor chains, in a number of passes that grows logarithmically."""
+"""Connected components, chains and cycles, in a number of passes that grows logarithmically."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -15,6 +15,7 @@ from wellstead.runtime import (
     checkpoint_counted,
     checkpoint_measured,
     rows_per_task,
+    scratch_tables,
 )
 
 
@@ -26,23 +27,25 @@ def connected_components(links: DataFrame, locality: Sequence[str] = ()) -> Data
     columns that sort nearby links together, the first pass settles almost everything.
     """
     limit = rows_per_task(links.sparkSession)
-    links, remaining = checkpoint_counted(links.select("a", "b", *locality).distinct())
-    relabellings = []
-    while remaining > limit:
-        # A link goes with the end that wins a fresh draw, so that chains shrink in every pass.
-        draw = F.lit(len(relabellings))
-        anchor = F.least(F.xxhash64("a", draw), F.xxhash64("b", draw))
-        shares = links.repartitionByRange(math.ceil(remaining / limit), *locality, anchor, "a", "b")
-        local = checkpoint(_label_within_partitions(shares))
-        lowest = checkpoint(local.groupBy("node").agg(F.min("component").alias("component")))
-        relabellings.append(lowest)
-        shared = lookup(local.toDF("node", "a"), lowest.toDF("node", "b"), "node", "inner")
-        between = shared.where("a != b").select("a", "b").distinct()
-        links, remaining = checkpoint_counted(between, save=checkpoint_as_table)
-        locality = ()
-
-    # What remains has been counted, and is no more than one task's share.
-    components = checkpoint(_label_within_partitions(links.select("a", "b").coalesce(1)))
+    with scratch_tables(links.sparkSession) as save:
+        links, remaining = checkpoint_counted(links.select("a", "b", *locality).distinct())
+        relabellings = []
+        while remaining > limit:
+            # A link goes with the end that wins a fresh draw, so that chains shrink in every pass.
+            draw = F.lit(len(relabellings))
+            anchor = F.least(F.xxhash64("a", draw), F.xxhash64("b", draw))
+            order = (*locality, anchor, "a", "b")
+            shares = links.repartitionByRange(math.ceil(remaining / limit), *order)
+            local = checkpoint(_label_within_partitions(shares))
+            lowest = checkpoint(local.groupBy("node").agg(F.min("component").alias("component")))
+            relabellings.append(lowest)
+            shared = lookup(local.toDF("node", "a"), lowest.toDF("node", "b"), "node", "inner")
+            between = shared.where("a != b").select("a", "b").distinct()
+            links, remaining = checkpoint_counted(between, save)
+            locality = ()
+
+        # What remains has been counted, and is no more than one task's share.
+        components = checkpoint(_label_within_partitions(links.select("a", "b").coalesce(1)))
     for earlier in reversed(relabellings):
         components = checkpoint(relabel(earlier, "component", components))
     return components
@@ -86,20 +89,43 @@ def follow_chains(steps: DataFrame, node: str, successor: str) -> DataFrame:
     first_hop = steps.withColumns({"final": F.col(successor), "hops": F.lit(1).cast("bigint")})
     paths = lookup(first_hop, onward, "final").fillna({"ended": True})
     open_paths, open_before = F.count_if(~F.col("ended")), None
-    while True:
-        paths, still_open = checkpoint_measured(paths, open_paths, save=checkpoint_as_table)
-        if still_open in (0, open_before):
-            break
-        open_before = still_open
-        beyond = paths.select(F.col(node).alias("final"), F.struct("final", "hops", "ended"))
-        advanced = lookup(paths.where(~F.col("ended")), beyond.toDF("final", "beyond"), "final")
-        paths = paths.where("ended").unionByName(
-            advanced.select(
+    with scratch_tables(steps.sparkSession) as save:
+        while True:
+            paths, still_open = checkpoint_measured(paths, open_paths, save=save)
+            if still_open in (0, open_before):
+                break
+            open_before = still_open
+            beyond = paths.select(node, F.struct("final", "hops", "ended")).toDF("final", "beyond")
+            advanced = lookup(paths.where(~F.col("ended")), beyond, "final").select(
                 *steps.columns,
                 "beyond.final",
                 (F.col("hops") + F.col("beyond.hops")).alias("hops"),
                 "beyond.ended",
             )
-        )
-    outcome = {name: F.when(F.col("ended"), F.col(name)) for name in ("final", "hops")}
-    return paths.withColumns(outcome).drop("ended")
+            paths = paths.where("ended").unionByName(advanced)
+        outcome = {name: F.when(F.col("ended"), F.col(name)) for name in ("final", "hops")}
+        return checkpoint_as_table(paths.withColumns(outcome).drop("ended"))
+
+
+def walk_cycles(steps: DataFrame, node: str, successor: str) -> DataFrame:
+    """Add the ``lowest`` node of each node's cycle, and a ``place`` that rises from there on.
+
+    Every node must be the successor of exactly one. Each pass doubles how far a node has looked
+    ahead; once none sees a lower node, all have seen the lowest.
+    """
+    span, improved = 1, True
+    with scratch_tables(steps.sparkSession) as save:
+        steps = save(steps)
+        seen = steps.selectExpr(node, f"{successor} AS horizon", f"{node} AS lowest", "0L AS hops")
+        while improved:
+            beyond = seen.select(node, F.struct("horizon", "lowest", "hops"))
+            seen = seen.join(beyond.toDF("horizon", "beyond"), "horizon").selectExpr(
+                node,
+                "beyond.horizon",
+                "least(lowest, beyond.lowest) AS lowest",
+                f"if(beyond.lowest < lowest, {span} + beyond.hops, hops) AS hops",
+            )
+            seen, improved = checkpoint_measured(seen, F.count_if(F.col("hops") >= span), save=save)
+            span *= 2
+        placed = seen.selectExpr(node, "lowest", f"pmod(-hops, {span}) AS place")
+        return checkpoint_as_table(steps.join(placed, node))

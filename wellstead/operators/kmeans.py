@@ -1,28 +1,17 @@
 """k-means within every group of a table at once. MLlib would need one fit per group.
 
-The model is a table with one row per group and one array entry per cluster: the centres that were
-``used`` to assign the points, the ``means`` of the points so assigned, and the ``anchors``. An
-anchor is a point that stays in its cluster whatever happens, so that none can run empty.
+The model is a table with one row per group. Its ``used`` clusters are those that assigned the
+points, and its ``found`` ones describe the points so assigned. A cluster has a ``centre`` and an
+``anchor``: its safest point, which stays with it for the next pass, so that none can run empty.
 """
 
-import logging
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellstead.functions.geo import AXES
 from wellstead.operators.grid import per_axis
 from wellstead.operators.joins import lookup
-from wellstead.runtime import checkpoint, checkpoint_as_table, checkpoint_measured
-
-log = logging.getLogger(__name__)
-
-# Starting centres come from at most this many points per group. Up to this rank, Spark cuts a
-# ranked window down in each task before the shuffle.
-SEEDING_POINTS = 1000
-_SEEDING_ATTEMPTS = 3
+from wellstead.runtime import Save, checkpoint_as_table, checkpoint_measured, scratch_tables
 
 
 def kmeans_per_group(
@@ -31,133 +20,98 @@ def kmeans_per_group(
     row_id: str,
     k: int,
     settled_share: float = 0.995,
-    max_passes: int = 100,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Divide each group's rows into ``k`` non-empty clusters, or one per distinct ``point``.
 
     Adds ``cluster_no``, from 1 in order of the clusters' lowest row ids, and ``centre``, the mean
-    of the cluster's points. Lloyd's passes run over all rows until at least ``settled_share`` of
-    them are nearest to their own centre.
+    of the cluster's points. The start is drawn from all rows, and Lloyd's passes run until at least
+    ``settled_share`` of them are nearest to their own centre. Raises ``RuntimeError`` rather than
+    give an unsettled result after ``max_passes``.
     """
     if k < 1:
         raise ValueError(f"A group needs at least one cluster, not {k}.")
-    sites = checkpoint(
-        points.groupBy(group, "point").agg(F.count("*").alias("weight"), F.min(row_id).alias("id"))
-    )
-    model = checkpoint_as_table(_lloyd_pass(sites, _seed(sites, group, k), group))
-    for _ in range(max_passes):
-        following, strays, total = checkpoint_measured(
-            _lloyd_pass(sites, model, group),
-            F.sum("strays"),
-            F.sum("weight"),
-            save=checkpoint_as_table,
-        )
-        if strays <= (1 - settled_share) * total:
-            break
-        model = following
-    else:
-        log.warning("k-means stopped unsettled after %d passes", max_passes)
+    with scratch_tables(points.sparkSession) as save:
+        sites = points.groupBy(group, "point")
+        sites = save(sites.agg(F.count("*").alias("weight"), F.min(row_id).alias("id")))
+        model = save(_lloyd_pass(sites, _seed(sites, group, k, save), group))
+        for _ in range(max_passes):
+            following, strays, total = checkpoint_measured(
+                _lloyd_pass(sites, model, group), F.sum("strays"), F.sum("weight"), save=save
+            )
+            if strays <= (1 - settled_share) * total:
+                break
+            model = following
+        else:
+            raise RuntimeError(f"k-means has not settled after {max_passes} passes.")
+        model = checkpoint_as_table(model)
 
     placed = lookup(points, model, group).withColumn("_cluster", _assign("used"))
-    first_id = F.get("first_ids", "_cluster")
+    first_id = F.get("found.first_id", "_cluster")
     return placed.select(
         *points.columns,
-        F.array_position(F.sort_array("first_ids"), first_id).cast("int").alias("cluster_no"),
-        F.get("means", "_cluster").alias("centre"),
+        F.array_position(F.sort_array("found.first_id"), first_id).cast("int").alias("cluster_no"),
+        F.get("found.centre", "_cluster").alias("centre"),
     )
 
 
-def _assign(centres: str) -> Column:
+def _distances(clusters: str) -> Column:
+    """The squared distance from a point to each centre."""
+    squared = " + ".join(f"pow(point.{axis} - cluster.centre.{axis}, 2)" for axis in AXES)
+    return F.expr(f"transform({clusters}, cluster -> {squared})")
+
+
+def _assign(clusters: str) -> Column:
     """The index of a point's cluster: the one that it anchors, or else the nearest."""
-    squared = " + ".join(f"pow(point.{axis} - centre.{axis}, 2)" for axis in AXES)
-    distances = F.expr(f"transform({centres}, centre -> {squared})")
-    nearest = F.array_position(distances, F.array_min(distances))
-    anchored = F.nullifzero(F.array_position("anchors", F.col("point")))
+    nearest = F.array_position(_distances(clusters), F.array_min(_distances(clusters)))
+    anchored = F.nullifzero(F.array_position(f"{clusters}.anchor", F.col("point")))
     return (F.coalesce(anchored, nearest) - 1).cast("int")
 
 
+def _uniform(draw: int) -> Column:
+    """A number between 0 and 1 that depends only on the site and the draw."""
+    return (F.pmod(F.xxhash64("id", F.lit(draw)), F.lit(1 << 52)) + 0.5) / (1 << 52)
+
+
+def _point_with_most(merit: Column) -> Column:
+    return per_axis(lambda axis: F.max_by(f"point.{axis}", merit))
+
+
 def _lloyd_pass(sites: DataFrame, model: DataFrame, group: str) -> DataFrame:
-    """The next model. ``strays`` weighs the points that it moves to another cluster."""
-    placed = lookup(sites, model.select(group, "anchors", "used", "means"), group).withColumns(
-        {"cluster": _assign("means"), "cluster_before": _assign("used")}
+    """The next model. ``strays`` weighs the points that this one leaves nearer another centre."""
+    placed = lookup(sites, model.select(group, "used", "found"), group).withColumns(
+        {"cluster": _assign("found"), "before": _assign("used"), "distances": _distances("found")}
     )
-    weight = F.col("weight")
+    weight, ranked = F.col("weight"), F.sort_array("distances")
+    # The slight noise settles ties the same way in any order of the rows.
+    lead = F.coalesce(F.get(ranked, 1), F.lit(9.0)) - F.get("distances", "cluster")
     clusters = placed.groupBy(group, "cluster").agg(
         per_axis(lambda axis: F.sum(weight * F.col(f"point.{axis}")) / F.sum(weight)).alias("mean"),
+        _point_with_most(lead * (1 + 1e-6 * _uniform(-1))).alias("anchor"),
         F.min("id").alias("first_id"),
         F.sum(weight).alias("weight"),
-        F.sum(F.when(F.col("cluster") != F.col("cluster_before"), weight)).alias("strays"),
+        F.sum(F.when(F.get("distances", "before") > ranked[0], weight)).alias("strays"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("cluster", "mean", "first_id")))
+    found = F.struct("cluster", F.col("mean").alias("centre"), "anchor", "first_id")
     groups = clusters.groupBy(group).agg(
-        in_order["mean"].alias("means"),
-        in_order["first_id"].alias("first_ids"),
+        F.sort_array(F.collect_list(found)).alias("found"),
         F.sum("weight").alias("weight"),
         F.sum("strays").alias("strays"),
     )
-    return groups.join(model.select(group, "anchors", F.col("means").alias("used")), group)
-
-
-def _seed(sites: DataFrame, group: str, k: int) -> DataFrame:
-    """A starting model, fitted to a priority sample of each group, which favours heavy points."""
-    uniform = (F.pmod(F.xxhash64("id"), 1 << 30) + 1) / (1 << 30)
-    by_priority = Window.partitionBy(group).orderBy(F.desc("priority"), "id")
-    sample = (
-        sites.withColumn("priority", F.col("weight") / uniform)
-        .withColumn("rank", F.row_number().over(by_priority))
-        .where(F.col("rank") <= SEEDING_POINTS)
-        .select(group, "point.*", "weight", "priority", "rank")
-    )
-    fit = _small_kmeans(k)
-
-    def seed_group(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("rank")
-        weights = np.asarray(rows["weight"], dtype=float)
-        if len(rows) == SEEDING_POINTS:
-            # A light point that made it into a full sample stands for others that did not.
-            weights = np.maximum(weights, rows["priority"][-1].as_py())
-        fitted = fit(np.column_stack([rows[axis] for axis in AXES]), weights)
-        means, anchors = ([[dict(zip(AXES, vector)) for vector in part]] for part in fitted)
-        return pa.table({group: rows[group][:1], "means": means, "anchors": anchors})
-
-    vectors = "array<struct<x: double, y: double, z: double>>"
-    schema = f"{group} {dict(sites.dtypes)[group]}, means {vectors}, anchors {vectors}"
-    seeds = checkpoint_as_table(sample.groupBy(group).applyInArrow(seed_group, schema))
-    return seeds.withColumn("used", F.col("means"))
-
-
-def _small_kmeans(k: int):
-    """A function from a few weighted points to their k-means++ centres and an anchor for each.
-
-    It is a closure so that Spark sends its code along, and executors need not import this package.
-    """
-
-    def squared_distances(xyz: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        return ((xyz[:, None] - centres) ** 2).sum(axis=2)
-
-    def spread_out_picks(xyz: np.ndarray, weights: np.ndarray, random) -> np.ndarray:
-        picks, odds = [], weights
-        while len(picks) < k and odds.any():
-            picks.append(random.choice(len(xyz), p=odds / odds.sum()))
-            odds = weights * squared_distances(xyz, xyz[picks]).min(axis=1)
-        return xyz[picks]
-
-    def settle(xyz: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple:
-        labels, cost = squared_distances(xyz, centres).argmin(axis=1), np.inf
-        while True:
-            members = labels[:, None] == np.arange(len(centres))
-            shares = members * weights[:, None]
-            centres = shares.T @ xyz / shares.sum(axis=0)[:, None]
-            distances = squared_distances(xyz, centres)
-            cost_before, cost = cost, (shares * distances).sum()
-            labels = distances.argmin(axis=1)
-            if cost >= cost_before or len(np.unique(labels)) < len(centres):
-                return cost, centres, xyz[np.where(members, distances, np.inf).argmin(axis=0)]
-
-    def fit(xyz: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        random = np.random.default_rng(0)
-        starts = (spread_out_picks(xyz, weights, random) for _ in range(_SEEDING_ATTEMPTS))
-        attempts = (settle(xyz, weights, start) for start in starts)
-        return min(attempts, key=lambda attempt: attempt[0])[1:]
-
-    return fit
+    return groups.join(model.select(group, F.col("found").alias("used")), group)
+
+
+def _seed(sites: DataFrame, group: str, k: int, save: Save) -> DataFrame:
+    """k-means++ over all sites: each round draws one by weight times squared distance."""
+    odds = sites.withColumn("odds", F.col("weight"))
+    picks = None
+    for draw in range(k):
+        # The lowest of exponential variates falls on each site in proportion to its rate.
+        winner = _point_with_most(F.ln(_uniform(draw)) / F.col("odds")).alias("centre")
+        picked = save(odds.where("odds > 0").groupBy(group).agg(winner))
+        picks = picks.union(picked) if picks else picked
+        found = F.sort_array(F.collect_list(F.struct("centre", F.col("centre").alias("anchor"))))
+        model = picks.groupBy(group).agg(found.alias("found"))
+        nearest = F.array_min(_distances("found"))
+        odds = lookup(sites, model, group).withColumn("odds", F.col("weight") * nearest)
+    return model.withColumn("used", F.col("found"))

@@ -1,14 +1,10 @@
 """Regions of touching grid cells, and their exact outlines as polygons."""
 
-import math
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellstead.operators.graphs import connected_components, relabel
-from wellstead.operators.joins import lookup
-from wellstead.runtime import checkpoint, checkpoint_counted, rows_per_task
+from wellstead.operators.graphs import connected_components, relabel, walk_cycles
+from wellstead.runtime import checkpoint
 
 # The corners of a cell, counter-clockwise, as steps from its south-western one.
 _CORNERS = ((0, 0), (1, 0), (1, 1), (0, 1))
@@ -19,68 +15,47 @@ def outline_regions(cells: DataFrame, cell_id: str, x: str, y: str, *measures: C
 
     Gives one row per region: its lowest cell id as ``region_id``, the ``measures`` aggregated over
     its cells, and ``rings``, closed lists of ``[x, y]`` grid corners. The first ring is the
-    counter-clockwise outer one and the others are clockwise holes.
-
-    A border is traced by one task. A region with more cells than a task may take is therefore cut
-    along square tiles, and gives one row for each piece, marked ``is_piece``.
+    counter-clockwise outer one and the others are clockwise holes. Borders are traced by joins, so
+    only the corners of the finished polygon ever meet in one task.
     """
-    limit = rows_per_task(cells.sparkSession)
-    cells, cell_count = checkpoint_counted(cells.withColumn("piece_id", F.col(cell_id)))
-    members, border = _pieces(cells.withColumn("tile", F.lit(None).cast("string")), x, y)
-    members = members.withColumn("region_id", F.col("piece_id"))
-    if cell_count > limit:
-        sizes = members.groupBy("region_id").agg(F.count("*").alias("_size"))
-        oversized, any_oversized = checkpoint_counted(sizes.where(F.col("_size") > limit))
-        if any_oversized:
-            tile = F.concat_ws(" ", *(F.floor(F.col(axis) / math.isqrt(limit)) for axis in (x, y)))
-            tiled = lookup(members, oversized, "region_id").withColumns(
-                {"tile": F.when(F.isnotnull("_size"), tile), "piece_id": F.col(cell_id)}
-            )
-            members, border = _pieces(checkpoint(tiled), x, y)
-
-    outlines = border.groupBy("piece_id").agg(_trace(F.collect_list("side")).alias("rings"))
-    pieces = members.groupBy("piece_id", "region_id", F.isnotnull("tile").alias("is_piece"))
-    return pieces.agg(*measures).join(outlines, "piece_id").drop("piece_id")
-
-
-def _pieces(cells: DataFrame, x: str, y: str) -> tuple[DataFrame, DataFrame]:
-    """Give touching cells of one tile one ``piece_id``; also returns each piece's outer sides."""
+    cells = checkpoint(cells.withColumn("region_id", F.col(cell_id)))
     corners = [F.array(F.col(x) + east, F.col(y) + north) for east, north in _CORNERS]
     around = F.array(*(F.array(a, b) for a, b in zip(corners, corners[1:] + corners[:1])))
     sides = checkpoint(
-        cells.select("piece_id", "tile", F.explode(around).alias("side"))
-        .groupBy("tile", F.sort_array("side").alias("ends"))
-        .agg(
-            F.min("piece_id").alias("a"), F.max("piece_id").alias("b"), F.min("side").alias("side")
-        )
+        cells.select(cell_id, F.explode(around).alias("side"))
+        .groupBy(F.sort_array("side").alias("ends"))
+        .agg(F.min(cell_id).alias("a"), F.max(cell_id).alias("b"), F.min("side").alias("side"))
     )
-    pieces = connected_components(sides.where("a != b"), locality=["ends"])
-    border = sides.where("a = b").select(F.col("a").alias("piece_id"), "side")
-    return relabel(cells, "piece_id", pieces), relabel(border, "piece_id", pieces)
-
-
-def _trace(border: Column) -> Column:
-    """Chain directed unit sides, each with its region on the left, into rings."""
-
-    def rings(sides):
-        exits = defaultdict(set)
-        for (x0, y0), (x1, y1) in sides:
-            exits[int(x0), int(y0)].add((int(x1 - x0), int(y1 - y0)))
-        walked, found = set(), []
-        # The lowest corner is on the outer ring, which therefore comes first.
-        for corner, heading in sorted((c, h) for c, headings in exits.items() for h in headings):
-            ring = [list(corner)]
-            while (corner, heading) not in walked:
-                walked.add((corner, heading))
-                corner = (corner[0] + heading[0], corner[1] + heading[1])
-                # Where cells meet only at a corner, turning right keeps a ring clear of itself.
-                right = (heading[1], -heading[0])
-                onward = right if right in exits[corner] else min(exits[corner])
-                if onward != heading:
-                    ring.append(list(corner))
-                heading = onward
-            if len(ring) > 1:
-                found.append(ring)
-        return found
-
-    return F.udf(rings, "array<array<array<int>>>", useArrow=True)(border)
+    regions = connected_components(sides.where("a != b"), locality=["ends"])
+    border = sides.where("a = b").select(F.col("a").alias("region_id"), "side")
+    outlines = _rings(relabel(border, "region_id", regions))
+    measured = relabel(cells, "region_id", regions).groupBy("region_id").agg(*measures)
+    return measured.join(outlines, "region_id")
+
+
+def _rings(border: DataFrame) -> DataFrame:
+    """Chain directed unit sides, each with its region on the left, into each region's rings."""
+
+    def heading(side: str, axis: int) -> Column:
+        return F.col(side)[1][axis] - F.col(side)[0][axis]
+
+    # Where cells meet only at a corner, turning right keeps a ring clear of itself.
+    left_turn = heading("side", 0) * heading("next", 1) - heading("side", 1) * heading("next", 0)
+    exits = border.selectExpr("region_id", "side[0] AS corner", "side AS next")
+    steps = (
+        border.withColumn("corner", F.col("side")[1])
+        .join(exits, ["region_id", "corner"])
+        .groupBy("region_id", "corner", "side")
+        .agg(F.min(F.struct(left_turn.alias("turn"), "next")).alias("step"))
+        .select("region_id", "corner", "side", "step.*")
+    )
+    corners = F.sort_array(F.collect_list(F.struct("place", "corner"))).corner
+    rings = (
+        walk_cycles(steps, "side", "next")
+        .where("turn != 0")
+        .groupBy("region_id", "lowest")
+        .agg(F.array_prepend(corners, F.col("lowest")[0]).alias("ring"))
+    )
+    # The lowest corner is on the outer ring, which therefore comes first.
+    in_order = F.sort_array(F.collect_list(F.struct("lowest", "ring"))).ring
+    return rings.groupBy("region_id").agg(in_order.alias("rings"))
