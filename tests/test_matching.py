@@ -1,16 +1,29 @@
 """Linking records without a usable well number to stored wells."""
 
+from collections import Counter
 from datetime import date, datetime
+from random import Random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tests.support import write_tables
+from tests.support import metres_between, write_tables
+from wellstead.functions.geo import globe_point
+from wellstead.operators.grid import places_within
 from wellstead.plans.registry.jobs import clean_wells, link_keyless_records
-from wellstead.plans.registry.matching import link_records
+from wellstead.plans.registry.matching import (
+    EVIDENCE,
+    MIN_LEAD,
+    MIN_SCORE,
+    SAME_POSITION_M,
+    link_records,
+)
 from wellstead.plans.wells.directory import stored_directory
-from wellstead.schema import COUNTY, OPERATOR, REGISTRY, WELL
+from wellstead.schema import COUNTY, OPERATOR, REGISTRY, STATE, WELL
 from wellstead.sources.warehouse import Warehouse
 
+DESCRIBED = ("name", "spud_date", "operator", "county")
+
 
 def test_records_whose_numbers_are_hidden_find_their_wells(spark, sample_dir):
     numbered = clean_wells(spark, sample_dir).where(r"source_well_id RLIKE '^(?!0+$)\\d{14}$'")
@@ -52,11 +65,74 @@ def test_each_kind_of_evidence_and_of_doubt(spark, tmp_path, as_if_large):
         torn: ("missing", "ambiguous", None),
         one_of_many: ("missing", "ambiguous", None),
         featureless: ("missing", "unmatched", None),
+        ("see note 107",): ("mangled", "unmatched", None),
     }
     records = [(n, datetime(2025, 1, 1), "NY", *cells) for n, cells in enumerate(cases)]
+    elsewhere = (98, datetime(2025, 1, 1), "TX", *unlocated)
     usable = (99, datetime(2025, 1, 1), "NY", "03100000000001")
     tables = {COUNTY: [(1, 1, "Erie")], OPERATOR: [(1, "Acme, Inc.")], WELL: wells}
-    data_dir = write_tables(tmp_path, tables | {REGISTRY: [*records, usable]})
+    tables[STATE] = [(1, "NY", "New York")]
+    data_dir = write_tables(tmp_path, tables | {REGISTRY: [*records, elsewhere, usable]})
 
-    rows = sorted(link_keyless_records(spark, data_dir).collect())
+    *rows, from_another_state = sorted(link_keyless_records(spark, data_dir).collect())
+    assert from_another_state.outcome == "unmatched"
     assert [(row.key_problem, row.outcome, row.well_id) for row in rows] == list(cases.values())
+
+
+def weighed_against_all(record: tuple, wells: list[tuple]) -> tuple:
+    """The outcome, well and score that come from weighing one record against every well."""
+    scores = []
+    for well in wells:
+        agrees = {
+            field: ours == theirs
+            for field, ours, theirs in zip(DESCRIBED, record[3:], well[3:])
+            if None not in (ours, theirs)
+        }
+        if None not in (record[1], well[1]):
+            apart = metres_between(np.array([record[1:3]]), np.array([well[1:3]]))
+            agrees["position"] = apart.item() <= SAME_POSITION_M
+        scores.append((sum(EVIDENCE[field][not same] for field, same in agrees.items()), well[0]))
+    (second, _), (best, well_id) = sorted(scores)[-2:]
+    if best >= MIN_SCORE and best - second >= MIN_LEAD:
+        return "linked", well_id, best
+    return "ambiguous" if best >= MIN_SCORE else "unmatched", None, None
+
+
+def linked(spark, records: list[tuple], wells: list[tuple]) -> list[tuple]:
+    ddl = (
+        "{} bigint, latitude double, longitude double, well_name string, spud_date date, "
+        "operator_name string, county_name string"
+    )
+    sent, stored = (
+        spark.createDataFrame(rows, ddl.format(row_id)).selectExpr(
+            "*", "'' AS source_well_id", "'NY' AS state_code", "'NY' AS county_state_code"
+        )
+        for rows, row_id in ((records, "record_id"), (wells, "well_id"))
+    )
+    rows = sorted(link_records(sent, stored).collect())
+    return [(row.outcome, row.well_id, row.score) for row in rows]
+
+
+def test_links_are_those_of_weighing_every_pair(spark):
+    random = Random(1)
+
+    def described(row_id: int, spread_m: float) -> tuple:
+        spot = np.array([42 + random.randrange(40) / 100, -78])
+        position = (spot + [random.uniform(-spread_m, spread_m) / 111_000 for _ in spot]).tolist()
+        name, operator, county = (random.choice([None, *"abcdef"[:size]]) for size in (6, 2, 2))
+        spud = random.choice([None, *(date(1990, 1, day) for day in range(1, 20))])
+        return row_id, *(position if row_id % 7 else (None, None)), name, spud, operator, county
+
+    wells = [described(well_id, random.choice([0, 6])) for well_id in range(120)]
+    records = [described(record_id, 14) for record_id in range(300)]
+    expected = [weighed_against_all(record, wells) for record in records]
+    assert min(Counter(outcome for outcome, *_ in expected).values()) > 20
+    assert linked(spark, records, wells) == expected
+
+
+def test_a_crowded_spot_counts_as_a_few_places(spark):
+    crowd = spark.range(20_000).selectExpr(
+        "42 + id * 1e-9 AS latitude", "-78 + id % 97 * 1e-7 AS longitude"
+    )
+    points = crowd.select(globe_point().alias("point"))
+    assert 20_000 <= places_within(points, points, "point", SAME_POSITION_M).count() <= 8 * 20_000

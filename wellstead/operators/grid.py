@@ -1,11 +1,17 @@
 """Cubic grids over Cartesian points, which turn distance joins into equality joins."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellstead.functions.geo import AXES
+from wellstead.operators.joins import lookup
+from wellstead.runtime import checkpoint
+
+# The sides of nested cubes, in units of the distance searched.
+_NESTED_SIDES = (2, 1 / 4, 1 / 32)
 
 
 def per_axis(value: Callable[[str], Column]) -> Column:
@@ -28,3 +34,39 @@ def with_cubes_around(
         span = F.sequence(F.floor((centre - reach) / side), F.floor((centre + reach) / side))
         rows = rows.withColumn(f"_{axis}", F.explode(span))
     return rows.select(*columns, per_axis(lambda axis: F.col(f"_{axis}")).alias("cube"))
+
+
+def places_of(point: str, reach: float) -> list[Column]:
+    """Names for the ever smaller places that a point lies in: nested cubes, then itself."""
+    cubes = [cube_of(point, reach * side) for side in _NESTED_SIDES]
+    return [F.xxhash64(F.lit(depth), place) for depth, place in enumerate([*cubes, F.col(point)])]
+
+
+def places_within(origins: DataFrame, targets: DataFrame, point: str, reach: float) -> DataFrame:
+    """For each distinct origin, each ``place`` of a set that holds exactly the targets in reach.
+
+    A cube whose targets are all in reach is one place, however many they are. Only a cube that the
+    edge of the reach runs through is opened. See ``places_of`` for a target's places.
+    """
+    sites = checkpoint(targets.select(point).dropna().distinct())
+    origins = origins.select(point).dropna().distinct()
+    near = with_cubes_around(origins, point, reach, reach * _NESTED_SIDES[0])
+    opened = near.select(point, F.xxhash64(F.lit(0), "cube").alias("parent"))
+
+    def squared(gap: Callable[[Column, Column], Column]) -> Column:
+        """A squared distance to a box, from how far the point is below and above its sides."""
+        low, high, own = F.col("low"), F.col("high"), F.col(point)
+        return sum(gap(low[axis] - own[axis], own[axis] - high[axis]) ** 2 for axis in AXES)
+
+    touches = F.sqrt(squared(lambda below, above: F.greatest(below, above, F.lit(0)))) <= reach
+    is_inside = F.sqrt(squared(F.least)) <= reach
+    places, found = places_of(point, reach), []
+    for parent, place in zip([places[0], *places], places):
+        boxes = sites.groupBy(parent.alias("parent"), place.alias("place")).agg(
+            per_axis(lambda axis: F.min(f"{point}.{axis}")).alias("low"),
+            per_axis(lambda axis: F.max(f"{point}.{axis}")).alias("high"),
+        )
+        met = checkpoint(lookup(opened, boxes, "parent", "inner").where(touches))
+        found.append(met.where(is_inside).select(point, "place"))
+        opened = met.where(~is_inside).select(point, F.col("place").alias("parent"))
+    return reduce(DataFrame.union, found)

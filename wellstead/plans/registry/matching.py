@@ -1,11 +1,13 @@
 """Finding the stored well behind a record whose well number is missing, mangled or a placeholder.
 
-A well becomes a candidate when it is the only one that agrees with the record on a combination of
-fields. That gives a record one candidate per combination at most, however common its name or
-position. Candidates are then weighed on all fields, and the best is taken if it stands out.
+The outcome is that of weighing every record against every well, but few pairs are weighed. Wells
+meet a record on each combination of agreeing fields that is worth enough points to matter. Among
+those that agree on one and leave the same fields unknown, any well scores at least as much as one
+that agrees on nothing else, so two of them stand for all: one to win, and one to cast doubt.
 """
 
 from functools import reduce
+from itertools import combinations
 from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wellstead.functions.geo import chord_m, globe_point, has_real_position, has_valid_coordinates
 from wellstead.functions.text import company_core, is_filled, letters_and_digits
-from wellstead.operators.grid import cube_of
+from wellstead.operators.grid import places_of, places_within
 from wellstead.operators.joins import lookup, matching
 from wellstead.runtime import checkpoint
 
@@ -33,15 +35,12 @@ EVIDENCE = {
 MIN_SCORE = 6
 MIN_LEAD = 2
 
-IDENTIFYING_COMBINATIONS = (
-    ("number",),
-    ("position",),
-    ("position", "name"),
-    ("position", "spud_date"),
-    ("name", "spud_date"),
-    ("name", "operator", "county"),
-    ("position", "name", "spud_date"),
-)
+# A well with fewer points can neither win nor come close enough to the winner to matter.
+_MIN_RELEVANT = MIN_SCORE - MIN_LEAD + 1
+_DESCRIPTIVE = ("name", "spud_date", "operator", "county")
+
+# What is left of a well number after reformatting or losing zeros at its ends.
+_PLAUSIBLE_NUMBER = rf"(?i)\A(API)?\W*(\d\W*){{8,{WELL_NUMBER_DIGITS}}}\z"
 
 
 def link_records(records: DataFrame, directory: DataFrame) -> DataFrame:
@@ -54,23 +53,16 @@ def link_records(records: DataFrame, directory: DataFrame) -> DataFrame:
     keyless = checkpoint(
         records.withColumn("key_problem", _key_problem())
         .where("key_problem IS NOT NULL")
-        .select("record_id", "source_well_id", "key_problem", _traits().alias("sent"))
+        .select("record_id", "source_well_id", "key_problem", _traits("state_code").alias("sent"))
     )
     number = F.col("source_well_id").alias("stored_well_number")
-    wells = checkpoint(directory.select("well_id", number, _traits().alias("stored")))
+    stored = _traits("county_state_code").alias("stored")
+    wells = checkpoint(directory.select("well_id", number, stored))
 
-    sought = _fingerprints(keyless, "record_id", "sent")
-    offered = _fingerprints(wells, "well_id", "stored")
-    identified = (
-        matching(offered, sought.select("fingerprint").distinct(), "fingerprint")
-        .groupBy("fingerprint")
-        .agg(F.when(F.count("*") == 1, F.min("well_id")).alias("well_id"))
-    )
-    # A pair without a well stands for a combination that several wells share.
-    pairs = lookup(sought, identified, "fingerprint", "inner").select("record_id", "well_id")
-    pairs = checkpoint(pairs.distinct())
-    crowded = pairs.where("well_id IS NULL").selectExpr("record_id", "true AS fits_several")
-    candidates = lookup(pairs.dropna().join(keyless, "record_id"), wells, "well_id", "inner")
+    pairs = _candidates(
+        keyless.select("record_id", "sent.*"), wells.select("well_id", "stored.*")
+    ).join(keyless, "record_id")
+    candidates = lookup(pairs, wells, "well_id", "inner")
     verdict = F.struct(*_weigh(), "well_id", "stored_well_number")
     ranked = candidates.groupBy("record_id").agg(
         F.sort_array(F.collect_list(verdict), asc=False).alias("ranked")
@@ -80,12 +72,11 @@ def link_records(records: DataFrame, directory: DataFrame) -> DataFrame:
     fits = best["score"] >= MIN_SCORE
     outcome = (
         F.when(fits & (best["score"] - F.zeroifnull(second["score"]) >= MIN_LEAD), "linked")
-        .when(fits | F.col("fits_several"), "ambiguous")
+        .when(fits, "ambiguous")
         .otherwise("unmatched")
     )
     return (
         keyless.join(ranked, "record_id", "left")
-        .join(crowded, "record_id", "left")
         .withColumn("outcome", outcome)
         .withColumn("link", F.when(F.col("outcome") == "linked", best))
         .select(
@@ -110,32 +101,59 @@ def _key_problem() -> Column:
     )
 
 
-def _traits() -> Column:
+def _traits(county_state: str) -> Column:
     """The comparable form of each field of a record or a well; null where it says nothing."""
 
     def unless_empty(text: Column) -> Column:
         return F.nullif(text, F.lit(""))
 
     significant_digits = F.regexp_replace("source_well_id", r"\A[^1-9]+|\D+", "")
+    is_number = F.col("source_well_id").rlike(_PLAUSIBLE_NUMBER)
     return F.struct(
-        unless_empty(significant_digits).alias("number"),
+        F.when(is_number, unless_empty(significant_digits)).alias("number"),
         F.when(has_valid_coordinates() & has_real_position(), globe_point()).alias("position"),
         unless_empty(letters_and_digits(F.col("well_name"))).alias("name"),
         "spud_date",
         unless_empty(company_core(F.col("operator_name"))).alias("operator"),
-        unless_empty(F.lower("county_name")).alias("county"),
+        F.concat(county_state, F.lit("\n"), unless_empty(F.lower("county_name"))).alias("county"),
     )
 
 
-def _fingerprints(rows: DataFrame, row_id: str, traits: str) -> DataFrame:
-    """A hash per combination whose fields are all known. A collision only costs a comparison."""
-    place = F.when(F.isnotnull("position"), cube_of("position", SAME_POSITION_M))
-    fields = rows.select(row_id, f"{traits}.*").withColumn("position", place)
-    hashes = (
-        F.when(reduce(and_, map(F.isnotnull, names)), F.xxhash64(F.lit(number), *names))
-        for number, names in enumerate(IDENTIFYING_COMBINATIONS)
+def _candidates(records: DataFrame, wells: DataFrame) -> DataFrame:
+    """Distinct pairs of ``record_id`` and ``well_id`` among which are each record's best two."""
+    nearby = places_within(records, wells, "position", SAME_POSITION_M)
+    places = F.explode(F.array(*places_of("position", SAME_POSITION_M)))
+    wells = wells.withColumn("unknown", F.xxhash64(*map(F.isnull, EVIDENCE)))
+    in_demand = nearby.select("place").distinct()
+    located = wells.dropna(subset="position").withColumn("place", places)
+    sought = _fingerprints(records, lookup(records, nearby, "position", "inner"), "record_id")
+    sought = checkpoint(sought)
+    offered = _fingerprints(wells, matching(located, in_demand, "place"), "well_id", "unknown")
+    standing_for_all = (
+        matching(offered, sought.select("fingerprint").distinct(), "fingerprint")
+        .groupBy("fingerprint", "unknown")
+        .agg(F.explode(F.array(F.min("well_id"), F.max("well_id"))).alias("well_id"))
     )
-    return fields.select(row_id, F.explode(F.array(*hashes)).alias("fingerprint")).dropna()
+    by_fields = lookup(sought, standing_for_all, "fingerprint", "inner")
+    by_number = lookup(records, wells.select("number", "well_id"), "number", "inner")
+    pairs = (rows.select("record_id", "well_id") for rows in (by_fields, by_number))
+    return reduce(DataFrame.union, pairs).distinct()
+
+
+def _fingerprints(rows: DataFrame, placed: DataFrame, *kept: str) -> DataFrame:
+    """A hash for each relevant combination whose fields are all known, with a place or without."""
+
+    def hashed(source: DataFrame, given: list[str], points: int) -> DataFrame:
+        hashes = [
+            F.when(reduce(and_, map(F.isnotnull, names)), F.xxhash64(F.lit(names), *names))
+            for size in range(len(_DESCRIPTIVE) + 1)
+            for fields in combinations(_DESCRIPTIVE, size)
+            if points + sum(EVIDENCE[name][0] for name in fields) >= _MIN_RELEVANT
+            for names in [[*given, *fields]]
+        ]
+        return source.select(*kept, F.explode(F.array(*hashes)).alias("fingerprint")).dropna()
+
+    return hashed(rows, [], 0).union(hashed(placed, ["place"], EVIDENCE["position"][0]))
 
 
 def _weigh() -> tuple[Column, Column]:
