@@ -2,12 +2,15 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstead.functions.dates import wall_clock
 from wellstead.operators.numbering import number_rows
 
+_QUOTED_CELL = r'"[^"\n]*+(?:""[^"\n]*+)*+"'
+
 
 def read_rate_files(
     spark: SparkSession, oil_path: str, gas_path: str, received_at: datetime | None = None
@@ -20,13 +23,13 @@ def read_rate_files(
     """
     oil, gas = (spark.read.text(path, wholetext=True) for path in (oil_path, gas_path))
     single_pair = len(oil.inputFiles()) == len(gas.inputFiles()) == 1
-    folder = F.lit("") if single_pair else F.regexp_replace("_metadata.file_path", "[^/]*$", "")
+    folder = F.lit("") if single_pair else F.regexp_replace("file_path", "[^/]*$", "")
 
     def by_folder(files: DataFrame, name: str) -> DataFrame:
         folders = [file.rsplit("/", 1)[0] for file in files.inputFiles()]
         if len(set(folders)) < len(folders):
             raise ValueError(f"A delivery's folder may hold only one file for {name}.")
-        return files.select(folder.alias("folder"), _plain(F.col("value")).alias(name))
+        return _texts(files, name).select(folder.alias("folder"), name)
 
     texts = by_folder(oil, "oil_csv").unionByName(
         by_folder(gas, "gas_csv"), allowMissingColumns=True
@@ -39,21 +42,32 @@ def read_rate_files(
 
 def read_product_files(spark: SparkSession, path: str, product: str) -> DataFrame:
     """The files of one product, each as a delivery of its own, numbered in the order of names."""
-    files = spark.read.text(path, wholetext=True).select(
-        "_metadata.file_path", _plain(F.col("value")).alias(f"{product}_csv")
-    )
+    files = _texts(spark.read.text(path, wholetext=True), f"{product}_csv")
     return number_rows(files, ["file_path"], "delivery_id")
 
 
+def _texts(files: DataFrame, name: str) -> DataFrame:
+    """The ``file_path`` and plain text of every file. Spark's reader passes over empty ones."""
+    listed = pa.table({"file_path": pa.array(files.inputFiles(), pa.string())})
+    blanks = files.sparkSession.createDataFrame(listed).select("file_path", F.lit("").alias(name))
+    texts = blanks.union(files.select("_metadata.file_path", _plain(F.col("value"))))
+    # The listing and the reader spell a path without a host differently.
+    path = F.regexp_replace("file_path", r"\A(\w+:)///", "$1/").alias("file_path")
+    return texts.groupBy(path).agg(F.max(name).alias(name))
+
+
 def _plain(text: Column) -> Column:
     """A file without the byte order mark and the quotes that a spreadsheet may have added.
 
-    A comma inside quotes becomes a space, as no month, rate or state name has one. After a stray
-    quote the lines therefore have no readable month, and the file is refused.
+    Only a cell that is wholly quoted, within its line, loses its quotes; any other quote stays in
+    its cell. A comma inside quotes becomes a space, as no month, rate or state name has one.
     """
 
-    def unquote(piece: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, F.translate(piece, ",", " ")).otherwise(piece)
+    def unquote(piece: Column) -> Column:
+        inner = F.replace(F.substring(piece, 2, F.length(piece) - 2), F.lit('""'), F.lit('"'))
+        is_quoted = piece.rlike(rf"\A{_QUOTED_CELL}\z")
+        return F.when(is_quoted, F.translate(inner, ",", " ")).otherwise(piece)
 
-    pieces = F.split(F.regexp_replace(text, r"\A\ufeff", ""), '"')
+    cell_or_separator = F.lit(rf"{_QUOTED_CELL}(?=,|\r?\n|\z)|[^,\n]++|[,\n]")
+    pieces = F.regexp_extract_all(F.regexp_replace(text, r"\A\ufeff", ""), cell_or_separator, 0)
     return F.array_join(F.transform(pieces, unquote), "")

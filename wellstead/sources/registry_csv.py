@@ -1,87 +1,157 @@
-"""Well registry CSV files, read as text and numbered in the order in which they were written."""
+"""Well registry CSV files, read as text and numbered in the order in which they were written.
+
+A quoted cell may hold line breaks, so a task that starts in the middle of a file cannot tell
+whether it is inside quotes. Each split is therefore read both ways. How the split before it ends
+then settles which reading holds, and only a summary of each split is collected for that.
+"""
 
 import csv
-import re
-from collections import defaultdict
-from functools import reduce
+from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wellstead.functions.text import normalize_missing
 from wellstead.runtime import checkpoint
 from wellstead.schema import REGISTRY_CELLS, REGISTRY_HEADERS
-from wellstead.sources.exports import CSV_DIALECT
-from wellstead.sources.inputs import require_columns, spread
+from wellstead.sources.inputs import require_columns
+
+# A quote opens a cell only at its start; inside, it is doubled. Any other quote is plain text.
+_QUOTED = '[^"]*+(?:""[^"]*+)*+'
+_CELL = f'(?:"{_QUOTED}"|(?!"))[^,]*+'
+_LEFT_OPEN = f'(?:{_CELL},)*+"{_QUOTED}'
+
+_READING = {
+    "file": pa.string(),
+    "split": pa.int64(),
+    "way": pa.int32(),
+    "shift": pa.int64(),
+    "records_before_file": pa.int64(),
+    "positions": pa.list_(pa.int32()),
+}
 
 
-def read_registry_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """The nine registry cells of every record under ``path``, with its ``source_order``.
 
-    Each file is read by its own header; other columns are ignored, and an absent one raises
-    ``ValueError``. Cells keep every character, except that missing ones become null.
+    Each file is read by its own header, and a large one by many tasks. Other columns and blank
+    lines are ignored. Cells keep every character, except that missing ones become null.
     ``source_order`` runs from 1 through the files taken by name.
 
-    A quoted cell may hold line breaks, so a file cannot be split and is read by one task. Turn
-    ``multi_line`` off for huge files that are known to have none.
+    Raises ``ValueError``, naming the file, if a column is absent or a quote is never closed.
     """
-    layouts = _files_by_header(spark, path)
-    if not layouts:
+    lines = checkpoint(_read_both_ways(spark, path))
+    readings = list(_settle(_split_summaries(lines)))
+    if not readings:
         raise ValueError(f"{path} holds no registry file with a header.")
-    scans = (_scan(spark, header, files, multi_line) for header, files in layouts.items())
-    return _number_by_file(reduce(DataFrame.unionByName, scans))
+    settled = spark.createDataFrame(pa.Table.from_pylist(readings, pa.schema(_READING)))
+    records = _whole_records(lines.join(settled, ["file", "split"]))
+    ended = F.concat(F.regexp_replace("line", r"\r\z", ""), F.lit(","))
+    cells = F.regexp_extract_all(ended, F.lit(f"({_CELL}),"))
+    return records.withColumn("cells", cells).select(
+        "source_order",
+        *(
+            normalize_missing(_unquoted(F.get("cells", F.col("positions")[place]))).alias(name)
+            for place, name in enumerate(REGISTRY_CELLS)
+        ),
+    )
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under ``path``, grouped by their first line; ``""`` where that is no header."""
-    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
-    marked = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.when(F.col("value").contains(REGISTRY_HEADERS[0]), F.col("value")).alias("header"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    candidates = marked.groupBy("file", "header").agg(F.min("place").alias("place"))
-    layouts = defaultdict(list)
-    for file, header in candidates.groupBy("file").agg(F.min_by("header", "place")).collect():
-        layouts[header or ""].append(unquote(file))
-    return layouts
-
-
-def _scan(spark: SparkSession, header: str, files: list[str], multi_line: bool) -> DataFrame:
-    """The records of files that share a header line, with their ``place`` in a ``split``."""
-    names = [name.strip() for name in next(csv.reader([header.lstrip("\ufeff")]))]
-    require_columns(names, REGISTRY_HEADERS if header else REGISTRY_HEADERS[:1], files[0])
-    dialect = CSV_DIALECT | {"lineSep": "\r\n" if header.endswith("\r") else "\n"}
-    schema = StructType()
-    for place, name in enumerate(names):
-        is_first = name.lower() not in map(str.lower, names[:place])
-        schema.add(name if name and is_first else f"_c{place}", "string")
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
-    records = spark.read.schema(schema).options(**dialect, multiLine=multi_line).csv(literal_paths)
-    return records.select(
+def _read_both_ways(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with two ``ways``: if its split begins outside quotes, and if it begins inside.
+
+    A way says whether the line starts and ends inside quotes, and its record's number in the split.
+    """
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
-        *(
-            normalize_missing(records[names.index(name)]).alias(name.lower())
-            for name in REGISTRY_HEADERS
-        ),
+        line.alias("line"),
+        line.rlike(r"\S").alias("is_filled"),
+        line.rlike(rf"\A{_LEFT_OPEN}\z").alias("opens"),
+        line.rlike(rf'\A{_QUOTED}(?:"[^,]*+,{_LEFT_OPEN})?\z').alias("stays_open"),
+        line.rlike(rf'\A{_QUOTED}"(?!,|\r?\z)').alias("closes_badly"),
     )
+    ordered = Window.partitionBy("file", "split").orderBy("place")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A line keeps the state, flips it, or sets it whatever it was. So the state after a line is
+    # the one that was last set, flipped by the lines since.
+    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
+    lines = lines.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
+    last_set = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True)
+    lines = lines.withColumn("last_set", last_set.over(so_far))
+
+    states, ways = {}, []
+    for way, begins_inside in enumerate((False, True)):
+        ends_inside = F.coalesce("last_set", F.lit(begins_inside)) != flipped
+        states[f"inside_{way}"] = F.lag(ends_inside, 1, begins_inside).over(ordered)
+        starts_inside = F.col(f"inside_{way}")
+        ways.append(
+            F.struct(
+                starts_inside.alias("starts_inside"),
+                ends_inside.alias("ends_inside"),
+                F.count_if(~starts_inside & F.col("is_filled")).over(so_far).alias("number"),
+                F.bool_or(starts_inside & F.col("closes_badly")).over(so_far).alias("is_broken"),
+            )
+        )
+    states["is_last"] = F.lead("place").over(ordered).isNull()
+    kept = ("file", "split", "place", "line", "is_filled", "is_last")
+    return lines.withColumns(states).select(*kept, F.array(*ways).alias("ways"))
 
 
-def _number_by_file(records: DataFrame) -> DataFrame:
-    """Turn places within splits into one sequence. Only a count per split leaves the executors."""
-    records = checkpoint(spread(records, "place"))
-    extents = records.groupBy("file", "split").agg(F.min("place"), F.count("*")).collect()
-    shifts, next_number = [], 1
-    for file, split, first_place, count in sorted(extents, key=lambda e: (unquote(e[0]), e[1])):
-        shifts.append({"file": file, "split": split, "shift": next_number - first_place})
-        next_number += count
-    schema = pa.schema({"file": pa.string(), "split": pa.int64(), "shift": pa.int64()})
-    by_split = records.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
-    return records.join(by_split, ["file", "split"]).select(
-        (F.col("place") + F.col("shift")).alias("source_order"), *REGISTRY_CELLS
+def _split_summaries(lines: DataFrame) -> list[Row]:
+    """For each split in order, the ways of its last line, and its first if that is a header."""
+    is_first = F.col("is_filled") & F.expr("ways[0].number = 1 AND NOT ways[0].starts_inside")
+    header = F.when(is_first & F.col("line").contains(REGISTRY_HEADERS[0]), F.col("line"))
+    summaries = (
+        lines.where(is_first | F.col("is_last"))
+        .groupBy("file", "split")
+        .agg(F.max(header).alias("header"), F.max_by("ways", "place").alias("ways"))
     )
+    return sorted(summaries.collect(), key=lambda split: (unquote(split.file), split.split))
+
+
+def _settle(summaries: list[Row]) -> Iterator[dict]:
+    """For each split: the way that holds, what to add to its numbers, and where the cells are."""
+    count = 0
+    for file, splits in groupby(summaries, lambda split: split.file):
+        inside, positions, before = False, None, count
+        for split in splits:
+            ending = split.ways[inside]
+            if not positions and ending.number:
+                positions, count = _cell_positions(split.header, unquote(file)), count - 1
+            if positions:
+                values = file, split.split, int(inside), count, before, positions
+                yield dict(zip(_READING, values))
+            inside, count = ending.ends_inside, count + ending.number
+            if ending.is_broken:
+                break
+        if inside or ending.is_broken:
+            raise ValueError(f"{unquote(file)} has a quote that is never closed.")
+
+
+def _cell_positions(header: str | None, file: str) -> list[int]:
+    names = [name.strip() for name in next(csv.reader([(header or "").lstrip("\ufeff")]))]
+    require_columns(names, REGISTRY_HEADERS if header else REGISTRY_HEADERS[:1], file)
+    return [names.index(name) for name in REGISTRY_HEADERS]
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Each record as one ``line``. Only those with line breaks are shuffled to be put together."""
+    way = F.col("ways")[F.col("way")]
+    lines = lines.withColumn("source_order", way.number + F.col("shift"))
+    lines = lines.where("source_order > records_before_file")
+    is_part = way.starts_inside | way.ends_inside
+    whole = lines.where(~is_part & F.col("is_filled")).select("source_order", "positions", "line")
+    parts = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
+    broken_up = lines.where(is_part).groupBy("source_order", "positions")
+    return whole.union(broken_up.agg(F.array_join(parts.line, "\n")))
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.rlike(rf'\A"{_QUOTED}"\z'), inner).otherwise(cell)
