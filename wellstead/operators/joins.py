@@ -15,6 +15,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how="left
     the price of one more shuffle of the smaller side.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if how in ("inner", "left_semi"):
+        # Spark cannot see inside the struct that these match nothing, and would shuffle them.
+        rows = rows.dropna(subset=keys)
     others = [name for name in table.columns if name not in keys]
     keyed = table.dropna(subset=keys).select(F.struct(*keys).alias("_key"), *others)
     return rows.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")

@@ -10,11 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellstead.runtime import checkpoint, checkpoint_counted, rows_per_task
+from wellstead.runtime import checkpoint, checkpoint_as_table, checkpoint_counted, rows_per_task
 
-# The largest keys only are split, which bounds what is broadcast. Any other key then holds at most
-# a ten-thousandth of the rows, and takes the plain window.
-MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 Placer = Callable[[DataFrame, Sequence[str], Sequence[str], Sequence[str]], DataFrame]
@@ -84,12 +81,12 @@ def _by_heat(
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.struct(*keys).alias("_hot"))
     largest = sampled.count().where(F.col("count") > limit * fraction)
-    hot, hot_count = checkpoint_counted(largest.orderBy(F.desc("count")).limit(MAX_HOT_KEYS))
+    hot, hot_count = checkpoint_counted(largest, save=checkpoint_as_table)
     if not hot_count:
         return work(rows, _place_whole)
     is_hot = F.struct(*keys) == F.col("_hot")
-    ordinary = work(rows.join(F.broadcast(hot), is_hot, "left_anti"), _place_whole)
-    sliced = work(rows.join(F.broadcast(hot), is_hot, "left_semi"), _place_sliced)
+    ordinary = work(rows.join(hot, is_hot, "left_anti"), _place_whole)
+    sliced = work(rows.join(hot, is_hot, "left_semi"), _place_sliced)
     return ordinary.unionByName(sliced)
 
 

@@ -105,10 +105,12 @@ def reporting_gaps(fact: DataFrame, states: DataFrame) -> DataFrame:
 def freshness(fact: DataFrame, states: DataFrame) -> DataFrame:
     """Each series' last reported month, and how far it is behind the latest of its product."""
     last = product_series(fact).groupBy(*SERIES).agg(F.max("period_month").alias("last_reported"))
-    known = with_state_code(last, states)
+    known = checkpoint(with_state_code(last, states))
     newest = known.groupBy("product").agg(F.max("last_reported").alias("newest"))
     behind = month_number("newest") - month_number("last_reported")
-    return lookup(known, newest, "product").select(*known.columns, behind.alias("months_behind"))
+    # There is one row for each of the two products.
+    compared = known.join(F.broadcast(newest), "product")
+    return compared.select(*known.columns, behind.alias("months_behind"))
 
 
 def rate_outliers(
@@ -147,7 +149,8 @@ def annual_ranking(fact: DataFrame, states: DataFrame) -> DataFrame:
     # There are few leagues and each holds every state, so a plain ranking window will not do.
     placed = in_sequence(annual, league, ["shortfall", "state_code"])
     ranks = placed.groupBy(*league, "volume").agg(F.min("position").alias("volume_rank"))
-    totals = annual.groupBy(*league).agg(F.sum("volume").alias("total"))
+    # There are two totals for each calendar year, however many states there are.
+    totals = F.broadcast(annual.groupBy(*league).agg(F.sum("volume").alias("total")))
     return lookup(lookup(annual, ranks, [*league, "volume"]), totals, league).select(
         *league,
         "state_code",
