@@ -8,14 +8,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, write_table
 from wellstead.catalog import JOBS
 from wellstead.cli import main
 from wellstead.plans.loads import wells as well_load
 from wellstead.plans.loads.audits import tables_of
 from wellstead.plans.loads.etl import EtlInputs, run_etl
 from wellstead.plans.loads.setup import US_STATES
-from wellstead.schema import WAREHOUSE_TABLES
+from wellstead.schema import STATE, WAREHOUSE_TABLES
 from wellstead.sources.warehouse import Warehouse
 
 # All three files are made up for the test, junk cells included.
@@ -197,7 +197,7 @@ def test_a_crashed_run_shows_nothing_and_needs_no_clean_up(spark, first, tmp_pat
     with monkeypatch.context() as broken, pytest.raises(OSError, match="disk"):
         broken.setattr(well_load, "resolve_foreign_keys", crash)
         load(spark, inputs, tmp_path, apply_schema=True)
-    assert list(tmp_path.glob("warehouse/fact_state_production_monthly/*/*.parquet"))
+    assert list(tmp_path.glob("warehouse/fact_state_production_monthly/*/*/*.parquet"))
     assert not Warehouse(spark, f"{tmp_path}/warehouse").layouts
     assert not (tmp_path / "processed").exists()
 
@@ -211,7 +211,7 @@ def test_a_crashed_run_shows_nothing_and_needs_no_clean_up(spark, first, tmp_pat
     [
         ("Date,Ohio\nFeb 2024,1", "NY", "no_month_column"),
         ("Month,Ohio\njunk,1", "NY", "bad_month"),
-        ('Month,Ohio,U.S.\nFeb 2024,1,5"\nJan 2024,1,5', "NY", "bad_month"),
+        ('Month,Ohio\nFeb 2024,1"2"3', "NY", "bad_rate"),
         ("Month,Ohio\nFeb 2024,W", "NY", "bad_rate"),
         ("Month,Ohio\nFeb 2024,1\n2024-02-15,1", "NY", "repeated_key"),
         ("Month,Ohio\nFeb 2024,1", "ZZ", "no state with the code ZZ"),
@@ -224,6 +224,24 @@ def test_a_strict_run_stops_at_bad_input(spark, loaded, tmp_path, oil, state, co
     assert loaded.reopen().version == loaded.version
 
 
+def test_a_torn_registry_file_commits_nothing(spark, loaded, tmp_path):
+    inputs = write_inputs(tmp_path, records='007,"Torn\n008,Whole\n')
+    with pytest.raises(ValueError, match="registry_csv has a quote"):
+        load(spark, inputs, tmp_path)
+    assert loaded.reopen().version == loaded.version
+
+
+@pytest.mark.parametrize(
+    ("second", "complaint"),
+    [((2, "NY", "B"), "repeats a code"), ((1, "WV", "B"), "repeats an id"), ((2,), "has a null")],
+)
+def test_unsound_states_are_refused(spark, tmp_path, second, complaint):
+    write_table(tmp_path / "states.parquet", STATE, [(1, "NY", "A"), second])
+    inputs = replace(write_inputs(tmp_path), states=f"{tmp_path}/states.parquet")
+    with pytest.raises(ValueError, match=complaint):
+        load(spark, inputs, tmp_path, apply_schema=True)
+
+
 def test_a_run_needs_a_schema_and_one_source_of_each_input(spark, tmp_path):
     with pytest.raises(LookupError, match="apply the schema"):
         load(spark, write_inputs(tmp_path), tmp_path)

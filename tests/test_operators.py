@@ -109,7 +109,7 @@ def test_upsert_overwrites_with_null_and_keeps_ids(spark):
     batch = spark.createDataFrame(
         [("oil", None, 1), ("tar", 5.0, 3), ("wax", 6.0, 2)], "item string, price double, seen int"
     )
-    merged = merge.upsert(stored, batch, PRICES, ["seen"]).merged
+    merged, _ = merge.upsert(stored, batch, PRICES, ["seen"])
     expected = [(4, "oil", None), (9, "gas", 3.0), (10, "wax", 6.0), (11, "tar", 5.0)]
     assert sorted(rows_of(merged)) == expected
     assert sorted(rows_of(merge.upsert(merged, batch, PRICES, ["seen"]).merged)) == expected

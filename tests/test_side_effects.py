@@ -1,13 +1,15 @@
 """What jobs write besides the result that they return."""
 
+from datetime import date, datetime
+
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_table, write_tables
 from wellstead.catalog import JOBS
 from wellstead.crosscheck import statement
 from wellstead.plans.loads.audits import tables_of
-from wellstead.runtime import ROWS_PER_TASK_SETTING
+from wellstead.plans.wells.counts import wells_per_county
 from wellstead.schema import COUNTY, FACT, OPERATOR, REVISIONS, STATE, STATUS, WELL
 from wellstead.sources.warehouse import Warehouse
 
@@ -45,31 +47,49 @@ def test_a_change_in_place_is_committed_and_can_be_repeated(spark, awkward_dir,
         assert_same_rows(rows_of(after), rows_of(before))
 
 
-def test_a_few_revisions_do_not_rewrite_a_large_fact(spark, tmp_path):
-    tables = awkward_tables(seed=1)
-    folder = write_tables(tmp_path, tables | {REVISIONS: tables[REVISIONS][:8]})
-    with settings(spark, {ROWS_PER_TASK_SETTING: 8}):
-        result = JOBS["upsert_production"](spark, folder, folder)
-    assert_matches_sql(result, folder, statement("upsert_production"))
-    assert 0 < spark.read.parquet(f"{folder}/{FACT.name}/*").count() <= 8
+def test_a_revision_costs_one_join_and_one_partition_of_the_fact(spark, tmp_path, request):
+    month, loaded = date(2024, 1, 1), datetime(2025, 1, 1)
+    states = [(n, f"S{n}", f"State {n}") for n in range(64)]
+    fact = [(n, n, month, 1.0, 1.0, "EIA", loaded) for n in range(64)]
+    folder = write_tables(tmp_path, {STATE: states, FACT: fact})
+    before = set(JOBS["upsert_production"](spark, folder, folder).inputFiles())
+
+    revision = (1, "State 5", date(2024, 2, 1), 2.0, None, "late", loaded)
+    write_table(tmp_path / f"{REVISIONS.name}.parquet", REVISIONS, [revision])
+    plan_log = request.getfixturevalue("plan_log")
+    result = JOBS["upsert_production"](spark, folder, folder)
+    steps = set(plan_log.steps())
+    assert sum(step.startswith("FileScan parquet [prod_id") for step in steps) == 1
+    assert sum("Join" in step and "period_month" in step for step in steps) == 1
+
+    assert_same_rows(rows_of(result), [*fact, (64, 5, *revision[2:])])
+    assert len(before) == 8 and len(before - set(result.inputFiles())) == 1
+    totals = JOBS["trailing_totals"](spark, folder, "S5")
+    assert totals.first().total_oil_bbl == 3.0
+    assert sum(FACT.name in file for file in totals.inputFiles()) == 1
+
+
+def test_the_county_view_follows_every_job_that_commits(spark, tmp_path):
+    folder, seen = write_tables(tmp_path, awkward_tables(seed=1)), []
+    for name in ("upsert_production", "load_wells", "delete_members_set_null"):
+        JOBS[name](spark, folder, folder)
+        seen.append(sorted(rows_of(spark.table("vw_wells_by_county"))))
+        stored = Warehouse(spark, folder)
+        counts = wells_per_county(stored.wells, stored.counties, stored.states)
+        assert seen[-1] == sorted(rows_of(counts))
+    assert seen[0] != seen[1] != seen[2]
 
 
-@pytest.mark.parametrize(
-    ("name", "with_cells"),
-    [
-        ("well_load_rejects", "true"),
-        ("load_wells", "reason NOT IN ('already_stored', 'repeated_key')"),
-    ],
-)
-def test_rejected_records_are_kept(spark, awkward_dir, tmp_path, name, with_cells):
+@pytest.mark.parametrize("name", ["well_load_rejects", "load_wells"])
+def test_rejected_records_are_kept_with_their_cells(spark, awkward_dir, tmp_path, name):
     JOBS[name](spark, awkward_dir, str(tmp_path))
     kept = spark.read.parquet(f"{tmp_path}/rejects/rejected_records.parquet")
     assert_matches_sql(kept.drop("raw"), awkward_dir, statement("well_load_rejects"))
     assert_matches_sql(
-        kept.where("raw IS NOT NULL").select("record_id", "raw.*"),
+        kept.select("record_id", "raw.*"),
         awkward_dir,
         f"SELECT r.* EXCLUDE (sent_at) FROM ({statement('well_load_rejects')}) "
-        f"JOIN well_registry AS r USING (record_id) WHERE {with_cells}",
+        "JOIN well_registry AS r USING (record_id)",
     )
 
 

@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import date, datetime
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,12 +15,14 @@ from wellstead.plans.rates.jobs import oil_volumes
 from wellstead.plans.registry.jobs import clean_wells
 from wellstead.plans.wells.directory import read_directory
 from wellstead.plans.wells.jobs import well_directory
-from wellstead.schema import REGISTRY_HEADERS, Table
+from wellstead.runtime import PARTITIONS_SETTING
+from wellstead.schema import DELIVERIES, REGISTRY_HEADERS, Table
 from wellstead.sources.exports import export_csv, export_parquet
+from wellstead.sources.files import Files
 from wellstead.sources.geojson import export_geojson
 from wellstead.sources.rate_files import read_rate_files
 from wellstead.sources.registry_csv import read_registry_csv
-from wellstead.sources.table_set import MAX_PATCHES, ConcurrentCommitError, TableSet
+from wellstead.sources.table_set import ConcurrentCommitError, TableSet
 
 # Cells made up to break a careless CSV reader.
 HARD_CELLS = [
@@ -34,7 +37,7 @@ HARD_CELLS = [
     "Île \U0001d49c",
     "x" * 70_000,
 ]
-STOCK = Table("stock", "item string, amount bigint", natural_key=("item",))
+STOCK = Table("stock", "item string, amount bigint", ("item",), partitioned_by=("item",))
 
 
 def write_csv(path, header, rows, line_end="\n", encoding="utf-8"):
@@ -59,11 +62,38 @@ def test_a_split_registry_file_keeps_its_order(spark, tmp_path):
     header = [*REGISTRY_HEADERS, "", "county"]
     write_csv(tmp_path / "big.csv", header, [[n] * 11 for n in range(900)])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
-        read = read_registry_csv(spark, str(tmp_path), multi_line=False)
+        read = read_registry_csv(spark, str(tmp_path))
     numbered = sorted(rows_of(read.select("source_order", "county")))
     assert numbered == [(n + 1, str(n)) for n in range(900)]
 
 
+def test_splits_may_begin_inside_a_quoted_cell(spark, tmp_path):
+    random = Random(1)
+    pieces = ["a", ",", '"', '","', "\n", "\n\n", "\r\n", "API_WellNo"]
+    records = [["x".join(random.choices(pieces, k=3)) for _ in range(9)] for _ in range(40)]
+    records += [["".join(random.choices(pieces, k=200))] * 9, ["plain"] * 9]
+    write_csv(tmp_path / "big.csv", REGISTRY_HEADERS, records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        read = read_registry_csv(spark, str(tmp_path))
+    assert sorted(rows_of(read)) == [(number, *record) for number, record in enumerate(records, 1)]
+
+
+def test_blank_lines_mixed_line_ends_and_inch_marks_do_no_harm(spark, tmp_path):
+    text = "\n" + ",".join(REGISTRY_HEADERS) + '\n1,5" pipe,,,,,,,a\r\n\r\n2,,,,,,,,"b"\r\n'
+    (tmp_path / "mixed.csv").write_bytes(text.encode())
+    read = read_registry_csv(spark, str(tmp_path)).select("source_order", "well_name", "dt_mod")
+    assert sorted(rows_of(read)) == [(1, '5" pipe', "a"), (2, None, "b")]
+
+
+@pytest.mark.parametrize("later", ["3,plain", '3,"Acme, Inc."'])
+def test_a_quote_that_is_never_closed_is_refused_by_file_name(spark, tmp_path, later):
+    lines = [",".join(REGISTRY_HEADERS), "1,fine", '2,"unclosed', later, "4,last"]
+    (tmp_path / "torn.csv").write_text("\n".join(lines))
+    with pytest.raises(ValueError, match="torn.csv has a quote that is never closed"):
+        read_registry_csv(spark, str(tmp_path))
+
+
 def test_exported_csv_reads_back_character_for_character(spark, tmp_path):
     records = [(cell,) * 9 for cell in HARD_CELLS]
     export_csv(spark.createDataFrame(records, list(REGISTRY_HEADERS)), f"{tmp_path}/registry")
@@ -105,6 +135,41 @@ def test_oil_files_of_different_layouts_convert_straight_from_a_path(spark, tmp_
     ]
 
 
+def test_rate_files_read_the_same_from_a_path_as_from_the_table(spark, tmp_path):
+    # Files made up for the test, with stray quotes.
+    texts = [
+        'Month,U.S.,Ohio\nFeb 2024,5",7',
+        'Month,Ohio\nFeb 2024,1"2"3',
+        'Month,Ohio,U.S.\nFeb 2024,1,"5\nJan 2024,1,5"',
+        "",
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"file {number}.csv").write_text(text)
+    deliveries = [(number, None, text) for number, text in enumerate(texts, 1)]
+    write_table(tmp_path / "rate_deliveries.parquet", DELIVERIES, deliveries)
+
+    for source in (str(tmp_path), f"{tmp_path}/*.csv"):
+        volumes = oil_volumes(spark, source, f"{tmp_path}/out").select("delivery_id", "oil_bbl")
+        assert sorted(rows_of(volumes)) == [(1, 203_000), (3, 29_000), (3, 31_000)]
+        refused = spark.read.parquet(f"{tmp_path}/out/rejects/refused_oil_files.parquet")
+        assert sorted(rows_of(refused)) == [(2, "oil", "bad_rate"), (4, "oil", "no_month_column")]
+
+
+def test_a_failed_swap_puts_the_earlier_export_back(spark, tmp_path, monkeypatch):
+    path, rename = f"{tmp_path}/numbers.parquet", Files.rename
+
+    def fail_on_the_new_export(files: Files, source: str, target: str) -> None:
+        if "_pending" in source:
+            raise OSError("power cut")
+        rename(files, source, target)
+
+    export_parquet(spark.range(2), path)
+    monkeypatch.setattr(Files, "rename", fail_on_the_new_export)
+    with pytest.raises(OSError, match="power cut"):
+        export_parquet(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 2
+
+
 def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
     path = f"{tmp_path}/numbers.parquet"
     export_parquet(spark.range(2), path)
@@ -175,19 +240,23 @@ def test_a_writer_is_refused_only_if_a_table_that_it_used_has_changed(tables):
     assert other in tables.reopen() and len(stock_of(tables)) == 4
 
 
-def test_patches_replace_and_remove_keys_and_are_folded_in_time(spark, tables):
-    removed = spark.createDataFrame([("b",)], "item string")
-    tables.patch(STOCK, tables.read(STOCK).limit(0), touched=removed)
-    for amount in range(MAX_PATCHES + 1):
-        tables.patch(STOCK, spark.createDataFrame([("c", amount)], STOCK.ddl))
-        tables.commit()
-        assert stock_of(tables) == [("a", 1), ("c", amount)]
-    assert len(tables.layouts[STOCK.name].parts) < MAX_PATCHES
+def test_putting_rows_replaces_and_removes_keys_in_their_partitions_only(spark, tables):
+    others = [(f"other {number}", number) for number in range(100)]
+    tables.put(STOCK, spark.createDataFrame(others, STOCK.ddl))
+    before = set(tables.read(STOCK).inputFiles())
+    keys = spark.createDataFrame([("b",), ("c",)], "item string")
+    tables.put(STOCK, spark.createDataFrame([("c", 3)], STOCK.ddl), keys)
+    tables.commit()
+
+    assert stock_of(tables) == sorted([("a", 1), ("c", 3), *others])
+    assert len(before) == 8 and len(before - set(tables.read(STOCK).inputFiles())) <= 2
+    with settings(spark, {PARTITIONS_SETTING: 3}):
+        assert ("c", 3) in rows_of(tables.reopen().read_around(STOCK, keys))
 
 
 def test_a_branch_leaves_its_origin_alone(spark, tables, tmp_path):
     branch = tables.branch(f"{tmp_path}/branch")
-    branch.patch(STOCK, spark.createDataFrame([("a", 9)], STOCK.ddl))
+    branch.put(STOCK, spark.createDataFrame([("a", 9)], STOCK.ddl))
     branch.commit()
     assert stock_of(tables) == [("a", 1), ("b", 2)]
     assert stock_of(tables.branch(branch.root)) == [("a", 9), ("b", 2)]

@@ -4,12 +4,11 @@ Rows are picked by aggregation, so each task reduces its share of a hot key befo
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellstead.operators.numbering import assign_surrogate_keys
+from wellstead.operators.numbering import assign_surrogate_keys, number_rows
 from wellstead.runtime import checkpoint_measured, max_broadcast_key_bytes
 from wellstead.schema import Table
 
@@ -89,35 +88,41 @@ def insert_first_wins(
 ) -> DataFrame:
     """The rows to add to an insert-only table: the first of each natural key that it lacks.
 
-    They keep all columns of ``batch`` and get ids in ``order``. For a large table, pass the
-    ``batch_keys`` that ``checkpoint_with_keys`` gives.
+    They keep all columns of ``batch`` and get ids in ``order``, which must tell its rows apart. For
+    a large table, pass the ``batch_keys`` that ``checkpoint_with_keys`` gives.
     """
     keys = list(table.natural_key)
     held = stored if batch_keys is None else among(stored, batch_keys)
-    unseen = first_per_key(batch, keys, order).join(held, keys, "left_anti")
+    # The winners are picked on narrow rows, and only theirs of the other columns are fetched.
+    unseen = first_per_key(batch.select(*keys, *order), keys, order).join(held, keys, "left_anti")
+    if set(batch.columns) != set(unseen.columns):
+        unseen = batch.join(unseen, list(order), "left_semi")
     return assign_surrogate_keys(unseen, stored, table.id, order)
 
 
-class Upsert(NamedTuple):
-    """The outcome of an upsert: the batch with its ids, and the stored rows that it leaves."""
-
-    written: DataFrame
-    untouched: DataFrame
-
-    @property
-    def merged(self) -> DataFrame:
-        return self.written.unionByName(self.untouched)
-
-
-def upsert(stored: DataFrame, batch: DataFrame, table: Table, order: Sequence[str]) -> Upsert:
-    """Merge ``batch``, which holds a natural key once, into the stored rows of a table.
+def upsert(
+    stored: DataFrame,
+    batch: DataFrame,
+    table: Table,
+    order: Sequence[str],
+    largest_id: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Merge ``batch``, which holds a natural key once, into stored rows, with one join.
 
     A batch row replaces all values of its key, also by null, but not its id. New keys get ids in
-    ``order``. Other stored rows stay.
+    ``order``; pass the table's ``largest_id`` if ``stored`` is only a part of it. Other stored rows
+    stay. Returns the merged rows and the largest id there is then.
     """
     keys = list(table.natural_key)
-    batch, batch_keys = checkpoint_with_keys(batch, keys)
-    held = among(stored, batch_keys).select(*keys, table.id)
-    new = assign_surrogate_keys(batch.join(held, keys, "left_anti"), stored, table.id, order)
-    written = batch.join(held, keys).unionByName(new).select(*table.columns)
-    return Upsert(written, stored.join(batch_keys, keys, "left_anti"))
+    values = [name for name in table.columns if name not in (table.id, *keys)]
+    offered = batch.select(*keys, F.struct(*values).alias("_new"), F.struct(*order).alias("_order"))
+    joined = stored.join(offered, keys, "full").select(
+        table.id, *keys, F.coalesce("_new", F.struct(*values)).alias("_values"), "_order"
+    )
+    is_new = F.isnull(table.id)
+    joined, n_new, largest_seen = checkpoint_measured(joined, F.count_if(is_new), F.max(table.id))
+    largest_id = largest_seen if largest_id is None else largest_id
+    if n_new:
+        new = number_rows(joined.where(is_new), [f"_order.{name}" for name in order], table.id)
+        joined = joined.where(~is_new).union(new.withColumn(table.id, F.col(table.id) + largest_id))
+    return joined.select(table.id, *keys, "_values.*"), largest_id + n_new

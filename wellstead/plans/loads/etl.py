@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wellstead.plans.loads import processed
 from wellstead.plans.loads.fact import load_volumes, production_snapshot_rows
 from wellstead.plans.loads.landing import registry_records
-from wellstead.plans.loads.setup import create_warehouse
+from wellstead.plans.loads.setup import commit_load, create_warehouse
 from wellstead.plans.loads.wells import load_registry, well_snapshot_rows
 from wellstead.plans.rates.volumes import accept_deliveries
-from wellstead.plans.wells.counts import register_county_view
 from wellstead.runtime import concurrently
 from wellstead.schema import DELIVERIES, REGISTRY, STATE, WAREHOUSE_TABLES
 from wellstead.sources.exports import export_parquet, processed_folder
@@ -120,8 +119,7 @@ def run_etl(
         delivered = load_fact()
         fact_gate(warehouse.fact)
         records = load_wells()
-    warehouse.commit()
-    register_county_view(warehouse)
+    commit_load(warehouse)
     folder = processed_dir or processed_folder(spark, warehouse.root)
     return EtlResult(warehouse, _export(warehouse, delivered, records, folder, make_geojson))
 

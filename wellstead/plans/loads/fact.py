@@ -7,7 +7,7 @@ from wellstead.operators.merge import upsert
 from wellstead.plans.production.revisions import latest_revisions, unloadable_revisions
 from wellstead.plans.rates.volumes import latest_volumes
 from wellstead.plans.states import for_each_state, with_state_code
-from wellstead.runtime import checkpoint, concurrently, rows_per_task
+from wellstead.runtime import checkpoint, concurrently
 from wellstead.schema import FACT, PRODUCTS, VOLUMES
 from wellstead.sources.exports import set_aside
 from wellstead.sources.warehouse import Warehouse
@@ -18,8 +18,6 @@ RATE_FILE_SOURCE = "EIA"
 # New rows get their ids in the order in which a row-by-row load would have met them.
 INSERT_ORDER = ["first_seen", "state_name", "period_month", "state_id"]
 
-_TABLE_TO_PATCH_RATIO = 20
-
 
 def delivered_volumes(paired: DataFrame, states: DataFrame, out_dir: str) -> DataFrame:
     """The last delivered volumes per month and state name; labels of no state are set aside."""
@@ -70,20 +68,17 @@ def pending_changes(fact: DataFrame, batch: DataFrame, states: DataFrame) -> Dat
 
 
 def merge_into_fact(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Upsert ``batch`` into the fact.
+    """Upsert ``batch`` into the fact, reading and rewriting only the partitions of its states.
 
-    The merged table is written anew, sorted within files for readers of one state. Only a small
-    change to a large table is written as a patch, which readers then have to apply.
+    A fact that came as a plain table is laid out in partitions by its first load.
     """
-    spark, stored = warehouse.spark, warehouse.fact
-    outcome, stored_rows = concurrently(
-        spark, lambda: upsert(stored, batch, FACT, INSERT_ORDER), stored.count
-    )
-    small = rows_per_task(spark)
-    if stored_rows >= _TABLE_TO_PATCH_RATIO * small and outcome.written.count() <= small:
-        warehouse.patch(FACT, outcome.written)
-    else:
-        warehouse.replace(FACT, outcome.merged.sortWithinPartitions(*FACT.natural_key))
+    touched = largest_id = None
+    if warehouse.is_partitioned(FACT):
+        batch = checkpoint(batch)
+        touched, largest_id = warehouse.partitions_of(FACT, batch), warehouse.largest_id(FACT)
+    stored = warehouse.read(FACT, touched)
+    merged, largest_id = upsert(stored, batch, FACT, INSERT_ORDER, largest_id)
+    warehouse.replace(FACT, merged, touched, largest_id)
 
 
 def load_volumes(warehouse: Warehouse, paired: DataFrame) -> DataFrame:

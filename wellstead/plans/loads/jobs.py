@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from wellstead.plans.loads import audits, fact, processed, upkeep, wells
 from wellstead.plans.loads.etl import EtlInputs, run_etl
-from wellstead.plans.loads.setup import create_warehouse
+from wellstead.plans.loads.setup import commit_load, create_warehouse
 from wellstead.plans.rates import volumes
 from wellstead.plans.registry.cleaning import clean_records
 from wellstead.plans.states import for_each_state, with_state_id
-from wellstead.plans.wells.counts import register_county_view
 from wellstead.runtime import checkpoint, concurrently, output_folder
 from wellstead.schema import (
     COUNTY,
@@ -89,8 +88,7 @@ def create_and_seed_warehouse(
     root = output_folder(spark, out_dir)
     warehouse = Warehouse(spark, data_dir).branch(root, only=[STATE])
     create_warehouse(warehouse)
-    warehouse.commit()
-    register_county_view(warehouse)
+    commit_load(warehouse)
     return warehouse.states
 
 
@@ -112,7 +110,7 @@ def load_production_fact(
     warehouse = writable_warehouse(spark, data_dir, out_dir)
     paired = volumes.accept_deliveries(read_input(spark, data_dir, DELIVERIES), warehouse.root)
     fact.load_volumes(warehouse, paired)
-    warehouse.commit()
+    commit_load(warehouse)
     return warehouse.fact
 
 
@@ -129,7 +127,7 @@ def upsert_production(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Upsert the feed of revisions into the production fact; gives the whole fact."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)
     fact.load_revisions(warehouse, read_input(spark, data_dir, REVISIONS))
-    warehouse.commit()
+    commit_load(warehouse)
     return warehouse.fact
 
 
@@ -142,7 +140,7 @@ def _extend(spark: SparkSession, data_dir: str, out_dir: str | None, dimension:
         lambda: wells.extend_dimension(warehouse, dimension, records),
         lambda: wells.report_unknown_states(warehouse, raw),
     )
-    warehouse.commit()
+    commit_load(warehouse)
     return warehouse.read(dimension)
 
 
@@ -171,7 +169,7 @@ def load_wells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Insert the registry's new wells and extend their dimensions; gives the whole well table."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)
     wells.load_registry(warehouse, read_registry(spark, data_dir))
-    warehouse.commit()
+    commit_load(warehouse)
     return warehouse.wells
 
 
@@ -186,7 +184,7 @@ def wells_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     warehouse = writable_warehouse(spark, data_dir, out_dir)
     records = checkpoint(_records(data_dir, warehouse))
     wells.extend_dimensions(warehouse, records)
-    warehouse.commit()
+    commit_load(warehouse)
     path = f"{processed_folder(spark, warehouse.root)}/{processed.WELL_SNAPSHOT}"
     return export_parquet(wells.well_snapshot_rows(warehouse, records), path)
 
@@ -227,7 +225,7 @@ def delete_states_restrict(
     """Delete the requested states that are not in use; gives the outcome for each."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)
     outcomes = upkeep.delete_states(warehouse, read_input(spark, data_dir, REMOVALS))
-    warehouse.commit()
+    commit_load(warehouse)
     return outcomes
 
 
@@ -237,7 +235,7 @@ def delete_members_set_null(
     """Delete the requested counties, operators and statuses; gives the wells afterwards."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)
     upkeep.delete_members(warehouse, read_input(spark, data_dir, REMOVALS))
-    warehouse.commit()
+    commit_load(warehouse)
     return warehouse.wells
 
 
@@ -247,7 +245,7 @@ def merge_repeated_statuses(
     """Fold status rows with one description into one; gives the wells that were repointed."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)
     repointed = upkeep.merge_statuses(warehouse)
-    warehouse.commit()
+    commit_load(warehouse)
     return repointed
 
 

@@ -3,9 +3,10 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wellstead.operators.constraints import check_not_null, check_unique
 from wellstead.operators.merge import insert_first_wins
 from wellstead.plans.wells.counts import register_county_view
-from wellstead.schema import STATE, WAREHOUSE_TABLES
+from wellstead.schema import COUNTY, STATE, WAREHOUSE_TABLES, WELL
 from wellstead.sources.warehouse import Warehouse
 
 # The postal codes and names of the 50 US states and the District of Columbia.
@@ -68,7 +69,7 @@ def create_warehouse(warehouse: Warehouse, own_states: DataFrame | None = None)
     """Create the absent tables and seed the states, keeping all stored rows. The caller commits.
 
     ``own_states``, in the form of ``dim_state``, takes the place of the US states in a new
-    warehouse.
+    warehouse. It is refused with ``ValueError`` if it has a null, or repeats an id or a code.
     """
     is_new = STATE not in warehouse
     for table in WAREHOUSE_TABLES:
@@ -76,9 +77,28 @@ def create_warehouse(warehouse: Warehouse, own_states: DataFrame | None = None)
     if own_states is None:
         seed_states(warehouse)
     elif is_new:
+        _require_sound_states(own_states)
         warehouse.append(STATE, own_states)
 
 
+def _require_sound_states(states: DataFrame) -> None:
+    breaches = {
+        "has a null": check_not_null(states, STATE.columns),
+        "repeats an id": check_unique(states, [STATE.id]),
+        "repeats a code": check_unique(states, list(STATE.natural_key)),
+    }
+    for fault, rows in breaches.items():
+        if example := rows.first():
+            raise ValueError(f"The table of states {fault}: {example.asDict()}")
+
+
+def commit_load(warehouse: Warehouse) -> None:
+    """Commit, and let the session's county view follow."""
+    warehouse.commit()
+    if all(table in warehouse for table in (WELL, COUNTY, STATE)):
+        register_county_view(warehouse)
+
+
 def seed_states(warehouse: Warehouse) -> None:
     """Add the US states whose codes are not stored yet, with ids in the order of their names."""
     listed = pa.table({"state_code": list(US_STATES), "state_name": list(US_STATES.values())})

@@ -117,15 +117,13 @@ def load_registry(
 ) -> DataFrame:
     """Extend the dimensions, insert the new wells and set the other records aside.
 
-    A well number that is not stored gets the first of its records that passes the checks. Records
-    that fail them are set aside with their raw cells, mere repeats without. The registry is read
-    once. Returns the cleaned records with their state ids.
+    A well number that is not stored gets the first of its records that passes the checks. All other
+    records are set aside with their raw cells. The registry is read once. Returns the cleaned
+    records with their state ids.
     """
     records = _with_raw_cells(raw, warehouse.states, missing_text, date_formats)
-    is_eligible = ineligibility().isNull()
-    records = records.withColumn("raw", F.when(~is_eligible, F.col("raw")))
     records, numbers = checkpoint_with_keys(records, WELL.natural_key)
-    eligible = records.where(is_eligible).drop("raw")
+    eligible = records.where(ineligibility().isNull()).drop("raw")
     new_wells, *_ = concurrently(
         warehouse.spark,
         lambda: insert_first_wins(warehouse.wells, eligible, WELL, SOURCE_ORDER, numbers),

@@ -15,7 +15,8 @@ def trailing_totals(
 ) -> DataFrame:
     """One state's oil and gas over its last months."""
     stored = Warehouse(spark, data_dir)
-    return totals.state_trailing_totals(stored.fact, stored.states, state_code, months)
+    fact = stored.fact_around(state_code)
+    return totals.state_trailing_totals(fact, stored.states, state_code, months)
 
 
 def production_per_well(
@@ -23,8 +24,9 @@ def production_per_well(
 ) -> DataFrame:
     """One state's oil and gas per well over its last months."""
     stored = Warehouse(spark, data_dir)
+    fact = stored.fact_around(state_code)
     return totals.per_well_in_state(
-        stored.fact, stored.wells, stored.counties, stored.states, state_code, months
+        fact, stored.wells, stored.counties, stored.states, state_code, months
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellstead.functions.geo import is_located
-from wellstead.operators.joins import lookup
+from wellstead.operators.joins import lookup, matching
 from wellstead.operators.periods import trailing_months
 from wellstead.plans.states import in_state, with_state_code
 from wellstead.schema import VOLUMES
@@ -85,7 +85,9 @@ def per_well_in_state(
 ) -> DataFrame:
     """One row with a state's trailing totals per well; all null if it has no production rows."""
     chosen = in_state(states, state_code)
-    figures = _totals_with_wells(fact.where(chosen), wells, counties.where(chosen), months)
+    own_counties = counties.where(chosen)
+    own_wells = matching(wells, own_counties, "county_id")
+    figures = _totals_with_wells(fact.where(chosen), own_wells, own_counties, months)
     one_row = figures.agg(*(F.max(name).alias(name) for name in figures.columns))
     return one_row.select(
         F.lit(state_code).alias("state_code"), *_totals_and_ratios(months, "wells_in_state")

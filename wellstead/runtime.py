@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.wellstead.rowsPerTask"
+PARTITIONS_SETTING = "spark.wellstead.tablePartitions"
 BROADCAST_KEYS_SETTING = "spark.wellstead.maxBroadcastKeyBytes"
 
 # A way to compute rows once and read them back from the shared folder.
@@ -41,6 +42,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, "250000"))
 
 
+def table_partitions(spark: SparkSession) -> int:
+    """How many partitions a keyed table gets when it is first written."""
+    return int(spark.conf.get(PARTITIONS_SETTING, "8"))
+
+
 def max_broadcast_key_bytes(spark: SparkSession) -> int:
     """Up to what measured size the keys of a batch are sent to every executor."""
     return int(spark.conf.get(BROADCAST_KEYS_SETTING, str(64 << 20)))

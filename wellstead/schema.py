@@ -5,12 +5,16 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, typed columns and constraints. The first column identifies a row."""
+    """A table's name, typed columns and constraints. The first column identifies a row.
+
+    A table is stored in partitions by a hash of the columns in ``partitioned_by``, if any.
+    """
 
     name: str
     ddl: str
     natural_key: tuple[str, ...] = ()
     required: tuple[str, ...] = field(default=(), compare=False)
+    partitioned_by: tuple[str, ...] = ()
 
     @property
     def dtypes(self) -> list[tuple[str, ...]]:
@@ -74,6 +78,7 @@ WELL = Table(
     "last_updated date",
     natural_key=("source_well_id",),
     required=("source_well_id", "state_id"),
+    partitioned_by=("source_well_id",),
 )
 FACT = Table(
     "fact_state_production_monthly",
@@ -81,6 +86,7 @@ FACT = Table(
     "source string, load_ts timestamp_ntz",
     natural_key=("state_id", "period_month"),
     required=("state_id", "period_month", "load_ts"),
+    partitioned_by=("state_id",),
 )
 WAREHOUSE_TABLES = (STATE, COUNTY, OPERATOR, STATUS, WELL, FACT)
 

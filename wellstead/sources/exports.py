@@ -33,17 +33,22 @@ def processed_folder(spark: SparkSession, out_dir: str | None) -> str:
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new folder to write to, which takes the place of ``path`` once it is complete.
 
-    A failed write leaves the earlier export as it was. After a good one the earlier export is kept
-    in ``_replaced`` beside it.
+    A failed write or swap leaves the earlier export as it was. After a good one the earlier export
+    is kept in ``_replaced`` beside it.
     """
     files = Files(spark, path)
     parent, name = files.absolute(path).rsplit("/", 1)
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     pending = f"{parent}/_pending-{stamp}-{name}"
     yield pending
+    earlier = f"{parent}/_replaced/{stamp}-{name}"
     if files.exists(path):
-        files.rename(path, f"{parent}/_replaced/{stamp}-{name}")
-    files.rename(pending, path)
+        files.rename(path, earlier)
+    try:
+        files.rename(pending, path)
+    finally:
+        if not files.exists(path) and files.exists(earlier):
+            files.rename(earlier, path)
 
 
 def export_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -24,6 +24,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

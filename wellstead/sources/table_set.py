@@ -4,40 +4,46 @@ Every write goes to a new folder, and a commit is one small JSON file that lists
 table. Readers follow the newest commit, so they see all of a load or none of it, and a run that
 stops halfway leaves nothing to repair. Written folders are never changed or removed.
 
+A keyed table lies in partition folders, and a change reads and rewrites only those that it touches.
+
     <root>/_commits/0000000001.json
     <root>/<table>/<write id>/part-*.parquet
+    <root>/<keyed table>/<write id>/partition=<number>/part-*.parquet
 """
 
 import json
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellstead.runtime import checkpoint, table_partitions
 from wellstead.schema import Table
 from wellstead.sources.files import Files
 
-# A reader lists every part and subtracts the keys of every patch, so a table is written anew once
-# it has this many.
-MAX_PARTS = 256
-MAX_PATCHES = 8
+# Some partitions of a table, or None for the whole of it.
+Partitions = frozenset[int] | None
 
 
 class Part(NamedTuple):
-    """A folder of rows and, for a patch, the folder of the keys whose earlier rows it hides."""
+    """A written folder and, if it has partitions, those of them that still count."""
 
-    rows: str
-    hides: str | None = None
+    folder: str
+    partitions: tuple[int, ...] = ()
 
 
 class Layout(NamedTuple):
-    """Where a table's rows lie, oldest part first. Folders under the root are relative to it."""
+    """Where a table's rows lie. Folders under the root are relative to it.
+
+    ``largest_id`` is known if the last writer has stated it.
+    """
 
     table: Table
     parts: tuple[Part, ...] = ()
+    n_partitions: int | None = None
+    largest_id: int | None = None
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -70,58 +76,82 @@ class TableSet:
         """The tables under ``root``. If it has none yet, they start as these, without a copy."""
         branch = type(self)(self.spark, root)
         if not branch.layouts:
-            for name, (table, parts) in self.layouts.items():
+            for name, layout in self.layouts.items():
                 if only is None or name in (wanted.name for wanted in only):
-                    located = (Part(*(f and self._locate(f) for f in part)) for part in parts)
-                    branch.layouts[name] = Layout(table, tuple(located))
+                    located = (Part(self._locate(folder), live) for folder, live in layout.parts)
+                    branch.layouts[name] = layout._replace(parts=tuple(located))
             branch.commit()
         return branch
 
-    def read(self, table: Table) -> DataFrame:
+    def is_partitioned(self, table: Table) -> bool:
+        """Whether the table has been written, and all of it in partitions."""
+        parts = self._layout(table).parts
+        return bool(parts) and all(part.partitions for part in parts)
+
+    def partitions_of(self, table: Table, keys: DataFrame) -> Partitions:
+        """The partitions that rows with these values of ``partitioned_by`` belong to."""
+        if not self.is_partitioned(table):
+            return None
+        numbers = keys.select(self._partition(table)).distinct().collect()
+        return frozenset(number for (number,) in numbers)
+
+    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """A table's present rows. Later writes do not change the returned DataFrame."""
         if table not in self:
             raise LookupError(f"There is no table {table.name} under {self.root}.")
-        parts = self._parts(table)
-        if not any(part.hides for part in parts):
-            return self._scan(table, *(part.rows for part in parts))
-
-        def stack(folders: Sequence[str | None]) -> DataFrame:
-            scans = (
-                self._scan(table, folder).withColumn("_part", F.lit(place))
-                for place, folder in enumerate(folders)
-                if folder
-            )
-            return reduce(DataFrame.unionByName, scans)
+        folders = []
+        for folder, live in self._layout(table).parts:
+            wanted = (number for number in live if partitions is None or number in partitions)
+            folders += [f"{folder}/partition={number}" for number in wanted] if live else [folder]
+        return self._scan(table, *folders)
 
-        rows = stack([part.rows for part in parts])
-        hidden = stack([part.hides for part in parts])
-        same_key = [rows[key] == hidden[key] for key in table.natural_key]
-        later = hidden["_part"] > rows["_part"]
-        return rows.join(hidden, [*same_key, later], "left_anti").drop("_part")
+    def read_around(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of those partitions that can hold any of ``keys``."""
+        return self.read(table, self.partitions_of(table, keys))
+
+    def largest_id(self, table: Table) -> int | None:
+        """The largest value of the table's first column, without a scan if it is known."""
+        known = self._layout(table).largest_id
+        return self.read(table).agg(F.max(table.id)).first()[0] if known is None else known
 
     def create(self, table: Table) -> None:
         """Add an empty, typed table unless there is one of that name."""
-        self._set_parts(table, *self._parts(table))
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._set_parts(table, Part(self._write(table, rows, table.columns)))
+        self.layouts[table.name] = self._layout(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones."""
-        self._add_part(table, Part(self._write(table, rows, table.columns)))
-
-    def patch(self, table: Table, rows: DataFrame, touched: DataFrame | None = None) -> None:
-        """Put ``rows`` in the place of the stored rows with their natural keys, writing only them.
-
-        ``touched`` lists the keys to replace where some of them are left with no row at all.
+        self._write(table, rows, self._layout(table).parts)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Partitions = None,
+        largest_id: int | None = None,
+    ) -> None:
+        """Put ``rows`` in the place of these partitions. They may be computed from the table."""
+        staying = [
+            Part(folder, remaining)
+            for folder, live in self._layout(table).parts
+            if partitions is not None and (remaining := tuple(sorted(set(live) - partitions)))
+        ]
+        self._write(table, rows, staying, largest_id)
+
+    def put(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Put ``rows`` in the place of the stored rows with their natural keys.
+
+        ``keys`` lists the keys to replace where some of them are left with no row at all.
         """
-        if not self._parts(table):
+        rows = rows.select(*table.columns)
+        if not self._layout(table).parts:
             self.append(table, rows)
             return
-        folder = self._write(table, rows, table.columns)
-        hides = folder if touched is None else self._write(table, touched, table.natural_key)
-        self._add_part(table, Part(folder, hides))
+        if keys is None:
+            rows = keys = checkpoint(rows)
+        touched = self.partitions_of(table, keys)
+        if touched != frozenset():
+            others = self.read(table, touched).join(keys, list(table.natural_key), "left_anti")
+            self.replace(table, others.unionByName(rows), touched)
 
     def commit(self) -> None:
         """Show all writes so far to readers, at once.
@@ -143,8 +173,15 @@ class TableSet:
     def _publish(self, version: int) -> bool:
         """Write a commit and rename it into place; false if another writer has taken its number."""
         tables = {
-            name: {"ddl": table.ddl, "natural_key": table.natural_key, "parts": parts}
-            for name, (table, parts) in self.layouts.items()
+            name: {
+                "ddl": table.ddl,
+                "natural_key": table.natural_key,
+                "partitioned_by": table.partitioned_by,
+                "parts": parts,
+                "n_partitions": n_partitions,
+                "largest_id": largest_id,
+            }
+            for name, (table, parts, n_partitions, largest_id) in self.layouts.items()
         }
         draft = f"{self.root}/_commits/draft-{uuid.uuid4().hex}"
         commit = {"tables": tables, "last_batches": self.last_batches}
@@ -162,8 +199,15 @@ class TableSet:
         commit = json.loads(self._files.read_text(self._commit_path(self.version)))
         layouts = {
             name: Layout(
-                Table(name, entry["ddl"], tuple(entry["natural_key"])),
-                tuple(Part(*part) for part in entry["parts"]),
+                Table(
+                    name,
+                    entry["ddl"],
+                    tuple(entry["natural_key"]),
+                    partitioned_by=tuple(entry.get("partitioned_by", ())),
+                ),
+                tuple(Part(folder, tuple(live or ())) for folder, live in entry["parts"]),
+                entry.get("n_partitions"),
+                entry.get("largest_id"),
             )
             for name, entry in commit["tables"].items()
         }
@@ -182,19 +226,17 @@ class TableSet:
                 stride //= 2
         return version
 
-    def _parts(self, table: Table) -> tuple[Part, ...]:
+    def _layout(self, table: Table) -> Layout:
         self._used.add(table.name)
-        return self.layouts[table.name].parts if table in self else ()
+        return self.layouts.get(table.name, Layout(table))
 
-    def _set_parts(self, table: Table, *parts: Part) -> None:
-        self._used.add(table.name)
-        self.layouts[table.name] = Layout(table, parts)
+    def _n_partitions(self, table: Table) -> int:
+        return self._layout(table).n_partitions or table_partitions(self.spark)
 
-    def _add_part(self, table: Table, part: Part) -> None:
-        parts = (*self._parts(table), part)
-        self._set_parts(table, *parts)
-        if len(parts) >= MAX_PARTS or sum(1 for each in parts if each.hides) >= MAX_PATCHES:
-            self.replace(table, self.read(table))
+    def _partition(self, table: Table) -> Column:
+        types = dict(table.dtypes)
+        hashed = F.xxhash64(*(F.col(name).cast(types[name]) for name in table.partitioned_by))
+        return F.pmod(hashed, F.lit(self._n_partitions(table))).alias("partition")
 
     def _locate(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
@@ -205,10 +247,24 @@ class TableSet:
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(table.ddl).parquet(*map(self._locate, folders))
 
-    def _write(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> str:
-        rows = rows.select(*columns)
+    def _write(
+        self, table: Table, rows: DataFrame, staying: Sequence[Part], largest_id: int | None = None
+    ) -> None:
+        """Make the table consist of the ``staying`` parts and a new folder of ``rows``."""
+        rows = rows.select(*table.columns)
         if wrong := sorted(set(rows.dtypes) - set(table.dtypes)):
             raise TypeError(f"{table.name} is ({table.ddl}) and cannot take {wrong}.")
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self._locate(folder))
-        return folder
+        path, parts, n_partitions = self._locate(folder), (*staying, Part(folder)), None
+        if table.partitioned_by:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            dealt = rows.select("*", self._partition(table)).hint("rebalance", "partition")
+            ordered = dealt.sortWithinPartitions("partition", *table.natural_key)
+            ordered.write.partitionBy("partition").parquet(path)
+            names = (name.partition("=") for name in self._files.names_in(path))
+            written = tuple(sorted(int(number) for _, _, number in names if number))
+            parts = (*staying, Part(folder, written)) if written else tuple(staying)
+            n_partitions = self._n_partitions(table)
+        else:
+            rows.write.parquet(path)
+        self.layouts[table.name] = Layout(table, parts, n_partitions, largest_id)

@@ -1,6 +1,7 @@
 """The six tables of the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellstead.runtime import output_folder
 from wellstead.schema import COUNTY, FACT, OPERATOR, STATE, STATUS, WAREHOUSE_TABLES, WELL
@@ -45,6 +46,10 @@ class Warehouse(TableSet):
     def fact(self) -> DataFrame:
         return self.read(FACT)
 
+    def fact_around(self, state_code: str) -> DataFrame:
+        """The partition of the fact that holds a state's rows."""
+        return self.read_around(FACT, self.states.where(F.col("state_code") == state_code))
+
 
 def writable_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
     """The warehouse that a job changes: the one in ``out_dir``, which starts as ``data_dir``'s.

@@ -11,6 +11,14 @@ from wellstead.sources.warehouse import Warehouse
 
 Step = Callable[[DataFrame, Warehouse], None]
 
+# State that grows with history belongs on disk. Spark's default store keeps all of it on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def ensure_tables(warehouse: Warehouse, *tables: Table) -> None:
     """Commit the absent ones of a stream's tables, empty, so readers find them from the start."""
@@ -28,7 +36,12 @@ def apply_batches(
 
     The batch's number is part of the commit. If the stream stops after the commit but before Spark
     has noted the batch as done, Spark offers the batch again, and it is recognised and skipped.
+
+    The session gets those of ``STATE_SETTINGS`` that it has not set itself.
     """
+    settings = stream.sparkSession.conf
+    for key, value in STATE_SETTINGS.items():
+        settings.set(key, settings.get(key, value))
     offsets = f"{warehouse.root}/_streams/{name}"
     has_run = name in warehouse.reopen().last_batches
     if has_run and not Files(warehouse.spark, offsets).exists(offsets):

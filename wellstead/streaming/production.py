@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wellstead.operators.merge import among, checkpoint_with_keys, superseding, upsert
-from wellstead.plans.loads.fact import INSERT_ORDER, delivered_fact_rows
+from wellstead.operators.merge import among, checkpoint_with_keys, superseding
+from wellstead.plans.loads.fact import delivered_fact_rows, merge_into_fact
 from wellstead.plans.production.revisions import REVISION_ORDER, latest_revisions
 from wellstead.plans.production.totals import trailing_by_state
 from wellstead.plans.rates import volumes
@@ -19,6 +19,7 @@ LOADED_DELIVERIES = Table(
     "loaded_deliveries",
     "state_name string, period_month date, received_at timestamp_ntz, delivery_id bigint",
     natural_key=("state_name", "period_month"),
+    partitioned_by=("state_name",),
 )
 REFUSED_DELIVERIES = Table(
     "refused_deliveries",
@@ -29,12 +30,14 @@ REVISED_MONTHS = Table(
     "state_id bigint, period_month date, oil_bbl double, gas_mcf double, load_ts timestamp_ntz, "
     "revision_id bigint",
     natural_key=FACT.natural_key,
+    partitioned_by=FACT.partitioned_by,
 )
 TRAILING_TOTALS = Table(
     "trailing_totals",
     "state_code string, last_month date, months_present bigint, total_oil_bbl double, "
     "total_gas_mcf double",
     natural_key=("state_code",),
+    partitioned_by=("state_code",),
 )
 REVISION_ACTIVITY = Table(
     "revision_activity",
@@ -56,17 +59,12 @@ def keep_fact(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         parsed = checkpoint(volumes.parse_deliveries(batch))
         offered = volumes.latest_volumes(volumes.paired_volumes(parsed))
         offered, keys = checkpoint_with_keys(offered, volumes.AREA_MONTH)
-        loaded = among(current.read(LOADED_DELIVERIES), keys)
+        loaded = among(current.read_around(LOADED_DELIVERIES, keys), keys)
         newer = superseding(offered, loaded, volumes.AREA_MONTH, volumes.DELIVERY_ORDER)
-
-        def patch_fact() -> None:
-            rows = delivered_fact_rows(newer, current.states)
-            current.patch(FACT, upsert(current.fact, rows, FACT, INSERT_ORDER).written)
-
         concurrently(
             current.spark,
-            patch_fact,
-            lambda: current.patch(LOADED_DELIVERIES, newer),
+            lambda: merge_into_fact(current, delivered_fact_rows(newer, current.states)),
+            lambda: current.put(LOADED_DELIVERIES, newer),
             lambda: current.append(REFUSED_DELIVERIES, volumes.refused_deliveries(parsed)),
         )
 
@@ -78,7 +76,7 @@ def keep_trailing_totals(
 ) -> DataStreamWriter:
     """Keep each state's trailing totals over the stored fact and the revisions so far.
 
-    A batch recomputes only the states that it names.
+    A batch recomputes only the states that it names, and reads and writes only their partitions.
     """
     key = list(REVISED_MONTHS.natural_key)
 
@@ -94,14 +92,14 @@ def keep_trailing_totals(
     def step(batch: DataFrame, current: Warehouse) -> None:
         offered = for_each_state(latest_revisions(batch), current.states)
         offered, touched = checkpoint_with_keys(offered, ["state_id"])
-        known = among(current.read(REVISED_MONTHS), touched)
-        current.patch(REVISED_MONTHS, superseding(offered, known, key, REVISION_ORDER))
+        known = among(current.read_around(REVISED_MONTHS, touched), touched)
+        current.put(REVISED_MONTHS, superseding(offered, known, key, REVISION_ORDER))
         revised, stored = (
-            among(rows, touched).select(*key, *VOLUMES)
-            for rows in (current.read(REVISED_MONTHS), current.fact)
+            among(current.read_around(table, touched), touched).select(*key, *VOLUMES)
+            for table in (REVISED_MONTHS, FACT)
         )
         monthly = revised.unionByName(stored.join(revised, key, "left_anti"))
-        current.patch(TRAILING_TOTALS, totals(monthly, current))
+        current.put(TRAILING_TOTALS, totals(monthly, current))
 
     return apply_batches(revisions, warehouse, TRAILING_TOTALS.name, step)
 

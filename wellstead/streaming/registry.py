@@ -1,7 +1,8 @@
 """Streams of raw registry records.
 
 What is known per well lives in tables rather than in Spark's state store: a batch has to see the
-value that it replaces, and the tables can be queried like any other.
+value that it replaces, and the tables can be queried like any other. A batch reads and writes only
+the partitions of the keys that it names.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wellstead.functions.dates import week_start
 from wellstead.functions.text import is_filled
-from wellstead.operators.joins import lookup, matching
+from wellstead.operators.joins import lookup, matching, unmatched
 from wellstead.operators.merge import (
     among,
     checkpoint_with_keys,
@@ -23,7 +24,7 @@ from wellstead.plans.loads.wells import SOURCE_ORDER, ineligibility
 from wellstead.plans.registry.cleaning import clean_records
 from wellstead.plans.states import with_state_id
 from wellstead.runtime import checkpoint, concurrently
-from wellstead.schema import ACTIVE, Table
+from wellstead.schema import ACTIVE, WELL, Table
 from wellstead.sources.inputs import spread
 from wellstead.sources.warehouse import Warehouse
 from wellstead.streaming.batches import apply_batches, ensure_tables
@@ -36,6 +37,7 @@ NEW_WELLS = Table(
     "county_name string, operator_name string, status_desc string, latitude double, "
     "longitude double, spud_date date, last_updated date",
     natural_key=_WELL,
+    partitioned_by=_WELL,
 )
 INELIGIBLE_RECORDS = Table(
     "ineligible_records",
@@ -46,27 +48,34 @@ CURRENT_WELLS = Table(
     "source_well_id string, record_id bigint, state_code string, county_name string, "
     "status_desc string",
     natural_key=_WELL,
+    partitioned_by=_WELL,
 )
 COUNTY_COUNTS = Table(
     "county_counts",
     "state_code string, county_name string, well_count bigint, active_wells bigint",
     natural_key=("state_code", "county_name"),
+    partitioned_by=("state_code", "county_name"),
 )
 STATUS_REPORTS = Table(
     "status_reports",
     "record_id bigint, source_well_id string, sent_at timestamp_ntz, status_desc string",
+    natural_key=(*_WELL, "record_id"),
+    partitioned_by=_WELL,
 )
+LAST_REPORTS = Table("last_reports", STATUS_REPORTS.ddl, natural_key=_WELL, partitioned_by=_WELL)
 STATUS_CHANGES = Table(
     "status_changes",
     "record_id bigint, source_well_id string, sent_at timestamp_ntz, old_status string, "
     "new_status string",
-    natural_key=_WELL,
+    natural_key=("record_id",),
+    partitioned_by=("record_id",),
 )
 REGISTRY_QUALITY = Table(
     "registry_quality",
     "state_code string, week_start date, record_count bigint, keyless bigint, no_county bigint, "
     "invalid_coords bigint, no_spud_date bigint",
     natural_key=("state_code", "week_start"),
+    partitioned_by=("week_start",),
 )
 
 
@@ -82,12 +91,12 @@ def keep_new_wells(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         records, named = checkpoint_with_keys(records.withColumn("reason", ineligibility()), _WELL)
         eligible = records.where("reason IS NULL").select(*NEW_WELLS.columns)
         firsts = first_per_key(eligible, _WELL, SOURCE_ORDER)
-        unstored = firsts.join(among(current.wells, named), "source_well_id", "left_anti")
-        known = among(current.read(NEW_WELLS), named)
+        stored, known = (among(current.read_around(t, named), named) for t in (WELL, NEW_WELLS))
+        unstored = firsts.join(stored, "source_well_id", "left_anti")
         earlier = superseding(unstored, known, _WELL, SOURCE_ORDER, earliest_wins=True)
         concurrently(
             current.spark,
-            lambda: current.patch(NEW_WELLS, earlier),
+            lambda: current.put(NEW_WELLS, earlier),
             lambda: current.append(INELIGIBLE_RECORDS, records.where("reason IS NOT NULL")),
         )
 
@@ -115,52 +124,68 @@ def keep_county_counts(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
     def step(batch: DataFrame, current: Warehouse) -> None:
         latest, named = checkpoint_with_keys(last_per_key(batch, _WELL, SOURCE_ORDER), _WELL)
-        known = among(current.read(CURRENT_WELLS), named)
+        known = among(current.read_around(CURRENT_WELLS, named), named)
         changed = checkpoint(superseding(latest, known, _WELL, SOURCE_ORDER))
 
-        def patch_counts() -> None:
+        def put_counts() -> None:
             moves = total(tally(changed, 1).union(tally(changed.select("superseded.*"), -1)))
-            before = current.read(COUNTY_COUNTS).join(moves, list(county), "left_semi")
+            before = among(current.read_around(COUNTY_COUNTS, moves), moves.select(*county))
             after = checkpoint(total(before.unionByName(moves)))
-            current.patch(COUNTY_COUNTS, after.where("well_count > 0"), touched=after)
+            current.put(COUNTY_COUNTS, after.where("well_count > 0"), keys=after)
 
-        concurrently(current.spark, patch_counts, lambda: current.patch(CURRENT_WELLS, changed))
+        concurrently(current.spark, put_counts, lambda: current.put(CURRENT_WELLS, changed))
 
     keyed = clean_records(raw).where(is_filled("source_well_id")).select(*CURRENT_WELLS.columns)
     return apply_batches(keyed, warehouse, COUNTY_COUNTS.name, step)
 
 
-def status_changes(reports: DataFrame, wells: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The reports whose status is not that of the report before or, at first, the stored well's."""
+def _affected_reports(reports: DataFrame, wells: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The reports that are new or follow a new one, each with the status that went before it."""
     stored = lookup(wells, statuses, "status_id", "inner").selectExpr(
         "source_well_id", "1L AS position", "status_desc AS stored_status"
     )
-    placed = in_sequence(reports, _WELL, SOURCE_ORDER, carry=["status_desc"])
-    compared = lookup(placed, stored, ["source_well_id", "position"]).selectExpr(
+    placed = in_sequence(reports, _WELL, SOURCE_ORDER, carry=["status_desc", "is_new"])
+    affected = placed.where("is_new OR previous.is_new")
+    return lookup(affected, stored, ["source_well_id", "position"]).selectExpr(
         "record_id",
         "source_well_id",
         "sent_at",
         "coalesce(previous.status_desc, stored_status) AS old_status",
         "status_desc AS new_status",
+        "is_new",
     )
-    return compared.where("old_status != new_status")
 
 
 def keep_status_changes(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Log every change of a well's status.
 
-    A late record can add or withdraw changes anywhere in its well's past, so a batch rewrites the
-    log of each well that it names, from all of that well's reports.
+    Records that come in order need only their well's last report, and just add to the log. A well's
+    past is read only for a late record, which may also alter or withdraw the change after it.
     """
-    ensure_tables(warehouse, STATUS_REPORTS, STATUS_CHANGES)
+    ensure_tables(warehouse, STATUS_REPORTS, LAST_REPORTS, STATUS_CHANGES)
 
     def step(batch: DataFrame, current: Warehouse) -> None:
         arrived, named = checkpoint_with_keys(batch, _WELL)
-        reports = matching(current.read(STATUS_REPORTS), named, _WELL).unionByName(arrived)
-        changes = status_changes(reports, among(current.wells, named), current.statuses)
+        last = among(current.read_around(LAST_REPORTS, named), named)
+        earliest = arrived.groupBy(*_WELL).agg(F.min("record_id").alias("earliest"))
+        late = last.join(earliest, list(_WELL)).where("earliest < record_id")
+        late = checkpoint(late.select(*_WELL))
+        past = matching(current.read_around(STATUS_REPORTS, late), late, _WELL)
+        known = unmatched(last, late, _WELL).unionByName(past).withColumn("is_new", F.lit(False))
+        reports = checkpoint(known.unionByName(arrived.withColumn("is_new", F.lit(True))))
+
+        def log_changes() -> None:
+            wells = among(current.read_around(WELL, named), named)
+            affected = checkpoint(_affected_reports(reports, wells, current.statuses))
+            changes = affected.where("old_status != new_status")
+            current.put(STATUS_CHANGES, changes.where("NOT is_new"), affected.where("NOT is_new"))
+            current.append(STATUS_CHANGES, changes.where("is_new"))
+
+        newest = superseding(last_per_key(arrived, _WELL, SOURCE_ORDER), last, _WELL, SOURCE_ORDER)
         concurrently(
             current.spark,
-            lambda: current.patch(STATUS_CHANGES, changes, touched=named),
+            log_changes,
+            lambda: current.put(LAST_REPORTS, newest),
             lambda: current.append(STATUS_REPORTS, arrived),
         )
 
@@ -186,6 +211,6 @@ def keep_registry_quality(raw: DataFrame, warehouse: Warehouse) -> DataStreamWri
     )
 
     def step(changed_weeks: DataFrame, current: Warehouse) -> None:
-        current.patch(REGISTRY_QUALITY, changed_weeks)
+        current.put(REGISTRY_QUALITY, changed_weeks)
 
     return apply_batches(weekly, warehouse, REGISTRY_QUALITY.name, step, "update")
