@@ -6,9 +6,11 @@ from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.util import PythonEvalType
 
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 _UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindow)")
+_ROW_BY_ROW_OVER_ARROW = re.compile(rf"ArrowEvalPython .*, {PythonEvalType.SQL_ARROW_BATCHED_UDF}$")
 
 
 class PlanLog:
@@ -36,4 +38,5 @@ class PlanLog:
         """Cross joins, row-at-a-time Python, and windows that take all rows through one task."""
         steps = list(self.steps())
         assert steps
-        return [s for s in steps if s.startswith(_UNSCALABLE) or _UNPARTITIONED_WINDOW.search(s)]
+        patterns = (_UNPARTITIONED_WINDOW, _ROW_BY_ROW_OVER_ARROW)
+        return [s for s in steps if s.startswith(_UNSCALABLE) or any(p.search(s) for p in patterns)]

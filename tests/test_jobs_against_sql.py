@@ -1,5 +1,7 @@
 """Every job that SQL can restate gives the same columns and rows as that SQL in DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
@@ -18,9 +20,15 @@ def large_session(spark):
         yield session
 
 
+@pytest.fixture(scope="module")
+def odd_dirs(data_root) -> list[str]:
+    """The copy of the sample with nulls and repeated rows, where the test data has one."""
+    return [str(folder) for folder in data_root.glob("odd")]
+
+
 @pytest.mark.parametrize("name", RESTATED)
 def test_a_job_matches_its_sql(
-    spark, large_session, sample_dir, awkward_dir, empty_dir, plan_log, name
+    spark, large_session, sample_dir, odd_dirs, awkward_dir, empty_dir, plan_log, name
 ):
     def check(session, data_dir):
         assert_matches_sql(JOBS[name](session, data_dir), data_dir, statement(name))
@@ -30,6 +38,7 @@ def test_a_job_matches_its_sql(
         lambda: check(spark, sample_dir),
         lambda: check(large_session, awkward_dir),
         lambda: check(spark, empty_dir),
+        *(partial(check, spark, folder) for folder in odd_dirs),
     )
     assert plan_log.unscalable_steps() == []
 
