@@ -112,7 +112,7 @@ def test_upsert_overwrites_with_null_and_keeps_ids(spark):
     merged, _ = merge.upsert(stored, batch, PRICES, ["seen"])
     expected = [(4, "oil", None), (9, "gas", 3.0), (10, "wax", 6.0), (11, "tar", 5.0)]
     assert sorted(rows_of(merged)) == expected
-    assert sorted(rows_of(merge.upsert(merged, batch, PRICES, ["seen"]).merged)) == expected
+    assert sorted(rows_of(merge.upsert(merged, batch, PRICES, ["seen"])[0])) == expected
 
 
 def test_null_keys_never_match_in_a_lookup(spark):
