@@ -102,7 +102,7 @@ def _lloyd_pass(sites: DataFrame, model: DataFrame, group: str) -> DataFrame:
 
 
 def _seed(sites: DataFrame, group: str, k: int, save: Save) -> DataFrame:
-    """k-means++ over all sites: each round draws one by weight times squared distance."""
+    """k-means++ over all sites: each centre is drawn by weight times squared distance."""
     odds = sites.withColumn("odds", F.col("weight"))
     picks = None
     for draw in range(k):
