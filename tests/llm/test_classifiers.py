@@ -116,8 +116,8 @@ def test_languages_are_recognised_and_mixed_texts_flagged(spark):
     unseen = [*texts(20), (1, late, "dd")]
     mixed = " ".join(prose(random, 50, SYLLABLES[name]) for name in SYLLABLES)
     found = model.predict(documents(spark, [*unseen, (2, mixed), *ODD_ROWS])).collect()
-    assert [(row.lang_pred, row.ambiguous) for row in found[:101]] == [(r[2], False) for r in unseen]
-    assert found[101].ambiguous
+    assert [row.lang_pred for row in found[:101]] == [language for *_, language in unseen]
+    assert [row.ambiguous for row in found[:102]] == [False] * 101 + [True]
     for row, (doc_id, text) in zip(found[102:], ODD_ROWS, strict=True):
         has_letter = any(map(str.isalpha, text or ""))
         assert row.doc_id == doc_id and (row.lang_pred != "und") == has_letter == (row.score > 0)

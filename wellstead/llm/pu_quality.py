@@ -49,7 +49,7 @@ _BYTE_KINDS = (
 )
 N_FEATURES = len(_BYTE_KINDS) + 7
 
-_ROUNDS = 2
+_PRIOR_ESTIMATES = 2
 _BINS, _WIDEST_MARGIN = 1200, 30
 
 
@@ -103,7 +103,7 @@ def train_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_00
         if n_good:
             samples = _sample(good, max_examples, n_good), _sample(unlabelled, max_examples, n_all)
             model = _fit(*samples, prior=None)
-            for _ in range(_ROUNDS):
+            for _ in range(_PRIOR_ESTIMATES):
                 model = _fit(*samples, prior=_estimate_prior(good, unlabelled, model.margin))
     return Trained(model, model.score_features(features))
 
