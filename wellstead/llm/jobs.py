@@ -20,6 +20,7 @@ from wellstead.llm.quality_rules import judge_quality
 from wellstead.llm.repeated_passages import cut_repeated_passages
 from wellstead.llm.token_attribution import attribute_tokens
 from wellstead.llm.toxicity import train_toxicity
+from wellstead.sources.inputs import spread
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -56,7 +57,8 @@ def sentence_token_counts(
 ) -> DataFrame:
     """The tokens of every sentence. The vocabulary defaults to one in ``$TOKENIZER_DIR``."""
     vocabulary = vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return attribute_tokens(read_table(spark, data_dir, "documents"), vocabulary).drop("name")
+    docs = spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return attribute_tokens(docs, vocabulary).drop("name")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
