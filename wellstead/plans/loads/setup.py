@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from wellstead.operators.constraints import check_not_null, check_unique
 from wellstead.operators.merge import insert_first_wins
 from wellstead.plans.wells.counts import register_county_view
+from wellstead.runtime import concurrently
 from wellstead.schema import COUNTY, STATE, WAREHOUSE_TABLES, WELL
 from wellstead.sources.warehouse import Warehouse
 
@@ -87,8 +88,9 @@ def _require_sound_states(states: DataFrame) -> None:
         "repeats an id": check_unique(states, [STATE.id]),
         "repeats a code": check_unique(states, list(STATE.natural_key)),
     }
-    for fault, rows in breaches.items():
-        if example := rows.first():
+    examples = concurrently(states.sparkSession, *(rows.first for rows in breaches.values()))
+    for fault, example in zip(breaches, examples):
+        if example:
             raise ValueError(f"The table of states {fault}: {example.asDict()}")
 
 
