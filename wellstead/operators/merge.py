@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellstead.operators.numbering import assign_surrogate_keys, number_rows
-from wellstead.runtime import checkpoint_measured, max_broadcast_key_bytes
+from wellstead.runtime import Save, checkpoint, checkpoint_measured, max_broadcast_key_bytes
 from wellstead.schema import Table
 
 _BYTES_PER_BROADCAST_ROW = 48
@@ -44,14 +44,16 @@ def _pick(
     return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])
 
 
-def checkpoint_with_keys(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def checkpoint_with_keys(
+    batch: DataFrame, keys: Sequence[str], save: Save = checkpoint
+) -> tuple[DataFrame, DataFrame]:
     """Checkpoint a batch, and return it with its distinct keys for picking rows out of a table.
 
     The keys are measured on the way. Small ones are broadcast, so that a small batch costs a huge
     table a scan but no shuffle; large ones take an ordinary join.
     """
     key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_BROADCAST_ROW)
-    batch, size = checkpoint_measured(batch, key_bytes)
+    batch, size = checkpoint_measured(batch, key_bytes, save=save)
     distinct = batch.select(*keys).distinct()
     is_small = size <= max_broadcast_key_bytes(batch.sparkSession)
     return batch, F.broadcast(distinct) if is_small else distinct
@@ -88,15 +90,12 @@ def insert_first_wins(
 ) -> DataFrame:
     """The rows to add to an insert-only table: the first of each natural key that it lacks.
 
-    They keep all columns of ``batch`` and get ids in ``order``, which must tell its rows apart. For
-    a large table, pass the ``batch_keys`` that ``checkpoint_with_keys`` gives.
+    They keep all columns of ``batch`` and get ids in ``order``. For a large table, pass the
+    ``batch_keys`` that ``checkpoint_with_keys`` gives.
     """
     keys = list(table.natural_key)
     held = stored if batch_keys is None else among(stored, batch_keys)
-    # The winners are picked on narrow rows, and only theirs of the other columns are fetched.
-    unseen = first_per_key(batch.select(*keys, *order), keys, order).join(held, keys, "left_anti")
-    if set(batch.columns) != set(unseen.columns):
-        unseen = batch.join(unseen, list(order), "left_semi")
+    unseen = first_per_key(batch, keys, order).join(held, keys, "left_anti")
     return assign_surrogate_keys(unseen, stored, table.id, order)
 
 

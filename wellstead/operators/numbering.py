@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellstead.runtime import checkpoint, concurrently
+from wellstead.runtime import checkpoint_measured, concurrently
 
 # monotonically_increasing_id keeps a row's place in this many low bits and its partition above.
 _PLACE_BITS = 33
@@ -19,7 +19,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     before it. Range bounds are sampled, so the sorted rows are checkpointed: a retried task could
     otherwise get other rows than the ones that were counted.
     """
-    placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    placed = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    placed, last_place = checkpoint_measured(placed, F.max(name))
+    if last_place >> _PLACE_BITS == 0:
+        return placed.withColumn(name, F.col(name) + 1)
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)

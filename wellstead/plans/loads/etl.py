@@ -12,7 +12,7 @@ from wellstead.plans.loads.landing import registry_records
 from wellstead.plans.loads.setup import commit_load, create_warehouse
 from wellstead.plans.loads.wells import load_registry, well_snapshot_rows
 from wellstead.plans.rates.volumes import accept_deliveries
-from wellstead.runtime import concurrently
+from wellstead.runtime import Save, concurrently, scratch_tables
 from wellstead.schema import DELIVERIES, REGISTRY, STATE, WAREHOUSE_TABLES
 from wellstead.sources.exports import export_parquet, processed_folder
 from wellstead.sources.inputs import read_parquet_input, spread, table_path
@@ -107,21 +107,22 @@ def run_etl(
         paired = accept_deliveries(deliveries, warehouse.root, inputs.areas, strict)
         return load_volumes(warehouse, paired)
 
-    def load_wells() -> DataFrame:
-        records = load_registry(warehouse, raw, inputs.missing_text, inputs.date_formats)
+    def load_wells(save: Save) -> DataFrame:
+        records = load_registry(warehouse, raw, save, inputs.missing_text, inputs.date_formats)
         if strict and (stray := records.where("state_id IS NULL").first()):
             raise ValueError(f"The warehouse has no state with the code {stray.state_code}.")
         return records
 
-    if fact_gate is None:
-        delivered, records = concurrently(spark, load_fact, load_wells)
-    else:
-        delivered = load_fact()
-        fact_gate(warehouse.fact)
-        records = load_wells()
-    commit_load(warehouse)
     folder = processed_dir or processed_folder(spark, warehouse.root)
-    return EtlResult(warehouse, _export(warehouse, delivered, records, folder, make_geojson))
+    with scratch_tables(spark) as save:
+        if fact_gate is None:
+            delivered, records = concurrently(spark, load_fact, lambda: load_wells(save))
+        else:
+            delivered = load_fact()
+            fact_gate(warehouse.fact)
+            records = load_wells(save)
+        commit_load(warehouse)
+        return EtlResult(warehouse, _export(warehouse, delivered, records, folder, make_geojson))
 
 
 def _export(

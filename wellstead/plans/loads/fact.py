@@ -19,9 +19,8 @@ RATE_FILE_SOURCE = "EIA"
 INSERT_ORDER = ["first_seen", "state_name", "period_month", "state_id"]
 
 
-def delivered_volumes(paired: DataFrame, states: DataFrame, out_dir: str) -> DataFrame:
-    """The last delivered volumes per month and state name; labels of no state are set aside."""
-    latest = checkpoint(latest_volumes(paired))
+def delivered_volumes(latest: DataFrame, states: DataFrame, out_dir: str) -> DataFrame:
+    """Those of the last delivered volumes that name a state; other labels are set aside."""
     labels = latest.groupBy("state_name").agg(F.count("*").alias("months"))
     set_aside(labels.join(states, "state_name", "left_anti"), out_dir, "unmatched_area_labels")
     return latest.join(states, "state_name", "left_semi")
@@ -83,8 +82,12 @@ def merge_into_fact(warehouse: Warehouse, batch: DataFrame) -> None:
 
 def load_volumes(warehouse: Warehouse, paired: DataFrame) -> DataFrame:
     """Upsert the volumes of accepted deliveries, and return the ones that were loaded."""
-    delivered = delivered_volumes(paired, warehouse.states, warehouse.root)
-    merge_into_fact(warehouse, delivered_fact_rows(delivered, warehouse.states))
+    latest, states = checkpoint(latest_volumes(paired)), warehouse.states
+    delivered, _ = concurrently(
+        warehouse.spark,
+        lambda: delivered_volumes(latest, states, warehouse.root),
+        lambda: merge_into_fact(warehouse, delivered_fact_rows(latest, states)),
+    )
     return delivered
 
 

@@ -16,7 +16,7 @@ from wellstead.plans.loads.setup import commit_load, create_warehouse
 from wellstead.plans.rates import volumes
 from wellstead.plans.registry.cleaning import clean_records
 from wellstead.plans.states import for_each_state, with_state_id
-from wellstead.runtime import checkpoint, concurrently, output_folder
+from wellstead.runtime import checkpoint, concurrently, output_folder, scratch_tables
 from wellstead.schema import (
     COUNTY,
     DELIVERIES,
@@ -98,7 +98,8 @@ def production_snapshot(
     """Write ``production_monthly.parquet``: the last delivered volumes of known states."""
     root = output_folder(spark, out_dir)
     paired = volumes.accept_deliveries(read_input(spark, data_dir, DELIVERIES), root)
-    delivered = fact.delivered_volumes(paired, Warehouse(spark, data_dir).states, root)
+    latest = checkpoint(volumes.latest_volumes(paired))
+    delivered = fact.delivered_volumes(latest, Warehouse(spark, data_dir).states, root)
     path = f"{processed_folder(spark, root)}/{processed.PRODUCTION_SNAPSHOT}"
     return export_parquet(fact.production_snapshot_rows(delivered), path)
 
@@ -168,7 +169,8 @@ def extend_county_dimension(
 def load_wells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert the registry's new wells and extend their dimensions; gives the whole well table."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)
-    wells.load_registry(warehouse, read_registry(spark, data_dir))
+    with scratch_tables(spark) as save:
+        wells.load_registry(warehouse, read_registry(spark, data_dir), save)
     commit_load(warehouse)
     return warehouse.wells
 

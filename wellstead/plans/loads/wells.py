@@ -16,7 +16,7 @@ from wellstead.operators.merge import checkpoint_with_keys, first_per_key, inser
 from wellstead.plans.registry.audits import unknown_states
 from wellstead.plans.registry.cleaning import CLEANED_COLUMNS, clean_records
 from wellstead.plans.states import with_state_id
-from wellstead.runtime import concurrently
+from wellstead.runtime import Save, concurrently
 from wellstead.schema import REGISTRY_CELLS, STATUS, WELL, WELL_DIMENSIONS, Table
 from wellstead.sources.exports import set_aside
 from wellstead.sources.warehouse import Warehouse
@@ -112,27 +112,30 @@ def would_be_rejected(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def load_registry(
     warehouse: Warehouse,
     raw: DataFrame,
+    save: Save,
     missing_text: str | None = None,
     date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Extend the dimensions, insert the new wells and set the other records aside.
 
     A well number that is not stored gets the first of its records that passes the checks. All other
-    records are set aside with their raw cells. The registry is read once. Returns the cleaned
-    records with their state ids.
+    records are set aside with their raw cells. The registry is read once: ``save`` keeps the
+    cleaned records with their state ids, and they are returned.
     """
     records = _with_raw_cells(raw, warehouse.states, missing_text, date_formats)
-    records, numbers = checkpoint_with_keys(records, WELL.natural_key)
-    eligible = records.where(ineligibility().isNull()).drop("raw")
+    records, numbers = checkpoint_with_keys(records, WELL.natural_key, save)
+    # Winners are picked and numbered on narrow rows; only then are their other columns fetched.
+    eligible = records.where(ineligibility().isNull()).select(*WELL.natural_key, *SOURCE_ORDER)
     new_wells, *_ = concurrently(
         warehouse.spark,
         lambda: insert_first_wins(warehouse.wells, eligible, WELL, SOURCE_ORDER, numbers),
         lambda: extend_dimensions(warehouse, records),
         lambda: report_unknown_states(warehouse, records),
     )
+    described = records.join(new_wells.drop(*WELL.natural_key), SOURCE_ORDER)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.append(WELL, resolve_foreign_keys(warehouse, new_wells)),
+        lambda: warehouse.append(WELL, resolve_foreign_keys(warehouse, described)),
         lambda: set_aside(rejected_records(records, new_wells), warehouse.root, "rejected_records"),
     )
     return records.drop("raw")

@@ -1,6 +1,7 @@
 """From deliveries of rate files to monthly volumes per area, without a shuffle."""
 
 from collections.abc import Collection
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,11 +66,17 @@ def accept_files(
 
 def parse_deliveries(deliveries: DataFrame, include: Collection[str] = ()) -> DataFrame:
     """Each delivery with its files read into the structs ``oil`` and ``gas``."""
-    both = F.transform(F.array("oil_csv", "gas_csv"), lambda text: read_rates(text, include))
+    both = _both_files(tuple(include))
     parsed = _spread(deliveries).withColumn("files", F.explode(F.array(both)))
     return parsed.selectExpr("delivery_id", "received_at", "files[0] AS oil", "files[1] AS gas")
 
 
+@lru_cache
+def _both_files(include: tuple[str, ...]) -> Column:
+    """This takes hundreds of calls into the JVM to build, and every micro-batch needs it."""
+    return F.transform(F.array("oil_csv", "gas_csv"), lambda text: read_rates(text, include))
+
+
 def is_accepted() -> Column:
     """A parsed delivery is loaded whole or not at all: neither file may have a fault."""
     return (F.col("oil.fault") == NO_FAULT) & (F.col("gas.fault") == NO_FAULT)

@@ -1,8 +1,9 @@
 """Turning raw registry records into typed ones. Junk becomes null; nothing raises."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellstead.functions.dates import try_date
@@ -51,6 +52,13 @@ def clean_records(
     go on a map. ``date_formats`` are datetime patterns to try beyond the usual ones.
     """
     require_columns(raw.columns, ["state_code", *REGISTRY_CELLS], "The well registry")
+    typed = raw.withColumns(_typed_cells(missing_text, tuple(date_formats)))
+    return typed.withColumn("coord_valid", has_valid_coordinates()).select(*keep, *CLEANED_COLUMNS)
+
+
+@lru_cache
+def _typed_cells(missing_text: str | None, date_formats: tuple[str, ...]) -> dict[str, Column]:
+    """These take hundreds of calls into the JVM to build, and every micro-batch needs them."""
     texts = {
         name: strip_text(normalize_missing(F.col(cell), missing_text))
         for cell, name in TEXT_CELLS.items()
@@ -58,5 +66,4 @@ def clean_records(
     texts["county_name"] = title_case(texts["county_name"])
     numbers = {name: try_double(F.col(cell)) for cell, name in NUMBER_CELLS.items()}
     dates = {name: try_date(F.col(cell), date_formats) for cell, name in DATE_CELLS.items()}
-    typed = raw.withColumns(texts | numbers | dates)
-    return typed.withColumn("coord_valid", has_valid_coordinates()).select(*keep, *CLEANED_COLUMNS)
+    return texts | numbers | dates
