@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, documents, prose, with_words_changed
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, with_words_changed
 from wellstead.llm.repeated_passages import cut_repeated_passages, without_repeated_passages
 from wellstead.llm.suffix_array import prefix_classes, sort_suffixes
 from wellstead.llm.window_keys import BLOCK_BYTES, keyed_runs
@@ -75,7 +75,7 @@ def test_copies_passages_and_odd_rows_match_brute_force(spark, plan_log):
     texts = [long, long, with_words_changed(random, long, 30), passage + prose(random, 9) + passage]
     texts += [prose(random, 80) + passage + prose(random, 80) for _ in range(5)]
     texts += ["x" * 399, "x" * 399, "y" * 400, "z" * 401, "ab" * 9000, prose(random, 300)]
-    texts += [f"{mark}{long[:390]}{mark}" for mark in "<>"]
+    texts += [*(f"{mark}{long[:390]}{mark}" for mark in "<>"), LONG_TEXT[1000:80_000]]
     rows = [*enumerate(texts), *ODD_ROWS, *[(None, prose(random, 100))] * 2]
     assert as_found(cut_repeated_passages(documents(spark, rows))) == by_brute_force(rows, 400)
     assert plan_log.unscalable_steps() == []

@@ -6,11 +6,11 @@ occurs once cannot repeat and are sent nowhere. A key goes to the shard of the l
 that holds it, so a shared passage travels as one excerpt rather than as overlapping windows.
 
 A key with too many occurrences is salted over several shards. Each of those hands one copy of each
-distinct window on to another round, which has finer keys and far fewer occurrences.
+distinct window on to another pass, which has finer keys and far fewer occurrences.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import chain, groupby
 from typing import NamedTuple
@@ -30,7 +30,9 @@ from wellstead.runtime import Save, checkpoint_measured, scratch_tables
 MIN_PASSAGE_BYTES = 400
 
 # A task sorts about this many bytes at a time, with a hundred times as much working memory.
-_SORT_BYTES = 1 << 20
+_SORT_BYTES = 1 << 19
+_WAITING_BYTES = 16 << 20
+_KEYING_BYTES = 16 * BLOCK_BYTES
 _STRIDE_DIVISOR = 12
 
 
@@ -81,7 +83,7 @@ def repeated_spans(texts: DataFrame, length: int, shard_copies: int) -> Decision
     excerpts = texts.where(F.octet_length("text") >= length).select(
         row_key(), F.lit(0).cast("bigint").alias("offset"), F.col("text").cast("binary")
     )
-    stride, rounds, unsettled = max(1, length // 3), [], True
+    stride, passes, unsettled = max(1, length // 3), [], True
     with scratch_tables(texts.sparkSession) as save:
         while unsettled:
             routes = _routes(excerpts, length, stride, shard_copies, save)
@@ -93,16 +95,16 @@ def repeated_spans(texts: DataFrame, length: int, shard_copies: int) -> Decision
                 .mapInArrow(partial(_search_shards, length), _FINDING_DDL)
             )
             found, unsettled = checkpoint_measured(found, F.count("text"), save=save)
-            rounds.append(found.where(F.isnull("text")))
+            passes.append(found.where(F.isnull("text")))
             excerpts = found.where(F.isnotnull("text")).drop("stop")
             stride = max(1, stride // _STRIDE_DIVISOR)
-        spans = _merged(reduce(DataFrame.union, rounds))
+        spans = _merged(reduce(DataFrame.union, passes))
         return Decisions.store(spans, 32 * F.size("spans"))
 
 
 _RUN_DDL = "row_key binary, offset bigint, start bigint, stop bigint, key bigint, weight bigint"
 _EXCERPT_DDL = "shard bigint, is_salted boolean, row_key binary, offset bigint, text binary"
-# Without a text, a finding is a repeated span; with one, an excerpt for the next round.
+# Without a text, a finding is a repeated span; with one, an excerpt for the next pass.
 _FINDING_DDL = "row_key binary, offset bigint, stop bigint, text binary"
 
 
@@ -141,8 +143,13 @@ def _key_windows(
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         excerpts = zip(batch["text"].to_pylist(), batch["offset"].to_pylist())
-        runs = [keyed_runs(text, offset, length, stride) for text, offset in excerpts]
-        rows = np.arange(len(batch)).repeat([len(own.key) for own in runs])
+        pieces = [
+            (row, text[at : at + _KEYING_BYTES + length - 1], offset + at)
+            for row, (text, offset) in enumerate(excerpts)
+            for at in range(0, len(text) - length + 1, _KEYING_BYTES)
+        ]
+        runs = [keyed_runs(piece, offset, length, stride) for _, piece, offset in pieces]
+        rows = np.repeat([row for row, *_ in pieces], [len(own.key) for own in runs])
         origin = {name: batch[name].take(rows) for name in ("row_key", "offset")}
         yield pa.record_batch(origin | dict(zip(Runs._fields, map(np.concatenate, zip(*runs)))))
 
@@ -170,21 +177,36 @@ class _Shard(NamedTuple):
     origins: dict[bytes, Counter]
     is_salted: bool
 
+    def size(self) -> int:
+        return sum(map(len, self.origins))
+
 
 def _search_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shards sorted side by side take as many steps as the largest, so like sizes go together."""
+    for waiting in _in_lots(_shards(batches), _WAITING_BYTES):
+        for alike in _in_lots(sorted(waiting, key=_Shard.size, reverse=True), _SORT_BYTES):
+            yield _findings(alike, length)
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
     rows = chain.from_iterable(batch.to_pylist() for batch in text_slices(batches))
-    waiting, size = [], 0
     for (_, is_salted), excerpts in groupby(rows, lambda row: (row["shard"], row["is_salted"])):
         origins = defaultdict(Counter)
         for row in excerpts:
             origins[row["text"]][row["row_key"], row["offset"]] += 1
-        waiting.append(_Shard(origins, is_salted))
-        size += sum(map(len, origins))
-        if size >= _SORT_BYTES:
-            yield _findings(waiting, length)
-            waiting, size = [], 0
-    if waiting:
-        yield _findings(waiting, length)
+        yield _Shard(origins, is_salted)
+
+
+def _in_lots(shards: Iterable[_Shard], enough_bytes: int) -> Iterator[list[_Shard]]:
+    lot, size = [], 0
+    for shard in shards:
+        lot.append(shard)
+        size += shard.size()
+        if size >= enough_bytes:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
 
 
 def _findings(shards: list[_Shard], length: int) -> pa.RecordBatch:
