@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wellstead.llm.decontamination import drop_leaks
 from wellstead.llm.jaccard_join import drop_near_duplicates
-from wellstead.llm.jobs import read_table, recipe
+from wellstead.llm.jobs import read_table, recipe, spread_documents
 from wellstead.llm.mixing import mix
 from wellstead.llm.quality_rules import drop_low_quality
 from wellstead.llm.repeated_passages import without_repeated_passages
@@ -66,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
     with scratch_tables(spark) as save:
         for _, stage in earlier:

@@ -20,10 +20,12 @@ from wellstead.llm.quality_rules import judge_quality
 from wellstead.llm.repeated_passages import cut_repeated_passages
 from wellstead.llm.token_attribution import attribute_tokens
 from wellstead.llm.toxicity import train_toxicity
-from wellstead.sources.inputs import spread
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 # The training recipe. A source that no domain lists is web text; sources weigh equally.
 SOURCES_OF_DOMAIN = {
     "books": ("src1", "src2"),
@@ -40,6 +42,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, ahead of costly work. A lone small file is dealt out to all cores."""
+    docs = read_table(spark, data_dir, "documents")
+    size = docs.metadataColumn("_metadata")["file_size"]
+    lone_file = len(docs.inputFiles()) == 1 and docs.select(size).first()
+    if lone_file and lone_file[0] <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def recipe() -> list[Level]:
     """The tree of domains, languages and sources that the training mixture follows."""
     domain = F.lit("web")
@@ -57,8 +69,7 @@ def sentence_token_counts(
 ) -> DataFrame:
     """The tokens of every sentence. The vocabulary defaults to one in ``$TOKENIZER_DIR``."""
     vocabulary = vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    docs = spread(read_table(spark, data_dir, "documents"), "doc_id")
-    return attribute_tokens(docs, vocabulary).drop("name")
+    return attribute_tokens(spread_documents(spark, data_dir), vocabulary).drop("name")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +89,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether the weighted votes of the rules keep it."""
-    verdicts = judge_quality(read_table(spark, data_dir, "documents")).verdicts
+    verdicts = judge_quality(spread_documents(spark, data_dir)).verdicts
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality")
 
