@@ -22,7 +22,6 @@ def spark(event_folder):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(event_folder),
             "spark.eventLog.compress": "false",

@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A full run generates several times the 100 classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark renders every plan and each adaptive change of it, whether or not anyone looks.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
