@@ -7,6 +7,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+from wellstead.plans.loads.setup import US_STATES_SQL
+
 
 @cache
 def statement_files() -> dict[str, Path]:
@@ -17,4 +19,5 @@ def statement_files() -> dict[str, Path]:
 def statement(name: str) -> str:
     """A complete statement, with each ``${other}`` in it replaced by the statement of that name."""
     text = statement_files()[name].read_text(encoding="utf-8")
+    text = text.replace("${us_states}", US_STATES_SQL)
     return re.sub(r"\$\{(\w+)\}", lambda included: statement(included[1]), text)

@@ -36,7 +36,7 @@ def _pick(
     extreme: Callable[[Column], Column],
     extras: Sequence[Column],
 ) -> DataFrame:
-    fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    fields = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
     if len(fields) == 1:
         # Spark aggregates a bare number in a hash table, but has to sort for a struct.
         return rows.groupBy(*keys).agg(extreme(F.col(fields[0])).alias(fields[0]), *extras)

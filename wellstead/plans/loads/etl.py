@@ -13,7 +13,7 @@ from wellstead.plans.loads.setup import commit_load, create_warehouse
 from wellstead.plans.loads.wells import load_registry, well_snapshot_rows
 from wellstead.plans.rates.volumes import accept_deliveries
 from wellstead.runtime import Save, concurrently, scratch_tables
-from wellstead.schema import DELIVERIES, REGISTRY, STATE, WAREHOUSE_TABLES
+from wellstead.schema import DELIVERIES, REGISTRY, WAREHOUSE_TABLES
 from wellstead.sources.exports import export_parquet, processed_folder
 from wellstead.sources.inputs import read_parquet_input, spread, table_path
 from wellstead.sources.rate_files import read_rate_files
@@ -26,8 +26,8 @@ class EtlInputs:
 
     Rates come from a Parquet table of ``deliveries`` or from ``oil_csv`` and ``gas_csv`` files;
     ``areas`` restricts them to an allow-list. Wells come from a Parquet ``registry`` or from the
-    ``registry_csv`` files of one ``registry_state``. ``states`` is a Parquet table that a new
-    warehouse gets in the place of the US states.
+    ``registry_csv`` files of one ``registry_state``. ``states`` is a Parquet table of the caller's
+    own states, which applying the schema adds ahead of the US states.
     """
 
     deliveries: str | None = None
@@ -96,8 +96,10 @@ def run_etl(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if apply_schema:
-        own_states = read_parquet_input(spark, inputs.states, STATE) if inputs.states else None
+        own_states = spark.read.parquet(inputs.states) if inputs.states else None
         create_warehouse(warehouse, own_states)
+    elif inputs.states:
+        raise ValueError("States are only added when the schema is applied.")
     if absent := [table.name for table in WAREHOUSE_TABLES if table not in warehouse]:
         raise LookupError(f"{warehouse_dir} lacks {', '.join(absent)}; apply the schema first.")
     # Both are opened up front, so that a wrong path fails before either load starts.

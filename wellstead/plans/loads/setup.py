@@ -1,12 +1,9 @@
 """Applying the schema: the six tables, the states and the views for SQL users."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wellstead.operators.constraints import check_not_null, check_unique
-from wellstead.operators.merge import insert_first_wins
+from wellstead.plans.loads.supplied_states import add_states, insert_states
 from wellstead.plans.wells.counts import register_county_view
-from wellstead.runtime import concurrently
 from wellstead.schema import COUNTY, STATE, WAREHOUSE_TABLES, WELL
 from wellstead.sources.warehouse import Warehouse
 
@@ -64,52 +61,43 @@ US_STATES = {
     "WI": "Wisconsin",
     "WY": "Wyoming",
 }
+US_STATES_SQL = "SELECT * FROM (VALUES {}) AS us (state_code, state_name)".format(
+    ", ".join(f"('{code}', '{name}')" for code, name in US_STATES.items())
+)
+
+# The session remembers here whose tables it offers to SQL, so that they can follow its commits.
+_OPEN_WAREHOUSE_SETTING = "spark.wellstead.openWarehouse"
 
 
 def create_warehouse(warehouse: Warehouse, own_states: DataFrame | None = None) -> None:
     """Create the absent tables and seed the states, keeping all stored rows. The caller commits.
 
-    ``own_states``, in the form of ``dim_state``, takes the place of the US states in a new
-    warehouse. It is refused with ``ValueError`` if it has a null, or repeats an id or a code.
+    ``own_states`` come first, checked and added as by ``add_states``. The US states whose codes are
+    still absent follow, with ids in the order of their names.
     """
-    is_new = STATE not in warehouse
+    if own_states is not None:
+        add_states(warehouse, own_states)
     for table in WAREHOUSE_TABLES:
         warehouse.create(table)
-    if own_states is None:
-        seed_states(warehouse)
-    elif is_new:
-        _require_sound_states(own_states)
-        warehouse.append(STATE, own_states)
-
-
-def _require_sound_states(states: DataFrame) -> None:
-    breaches = {
-        "has a null": check_not_null(states, STATE.columns),
-        "repeats an id": check_unique(states, [STATE.id]),
-        "repeats a code": check_unique(states, list(STATE.natural_key)),
-    }
-    examples = concurrently(states.sparkSession, *(rows.first for rows in breaches.values()))
-    for fault, example in zip(breaches, examples):
-        if example:
-            raise ValueError(f"The table of states {fault}: {example.asDict()}")
+    insert_states(warehouse, warehouse.spark.sql(US_STATES_SQL))
 
 
 def commit_load(warehouse: Warehouse) -> None:
-    """Commit, and let the session's county view follow."""
+    """Commit, and let the session's views follow."""
     warehouse.commit()
-    if all(table in warehouse for table in (WELL, COUNTY, STATE)):
-        register_county_view(warehouse)
+    refresh_views(warehouse)
 
 
-def seed_states(warehouse: Warehouse) -> None:
-    """Add the US states whose codes are not stored yet, with ids in the order of their names."""
-    listed = pa.table({"state_code": list(US_STATES), "state_name": list(US_STATES.values())})
-    standard = warehouse.spark.createDataFrame(listed)
-    warehouse.append(STATE, insert_first_wins(warehouse.states, standard, STATE, ["state_name"]))
+def register_views(warehouse: Warehouse) -> None:
+    """Let ``spark.sql`` query every table by its name, and the county view, as last committed."""
+    warehouse.spark.conf.set(_OPEN_WAREHOUSE_SETTING, warehouse.root)
+    refresh_views(warehouse)
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Let ``spark.sql`` query every table by its name, and the county view."""
-    for name, layout in warehouse.layouts.items():
-        warehouse.read(layout.table).createOrReplaceTempView(name)
-    register_county_view(warehouse)
+def refresh_views(warehouse: Warehouse) -> None:
+    """Point the county view at these tables, and their names too if they are open to SQL."""
+    if warehouse.spark.conf.get(_OPEN_WAREHOUSE_SETTING, None) == warehouse.root:
+        for name, layout in warehouse.layouts.items():
+            warehouse.read(layout.table).createOrReplaceTempView(name)
+    if all(table in warehouse for table in (WELL, COUNTY, STATE)):
+        register_county_view(warehouse)

@@ -1,4 +1,6 @@
-WITH no_facts AS (FROM fact_state_production_monthly WHERE false),
+WITH seeded_states AS (${create_and_seed_warehouse}),
+dim_state AS (FROM seeded_states),
+no_facts AS (FROM fact_state_production_monthly WHERE false),
 no_counties AS (FROM dim_county WHERE false),
 no_operators AS (FROM dim_operator WHERE false),
 no_statuses AS (FROM dim_well_status WHERE false),

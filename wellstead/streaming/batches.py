@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from wellstead.plans.loads.setup import commit_load
 from wellstead.schema import Table
 from wellstead.sources.files import Files
 from wellstead.sources.warehouse import Warehouse
@@ -55,7 +56,7 @@ def apply_batches(
             return
         step(batch, current)
         current.last_batches[name] = batch_id
-        current.commit()
+        commit_load(current)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     return writer.option("checkpointLocation", offsets)
