@@ -33,12 +33,13 @@ def test_a_job_matches_its_sql(
     def check(session, data_dir):
         assert_matches_sql(JOBS[name](session, data_dir), data_dir, statement(name))
 
+    # Views belong to a session, so each warehouse gets its own.
     concurrently(
         spark,
         lambda: check(spark, sample_dir),
         lambda: check(large_session, awkward_dir),
-        lambda: check(spark, empty_dir),
-        *(partial(check, spark, folder) for folder in odd_dirs),
+        lambda: check(spark.newSession(), empty_dir),
+        *(partial(check, spark.newSession(), folder) for folder in odd_dirs),
     )
     assert plan_log.unscalable_steps() == []
 
@@ -50,6 +51,6 @@ def test_other_jobs_take_awkward_and_empty_tables(spark, awkward_dir, empty_dir,
         lambda: JOBS[name](spark, awkward_dir).collect(),
         lambda: JOBS[name](spark, empty_dir).collect(),
     )
-    fixed_rows = {"create_and_seed_warehouse": 51, "approx_registry_distincts": 1}
+    fixed_rows = {"approx_registry_distincts": 1}
     assert from_awkward and len(from_empty) == fixed_rows.get(name, 0)
     assert plan_log.unscalable_steps() == []

@@ -1,4 +1,4 @@
-"""The command line: load a warehouse, land raw files, run any single job, or run SQL."""
+"""The command line: load a warehouse, land raw files, add states, run any single job or SQL."""
 
 import argparse
 import dataclasses
@@ -13,9 +13,12 @@ from wellstead.catalog import JOBS
 from wellstead.plans.loads.audits import census, tables_of
 from wellstead.plans.loads.etl import EtlInputs, run_etl
 from wellstead.plans.loads.landing import land_rate_files, land_registry_files
-from wellstead.plans.loads.setup import register_views
+from wellstead.plans.loads.reports import figures, publish_reports, read_script
+from wellstead.plans.loads.setup import commit_load, register_views
+from wellstead.plans.loads.supplied_states import add_states
 from wellstead.runtime import build_session
 from wellstead.schema import DELIVERIES, REGISTRY
+from wellstead.sources.exports import processed_folder
 from wellstead.sources.warehouse import Warehouse
 
 
@@ -61,6 +64,18 @@ def _land(
     return census(spark, tables, "table_name").select("table_name", "row_count")
 
 
+def _add_states(spark: SparkSession, warehouse: str, states: str) -> DataFrame:
+    stored = Warehouse(spark, warehouse)
+    add_states(stored, spark.read.parquet(states))
+    commit_load(stored)
+    return stored.states
+
+
+def _reports(spark: SparkSession, warehouse: str, script: str | None) -> DataFrame:
+    statements, folder = read_script(spark, script), processed_folder(spark, warehouse)
+    return figures(publish_reports(Warehouse(spark, warehouse), statements, folder))
+
+
 def _sql(spark: SparkSession, warehouse: str, query: str) -> DataFrame:
     register_views(Warehouse(spark, warehouse))
     return spark.sql(query)
@@ -81,6 +96,12 @@ def _parser() -> argparse.ArgumentParser:
     land = add("land", _land, "Append CSV files to the raw tables that the jobs below read.")
     land.add_argument("data_dir", help="the folder of the raw tables")
     _add_file_options(land)
+    states = add("add-states", _add_states, "Add your own states, unless the list breaks a rule.")
+    states.add_argument("warehouse")
+    states.add_argument("states", help="a Parquet table with state_code and state_name")
+    reports = add("reports", _reports, "Publish the answer to each query of a SQL script.")
+    reports.add_argument("warehouse")
+    reports.add_argument("--script", help="a file of queries (default: the four standard ones)")
     sql = add("sql", _sql, "Run a Spark SQL query over a warehouse's tables.")
     sql.add_argument("warehouse")
     sql.add_argument("query")
@@ -105,7 +126,7 @@ def _add_etl_options(etl: argparse.ArgumentParser) -> None:
     etl.add_argument("--areas", nargs="+", default=(), help="load only these areas' rates")
     etl.add_argument("--missing-text", help="text to store for a missing cell, instead of null")
     etl.add_argument("--date-formats", nargs="+", default=(), help="more date patterns to try")
-    etl.add_argument("--states", help="a Parquet table of states, instead of the US states")
+    etl.add_argument("--states", help="a Parquet table of states to seed ahead of the US states")
     etl.add_argument("--apply-schema", action="store_true", help="create and seed absent tables")
     etl.add_argument("--make-geojson", action="store_true", help="also export the wells as points")
     etl.add_argument("--strict", action="store_true", help="stop at a bad delivery or state")

@@ -82,6 +82,10 @@ def delete_set_null(
     A child's key that had no parent row in the first place stays as it is.
     """
     deleted = parent.join(requests.select(key).distinct(), key, "left_semi").select(key)
-    marked = lookup(child, deleted.withColumn("_deleted", F.lit(True)), key)
-    cleared = marked.withColumn(key, F.when(F.isnull("_deleted"), F.col(key))).drop("_deleted")
-    return parent.join(deleted, key, "left_anti"), cleared
+    return parent.join(deleted, key, "left_anti"), clear_references(child, deleted, key)
+
+
+def clear_references(child: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+    """The child with null in the place of each ``key`` that ``gone`` lists, which it does once."""
+    marked = lookup(child, gone.select(key, F.lit(True).alias("_gone")), key)
+    return marked.withColumn(key, F.when(F.isnull("_gone"), F.col(key))).drop("_gone")

@@ -10,12 +10,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstead.plans.loads import audits, fact, processed, upkeep, wells
+from wellstead.plans.loads import audits, fact, processed, repair, reports, upkeep, wells
 from wellstead.plans.loads.etl import EtlInputs, run_etl
 from wellstead.plans.loads.setup import commit_load, create_warehouse
 from wellstead.plans.rates import volumes
 from wellstead.plans.registry.cleaning import clean_records
 from wellstead.plans.states import for_each_state, with_state_id
+from wellstead.plans.wells.counts import COUNTY_VIEW, register_county_view
 from wellstead.runtime import checkpoint, concurrently, output_folder, scratch_tables
 from wellstead.schema import (
     COUNTY,
@@ -81,6 +82,17 @@ def etl_restart_and_rerun(
     return reduce(DataFrame.union, views)
 
 
+def load_and_run_analytics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, script: str | None = None
+) -> DataFrame:
+    """Load raw input, then publish a report for each query of a SQL script; lists their figures."""
+    statements = reports.read_script(spark, script)
+    root = writable_warehouse(spark, data_dir, out_dir).root
+    loaded = run_etl(spark, EtlInputs.in_folder(data_dir), root).warehouse
+    published = reports.publish_reports(loaded, statements, processed_folder(spark, root))
+    return reports.figures(published)
+
+
 def create_and_seed_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -241,6 +253,35 @@ def delete_members_set_null(
     return warehouse.wells
 
 
+def county_view_follows_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the registry, then apply the removals; lists what the county view showed on the way."""
+    warehouse = writable_warehouse(spark, data_dir, out_dir)
+    register_county_view(warehouse)
+
+    def seen(stage: str) -> DataFrame:
+        # The name is resolved now, to folders that no later commit changes.
+        return spark.table(COUNTY_VIEW).select(F.lit(stage).alias("stage"), "*")
+
+    views = [seen("stored")]
+    for stage, job in (("loaded", load_wells), ("deleted", delete_members_set_null)):
+        job(spark, data_dir, warehouse.root)
+        views.append(seen(stage))
+    return reduce(DataFrame.union, views)
+
+
+def repair_warehouse_references(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Quarantine rows without a state and clear dangling references; gives each row's outcome."""
+    warehouse = writable_warehouse(spark, data_dir, out_dir)
+    before = warehouse.reopen()
+    repair.repair_references(warehouse)
+    commit_load(warehouse)
+    return repair.repair_outcomes(before, warehouse)
+
+
 def merge_repeated_statuses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
