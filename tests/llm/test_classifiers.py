@@ -9,8 +9,9 @@ import pytest
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, table, words_of
 from wellstead.llm.language_codes import LanguageModel, codewords, train_languages
-from wellstead.llm.pu_quality import train_quality
+from wellstead.llm.pu_quality import Risk, surface_features, train_quality
 from wellstead.llm.toxicity import IDENTITY_TERMS, counterfactuals, train_toxicity
+from wellstead.runtime import checkpoint_as_table
 
 INSULTS = ("grumbleworm", "snivelpot", "dungwit")
 SYLLABLES = {
@@ -46,6 +47,22 @@ def test_quality_and_its_prior_are_learned_from_good_examples_alone(spark):
     assert all(0 <= score <= bool(words_of(text)) for score, (_, text) in zip(odd, ODD_ROWS))
 
 
+def test_the_risk_is_minimised_over_the_corpus_even_if_the_sample_misleads(spark):
+    random = Random(4)
+    good = [prose(random, random.randint(40, 200)) for _ in range(300)]
+    junk = [mark.join(prose(random, 80).split()) for mark in [" | "] * 50 + [" 42 "] * 50]
+    corpus = checkpoint_as_table(surface_features(documents(spark, list(enumerate(good + junk)))))
+    features = np.array([row.features for row in corpus.orderBy("doc_id").collect()])
+
+    # This sample holds none of the second kind of junk.
+    misled = Risk(features[:150], features[150:350], corpus)
+    informed = Risk(features[:150], features, corpus)
+    start, best = misled.minimise_on_sample(0.75), informed.minimise_on_sample(0.75)
+    reached = misled.of(misled.minimise(start, 0.75), 0.75)
+    assert reached < misled.of(start, 0.75) - 0.01
+    assert reached == pytest.approx(informed.of(best, 0.75), abs=0.002)
+
+
 def test_quality_without_trusted_texts_or_documents(spark):
     docs = documents(spark, ODD_ROWS)
     assert set(scores_of(train_quality(docs, docs.limit(0)).scores)) == {0.0, 0.5}

@@ -4,6 +4,9 @@ It is a linear model over surface statistics that minimises the non-negative ris
 (2017). The risk on bad text, of which there is no example, is that on unlabelled text less the part
 that its good share accounts for. That share, the class prior, is found from the scores of the whole
 corpus by best-bin estimation (Garg et al., 2021), in turns with the training.
+
+The risk is that on all unlabelled text. A sample only proposes steps, as a surrogate whose value
+and gradient are corrected by one aggregation over the corpus for each step (Jordan et al., 2019).
 """
 
 import math
@@ -50,6 +53,8 @@ _BYTE_KINDS = (
 N_FEATURES = len(_BYTE_KINDS) + 7
 
 _PRIOR_ESTIMATES = 2
+# Training ends when no step promises to lower the risk by this much.
+_LEAST_GAIN = 1e-4
 _BINS, _WIDEST_MARGIN = 1200, 30
 
 
@@ -88,9 +93,9 @@ class Trained(NamedTuple):
 def train_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_000) -> Trained:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, with all ``docs`` as unlabelled.
 
-    The weights are fitted to at most ``max_examples`` of either kind; the prior is estimated from
-    all. Texts without words take no part, and null or repeated trusted ids add nothing. Without a
-    trusted text, every text with words scores 0.5. The texts are read once.
+    The risk covers at most ``max_examples`` trusted texts and all unlabelled ones; the prior is
+    estimated from all of both. Texts without words take no part, and null or repeated trusted ids
+    add nothing. Without a trusted text, every text with words scores 0.5. The texts are read once.
     """
     features, n_all = checkpoint_measured(
         surface_features(docs), F.count_if("has_words"), save=checkpoint_as_table
@@ -102,9 +107,12 @@ def train_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_00
         model = QualityModel((0.0,) * N_FEATURES, 0.0, 0.5)
         if n_good:
             samples = _sample(good, max_examples, n_good), _sample(unlabelled, max_examples, n_all)
-            model = _fit(*samples, prior=None)
+            risk = Risk(*samples, unlabelled)
+            weights = risk.first_guess
             for _ in range(_PRIOR_ESTIMATES):
-                model = _fit(*samples, prior=_estimate_prior(good, unlabelled, model.margin))
+                prior = _estimate_prior(good, unlabelled, risk.model(weights).margin)
+                weights = risk.minimise_on_sample(prior)
+            model = risk.model(risk.minimise(weights, prior), prior)
     return Trained(model, model.score_features(features))
 
 
@@ -159,36 +167,100 @@ def _sample(features: DataFrame, bound: int, count: int) -> np.ndarray:
     return values.reshape(-1, N_FEATURES).astype(np.float64)
 
 
-def _fit(good: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> QualityModel:
-    """Minimise the non-negative risk. Without a prior, merely tell trusted from unlabelled."""
-    centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.1
-    good, unlabelled = (
-        np.c_[(rows - centre) / scale, np.ones(len(rows))] for rows in (good, unlabelled)
-    )
-    decay = np.append(np.full(N_FEATURES, 2e-4 + 0.5 / len(good)), 0)
+def _accepted(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean sigmoid loss of calling these rows bad, followed by its gradient."""
+    chances = sigmoid(rows @ weights)
+    return np.append(chances.mean(), rows.T @ (chances * (1 - chances)) / len(rows))
 
-    def trusted_against_unlabelled(weights: np.ndarray) -> np.ndarray:
-        missed = good.T @ sigmoid(-good @ weights) / len(good)
-        admitted = unlabelled.T @ sigmoid(unlabelled @ weights) / len(unlabelled)
-        return admitted - missed + 0.05 * (decay > 0) * weights
 
-    def accepted(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean sigmoid loss of calling these rows bad, and its gradient."""
-        chances = sigmoid(rows @ weights)
-        return chances.mean(), rows.T @ (chances * (1 - chances)) / len(rows)
+class Risk:
+    """The non-negative risk of weights for standardised features, with the bias last.
+
+    ``good`` holds the features of trusted texts, and ``sample`` those of some rows of ``corpus``.
+    """
 
-    def non_negative_risk(weights: np.ndarray) -> np.ndarray:
-        of_good, good_slope = accepted(good, weights)
-        of_all, slope = accepted(unlabelled, weights)
+    def __init__(self, good: np.ndarray, sample: np.ndarray, corpus: DataFrame):
+        self._corpus = corpus
+        self._columns = [F.col("features")[place] for place in range(N_FEATURES)]
+        moments = corpus.agg(*map(F.avg, self._columns), *map(F.stddev_pop, self._columns)).first()
+        self._centre, spread = np.reshape(moments, (2, N_FEATURES))
+        self._scale = spread + 0.1
+        self._good, self._sample = (
+            np.c_[(rows - self._centre) / self._scale, np.ones(len(rows))]
+            for rows in (good, sample)
+        )
+        self._decay = np.append(np.full(N_FEATURES, 2e-4 + 0.5 / len(good)), 0)
+        self.first_guess = descend(self._contrast, np.zeros(N_FEATURES + 1), steps=100, rate=0.05)
+
+    def model(self, weights: np.ndarray, prior: float = 0.5) -> QualityModel:
+        """The same weights for features as they are stored."""
+        raw = weights[:-1] / self._scale
+        return QualityModel(tuple(raw.tolist()), float(weights[-1] - raw @ self._centre), prior)
+
+    def of(self, weights: np.ndarray, prior: float) -> float:
+        """The risk on the whole corpus."""
+        return self._risk(weights, prior, self._accepted_in_corpus(weights))[0]
+
+    def minimise_on_sample(self, prior: float) -> np.ndarray:
+        """Weights to start from, which cost no pass over the corpus."""
+
+        def gradient(weights: np.ndarray) -> np.ndarray:
+            return self._risk(weights, prior, _accepted(self._sample, weights))[1:]
+
+        return descend(gradient, self.first_guess, steps=300, rate=0.2)
+
+    def minimise(self, weights: np.ndarray, prior: float) -> np.ndarray:
+        """Take the steps that the whole corpus confirms, and shorter ones after any it does not."""
+        exact, damping = self._accepted_in_corpus(weights), 1e-3
+        while True:
+            proposed, promised = self._propose(weights, prior, exact, damping)
+            present = self._risk(weights, prior, exact)[0]
+            if present - promised < _LEAST_GAIN:
+                return weights
+            found = self._accepted_in_corpus(proposed)
+            if present - self._risk(proposed, prior, found)[0] >= (present - promised) / 4:
+                weights, exact = proposed, found
+            else:
+                damping *= 4
+
+    def _propose(
+        self, start: np.ndarray, prior: float, exact: np.ndarray, damping: float
+    ) -> tuple[np.ndarray, float]:
+        """Weights near ``start``, where the corpus gave ``exact``, and the risk they promise."""
+        error = exact - _accepted(self._sample, start)
+
+        def surrogate(weights: np.ndarray) -> np.ndarray:
+            accepted = _accepted(self._sample, weights) + error
+            accepted[0] += error[1:] @ (weights - start)
+            return self._risk(weights, prior, accepted)
+
+        def gradient(weights: np.ndarray) -> np.ndarray:
+            return surrogate(weights)[1:] + damping * (weights - start)
+
+        proposed = descend(gradient, start, steps=100, rate=0.05)
+        return proposed, surrogate(proposed)[0]
+
+    def _risk(self, weights: np.ndarray, prior: float, accepted: np.ndarray) -> np.ndarray:
+        """The risk followed by its gradient, given the same for the unlabelled text's loss."""
+        of_good = prior * _accepted(self._good, weights)
         # The risk on bad text counts only while its estimate is not below zero.
-        bad_slope = slope - prior * good_slope if of_all >= prior * of_good else 0
-        return bad_slope - prior * good_slope + decay * weights
-
-    weights = descend(trusted_against_unlabelled, np.zeros(N_FEATURES + 1), steps=100, rate=0.05)
-    if prior is not None:
-        weights = descend(non_negative_risk, weights, steps=300, rate=0.2)
-    raw = weights[:-1] / scale
-    return QualityModel(tuple(raw.tolist()), float(weights[-1] - raw @ centre), prior or 0.5)
+        of_bad = (accepted - of_good) * (accepted[0] >= of_good[0])
+        rest = np.append(prior + self._decay @ weights**2 / 2, self._decay * weights)
+        return of_bad - of_good + rest
+
+    def _contrast(self, weights: np.ndarray) -> np.ndarray:
+        """The gradient for merely telling trusted from unlabelled text, which needs no prior."""
+        missed = self._good.T @ sigmoid(-self._good @ weights) / len(self._good)
+        admitted = self._sample.T @ sigmoid(self._sample @ weights) / len(self._sample)
+        return admitted - missed + 0.05 * (self._decay > 0) * weights
+
+    def _accepted_in_corpus(self, weights: np.ndarray) -> np.ndarray:
+        """``_accepted`` for all rows of the corpus."""
+        scored = self._corpus.withColumn("chance", 1 / (1 + F.exp(-self.model(weights).margin)))
+        slope = F.col("chance") * (1 - F.col("chance"))
+        means = (F.avg(slope * column) for column in self._columns)
+        loss, by_bias, *by_feature = scored.agg(F.avg("chance"), F.avg(slope), *means).first()
+        return np.r_[loss, (by_feature - by_bias * self._centre) / self._scale, by_bias]
 
 
 def _estimate_prior(good: DataFrame, unlabelled: DataFrame, margin: Column) -> float:
