@@ -72,6 +72,7 @@ def test_quotes_are_found_whatever_the_blocks(spark, items, block_characters):
         [
             (1, 1, 0, 5, QUESTION.lower()),
             (2, 1, 2, 5, QUOTES[1][1].lower()),
+            (904, 4, 0, 0, "one"),
             *[(905, None, 0, 2, "with all its eleven words")] * 2,
         ],
     )
@@ -82,7 +83,14 @@ def test_only_the_quoting_rows_are_dropped(spark, items, as_if_large):
     docs = documents(spark, rows)
     kept = drop_leaks(docs, items)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(rows_of(kept.select("doc_id", "text")), [r for r in rows[2:] if r[0] != 905])
+    clean = [row for row in rows[2:] if row[0] not in (904, 905)]
+    assert_same_rows(rows_of(kept.select("doc_id", "text")), clean)
+
+
+def test_a_short_item_counts_only_as_a_whole_line(spark):
+    short = table(spark, [(1, "What is 2+2?")], item_id=pa.int64(), text=pa.string())
+    docs = documents(spark, [(1, "Quiz\r\n WHAT  is 2+2?\n4"), (2, "So what is 2+2? Four.")])
+    assert rows_of(find_leaks(docs, short)) == [(1, 1, 0, 0, "what is 2+2?")]
 
 
 def test_empty_tables_have_no_leaks(spark, items):

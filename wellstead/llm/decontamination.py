@@ -1,7 +1,8 @@
 """Finding the documents that quote a test item, word for word or with small changes."""
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wellstead.llm.arrays import text_slices
 from wellstead.llm.corpus import row_key, texts_of, without
-from wellstead.llm.edit_distance import PatternIndex
+from wellstead.llm.edit_distance import Occurrence, PatternIndex
 
 _LEAK_DDL = (
     "row_key binary, doc_id bigint, item_id bigint, distance bigint, budget bigint, passage string"
@@ -36,9 +37,10 @@ def find_leaks(
     at an edit ``distance`` within the item's ``budget``, which is ``error_rate`` times its length,
     rounded down. Of several passages, the first of the closest is given.
 
-    Items shorter than ``min_item_length``, null ones too, prove nothing and match nothing; neither
-    does a null document. A repeated item counts once, and null ids are carried along. Items go to
-    the executors in blocks of about ``block_characters``, with one scan of the documents for each.
+    An item shorter than ``min_item_length`` turns up in running text by chance, so it counts only
+    as a whole line, unchanged. Null or blank items and documents match nothing. A repeated item
+    counts once, and null ids are carried along. Items go to the executors in blocks of about
+    ``block_characters``, with one scan of the documents for each.
     """
     return _leaks(docs, items, error_rate, min_item_length, block_characters).drop("row_key")
 
@@ -68,19 +70,45 @@ def _leaks(
     for block in range(n_blocks):
         rows = items.where(block_of == block).collect()
         own = [(item_id, normalised(text)) for item_id, text in rows]
-        searches.append(_search(texts, [item for item in own if len(item[1]) >= min_length], rate))
+        searches.append(_search(texts, [item for item in own if item[1]], rate, min_length))
     return reduce(DataFrame.union, searches)
 
 
-def _search(texts: DataFrame, items: list[tuple[int | None, str]], rate: Fraction) -> DataFrame:
+class _Matcher:
+    """Finds long patterns anywhere, within their budgets, and short ones as whole lines."""
+
+    def __init__(self, patterns: Sequence[str], rate: Fraction, min_length: int):
+        self.budgets = [0] * len(patterns)
+        self._long, self._short = [], defaultdict(list)
+        for number, pattern in enumerate(patterns):
+            if len(pattern) < min_length:
+                self._short[pattern].append(number)
+            else:
+                self._long.append(number)
+                self.budgets[number] = math.floor(rate * len(pattern))
+        indexed = [(patterns[number], self.budgets[number]) for number in self._long]
+        self._index = PatternIndex(*zip(*indexed)) if indexed else None
+
+    def search(self, texts: Sequence[str | None]) -> Iterator[Occurrence]:
+        if self._index:
+            for found in self._index.search([normalised(text) for text in texts]):
+                yield found._replace(pattern=self._long[found.pattern])
+        if self._short:
+            for row, text in enumerate(texts):
+                for line in self._short.keys() & map(normalised, (text or "").splitlines()):
+                    yield from (Occurrence(row, number, 0, line) for number in self._short[line])
+
+
+def _search(
+    texts: DataFrame, items: list[tuple[int | None, str]], rate: Fraction, min_length: int
+) -> DataFrame:
     block = texts.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, patterns = zip(*block.value)
-        budgets = [math.floor(rate * len(pattern)) for pattern in patterns]
-        index = PatternIndex(patterns, budgets)
+        matcher = _Matcher(patterns, rate, min_length)
         for batch in text_slices(batches):
-            if found := list(index.search([normalised(t) for t in batch["text"].to_pylist()])):
+            if found := list(matcher.search(batch["text"].to_pylist())):
                 rows, numbers, distances, passages = map(list, zip(*found))
                 yield pa.record_batch(
                     {
@@ -88,7 +116,7 @@ def _search(texts: DataFrame, items: list[tuple[int | None, str]], rate: Fractio
                         "doc_id": batch["doc_id"].take(rows),
                         "item_id": pa.array([item_ids[number] for number in numbers], pa.int64()),
                         "distance": distances,
-                        "budget": [budgets[number] for number in numbers],
+                        "budget": [matcher.budgets[number] for number in numbers],
                         "passage": passages,
                     }
                 )
