@@ -20,9 +20,17 @@ WORD = f"[^{WHITE_SPACE}]+"
 
 _BYTES_PER_BROADCAST_ROW = 128
 
+# A batch of texts is held several times over, outside the heap, on its way to Python.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only the ``doc_id`` and ``text`` of each row."""
+    """Only the ``doc_id`` and ``text`` of each row.
+
+    The session gets a small size for Arrow batches, unless it has set one itself.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_ARROW_BATCH_SETTING, settings.get(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES))
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
