@@ -97,6 +97,17 @@ def test_each_planted_fault_is_gone_from_the_mixture(spark, folder):
     assert sorted(rows_of(drawn)) == [(n, text, len(text), 0) for n, text in expected.items()]
 
 
+def test_texts_larger_than_an_arrow_batch_stay_whole(spark, folder):
+    huge = " ".join(f"word{number}" for number in range(250_000))
+    rows = [(1, huge), (2, f"{huge} {QUESTION}"), (3, "a short one")]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+
+    assert rows_of(jobs.benchmark_leaks(spark, folder).select("doc_id", "distance")) == [(2, 0)]
+    groups = jobs.near_duplicates(spark, folder).select("doc_id", "n_shingles", "component_id")
+    longer = 249_996 + len(QUESTION.split())
+    assert sorted(rows_of(groups)) == [(1, 249_996, 1), (2, longer, 1), (3, 1, 3)]
+
+
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, folder):
     odd = documents(spark, ODD_ROWS)
     empty = checkpoint_as_table(odd.limit(0))
