@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_words_changed, words_of
 from tests.support import assert_same_rows, components_of, rows_of
+from wellstead.llm import jaccard_join
 from wellstead.llm.arrays import bounds_of
 from wellstead.llm.jaccard_join import (
     Similarity,
@@ -101,5 +102,27 @@ def test_one_row_of_each_group_stays_even_in_a_crowd(spark):
     assert_same_rows(rows_of(kept.select("doc_id", "text")), list(expected))
 
 
+def test_links_in_crowds_of_close_and_distant_copies_are_counted_exactly(spark, as_if_large):
+    rows = [*families(Random(4), [150, 90, 2]), *ODD_ROWS]
+    groups = similarity_groups(documents(spark, rows), Similarity(bundle_nodes=8))
+    assert_same_rows(rows_of(groups), groups_of(rows))
+
+
+def test_close_copies_are_all_linked_without_meeting_in_pairs(spark, monkeypatch):
+    # Every word is replaced in some copy, so each anchor is lost by a few.
+    words = [f"word{at}" for at in range(120)]
+    rows = [(n, " ".join([*words[: n % 120], f"x{n}", *words[n % 120 + 1 :]])) for n in range(1800)]
+    meet, meetings = jaccard_join._meetings, []
+
+    def counting(*arguments):
+        meetings.append(meet(*arguments).count())
+        return meet(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_meetings", counting)
+    groups = similarity_groups(documents(spark, rows), Similarity(bundle_nodes=12))
+    assert sorted(rows_of(groups)) == [(n, 116, 0, 1799) for n in range(1800)]
+    assert meetings == [0]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert similarity_groups(documents(spark, [])).collect() == []

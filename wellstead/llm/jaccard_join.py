@@ -7,7 +7,8 @@ shingle. A null text, or one without words, has an empty set and is linked with
 Equal sets become one node. Nodes are put in bundles of bounded size, and bundles are joined on the
 shingles of their rare-first prefixes. Two bundles that meet form a tile, which receives each of the
 nodes concerned once and filters and verifies its own pairs. A pair lies in exactly one tile, and no
-candidate pair ever becomes a row.
+candidate pair ever becomes a row. A crowd of near copies is connected first, and the pairs inside it
+that can change no result are never formed.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wellstead.llm.arrays import ranges, text_slices
+from wellstead.llm.cliques import clique_members
 from wellstead.llm.corpus import Decisions, packed, row_key, texts_of
 from wellstead.llm.prefix_filter import SetJoin, prefix_length
 from wellstead.llm.shingle_sets import ordered_sets, unpacked
@@ -29,7 +31,8 @@ from wellstead.operators.joins import lookup
 from wellstead.runtime import Save, checkpoint_as_table, checkpoint_measured, scratch_tables
 
 _TOKENS_PER_BUNDLE = 1 << 19
-_BUNDLES_OF_A_CROWD = 4
+# An anchor whose nodes fill this many bundles may be that of a crowd of near copies.
+_IS_CROWDED = "parts > 4"
 
 
 class Similarity(NamedTuple):
@@ -75,8 +78,7 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     with scratch_tables(docs.sparkSession) as save:
         members, nodes = _nodes(docs, similarity, save)
-        tiles = _tiles(nodes, _bundled(nodes, similarity), similarity, save)
-        links = save(_links(tiles, similarity))
+        links = _all_links(nodes, similarity, save, counted=True)
         degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
         placed = save(_with_component(nodes.drop("tokens"), links).join(degrees, "node", "left"))
         names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -103,7 +105,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     with scratch_tables(docs.sparkSession) as save:
         members, nodes = _nodes(docs, similarity, save)
-        placed = _with_component(nodes, _spanning_links(nodes, similarity, save))
+        placed = _with_component(nodes, _all_links(nodes, similarity, save, counted=False))
         linkable = members.where(F.isnotnull("digest"))
         rank = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "row_key")
         rows = lookup(linkable, placed.select("digest", "component"), "digest", "inner")
@@ -134,13 +136,14 @@ def _nodes(docs: DataFrame, similarity: Similarity, save: Save) -> tuple[DataFra
         )
     n_blocks = total // similarity.block_bytes + docs.sparkSession.sparkContext.defaultParallelism
     sets = save(ordered_sets(texts, similarity.words, similarity.ratio, n_blocks))
-    members = save(lookup(rows.drop("weight"), sets.drop("anchor", "tokens"), "row_key", "inner"))
+    outlines = sets.select("row_key", "node", "size", "digest")
+    members = save(lookup(rows.drop("weight"), outlines, "row_key", "inner"))
     equal_sets = members.where(F.isnotnull("digest")).groupBy("digest")
     distinct = equal_sets.agg(
         F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
     chosen = Decisions.store(distinct, save=save)
-    linkable = sets.where(F.isnotnull("anchor")).select("node", "size", "anchor", "tokens")
+    linkable = sets.where(F.isnotnull("anchor")).drop("row_key", "digest")
     return members, chosen.onto(linkable, "inner", "node")
 
 
@@ -153,13 +156,14 @@ def _bundled(nodes: DataFrame, similarity: Similarity, draw: int = 0) -> DataFra
 
 
 def _tiles(nodes: DataFrame, bundles: DataFrame, similarity: Similarity, save: Save) -> GroupedData:
-    """The nodes grouped by tile. Nodes ``settled`` in one component need not meet."""
+    """The nodes grouped by tile. Nodes ``settled`` in one crowd do not meet."""
     share, whole = similarity.ratio.as_integer_ratio()
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_prefixes(batch, similarity.ratio) for batch in text_slices(batches, "tokens"))
 
-    if "settled" not in bundles.columns:
+    has_crowds = "settled" in bundles.columns
+    if not has_crowds:
         bundles = bundles.withColumn("settled", F.lit(None).cast("bigint"))
     placement = Decisions.store(bundles.select("node", "bundle", "settled"), save=save)
     nodes = placement.onto(nodes, "inner", "node")
@@ -178,11 +182,10 @@ def _tiles(nodes: DataFrame, bundles: DataFrame, similarity: Similarity, save: S
     may_link = F.expr(
         f"""{whole} * least(largest, other.largest) >= {share} * greatest(smallest, other.smallest)
         AND {share + whole} * least(rest, other.rest) >= {share} * (smallest + other.smallest)
-        AND (bundle != other.bundle OR size(nodes) > 1) AND (settled = other.settled) IS NOT TRUE"""
+        AND (bundle != other.bundle OR size(nodes) > 1)"""
     )
-    other = F.struct("bundle", "settled", "smallest", "largest", "rest").alias("other")
     guests = (
-        lookup(postings, postings.select("token", other), "token", "inner")
+        _meetings(postings, has_crowds)
         .where(may_link)
         .groupBy(F.sort_array(F.array("bundle", "other.bundle")).alias("tile"))
         .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("nodes")))).alias("node"))
@@ -192,6 +195,18 @@ def _tiles(nodes: DataFrame, bundles: DataFrame, similarity: Similarity, save: S
     return _by_tile(visits.onto(nodes, "inner", "node"), F.explode("tiles"))
 
 
+def _meetings(postings: DataFrame, has_crowds: bool) -> DataFrame:
+    """Each posting beside every ``other`` one of its token, but for those of its own crowd."""
+    other = F.struct("bundle", "smallest", "largest", "rest").alias("other")
+    if not has_crowds:
+        return lookup(postings, postings.select("token", other), "token", "inner")
+    # The crowd is part of the join key. As a filter, it would discard its pairs one by one.
+    side = F.coalesce("settled", F.lit(-1)).alias("side")
+    seekers = lookup(postings, postings.select("token", side).distinct(), "token", "inner")
+    seekers = seekers.where("settled IS DISTINCT FROM side")
+    return lookup(seekers, postings.select("token", side, other), ["token", "side"], "inner")
+
+
 def _by_tile(nodes: DataFrame, tile: Column) -> GroupedData:
     needed = ("node", "bundle", "first_id", "copies", "size", "tokens")
     return nodes.select(tile.alias("tile"), *needed).groupBy("tile")
@@ -255,22 +270,50 @@ def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _spanning_links(nodes: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
-    """Links enough to give the exact components, without comparing all of a crowd of near copies.
+def _all_links(nodes: DataFrame, similarity: Similarity, save: Save, counted: bool) -> DataFrame:
+    """Links enough to give the exact components and, if ``counted``, all ``partners``.
 
-    A crowd is split into bundles in two different ways, and each bundle is joined with itself.
-    That connects most of it at linear cost, and what is connected is not compared again.
+    The nodes of a crowd are connected already, so they are ``settled`` and not compared with each
+    other. Where links are counted, that holds only for those known to be linked pair by pair.
     """
-    bundles = _bundled(nodes, similarity)
-    is_crowd = F.col("parts") > _BUNDLES_OF_A_CROWD
-    bundles, n_crowded = checkpoint_measured(bundles, F.count_if(is_crowd), save=save)
+    bundles, n_crowded = checkpoint_measured(
+        _bundled(nodes, similarity), F.count_if(F.expr(_IS_CROWDED)), save=save
+    )
     if not n_crowded:
         return save(_links(_tiles(nodes, bundles, similarity, save), similarity))
-    both_ways = bundles.unionByName(_bundled(nodes, similarity, draw=1)).where(is_crowd)
-    crowds = nodes.join(both_ways.select("node", "bundle"), "node")
-    first = save(_links(_by_tile(crowds, F.col("bundle")), similarity))
-    placed = save(_with_component(nodes.drop("tokens"), first))
-    large = placed.groupBy("component").count().where(F.col("count") >= similarity.bundle_nodes)
-    placed = lookup(placed, large.selectExpr("component", "component AS settled"), "component")
+    crowds, known = _crowds(nodes, bundles, similarity, save)
+    if counted:
+        crowds, known = _cliques(nodes, crowds, similarity, save)
+    placed = lookup(nodes.drop("tokens"), crowds.selectExpr("node", "crowd AS settled"), "node")
     bundles = _bundled(placed.withColumn("anchor", F.xxhash64("anchor", "settled")), similarity)
-    return first.union(save(_links(_tiles(nodes, bundles, similarity, save), similarity)))
+    return save(known.union(_links(_tiles(nodes, bundles, similarity, save), similarity)))
+
+
+def _crowds(
+    nodes: DataFrame, bundles: DataFrame, similarity: Similarity, save: Save
+) -> tuple[DataFrame, DataFrame]:
+    """The ``crowd`` of each node in a large connected group, and the links that show it.
+
+    Crowded nodes are bundled once by each of their anchors, and each bundle is joined with itself.
+    At linear cost, that also connects the copies in which an edit has hit one of the anchors.
+    """
+    by_spare = _bundled(nodes.withColumn("anchor", F.col("spare_anchor")), similarity, draw=1)
+    both_ways = bundles.unionByName(by_spare).where(_IS_CROWDED).select("node", "bundle")
+    crowded = Decisions.store(both_ways, save=save).onto(nodes, "inner", "node")
+    links = save(_links(_by_tile(crowded, F.col("bundle")), similarity))
+    placed = _with_component(nodes.select("node", "size"), links)
+    placed = save(placed.withColumnRenamed("component", "crowd"))
+    large = placed.groupBy("crowd").count().where(F.col("count") >= similarity.bundle_nodes)
+    return lookup(placed, large.select("crowd"), "crowd", "inner"), links
+
+
+def _cliques(
+    nodes: DataFrame, crowds: DataFrame, similarity: Similarity, save: Save
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes of each crowd that are all linked with each other, and those links summed up."""
+    dealt = _bundled(crowds.withColumn("anchor", F.col("crowd")), similarity)
+    placement = Decisions.store(dealt.select("node", "crowd", "bundle"), save=save)
+    members = clique_members(placement.onto(nodes, "inner", "node"), similarity.ratio, save)
+    totals = members.groupBy("crowd").agg(F.min("node").alias("b"), F.sum("copies").alias("total"))
+    links = lookup(members, totals, "crowd", "inner")
+    return members, links.selectExpr("node AS a", "b", "total - copies AS partners")

@@ -36,7 +36,10 @@ _HIGHEST_CLASS = 127
 
 _MESSAGE_DDL = "bucket bigint, block bigint, cells binary, counts binary"
 _ANSWER_DDL = "bucket bigint, block bigint, classes binary"
-_SET_DDL = "row_key binary, node bigint, size bigint, digest binary, anchor bigint, tokens binary"
+_SET_DDL = (
+    "row_key binary, node bigint, size bigint, digest binary, anchor bigint, spare_anchor bigint, "
+    "tokens binary"
+)
 
 
 def ordered_sets(texts: DataFrame, words: int, threshold: Fraction, n_blocks: int) -> DataFrame:
@@ -45,7 +48,8 @@ def ordered_sets(texts: DataFrame, words: int, threshold: Fraction, n_blocks: in
     Each ``text`` stands for a number of ``rows``. A set that shares enough with the rest of the
     corpus to reach ``threshold`` also has ``tokens``, the sorted 64-bit tokens of its shingles that
     occur elsewhere too; its other shingles come before them in the order, and can match nothing.
-    Equal sets have an equal ``digest``, and similar ones tend to have an equal ``anchor``.
+    Equal sets have an equal ``digest``. Similar ones tend to have an equal ``anchor`` and, by a
+    separate chance, an equal ``spare_anchor``.
     """
 
     def count(docs: pa.Table) -> pa.Table:
@@ -148,13 +152,14 @@ def _order_block(
     shared = sums_between(classes > 0, bounds)
     can_link = (shared > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
 
-    digests, anchors, tokens = ([None] * len(keys) for _ in range(3))
+    digests, anchors, spares, tokens = ([None] * len(keys) for _ in range(4))
     for row in np.flatnonzero(can_link):
         own = slice(bounds[row], bounds[row + 1])
         short = (hashes[own] >> np.uint64(64 - _HASH_BITS)).view(np.int64)
         ordered = np.sort(classes[own].astype(np.int64) << _HASH_BITS | short)[-shared[row] :]
         digests[row] = xxhash.xxh3_128_digest(hashes[own])
-        anchors[row], tokens[row] = _anchor(ordered), ordered.tobytes()
+        anchors[row], spares[row] = _anchors(ordered)
+        tokens[row] = ordered.tobytes()
     return pa.table(
         {
             "row_key": keys,
@@ -162,13 +167,15 @@ def _order_block(
             "size": sizes,
             "digest": pa.array(digests, pa.binary()),
             "anchor": pa.array(anchors, pa.int64()),
+            "spare_anchor": pa.array(spares, pa.int64()),
             "tokens": pa.array(tokens, pa.binary()),
         }
     )
 
 
-def _anchor(tokens: np.ndarray) -> int:
-    """The lowest hash among shingles of about the median frequency: not edits, not boilerplate."""
+def _anchors(tokens: np.ndarray) -> tuple[int, int]:
+    """The extreme hashes of shingles of about the median frequency: not edits, not boilerplate."""
     classes = tokens >> _HASH_BITS
     typical = abs(classes - classes[len(classes) // 2]) <= _CLASSES_PER_DOUBLING
-    return int((tokens[typical] & ((1 << _HASH_BITS) - 1)).min())
+    hashes = tokens[typical] & ((1 << _HASH_BITS) - 1)
+    return int(hashes.min()), int(hashes.max())
