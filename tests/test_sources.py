@@ -15,7 +15,7 @@ from wellstead.plans.rates.jobs import oil_volumes
 from wellstead.plans.registry.jobs import clean_wells
 from wellstead.plans.wells.directory import read_directory
 from wellstead.plans.wells.jobs import well_directory
-from wellstead.runtime import PARTITIONS_SETTING
+from wellstead.runtime import PARTITION_BYTES_SETTING, PARTITIONS_SETTING
 from wellstead.schema import DELIVERIES, REGISTRY_HEADERS, Table
 from wellstead.sources.exports import export_csv, export_parquet
 from wellstead.sources.files import Files
@@ -254,6 +254,20 @@ def test_putting_rows_replaces_and_removes_keys_in_their_partitions_only(spark,
         assert ("c", 3) in rows_of(tables.reopen().read_around(STOCK, keys))
 
 
+def test_a_grown_table_gets_more_partitions_when_it_is_next_written_whole(spark, tables):
+    others = [(f"other {number}", number) for number in range(3000)]
+    with settings(spark, {PARTITION_BYTES_SETTING: 1000}):
+        for _ in range(2):
+            tables.put(STOCK, spark.createDataFrame(others, STOCK.ddl))
+    tables.commit()
+    tables, before = tables.reopen(), set(tables.read(STOCK).inputFiles())
+    tables.put(STOCK, spark.createDataFrame([("b", 5)], STOCK.ddl))
+    tables.commit()
+
+    assert stock_of(tables) == sorted([("a", 1), ("b", 5), *others])
+    assert len(before) > 24 and len(before - set(tables.read(STOCK).inputFiles())) == 1
+
+
 def test_a_branch_leaves_its_origin_alone(spark, tables, tmp_path):
     branch = tables.branch(f"{tmp_path}/branch")
     branch.put(STOCK, spark.createDataFrame([("a", 9)], STOCK.ddl))

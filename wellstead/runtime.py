@@ -1,5 +1,6 @@
 """The Spark session, the cluster's shared scratch folder and side-by-side execution of steps."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.wellstead.rowsPerTask"
 PARTITIONS_SETTING = "spark.wellstead.tablePartitions"
+PARTITION_BYTES_SETTING = "spark.wellstead.partitionBytes"
 BROADCAST_KEYS_SETTING = "spark.wellstead.maxBroadcastKeyBytes"
 
 # A way to compute rows once and read them back from the shared folder.
@@ -44,9 +46,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, "250000"))
 
 
-def table_partitions(spark: SparkSession) -> int:
-    """How many partitions a keyed table gets when it is first written."""
-    return int(spark.conf.get(PARTITIONS_SETTING, "8"))
+def table_partitions(spark: SparkSession, stored_bytes: int) -> int:
+    """How many partitions a keyed table of this size needs to keep each one cheap to rewrite."""
+    fewest = int(spark.conf.get(PARTITIONS_SETTING, "8"))
+    partition_bytes = int(spark.conf.get(PARTITION_BYTES_SETTING, str(256 << 20)))
+    return max(fewest, math.ceil(stored_bytes / partition_bytes))
 
 
 def max_broadcast_key_bytes(spark: SparkSession) -> int:

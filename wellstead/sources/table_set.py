@@ -5,6 +5,7 @@ table. Readers follow the newest commit, so they see all of a load or none of it
 stops halfway leaves nothing to repair. Written folders are never changed or removed.
 
 A keyed table lies in partition folders, and a change reads and rewrites only those that it touches.
+Their number follows the table's stored size, and is chosen anew whenever none of them stays.
 
     <root>/_commits/0000000001.json
     <root>/<table>/<write id>/part-*.parquet
@@ -92,18 +93,14 @@ class TableSet:
         """The partitions that rows with these values of ``partitioned_by`` belong to."""
         if not self.is_partitioned(table):
             return None
-        numbers = keys.select(self._partition(table)).distinct().collect()
-        return frozenset(number for (number,) in numbers)
+        numbers = keys.select(_partition(table, self._layout(table).n_partitions))
+        return frozenset(number for (number,) in numbers.distinct().collect())
 
     def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """A table's present rows. Later writes do not change the returned DataFrame."""
         if table not in self:
             raise LookupError(f"There is no table {table.name} under {self.root}.")
-        folders = []
-        for folder, live in self._layout(table).parts:
-            wanted = (number for number in live if partitions is None or number in partitions)
-            folders += [f"{folder}/partition={number}" for number in wanted] if live else [folder]
-        return self._scan(table, *folders)
+        return self._scan(table, *self._folders(table, partitions))
 
     def read_around(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows of those partitions that can hold any of ``keys``."""
@@ -230,13 +227,18 @@ class TableSet:
         self._used.add(table.name)
         return self.layouts.get(table.name, Layout(table))
 
-    def _n_partitions(self, table: Table) -> int:
-        return self._layout(table).n_partitions or table_partitions(self.spark)
+    def _folders(self, table: Table, partitions: Partitions = None) -> list[str]:
+        folders = []
+        for folder, live in self._layout(table).parts:
+            wanted = (number for number in live if partitions is None or number in partitions)
+            folders += [f"{folder}/partition={number}" for number in wanted] if live else [folder]
+        return [self._locate(folder) for folder in folders]
 
-    def _partition(self, table: Table) -> Column:
-        types = dict(table.dtypes)
-        hashed = F.xxhash64(*(F.col(name).cast(types[name]) for name in table.partitioned_by))
-        return F.pmod(hashed, F.lit(self._n_partitions(table))).alias("partition")
+    def _n_partitions(self, table: Table, staying: Sequence[Part]) -> int:
+        if any(part.partitions for part in staying):
+            return self._layout(table).n_partitions
+        stored_bytes = sum(Files(self.spark, path).size(path) for path in self._folders(table))
+        return table_partitions(self.spark, stored_bytes)
 
     def _locate(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
@@ -245,7 +247,7 @@ class TableSet:
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.dtypes)
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*map(self._locate, folders))
+        return self.spark.read.schema(table.ddl).parquet(*folders)
 
     def _write(
         self, table: Table, rows: DataFrame, staying: Sequence[Part], largest_id: int | None = None
@@ -257,14 +259,20 @@ class TableSet:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         path, parts, n_partitions = self._locate(folder), (*staying, Part(folder)), None
         if table.partitioned_by:
+            n_partitions = self._n_partitions(table, staying)
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            dealt = rows.select("*", self._partition(table)).hint("rebalance", "partition")
+            dealt = rows.select("*", _partition(table, n_partitions)).hint("rebalance", "partition")
             ordered = dealt.sortWithinPartitions("partition", *table.natural_key)
             ordered.write.partitionBy("partition").parquet(path)
             names = (name.partition("=") for name in self._files.names_in(path))
             written = tuple(sorted(int(number) for _, _, number in names if number))
             parts = (*staying, Part(folder, written)) if written else tuple(staying)
-            n_partitions = self._n_partitions(table)
         else:
             rows.write.parquet(path)
         self.layouts[table.name] = Layout(table, parts, n_partitions, largest_id)
+
+
+def _partition(table: Table, n_partitions: int) -> Column:
+    types = dict(table.dtypes)
+    hashed = F.xxhash64(*(F.col(name).cast(types[name]) for name in table.partitioned_by))
+    return F.pmod(hashed, F.lit(n_partitions)).alias("partition")
