@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -32,9 +32,14 @@ def export_geojson(
         F.struct(*properties).alias("properties"),
     )
     bundles = _bundle(rows.select(feature.alias("feature")), bundle_bytes)
-    collections = bundles.select(F.lit("FeatureCollection").alias("type"), "features")
+    kind, seen = F.lit("FeatureCollection").alias("type"), Observation()
+    collections = bundles.select(kind, "features").observe(seen, F.count("*").alias("files"))
     with replacing(spark, path) as folder:
         collections.write.options(maxRecordsPerFile=1, ignoreNullFields=False).json(folder)
+        if not seen.get.get("files"):
+            # For a plan without partitions Spark leaves a blank file, which no map can open.
+            nothing = spark.range(1, numPartitions=1).select(kind, F.array().alias("features"))
+            nothing.write.json(folder, mode="overwrite")
     written = spark.read.schema(collections.schema).json(path, mode="FAILFAST")
     return written.select(F.inline("features"))
 
@@ -60,7 +65,4 @@ def _bundle(features: DataFrame, bundle_bytes: int) -> DataFrame:
         if held or TaskContext.get().partitionId() == 0:
             yield as_one_row(held or [pa.array([], arrow_type)])
 
-    if features.isEmpty():
-        nothing = F.array().cast(ArrayType(feature_type)).alias("features")
-        return features.sparkSession.range(1, numPartitions=1).select(nothing)
     return features.mapInArrow(pack, StructType([StructField("features", ArrayType(feature_type))]))
