@@ -13,7 +13,7 @@ from wellstead.llm.jaccard_join import drop_near_duplicates
 from wellstead.llm.jobs import read_table, recipe, spread_documents
 from wellstead.llm.mixing import mix
 from wellstead.llm.quality_rules import drop_low_quality
-from wellstead.llm.repeated_passages import without_repeated_passages
+from wellstead.llm.repeated_passages import MIN_PASSAGE_WORDS, without_repeated_passages
 from wellstead.runtime import checkpoint_as_table, scratch_tables
 
 
@@ -28,11 +28,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that repeats, and bring ``n_chars`` up to date.
+    """Cut out every repeated passage that has over 50 words, or 400 bytes or more.
 
-    A document of which nothing is left goes; a shorter or null text stays as it is.
+    ``n_chars`` is brought up to date. A document of which nothing is left goes; a text without such
+    a passage, a null one too, stays as it is.
     """
-    cut = without_repeated_passages(docs)
+    cut = without_repeated_passages(docs, words=MIN_PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from collections import Counter
 from random import Random
+from string import ascii_letters
 
 import duckdb
 import pyarrow as pa
@@ -97,6 +98,20 @@ def test_each_planted_fault_is_gone_from_the_mixture(spark, folder):
     assert sorted(rows_of(drawn)) == [(n, text, len(text), 0) for n, text in expected.items()]
 
 
+def test_repeats_of_over_fifty_words_are_cut_however_short_the_words(spark, folder):
+    # Made-up passages: 51 words in 101 bytes, 50 words, and two of 30 that meet only once.
+    over = " ".join(ascii_letters[:51])
+    fifty, left, right = (
+        " ".join(f"{letter}{n}" for n in range(count)) for letter, count in zip("flr", (50, 30, 30))
+    )
+    whole = [f"ones {fifty} two", f"threes {fifty} ten", f"{left} {right}", f"{left} .", right]
+    rows = list(enumerate([f"ones {over} two", f"threes {over} ten", over, *whole]))
+    cut = corpus_pipeline.cut_repeats(spark, documents(spark, rows), folder)
+    expected = [(0, "ones  two"), (1, "threes  ten"), *rows[3:]]
+    found = rows_of(cut.select("doc_id", "text", "n_chars"))
+    assert sorted(found) == [(n, text, len(text)) for n, text in expected]
+
+
 def test_texts_larger_than_an_arrow_batch_stay_whole(spark, folder):
     huge = " ".join(f"word{number}" for number in range(250_000))
     rows = [(1, huge), (2, f"{huge} {QUESTION}"), (3, "a short one")]

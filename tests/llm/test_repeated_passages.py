@@ -1,5 +1,6 @@
 """Suffix arrays against sorting, and the removal of repeats against counting every window."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import compress, groupby
 from random import Random
@@ -89,6 +90,39 @@ def test_a_passage_in_most_documents_is_split_up_and_still_exact(spark, as_if_la
     assert as_found(found) == by_brute_force(rows, 48)
 
 
+def left_by_brute_force(rows: list[tuple], length: int, words: int) -> Counter:
+    def word_runs(text: bytes) -> list[tuple]:
+        found = list(re.finditer(rb"\S+", text))
+        runs = (found[at : at + words] for at in range(len(found) - words + 1))
+        return [(tuple(word[0] for word in run), run[0].start(), run[-1].end()) for run in runs]
+
+    def strings(text: bytes) -> list[tuple]:
+        return [(text[at : at + length], at, at + length) for at in range(len(text) - length + 1)]
+
+    texts = [(text or "").encode() for _, text in rows]
+    windows = [word_runs(text) + strings(text) for text in texts]
+    seen, left = Counter(window for own in windows for window, _, _ in own), Counter()
+    for (doc_id, original), text, own in zip(rows, texts, windows):
+        gone = {at for window, start, stop in own if seen[window] > 1 for at in range(start, stop)}
+        marked = bytes(0xFF if at in gone else byte for at, byte in enumerate(text))
+        rest = marked.decode(errors="ignore")
+        if not gone or rest.encode().strip():
+            left[doc_id, rest if gone else original] += 1
+    return left
+
+
+def test_repeated_runs_of_words_match_brute_force_also_in_a_crowd(spark, as_if_large):
+    random = Random(3)
+    common, long = prose(random, 14), prose(random, 900)
+    texts = [f"{prose(random, 3)} {common} {prose(random, 3)}" for _ in range(60)]
+    texts += [long, with_words_changed(random, long, 90), "\t\n".join(common.split())]
+    texts += ["a b " * 5000, "a " * 12, "b " * 13, *(f"{n}{'é' * 90}{n}" for n in range(2))]
+    rows = [*enumerate(texts), *ODD_ROWS[:-1]]
+    cut = without_repeated_passages(documents(spark, rows), 150, shard_copies=16, words=12)
+    found = Counter((row.doc_id, row.text) for row in cut.collect())
+    assert found == left_by_brute_force(rows, 150, 12)
+
+
 def test_cut_texts_stay_valid_and_keep_their_other_columns(spark):
     # The two accented letters share their first byte, so the repeat ends inside a character.
     rows = [(1, "A shared partä!", "en"), (2, "B shared partö?"), (3, " shared part "), (4, None)]

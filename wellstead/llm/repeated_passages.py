@@ -7,12 +7,14 @@ that holds it, so a shared passage travels as one excerpt rather than as overlap
 
 A key with too many occurrences is salted over several shards. Each of those hands one copy of each
 distinct window on to another pass, which has finer keys and far fewer occurrences.
+
+Windows of words take the same way as windows of bytes (see ``windows``).
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,16 +25,17 @@ from pyspark.sql import functions as F
 from wellstead.llm.arrays import bounds_of, ranges, run_heads, text_slices
 from wellstead.llm.corpus import Decisions, packed, row_key, texts_of
 from wellstead.llm.suffix_array import prefix_classes, sort_suffixes
-from wellstead.llm.window_keys import BLOCK_BYTES, Runs, keyed_runs
+from wellstead.llm.window_keys import BLOCK_BYTES, Runs
+from wellstead.llm.windows import ByteWindows, Windows, WordWindows
 from wellstead.operators.joins import lookup
 from wellstead.runtime import Save, checkpoint_measured, scratch_tables
 
 MIN_PASSAGE_BYTES = 400
+MIN_PASSAGE_WORDS = 51
 
 # A task sorts about this many bytes at a time, with a hundred times as much working memory.
 _SORT_BYTES = 1 << 19
 _WAITING_BYTES = 16 << 20
-_KEYING_BYTES = 16 * BLOCK_BYTES
 _STRIDE_DIVISOR = 12
 
 
@@ -60,14 +63,20 @@ def cut_repeated_passages(
 
 
 def without_repeated_passages(
-    docs: DataFrame, length: int = MIN_PASSAGE_BYTES, shard_copies: int = 256
+    docs: DataFrame,
+    length: int = MIN_PASSAGE_BYTES,
+    shard_copies: int = 256,
+    words: int | None = None,
 ) -> DataFrame:
     """``docs`` with the spans of ``cut_repeated_passages`` taken out of ``text``.
 
+    With ``words``, every run of so many whole words that occurs twice goes as well, however few
+    bytes it has and whatever white space lies between its words.
+
     A character that a span covers in part goes entirely. A document that is left with nothing but
     white space is dropped; one that loses nothing stays as it is, even if null or empty.
     """
-    spans = repeated_spans(texts_of(docs), length, shard_copies)
+    spans = repeated_spans(texts_of(docs), length, shard_copies, words)
     marked = spans.onto(packed(docs, row_key()), "left")
     rest = _remainder(F.col("row.text").cast("binary"), _whole_characters).cast("string")
     cut = marked.select("row", rest.alias("rest"))
@@ -76,32 +85,42 @@ def without_repeated_passages(
     return remaining.select(row.alias("row")).select("row.*")
 
 
-def repeated_spans(texts: DataFrame, length: int, shard_copies: int) -> Decisions:
+def repeated_spans(
+    texts: DataFrame, length: int, shard_copies: int, words: int | None = None
+) -> Decisions:
     """The ``spans`` to remove for each ``row_key`` that has any."""
-    if length < 1 or shard_copies < 4:
-        raise ValueError("length must be at least 1 and shard_copies at least 4.")
-    excerpts = texts.where(F.octet_length("text") >= length).select(
-        row_key(), F.lit(0).cast("bigint").alias("offset"), F.col("text").cast("binary")
-    )
-    stride, passes, unsettled = max(1, length // 3), [], True
+    kinds = [ByteWindows(length)] if words is None else [ByteWindows(length), WordWindows(words)]
+    if min(windows.length for windows in kinds) < 1 or shard_copies < 4:
+        raise ValueError("length and words must be at least 1 and shard_copies at least 4.")
     with scratch_tables(texts.sparkSession) as save:
-        while unsettled:
-            routes = _routes(excerpts, length, stride, shard_copies, save)
-            found = (
-                routes.onto(excerpts, "inner", ["row_key", "offset"])
-                .mapInArrow(partial(_cut_excerpts, length), _EXCERPT_DDL)
-                .repartition("shard")
-                .sortWithinPartitions("is_salted", "shard")
-                .mapInArrow(partial(_search_shards, length), _FINDING_DDL)
-            )
-            found, unsettled = checkpoint_measured(found, F.count("text"), save=save)
-            passes.append(found.where(F.isnull("text")))
-            excerpts = found.where(F.isnotnull("text")).drop("stop")
-            stride = max(1, stride // _STRIDE_DIVISOR)
-        spans = _merged(reduce(DataFrame.union, passes))
+        passes = (_passes(texts, windows, shard_copies, save) for windows in kinds)
+        spans = _merged(reduce(DataFrame.union, chain.from_iterable(passes)))
         return Decisions.store(spans, 32 * F.size("spans"))
 
 
+def _passes(
+    texts: DataFrame, windows: Windows, shard_copies: int, save: Save
+) -> Iterator[DataFrame]:
+    """The spans of repeated windows that each pass finds."""
+    excerpts = texts.where(F.octet_length("text") >= windows.length).select(
+        row_key(), F.lit(0).cast("bigint").alias("offset"), F.col("text").cast("binary")
+    )
+    stride, unsettled = max(1, windows.length // 3), True
+    while unsettled:
+        routes = _routes(excerpts, windows, stride, shard_copies, save)
+        found = (
+            routes.onto(excerpts, "inner", ["row_key", "offset"])
+            .mapInArrow(partial(_cut_excerpts, windows), _EXCERPT_DDL)
+            .repartition("shard")
+            .sortWithinPartitions("is_salted", "shard")
+            .mapInArrow(partial(_search_shards, windows), _FINDING_DDL)
+        )
+        found, unsettled = checkpoint_measured(found, F.count("text"), save=save)
+        yield found.where(F.isnull("text"))
+        excerpts = found.where(F.isnotnull("text")).drop("stop")
+        stride = max(1, stride // _STRIDE_DIVISOR)
+
+
 _RUN_DDL = "row_key binary, offset bigint, start bigint, stop bigint, key bigint, weight bigint"
 _EXCERPT_DDL = "shard bigint, is_salted boolean, row_key binary, offset bigint, text binary"
 # Without a text, a finding is a repeated span; with one, an excerpt for the next pass.
@@ -109,10 +128,10 @@ _FINDING_DDL = "row_key binary, offset bigint, stop bigint, text binary"
 
 
 def _routes(
-    excerpts: DataFrame, length: int, stride: int, shard_copies: int, save: Save
+    excerpts: DataFrame, windows: Windows, stride: int, shard_copies: int, save: Save
 ) -> Decisions:
     """For each excerpt, the stretches of its windows that may repeat, and their shards."""
-    runs = save(excerpts.mapInArrow(partial(_key_windows, length, stride), _RUN_DDL))
+    runs = save(excerpts.mapInArrow(partial(_key_windows, windows, stride), _RUN_DDL))
     block = F.xxhash64("row_key", F.floor(F.col("start") / BLOCK_BYTES))
     # Rounding to a power of two lets the keys of one passage agree on their shards.
     salts = F.pow(2, F.ceil(F.log2(F.greatest(F.count("*") / shard_copies, F.lit(1)))))
@@ -139,22 +158,19 @@ def _routes(
 
 
 def _key_windows(
-    length: int, stride: int, batches: Iterator[pa.RecordBatch]
+    windows: Windows, stride: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        excerpts = zip(batch["text"].to_pylist(), batch["offset"].to_pylist())
-        pieces = [
-            (row, text[at : at + _KEYING_BYTES + length - 1], offset + at)
-            for row, (text, offset) in enumerate(excerpts)
-            for at in range(0, len(text) - length + 1, _KEYING_BYTES)
-        ]
-        runs = [keyed_runs(piece, offset, length, stride) for _, piece, offset in pieces]
-        rows = np.repeat([row for row, *_ in pieces], [len(own.key) for own in runs])
+        keyed = list(windows.runs(batch["text"], batch["offset"].to_pylist(), stride))
+        if not keyed:
+            continue
+        rows, runs = zip(*keyed)
+        rows = np.repeat(rows, [len(own.key) for own in runs])
         origin = {name: batch[name].take(rows) for name in ("row_key", "offset")}
         yield pa.record_batch(origin | dict(zip(Runs._fields, map(np.concatenate, zip(*runs)))))
 
 
-def _cut_excerpts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_excerpts(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         excerpts = [
             {
@@ -162,7 +178,7 @@ def _cut_excerpts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 "is_salted": route["is_salted"],
                 "row_key": row["row_key"],
                 "offset": start,
-                "text": row["text"][start - row["offset"] : stop - row["offset"] + length - 1],
+                "text": windows.excerpt(row["text"], start - row["offset"], stop - row["offset"]),
             }
             for row in batch.to_pylist()
             for route in row["routes"]
@@ -181,11 +197,11 @@ class _Shard(NamedTuple):
         return sum(map(len, self.origins))
 
 
-def _search_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shards sorted side by side take as many steps as the largest, so like sizes go together."""
     for waiting in _in_lots(_shards(batches), _WAITING_BYTES):
         for alike in _in_lots(sorted(waiting, key=_Shard.size, reverse=True), _SORT_BYTES):
-            yield _findings(alike, length)
+            yield _findings(alike, windows)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
@@ -209,32 +225,34 @@ def _in_lots(shards: Iterable[_Shard], enough_bytes: int) -> Iterator[list[_Shar
         yield lot
 
 
-def _findings(shards: list[_Shard], length: int) -> pa.RecordBatch:
+def _findings(shards: list[_Shard], windows: Windows) -> pa.RecordBatch:
     """Read the repeated windows of some shards off their suffix arrays."""
-    suffixes = sort_suffixes([b"".join(shard.origins) for shard in shards])
     texts, origins = zip(*(entry for shard in shards for entry in shard.origins.items()))
-    sizes = np.array([len(text) for text in texts])
-    shard_of = np.arange(len(shards)).repeat([len(shard.origins) for shard in shards])
-    begins = bounds_of(sizes)[:-1] + shard_of + 1
-
-    # Only suffixes with a whole window inside their own excerpt count.
-    windows = sizes - length + 1
-    positions, excerpt_of = ranges(begins, windows), np.arange(len(texts)).repeat(windows)
-    classes = prefix_classes(suffixes, length)[positions]
-    copies = np.array([counter.total() for counter in origins]).repeat(windows)
+    spelt, width, unit_starts, unit_stops = windows.spell(texts)
+    n_excerpts = np.array([len(shard.origins) for shard in shards])
+    suffixes = sort_suffixes([b"".join(spelt[a:b]) for a, b in pairwise(bounds_of(n_excerpts))])
+    sizes = np.array([len(text) // width for text in spelt])
+    shard_of = np.arange(len(shards)).repeat(n_excerpts)
+
+    # Only suffixes that start on a unit, with a whole window inside their own excerpt, count.
+    counts = sizes - windows.length + 1
+    excerpt_of = np.arange(len(texts)).repeat(counts)
+    positions = width * ranges(bounds_of(sizes)[:-1], counts) + (shard_of + 1).repeat(counts)
+    classes = prefix_classes(suffixes, width * windows.length)[positions]
+    copies = np.array([counter.total() for counter in origins]).repeat(counts)
     is_repeated = np.bincount(classes, copies)[classes] > 1
     earliest = np.full(classes.max() + 1, len(suffixes.data))
     np.minimum.at(earliest, classes, positions)
-    is_salted = np.array([shard.is_salted for shard in shards])[shard_of].repeat(windows)
+    is_salted = np.array([shard.is_salted for shard in shards])[shard_of].repeat(counts)
 
     def stretches(chosen: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The excerpt and the bytes in it of each run of chosen windows."""
         at = positions[chosen]
-        firsts = np.flatnonzero(run_heads(at - np.arange(len(at)), excerpt_of[chosen]))
+        firsts = np.flatnonzero(run_heads(at - width * np.arange(len(at)), excerpt_of[chosen]))
         excerpt = excerpt_of[chosen][firsts]
-        start = at[firsts] - begins[excerpt]
-        stop = start + np.diff(firsts, append=len(at)) + length - 1
-        return zip(excerpt.tolist(), start.tolist(), stop.tolist())
+        first = (at[firsts] - shard_of[excerpt] - 1) // width
+        last = first + np.diff(firsts, append=len(at)) + windows.length - 2
+        return zip(excerpt.tolist(), unit_starts[first].tolist(), unit_stops[last].tolist())
 
     rows = [
         (key, offset + start, offset + stop, None)

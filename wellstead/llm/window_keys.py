@@ -33,12 +33,13 @@ class Runs(NamedTuple):
     weight: np.ndarray
 
 
-def keyed_runs(text: bytes, offset: int, length: int, stride: int) -> Runs:
+def keyed_runs(text: bytes, offset: int, length: int, stride: int, width: int = 1) -> Runs:
     """Put each ``length``-byte window of ``text``, which has at least one, in exactly one run.
 
-    The text lies at ``offset`` in its document.
+    The text lies at ``offset`` in its document. If it is made of units of ``width`` bytes, all
+    lengths and positions count those.
     """
-    anchors = _anchors(np.frombuffer(text, np.uint8), length)
+    anchors = _anchors(np.frombuffer(text, np.uint8)[::width], length)
     heads = run_heads(anchors)
     heads[-offset % BLOCK_BYTES :: BLOCK_BYTES] = True
     first = heads.nonzero()[0]
@@ -49,8 +50,9 @@ def keyed_runs(text: bytes, offset: int, length: int, stride: int) -> Runs:
     bands = highest - (anchor - last) // stride + 1
     latest_start = anchor.repeat(bands) + stride * ranges(-highest, bands)
     start = np.maximum(latest_start - stride + 1, first.repeat(bands)) + offset
-    core, digest = length - stride + 1, xxhash.xxh3_64_intdigest
-    keys = np.array([digest(text[at : at + core]) for at in latest_start.tolist()], np.uint64)
+    core, digest = (length - stride + 1) * width, xxhash.xxh3_64_intdigest
+    core_starts = (latest_start * width).tolist()
+    keys = np.array([digest(text[at : at + core]) for at in core_starts], np.uint64)
 
     kept = run_heads(keys, start // BLOCK_BYTES).nonzero()[0]
     edges = np.append(start[kept], offset + len(anchors))
