@@ -1,5 +1,6 @@
 """Approximate matching against the textbook table of edit distances."""
 
+from itertools import combinations
 from random import Random
 
 import pyarrow as pa
@@ -51,6 +52,26 @@ def test_exactly_the_occurrences_within_budget_are_found(rate):
         assert distance_table_row(patterns[pattern], passage, anywhere=False)[-1] == distance
 
 
+@pytest.mark.parametrize("rate", [0, 0.1, 0.3])
+def test_exactly_the_occurrences_on_word_boundaries_are_found(rate):
+    random = Random(str(rate))
+    patterns = ["ka", "lo mi", "kalo mi ren", "ba ba ba ba?", "is 2+2 nor tu sé"]
+    budgets = [int(rate * len(pattern)) for pattern in patterns]
+    texts, expected = [], []
+    for t, own in enumerate(patterns * 12):
+        copies = (misspelt(random, own, random.randint(0, 3)) for _ in range(2))
+        texts.append(text := random.choice(["", " ", "a ", ", a"]).join(copies))
+        inside = [at for at in range(1, len(text)) if text[at - 1 : at + 1].isalnum()]
+        spans = list(combinations((at for at in range(len(text) + 1) if at not in inside), 2))
+        passages = [text[a:b] for a, b in sorted(spans, key=lambda span: (span[1], -span[0]))]
+        for p, pattern in enumerate(patterns):
+            distances = [distance_table_row(pattern, one, anywhere=False)[-1] for one in passages]
+            if (least := min(distances, default=len(pattern))) <= budgets[p]:
+                expected.append((t, p, least, passages[distances.index(least)]))
+    index = PatternIndex(patterns, budgets, whole_words=range(len(patterns)))
+    assert expected and sorted(index.search(texts)) == expected
+
+
 @pytest.fixture
 def items(spark):
     rows = [(1, QUESTION), (1, QUESTION), (None, "with all its eleven words"), (2, None)]
@@ -70,10 +91,11 @@ def test_quotes_are_found_whatever_the_blocks(spark, items, block_characters):
     assert_same_rows(
         rows_of(find_leaks(docs, items, block_characters=block_characters)),
         [
-            (1, 1, 0, 5, QUESTION.lower()),
-            (2, 1, 2, 5, QUOTES[1][1].lower()),
-            (904, 4, 0, 0, "one"),
-            *[(905, None, 0, 2, "with all its eleven words")] * 2,
+            (1, 1, 0, 5, QUESTION.lower(), True),
+            (2, 1, 2, 5, QUOTES[1][1].lower(), True),
+            (904, 4, 0, 0, "one", True),
+            *[(doc_id, 4, 0, 0, "one", False) for doc_id in (1, 2, 3, 906)],
+            *[(905, None, 0, 2, "with all its eleven words", True)] * 2,
         ],
     )
 
@@ -87,10 +109,22 @@ def test_only_the_quoting_rows_are_dropped(spark, items, as_if_large):
     assert_same_rows(rows_of(kept.select("doc_id", "text")), clean)
 
 
-def test_a_short_item_counts_only_as_a_whole_line(spark):
-    short = table(spark, [(1, "What is 2+2?")], item_id=pa.int64(), text=pa.string())
-    docs = documents(spark, [(1, "Quiz\r\n WHAT  is 2+2?\n4"), (2, "So what is 2+2? Four.")])
-    assert rows_of(find_leaks(docs, short)) == [(1, 1, 0, 0, "what is 2+2?")]
+def test_a_short_item_is_reported_anywhere_and_conclusive_as_a_whole_line(spark):
+    # The questions and their misspelt quotes are made up.
+    rows = [(1, "What is 2+2?"), (2, "one"), (3, "漢字")]
+    short = table(spark, rows, item_id=pa.int64(), text=pa.string())
+    texts = ["Quiz\r\n WHAT  is 2+2?\n4", "So what is 2+2? Four.", "Quiz\nWat is 2+2?"]
+    texts += ["So wat is 2+2?", "Somewhat is 2+2? Money.", "A stone (one)", "これは漢字です"]
+    docs = documents(spark, list(enumerate(texts, 1)))
+    assert sorted(rows_of(find_leaks(docs, short))) == [
+        (1, 1, 0, 1, "what is 2+2?", True),
+        (2, 1, 0, 1, "what is 2+2?", False),
+        (3, 1, 1, 1, "wat is 2+2?", True),
+        (4, 1, 1, 1, "wat is 2+2?", False),
+        (6, 2, 0, 0, "one", False),
+        (7, 3, 0, 0, "漢字", False),
+    ]
+    assert sorted(row.doc_id for row in drop_leaks(docs, short).collect()) == [2, 4, 5, 6, 7]
 
 
 def test_empty_tables_have_no_leaks(spark, items):

@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from wellstead.llm.arrays import text_slices
 from wellstead.llm.corpus import row_key, texts_of, without
-from wellstead.llm.edit_distance import Occurrence, PatternIndex
+from wellstead.llm.edit_distance import PatternIndex, edit_distance
 
 _LEAK_DDL = (
-    "row_key binary, doc_id bigint, item_id bigint, distance bigint, budget bigint, passage string"
+    "row_key binary, doc_id bigint, item_id bigint, distance bigint, budget bigint, "
+    "passage string, conclusive boolean"
 )
 
 
@@ -37,10 +38,13 @@ def find_leaks(
     at an edit ``distance`` within the item's ``budget``, which is ``error_rate`` times its length,
     rounded down. Of several passages, the first of the closest is given.
 
-    An item shorter than ``min_item_length`` turns up in running text by chance, so it counts only
-    as a whole line, unchanged. Null or blank items and documents match nothing. A repeated item
-    counts once, and null ids are carried along. Items go to the executors in blocks of about
-    ``block_characters``, with one scan of the documents for each.
+    An item shorter than ``min_item_length`` has its budget too, but its passage may not begin or
+    end inside a word. As it can turn up in running text by chance, its row is ``conclusive`` only
+    if some whole line of the document is within the budget; that of a longer item always is.
+
+    Null or blank items and documents match nothing. A repeated item counts once, and null ids are
+    carried along. Items go to the executors in blocks of about ``block_characters``, with one scan
+    of the documents for each.
     """
     return _leaks(docs, items, error_rate, min_item_length, block_characters).drop("row_key")
 
@@ -52,8 +56,9 @@ def drop_leaks(
     min_item_length: int = 20,
     block_characters: int = 2_000_000,
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
-    return without(docs, _leaks(docs, items, error_rate, min_item_length, block_characters))
+    """The rows of ``docs``, with all their columns, that have no conclusive ``find_leaks`` row."""
+    leaks = _leaks(docs, items, error_rate, min_item_length, block_characters)
+    return without(docs, leaks.where("conclusive"))
 
 
 def _leaks(
@@ -75,28 +80,33 @@ def _leaks(
 
 
 class _Matcher:
-    """Finds long patterns anywhere, within their budgets, and short ones as whole lines."""
+    """Finds patterns within their budgets: long ones anywhere, short ones on word boundaries."""
 
     def __init__(self, patterns: Sequence[str], rate: Fraction, min_length: int):
-        self.budgets = [0] * len(patterns)
-        self._long, self._short = [], defaultdict(list)
-        for number, pattern in enumerate(patterns):
-            if len(pattern) < min_length:
-                self._short[pattern].append(number)
-            else:
-                self._long.append(number)
-                self.budgets[number] = math.floor(rate * len(pattern))
-        indexed = [(patterns[number], self.budgets[number]) for number in self._long]
-        self._index = PatternIndex(*zip(*indexed)) if indexed else None
-
-    def search(self, texts: Sequence[str | None]) -> Iterator[Occurrence]:
-        if self._index:
-            for found in self._index.search([normalised(text) for text in texts]):
-                yield found._replace(pattern=self._long[found.pattern])
-        if self._short:
-            for row, text in enumerate(texts):
-                for line in self._short.keys() & map(normalised, (text or "").splitlines()):
-                    yield from (Occurrence(row, number, 0, line) for number in self._short[line])
+        self._patterns = patterns
+        self.budgets = [math.floor(rate * len(pattern)) for pattern in patterns]
+        self._short = {number for number, own in enumerate(patterns) if len(own) < min_length}
+        self._index = PatternIndex(patterns, self.budgets, self._short)
+
+    def search(self, texts: Sequence[str | None]) -> Iterator[tuple[int, int, int, str, bool]]:
+        """The fields of each occurrence, and whether it is conclusive."""
+
+        @cache
+        def lines_by_length(row: int) -> dict[int, set[str]]:
+            lines = defaultdict(set)
+            for line in map(normalised, texts[row].splitlines()):
+                lines[len(line)].add(line)
+            return lines
+
+        def fills_a_line(row: int, number: int) -> bool:
+            pattern, budget = self._patterns[number], self.budgets[number]
+            lengths = range(len(pattern) - budget, len(pattern) + budget + 1)
+            lines = (line for length in lengths for line in lines_by_length(row)[length])
+            return any(edit_distance(pattern, line) <= budget for line in lines)
+
+        for found in self._index.search([normalised(text) for text in texts]):
+            is_long = found.pattern not in self._short
+            yield *found, is_long or fills_a_line(found.text, found.pattern)
 
 
 def _search(
@@ -109,7 +119,7 @@ def _search(
         matcher = _Matcher(patterns, rate, min_length)
         for batch in text_slices(batches):
             if found := list(matcher.search(batch["text"].to_pylist())):
-                rows, numbers, distances, passages = map(list, zip(*found))
+                rows, numbers, distances, passages, conclusive = map(list, zip(*found))
                 yield pa.record_batch(
                     {
                         "row_key": batch["row_key"].take(rows),
@@ -118,6 +128,7 @@ def _search(
                         "distance": distances,
                         "budget": [matcher.budgets[number] for number in numbers],
                         "passage": passages,
+                        "conclusive": conclusive,
                     }
                 )
 

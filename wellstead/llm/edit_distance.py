@@ -7,8 +7,9 @@ then on the whole pattern (Navarro and Baeza-Yates, 1999). Both checks use the b
 of Myers (1999).
 """
 
+import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from itertools import batched, pairwise
 from typing import NamedTuple
 
@@ -23,12 +24,13 @@ _HITS_AT_A_TIME = 8192
 _ALPHABET = 128
 
 
-def myers_distances(columns: Iterable, mask, top) -> Iterator:
+def myers_distances(columns: Iterable, mask, top, anchored: bool = False) -> Iterator:
     """By how much a pattern's best match that ends at each character beats the pattern's length.
 
     A column has a bit for each place at which the pattern has the text's character. ``mask`` has
     all bits of the pattern and ``top`` is the number of its highest. All may be Python integers,
-    for a pattern of any length, or arrays of 64-bit words, for many patterns at once.
+    for a pattern of any length, or arrays of 64-bit words, for many patterns at once. An
+    ``anchored`` match starts where the text does.
     """
     plus, minus, gain = mask, mask & 0, mask & 0
     for equal in columns:
@@ -37,6 +39,8 @@ def myers_distances(columns: Iterable, mask, top) -> Iterator:
         rises, falls = minus | (horizontal | plus) ^ mask, plus & horizontal
         gain = gain + (falls >> top) - (rises >> top)
         rises = rises << 1 & mask
+        if anchored:
+            rises |= 1
         plus, minus = falls << 1 & mask | (vertical | rises) ^ mask, rises & vertical
         yield gain
 
@@ -45,12 +49,35 @@ def closest_end(pattern: str, text: str) -> tuple[int, int]:
     """The least edit distance of ``pattern`` to a substring, and where the first such one ends."""
     if (start := text.find(pattern)) >= 0:
         return 0, start + len(pattern)
+    gains = _gains(pattern, text)
+    return len(pattern) - max(gains), gains.index(max(gains))
+
+
+def edit_distance(pattern: str, text: str) -> int:
+    """The edit distance of ``pattern`` to the whole of ``text``."""
+    return len(pattern) - _gains(pattern, text, anchored=True)[-1]
+
+
+def _gains(pattern: str, text: str, anchored: bool = False) -> list[int]:
     places = defaultdict(int)
     for place, character in enumerate(pattern):
         places[character] |= 1 << place
     columns = (places.get(character, 0) for character in text)
-    gains = [0, *myers_distances(columns, (1 << len(pattern)) - 1, len(pattern) - 1)]
-    return len(pattern) - max(gains), gains.index(max(gains))
+    return [0, *myers_distances(columns, (1 << len(pattern)) - 1, len(pattern) - 1, anchored)]
+
+
+def _word_boundaries(text: str, around: int, reach: int) -> list[int]:
+    """The places within ``reach`` that do not lie between two letters or digits.
+
+    Wide characters are written without spaces, so a word may end at any of them.
+    """
+
+    def joins(character: str) -> bool:
+        return character.isalnum() and unicodedata.east_asian_width(character) != "W"
+
+    places = range(max(around - reach, 0), min(around + reach, len(text)) + 1)
+    ends = (0, len(text))
+    return [at for at in places if at in ends or not (joins(text[at - 1]) and joins(text[at]))]
 
 
 class Occurrence(NamedTuple):
@@ -63,10 +90,15 @@ class Occurrence(NamedTuple):
 
 
 class PatternIndex:
-    """Patterns without line feeds, each with a budget of edits that is less than its length."""
+    """Patterns without line feeds, each with a budget of edits that is less than its length.
+
+    Those whose numbers are in ``whole_words`` match only from one word boundary to another.
+    """
 
-    def __init__(self, patterns: Sequence[str], budgets: Sequence[int]):
-        self._patterns, self._budgets = patterns, budgets
+    def __init__(
+        self, patterns: Sequence[str], budgets: Sequence[int], whole_words: Container[int] = ()
+    ):
+        self._patterns, self._budgets, self._whole_words = patterns, budgets, whole_words
         parts, uses = [], defaultdict(list)
         for number, (pattern, budget) in enumerate(zip(patterns, budgets)):
             cuts = [len(pattern) * place // (budget + 1) for place in range(budget + 2)]
@@ -103,7 +135,8 @@ class PatternIndex:
             for text, pattern, start in found.tolist():
                 alignments[text, pattern].add(start)
         for (text, pattern), starts in alignments.items():
-            if closest := self._check_whole(pattern, texts[text], starts):
+            check = self._check_words if pattern in self._whole_words else self._check_whole
+            if closest := check(pattern, texts[text], starts):
                 yield Occurrence(text, pattern, *closest)
 
     def _check_parts(
@@ -140,6 +173,18 @@ class PatternIndex:
         lead_up = text[max(stop - len(pattern) - distance, 0) : stop]
         return distance, text[stop - closest_end(pattern[::-1], lead_up[::-1])[1] : stop]
 
+    def _check_words(self, number: int, text: str, starts: set[int]) -> tuple[int, str] | None:
+        pattern, budget = self._patterns[number], self._budgets[number]
+        best = (budget + 1, 0, 0)
+        for start in sorted(starts):
+            for begin in _word_boundaries(text, start, budget):
+                for stop in _word_boundaries(text, begin + len(pattern), budget):
+                    if text[begin:stop] == pattern:
+                        return 0, pattern
+                    best = min(best, (edit_distance(pattern, text[begin:stop]), stop, stop - begin))
+        distance, stop, length = best
+        return (distance, text[stop - length : stop]) if distance <= budget else None
+
 
 def _symbols(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint8)[::4] & np.uint8(_ALPHABET - 1)
