@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, table, words_of
+from wellstead.llm import pu_quality
 from wellstead.llm.language_codes import LanguageModel, codewords, train_languages
 from wellstead.llm.pu_quality import Risk, surface_features, train_quality
 from wellstead.llm.toxicity import IDENTITY_TERMS, counterfactuals, train_toxicity
@@ -63,6 +64,19 @@ def test_the_risk_is_minimised_over_the_corpus_even_if_the_sample_misleads(spark
     assert reached == pytest.approx(informed.of(best, 0.75), abs=0.002)
 
 
+def test_junk_that_the_sample_lacks_does_not_count_as_good_in_the_prior(spark, monkeypatch):
+    random = Random(4)
+    good = [prose(random, random.randint(40, 200)) for _ in range(600)]
+    junk = [mark.join(prose(random, 80).split()) for mark in [" | "] * 100 + ["\n"] * 100]
+    docs = documents(spark, list(enumerate(good + junk)))
+
+    # The samples hold none of the second kind of made-up junk.
+    monkeypatch.setattr(pu_quality, "bounded_sample", lambda rows, *_: rows.where("doc_id < 700"))
+    model, scores = train_quality(docs, docs.where("doc_id < 300"))
+    assert model.prior == pytest.approx(0.75, abs=0.02)
+    assert np.mean([(row.score >= 0.7) == (row.doc_id < 600) for row in scores.collect()]) > 0.98
+
+
 def test_quality_without_trusted_texts_or_documents(spark):
     docs = documents(spark, ODD_ROWS)
     assert set(scores_of(train_quality(docs, docs.limit(0)).scores)) == {0.0, 0.5}

@@ -7,10 +7,13 @@ corpus by best-bin estimation (Garg et al., 2021), in turns with the training.
 
 The risk is that on all unlabelled text. A sample only proposes steps, as a surrogate whose value
 and gradient are corrected by one aggregation over the corpus for each step (Jordan et al., 2019).
+Every scorer that the prior is read from is fitted in that way, the first one too: junk that a prior
+has once counted as good adds nothing to the risk, so later training would not single it out.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -52,7 +55,8 @@ _BYTE_KINDS = (
 )
 N_FEATURES = len(_BYTE_KINDS) + 7
 
-_PRIOR_ESTIMATES = 2
+# The prior has settled when an estimate comes this close to one that was already trained with.
+_PRIOR_TOLERANCE = 0.002
 # Training ends when no step promises to lower the risk by this much.
 _LEAST_GAIN = 1e-4
 _BINS, _WIDEST_MARGIN = 1200, 30
@@ -108,14 +112,21 @@ def train_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_00
         if n_good:
             samples = _sample(good, max_examples, n_good), _sample(unlabelled, max_examples, n_all)
             risk = Risk(*samples, unlabelled)
-            weights = risk.first_guess
-            for _ in range(_PRIOR_ESTIMATES):
-                prior = _estimate_prior(good, unlabelled, risk.model(weights).margin)
-                weights = risk.minimise_on_sample(prior)
-            model = risk.model(risk.minimise(weights, prior), prior)
+            model = _fit(risk, good, unlabelled)
     return Trained(model, model.score_features(features))
 
 
+def _fit(risk: "Risk", good: DataFrame, unlabelled: DataFrame) -> QualityModel:
+    """Estimate the prior and train in turns, both on the whole corpus, until the prior settles."""
+    weights, priors = risk.tell_apart(), []
+    while True:
+        prior = _estimate_prior(good, unlabelled, risk.model(weights).margin)
+        if any(abs(prior - earlier) <= _PRIOR_TOLERANCE for earlier in priors):
+            return risk.model(weights, priors[-1])
+        weights = risk.minimise(weights, prior)
+        priors.append(prior)
+
+
 def surface_features(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, whether it ``has_words``, and its ``features``."""
 
@@ -173,6 +184,51 @@ def _accepted(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.append(chances.mean(), rows.T @ (chances * (1 - chances)) / len(rows))
 
 
+def _admitted(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Like ``_accepted``, for the logistic loss."""
+    margins = rows @ weights
+    return np.append(np.logaddexp(0, margins).mean(), rows.T @ sigmoid(margins) / len(rows))
+
+
+class _Objective(NamedTuple):
+    """The loss of weights on unlabelled text, and the ``total`` for weights and such a loss."""
+
+    on_sample: Callable[[np.ndarray], np.ndarray]
+    on_corpus: Callable[[np.ndarray], np.ndarray]
+    total: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+    def minimise(self, weights: np.ndarray) -> np.ndarray:
+        """Take the steps that the whole corpus confirms, and shorter ones after any it does not."""
+        exact, damping = self.on_corpus(weights), 1e-3
+        while True:
+            proposed, promised = self._propose(weights, exact, damping)
+            present = self.total(weights, exact)[0]
+            if present - promised < _LEAST_GAIN:
+                return weights
+            found = self.on_corpus(proposed)
+            if present - self.total(proposed, found)[0] >= (present - promised) / 4:
+                weights, exact = proposed, found
+            else:
+                damping *= 4
+
+    def _propose(
+        self, start: np.ndarray, exact: np.ndarray, damping: float
+    ) -> tuple[np.ndarray, float]:
+        """Weights near ``start``, where the corpus gave ``exact``, and the total they promise."""
+        error = exact - self.on_sample(start)
+
+        def surrogate(weights: np.ndarray) -> np.ndarray:
+            loss = self.on_sample(weights) + error
+            loss[0] += error[1:] @ (weights - start)
+            return self.total(weights, loss)
+
+        def gradient(weights: np.ndarray) -> np.ndarray:
+            return surrogate(weights)[1:] + damping * (weights - start)
+
+        proposed = descend(gradient, start, steps=100, rate=0.05)
+        return proposed, surrogate(proposed)[0]
+
+
 class Risk:
     """The non-negative risk of weights for standardised features, with the bias last.
 
@@ -190,7 +246,11 @@ class Risk:
             for rows in (good, sample)
         )
         self._decay = np.append(np.full(N_FEATURES, 2e-4 + 0.5 / len(good)), 0)
-        self.first_guess = descend(self._contrast, np.zeros(N_FEATURES + 1), steps=100, rate=0.05)
+
+        def gradient(weights: np.ndarray) -> np.ndarray:
+            return self._contrast(weights, _admitted(self._sample, weights))[1:]
+
+        self.first_guess = descend(gradient, np.zeros(N_FEATURES + 1), steps=100, rate=0.05)
 
     def model(self, weights: np.ndarray, prior: float = 0.5) -> QualityModel:
         """The same weights for features as they are stored."""
@@ -209,36 +269,20 @@ class Risk:
 
         return descend(gradient, self.first_guess, steps=300, rate=0.2)
 
-    def minimise(self, weights: np.ndarray, prior: float) -> np.ndarray:
-        """Take the steps that the whole corpus confirms, and shorter ones after any it does not."""
-        exact, damping = self._accepted_in_corpus(weights), 1e-3
-        while True:
-            proposed, promised = self._propose(weights, prior, exact, damping)
-            present = self._risk(weights, prior, exact)[0]
-            if present - promised < _LEAST_GAIN:
-                return weights
-            found = self._accepted_in_corpus(proposed)
-            if present - self._risk(proposed, prior, found)[0] >= (present - promised) / 4:
-                weights, exact = proposed, found
-            else:
-                damping *= 4
+    def tell_apart(self) -> np.ndarray:
+        """Weights that tell trusted text from that of the whole corpus, which needs no prior."""
+        on_sample = partial(_admitted, self._sample)
+        contrast = _Objective(on_sample, self._admitted_in_corpus, self._contrast)
+        return contrast.minimise(self.first_guess)
 
-    def _propose(
-        self, start: np.ndarray, prior: float, exact: np.ndarray, damping: float
-    ) -> tuple[np.ndarray, float]:
-        """Weights near ``start``, where the corpus gave ``exact``, and the risk they promise."""
-        error = exact - _accepted(self._sample, start)
+    def minimise(self, weights: np.ndarray, prior: float) -> np.ndarray:
+        """Lower the risk on the whole corpus, starting from ``weights``."""
 
-        def surrogate(weights: np.ndarray) -> np.ndarray:
-            accepted = _accepted(self._sample, weights) + error
-            accepted[0] += error[1:] @ (weights - start)
+        def total(weights: np.ndarray, accepted: np.ndarray) -> np.ndarray:
             return self._risk(weights, prior, accepted)
 
-        def gradient(weights: np.ndarray) -> np.ndarray:
-            return surrogate(weights)[1:] + damping * (weights - start)
-
-        proposed = descend(gradient, start, steps=100, rate=0.05)
-        return proposed, surrogate(proposed)[0]
+        on_sample = partial(_accepted, self._sample)
+        return _Objective(on_sample, self._accepted_in_corpus, total).minimise(weights)
 
     def _risk(self, weights: np.ndarray, prior: float, accepted: np.ndarray) -> np.ndarray:
         """The risk followed by its gradient, given the same for the unlabelled text's loss."""
@@ -248,18 +292,28 @@ class Risk:
         rest = np.append(prior + self._decay @ weights**2 / 2, self._decay * weights)
         return of_bad - of_good + rest
 
-    def _contrast(self, weights: np.ndarray) -> np.ndarray:
-        """The gradient for merely telling trusted from unlabelled text, which needs no prior."""
-        missed = self._good.T @ sigmoid(-self._good @ weights) / len(self._good)
-        admitted = self._sample.T @ sigmoid(self._sample @ weights) / len(self._sample)
-        return admitted - missed + 0.05 * (self._decay > 0) * weights
+    def _contrast(self, weights: np.ndarray, admitted: np.ndarray) -> np.ndarray:
+        """Like ``_risk``, for merely telling trusted from unlabelled text."""
+        missed = _admitted(-self._good, weights)
+        decay = 0.05 * (self._decay > 0)
+        return admitted + missed + np.append(decay @ weights**2 / 2, decay * weights)
 
     def _accepted_in_corpus(self, weights: np.ndarray) -> np.ndarray:
         """``_accepted`` for all rows of the corpus."""
-        scored = self._corpus.withColumn("chance", 1 / (1 + F.exp(-self.model(weights).margin)))
-        slope = F.col("chance") * (1 - F.col("chance"))
+        chance = F.col("chance")
+        return self._in_corpus(weights, chance, chance * (1 - chance))
+
+    def _admitted_in_corpus(self, weights: np.ndarray) -> np.ndarray:
+        """``_admitted`` for all rows of the corpus."""
+        row_loss = F.greatest("margin", F.lit(0.0)) + F.log1p(F.exp(-F.abs("margin")))
+        return self._in_corpus(weights, row_loss, F.col("chance"))
+
+    def _in_corpus(self, weights: np.ndarray, row_loss: Column, slope: Column) -> np.ndarray:
+        """The mean of a loss and its gradient, given its ``slope`` in the margin."""
+        scored = self._corpus.withColumn("margin", self.model(weights).margin)
+        scored = scored.withColumn("chance", 1 / (1 + F.exp(-F.col("margin"))))
         means = (F.avg(slope * column) for column in self._columns)
-        loss, by_bias, *by_feature = scored.agg(F.avg("chance"), F.avg(slope), *means).first()
+        loss, by_bias, *by_feature = scored.agg(F.avg(row_loss), F.avg(slope), *means).first()
         return np.r_[loss, (by_feature - by_bias * self._centre) / self._scale, by_bias]
 
 
