@@ -34,6 +34,13 @@ class PlanLog:
                         nodes += node["children"]
                         yield node["simpleString"]
 
+    def shuffled_bytes(self) -> int:
+        """What all tasks since this object was made have written to shuffles."""
+        self._events.waitUntilEmpty()
+        with self._path.open("rb") as log:
+            log.seek(self._start)
+            return sum(map(int, re.findall(rb'"Shuffle Bytes Written":(\d+)', log.read())))
+
     def unscalable_steps(self) -> list[str]:
         """Cross joins, row-at-a-time Python, and windows that take all rows through one task."""
         steps = list(self.steps())

@@ -45,18 +45,33 @@ def _pick(
 
 
 def checkpoint_with_keys(
-    batch: DataFrame, keys: Sequence[str], save: Save = checkpoint
-) -> tuple[DataFrame, DataFrame]:
+    batch: DataFrame, keys: Sequence[str], save: Save = checkpoint, only_small: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
     """Checkpoint a batch, and return it with its distinct keys for picking rows out of a table.
 
     The keys are measured on the way. Small ones are broadcast, so that a small batch costs a huge
-    table a scan but no shuffle; large ones take an ordinary join.
+    table a scan but no shuffle; large ones take an ordinary join, or are None with ``only_small``.
     """
-    key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_BROADCAST_ROW)
-    batch, size = checkpoint_measured(batch, key_bytes, save=save)
+    batch, size = checkpoint_measured(batch, _broadcast_bytes(keys), save=save)
     distinct = batch.select(*keys).distinct()
-    is_small = size <= max_broadcast_key_bytes(batch.sparkSession)
-    return batch, F.broadcast(distinct) if is_small else distinct
+    if size <= max_broadcast_key_bytes(batch.sparkSession):
+        return batch, F.broadcast(distinct)
+    return batch, None if only_small else distinct
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is, by its measured size, small enough to send to every executor."""
+    size = table.agg(_broadcast_bytes(table.columns)).first()[0] or 0
+    return size <= max_broadcast_key_bytes(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it fits."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def _broadcast_bytes(columns: Sequence[str]) -> Column:
+    return F.sum(F.octet_length(F.concat_ws("", *columns)) + _BYTES_PER_BROADCAST_ROW)
 
 
 def superseding(
@@ -87,6 +102,7 @@ def insert_first_wins(
     table: Table,
     order: Sequence[str],
     batch_keys: DataFrame | None = None,
+    save: Save = checkpoint,
 ) -> DataFrame:
     """The rows to add to an insert-only table: the first of each natural key that it lacks.
 
@@ -96,7 +112,7 @@ def insert_first_wins(
     keys = list(table.natural_key)
     held = stored if batch_keys is None else among(stored, batch_keys)
     unseen = first_per_key(batch, keys, order).join(held, keys, "left_anti")
-    return assign_surrogate_keys(unseen, stored, table.id, order)
+    return assign_surrogate_keys(unseen, stored, table.id, order, save)
 
 
 def upsert(
@@ -105,6 +121,7 @@ def upsert(
     table: Table,
     order: Sequence[str],
     largest_id: int | None = None,
+    save: Save = checkpoint,
 ) -> tuple[DataFrame, int]:
     """Merge ``batch``, which holds a natural key once, into stored rows, with one join.
 
@@ -116,12 +133,14 @@ def upsert(
     values = [name for name in table.columns if name not in (table.id, *keys)]
     offered = batch.select(*keys, F.struct(*values).alias("_new"), F.struct(*order).alias("_order"))
     joined = stored.join(offered, keys, "full").select(
-        table.id, *keys, F.coalesce("_new", F.struct(*values)).alias("_values"), "_order"
+        *keys, table.id, F.coalesce("_new", F.struct(*values)).alias("_values"), "_order"
     )
     is_new = F.isnull(table.id)
-    joined, n_new, largest_seen = checkpoint_measured(joined, F.count_if(is_new), F.max(table.id))
+    joined, n_new, largest_seen = checkpoint_measured(
+        joined, F.count_if(is_new), F.max(table.id), save=save
+    )
     largest_id = largest_seen if largest_id is None else largest_id
     if n_new:
-        new = number_rows(joined.where(is_new), [f"_order.{name}" for name in order], table.id)
+        new = number_rows(joined.where(is_new), [f"_order.{name}" for name in order], table.id, save)
         joined = joined.where(~is_new).union(new.withColumn(table.id, F.col(table.id) + largest_id))
     return joined.select(table.id, *keys, "_values.*"), largest_id + n_new

@@ -6,13 +6,15 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellstead.runtime import checkpoint_measured, concurrently
+from wellstead.runtime import Save, checkpoint, checkpoint_measured, concurrently
 
 # monotonically_increasing_id keeps a row's place in this many low bits and its partition above.
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, save: Save = checkpoint
+) -> DataFrame:
     """Add the column ``name``: 1 to n in ``order``, which must tell all rows apart.
 
     The rows are range-partitioned and sorted, and each partition counts on from the sizes of those
@@ -20,7 +22,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     otherwise get other rows than the ones that were counted.
     """
     placed = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
-    placed, last_place = checkpoint_measured(placed, F.max(name))
+    placed, last_place = checkpoint_measured(placed, F.max(name), save=save)
     if last_place >> _PLACE_BITS == 0:
         return placed.withColumn(name, F.col(name) + 1)
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
@@ -32,12 +34,16 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def assign_surrogate_keys(
-    new_rows: DataFrame, stored: DataFrame, id_column: str, order: Sequence[str]
+    new_rows: DataFrame,
+    stored: DataFrame,
+    id_column: str,
+    order: Sequence[str],
+    save: Save = checkpoint,
 ) -> DataFrame:
     """Give ``new_rows`` consecutive ids in ``order``, after the largest stored one or from 1."""
     numbered, largest = concurrently(
         stored.sparkSession,
-        lambda: number_rows(new_rows, order, id_column),
+        lambda: number_rows(new_rows, order, id_column, save),
         lambda: stored.agg(F.max(id_column)).first()[0],
     )
     return numbered.withColumn(id_column, F.col(id_column) + (largest or 0))

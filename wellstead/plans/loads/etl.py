@@ -6,13 +6,14 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellstead.operators.staging import Staging, staging
 from wellstead.plans.loads import processed
 from wellstead.plans.loads.fact import load_volumes, production_snapshot_rows
 from wellstead.plans.loads.landing import registry_records
 from wellstead.plans.loads.setup import commit_load, create_warehouse
 from wellstead.plans.loads.wells import load_registry, well_snapshot_rows
 from wellstead.plans.rates.volumes import accept_deliveries
-from wellstead.runtime import Save, concurrently, scratch_tables
+from wellstead.runtime import concurrently
 from wellstead.schema import DELIVERIES, REGISTRY, WAREHOUSE_TABLES
 from wellstead.sources.exports import export_parquet, processed_folder
 from wellstead.sources.inputs import read_parquet_input, spread, table_path
@@ -105,30 +106,39 @@ def run_etl(
     # Both are opened up front, so that a wrong path fails before either load starts.
     deliveries, raw = inputs.read_deliveries(spark), inputs.read_registry(spark)
 
-    def load_fact() -> DataFrame:
-        paired = accept_deliveries(deliveries, warehouse.root, inputs.areas, strict)
-        return load_volumes(warehouse, paired)
+    def load_fact(stage: Staging) -> DataFrame:
+        paired = accept_deliveries(deliveries, warehouse.root, inputs.areas, strict, stage)
+        return load_volumes(warehouse, paired, stage.save)
 
-    def load_wells(save: Save) -> DataFrame:
-        records = load_registry(warehouse, raw, save, inputs.missing_text, inputs.date_formats)
+    def load_wells(stage: Staging) -> tuple[DataFrame, DataFrame]:
+        records, resolved = load_registry(
+            warehouse, raw, stage, inputs.missing_text, inputs.date_formats
+        )
         if strict and (stray := records.where("state_id IS NULL").first()):
             raise ValueError(f"The warehouse has no state with the code {stray.state_code}.")
-        return records
+        return records, resolved
 
     folder = processed_dir or processed_folder(spark, warehouse.root)
-    with scratch_tables(spark) as save:
+    with staging(spark) as stage:
         if fact_gate is None:
-            delivered, records = concurrently(spark, load_fact, lambda: load_wells(save))
+            delivered, loaded = concurrently(
+                spark, lambda: load_fact(stage), lambda: load_wells(stage)
+            )
         else:
-            delivered = load_fact()
+            delivered = load_fact(stage)
             fact_gate(warehouse.fact)
-            records = load_wells(save)
+            loaded = load_wells(stage)
         commit_load(warehouse)
-        return EtlResult(warehouse, _export(warehouse, delivered, records, folder, make_geojson))
+        return EtlResult(warehouse, _export(warehouse, delivered, *loaded, folder, make_geojson))
 
 
 def _export(
-    warehouse: Warehouse, delivered: DataFrame, records: DataFrame, folder: str, make_geojson: bool
+    warehouse: Warehouse,
+    delivered: DataFrame,
+    records: DataFrame,
+    resolved: DataFrame,
+    folder: str,
+    make_geojson: bool,
 ) -> dict[str, DataFrame]:
     files = {}
 
@@ -138,7 +148,7 @@ def _export(
 
     def wells() -> None:
         name = processed.WELL_SNAPSHOT
-        files[name] = export_parquet(well_snapshot_rows(warehouse, records), f"{folder}/{name}")
+        files[name] = export_parquet(well_snapshot_rows(resolved), f"{folder}/{name}")
         if make_geojson:
             files[processed.WELL_MAP] = processed.export_well_map(files[name], folder)
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellstead.operators.merge import upsert
+from wellstead.operators.merge import broadcast_if_small, upsert
+from wellstead.operators.staging import staging
 from wellstead.plans.production.revisions import latest_revisions, unloadable_revisions
 from wellstead.plans.rates.volumes import latest_volumes
 from wellstead.plans.states import for_each_state, with_state_code
-from wellstead.runtime import checkpoint, concurrently
+from wellstead.runtime import Save, concurrently
 from wellstead.schema import FACT, PRODUCTS, VOLUMES
 from wellstead.sources.exports import set_aside
 from wellstead.sources.warehouse import Warehouse
@@ -72,17 +73,21 @@ def merge_into_fact(warehouse: Warehouse, batch: DataFrame) -> None:
     A fact that came as a plain table is laid out in partitions by its first load.
     """
     touched = largest_id = None
-    if warehouse.is_partitioned(FACT):
-        batch = checkpoint(batch)
-        touched, largest_id = warehouse.partitions_of(FACT, batch), warehouse.largest_id(FACT)
-    stored = warehouse.read(FACT, touched)
-    merged, largest_id = upsert(stored, batch, FACT, INSERT_ORDER, largest_id)
-    warehouse.replace(FACT, merged, touched, largest_id)
-
-
-def load_volumes(warehouse: Warehouse, paired: DataFrame) -> DataFrame:
+    with staging(warehouse.spark) as stage:
+        if warehouse.is_partitioned(FACT):
+            batch = stage.save(batch)
+            touched, largest_id = warehouse.partitions_of(FACT, batch), warehouse.largest_id(FACT)
+        stored = warehouse.read(FACT, touched)
+        if stored.inputFiles():
+            # A state has one row a month. Sent together, these compress far better than scattered.
+            stored, batch = (rows.repartition(*FACT.partitioned_by) for rows in (stored, batch))
+        merged, largest_id = upsert(stored, batch, FACT, INSERT_ORDER, largest_id, stage.save)
+        warehouse.replace(FACT, merged, touched, largest_id)
+
+
+def load_volumes(warehouse: Warehouse, paired: DataFrame, save: Save) -> DataFrame:
     """Upsert the volumes of accepted deliveries, and return the ones that were loaded."""
-    latest, states = checkpoint(latest_volumes(paired)), warehouse.states
+    latest, states = save(latest_volumes(paired)), broadcast_if_small(warehouse.states)
     delivered, _ = concurrently(
         warehouse.spark,
         lambda: delivered_volumes(latest, states, warehouse.root),

@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellstead.operators.staging import Blocks, staging
 from wellstead.plans.loads import audits, fact, processed, repair, reports, upkeep, wells
 from wellstead.plans.loads.etl import EtlInputs, run_etl
 from wellstead.plans.loads.setup import commit_load, create_warehouse
@@ -17,7 +18,7 @@ from wellstead.plans.rates import volumes
 from wellstead.plans.registry.cleaning import clean_records
 from wellstead.plans.states import for_each_state, with_state_id
 from wellstead.plans.wells.counts import COUNTY_VIEW, register_county_view
-from wellstead.runtime import checkpoint, concurrently, output_folder, scratch_tables
+from wellstead.runtime import checkpoint, concurrently, output_folder
 from wellstead.schema import (
     COUNTY,
     DELIVERIES,
@@ -121,8 +122,10 @@ def load_production_fact(
 ) -> DataFrame:
     """Upsert the rate files into the production fact; gives the whole fact."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)
-    paired = volumes.accept_deliveries(read_input(spark, data_dir, DELIVERIES), warehouse.root)
-    fact.load_volumes(warehouse, paired)
+    deliveries = read_input(spark, data_dir, DELIVERIES)
+    with staging(spark) as stage:
+        paired = volumes.accept_deliveries(deliveries, warehouse.root, stage=stage)
+        fact.load_volumes(warehouse, paired, stage.save)
     commit_load(warehouse)
     return warehouse.fact
 
@@ -181,8 +184,8 @@ def extend_county_dimension(
 def load_wells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert the registry's new wells and extend their dimensions; gives the whole well table."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)
-    with scratch_tables(spark) as save:
-        wells.load_registry(warehouse, read_registry(spark, data_dir), save)
+    with staging(spark) as stage:
+        wells.load_registry(warehouse, read_registry(spark, data_dir), stage)
     commit_load(warehouse)
     return warehouse.wells
 
@@ -196,11 +199,14 @@ def well_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
 def wells_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend the dimensions and write ``wells.parquet``: the cleaned records with their ids."""
     warehouse = writable_warehouse(spark, data_dir, out_dir)
-    records = checkpoint(_records(data_dir, warehouse))
-    wells.extend_dimensions(warehouse, records)
-    commit_load(warehouse)
     path = f"{processed_folder(spark, warehouse.root)}/{processed.WELL_SNAPSHOT}"
-    return export_parquet(wells.well_snapshot_rows(warehouse, records), path)
+    with staging(spark) as stage:
+        blocks = Blocks(stage, read_registry(spark, data_dir))
+        records = blocks.save(_records(data_dir, warehouse))
+        wells.extend_dimensions(warehouse, records)
+        commit_load(warehouse)
+        resolved = wells.resolve_foreign_keys(warehouse, records, blocks)
+        return export_parquet(wells.well_snapshot_rows(resolved), path)
 
 
 def export_wells_geojson(

@@ -3,20 +3,27 @@
 All four tables are insert-only, so a load writes its new rows and never rewrites stored ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from wellstead.functions.geo import breaks_coordinate_range
 from wellstead.functions.text import is_filled
-from wellstead.operators.joins import lookup
-from wellstead.operators.merge import checkpoint_with_keys, first_per_key, insert_first_wins
+from wellstead.operators.merge import (
+    broadcast_if_small,
+    checkpoint_with_keys,
+    first_per_key,
+    fits_broadcast,
+    insert_first_wins,
+)
+from wellstead.operators.staging import Blocks, Staging, attach, block_of
 from wellstead.plans.registry.audits import unknown_states
-from wellstead.plans.registry.cleaning import CLEANED_COLUMNS, clean_records
+from wellstead.plans.registry.cleaning import CLEANED_COLUMNS, CLEANED_NAMES, clean_records
 from wellstead.plans.states import with_state_id
-from wellstead.runtime import Save, concurrently
+from wellstead.runtime import concurrently
 from wellstead.schema import REGISTRY_CELLS, STATUS, WELL, WELL_DIMENSIONS, Table
 from wellstead.sources.exports import set_aside
 from wellstead.sources.warehouse import Warehouse
@@ -53,33 +60,50 @@ def extend_dimensions(warehouse: Warehouse, records: DataFrame) -> None:
     concurrently(warehouse.spark, *steps)
 
 
-def resolve_foreign_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Add the operator, status and county ids. A name without a member gives null."""
-    for dimension in WELL_DIMENSIONS:
+def resolve_foreign_keys(
+    warehouse: Warehouse, records: DataFrame, blocks: Blocks | None = None
+) -> DataFrame:
+    """Add the operator, status and county ids. A name without a member gives null.
+
+    Given the ``blocks`` that saved them, the records are not shuffled for any dimension.
+    """
+
+    def members_of(dimension: Table) -> DataFrame:
         members = warehouse.read(dimension).where(is_filled(dimension.natural_key[-1]))
         if dimension is STATUS:
             # Older warehouses hold a description several times; the newest row is the one in use.
             members = members.groupBy(*STATUS.natural_key).agg(F.max(STATUS.id).alias(STATUS.id))
-        records = lookup(records, members, dimension.natural_key)
+        if blocks is None or not block_of(records):
+            return members
+        if fits_broadcast(members):
+            return F.broadcast(members)
+        return blocks.fetch(records, members, dimension.natural_key)
+
+    steps = (partial(members_of, dimension) for dimension in WELL_DIMENSIONS)
+    for dimension, members in zip(WELL_DIMENSIONS, concurrently(warehouse.spark, *steps)):
+        records = attach(records, members, dimension.natural_key)
     return records
 
 
-def well_snapshot_rows(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def well_snapshot_rows(resolved: DataFrame) -> DataFrame:
     """The processed snapshot: every record with a known state and a well number, with its ids."""
-    identified = records.where(F.isnotnull("state_id") & is_filled("source_well_id"))
+    identified = resolved.where(F.isnotnull("state_id") & is_filled("source_well_id"))
     ids = ["state_id", *(dimension.id for dimension in WELL_DIMENSIONS)]
-    return resolve_foreign_keys(warehouse, identified).select(*CLEANED_COLUMNS, *ids)
+    return identified.select(*CLEANED_COLUMNS, *ids)
+
+
+def _as_kept(inserted: DataFrame) -> DataFrame:
+    return inserted.withColumnRenamed("record_id", "kept_record_id")
 
 
-def rejected_records(records: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Every record that is not among the ``inserted``, with its ``reason`` and ``raw`` cells."""
-    kept = inserted.select("source_well_id", F.col("record_id").alias("kept_record_id"))
+def rejected_records(records: DataFrame, kept: DataFrame) -> DataFrame:
+    """Every record but the one ``kept`` for each new well, with ``reason`` and ``raw`` cells."""
     reason = (
         ineligibility()
         .when(F.isnull("kept_record_id"), "already_stored")
         .when(F.col("kept_record_id") != F.col("record_id"), "repeated_key")
     )
-    explained = lookup(records, kept, "source_well_id").withColumn("reason", reason)
+    explained = attach(records, kept, WELL.natural_key).withColumn("reason", reason)
     return explained.where("reason IS NOT NULL").selectExpr(
         "record_id",
         "source_well_id",
@@ -101,41 +125,82 @@ def _with_raw_cells(
     return with_state_id(cleaned, states)
 
 
+def _drop_unchanged_cells(records: DataFrame) -> DataFrame:
+    """Keep in ``raw`` only the cells that their cleaned value does not spell, each in an array."""
+
+    def if_changed(cell: str) -> Column:
+        raw, spelt = F.col("raw")[cell], F.col(CLEANED_NAMES[cell]).cast("string")
+        return F.when(~raw.eqNullSafe(spelt), F.array(raw))
+
+    return _map_cells(records, StringType(), if_changed)
+
+
+def _restore_cells(records: DataFrame) -> DataFrame:
+    """Undo ``_drop_unchanged_cells``."""
+
+    def restored(cell: str) -> Column:
+        spelt = F.col(CLEANED_NAMES[cell]).cast("string")
+        return F.coalesce(F.col("raw")[cell], F.array(spelt))[0]
+
+    return _map_cells(records, ArrayType(StringType()), restored)
+
+
+def _map_cells(records: DataFrame, kind: DataType, change: Callable[[str], Column]) -> DataFrame:
+    cells = (
+        (change(cell.name) if cell.dataType == kind else F.col("raw")[cell.name]).alias(cell.name)
+        for cell in records.schema["raw"].dataType
+    )
+    return records.withColumn("raw", F.struct(*cells))
+
+
 def would_be_rejected(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """The records that a load would not insert, all with their raw cells. Nothing is loaded."""
     records = _with_raw_cells(raw, warehouse.states)
     eligible = records.where(ineligibility().isNull()).select(*WELL.natural_key, *SOURCE_ORDER)
     firsts = first_per_key(eligible, WELL.natural_key, SOURCE_ORDER)
-    return rejected_records(records, firsts.join(warehouse.wells, "source_well_id", "left_anti"))
+    inserted = firsts.join(warehouse.wells, "source_well_id", "left_anti")
+    return rejected_records(records, _as_kept(inserted))
 
 
 def load_registry(
     warehouse: Warehouse,
     raw: DataFrame,
-    save: Save,
+    stage: Staging,
     missing_text: str | None = None,
     date_formats: Sequence[str] = (),
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Extend the dimensions, insert the new wells and set the other records aside.
 
     A well number that is not stored gets the first of its records that passes the checks. All other
-    records are set aside with their raw cells. The registry is read once: ``save`` keeps the
-    cleaned records with their state ids, and they are returned.
+    records are set aside with their raw cells. The registry is cleaned once, and ``stage`` keeps
+    the records. They are returned twice: with only their state ids, and with all four ids.
     """
-    records = _with_raw_cells(raw, warehouse.states, missing_text, date_formats)
-    records, numbers = checkpoint_with_keys(records, WELL.natural_key, save)
-    # Winners are picked and numbered on narrow rows; only then are their other columns fetched.
-    eligible = records.where(ineligibility().isNull()).select(*WELL.natural_key, *SOURCE_ORDER)
-    new_wells, *_ = concurrently(
-        warehouse.spark,
-        lambda: insert_first_wins(warehouse.wells, eligible, WELL, SOURCE_ORDER, numbers),
-        lambda: extend_dimensions(warehouse, records),
-        lambda: report_unknown_states(warehouse, records),
+    key = WELL.natural_key
+    blocks, states = concurrently(
+        warehouse.spark, lambda: Blocks(stage, raw), lambda: broadcast_if_small(warehouse.states)
+    )
+    records = _drop_unchanged_cells(_with_raw_cells(raw, states, missing_text, date_formats))
+    records, numbers = checkpoint_with_keys(records, key, blocks.save, only_small=True)
+
+    def pick_winners() -> DataFrame:
+        # Winners are picked and numbered on narrow rows, and then brought to their records.
+        eligible = records.where(ineligibility().isNull())
+        narrow = eligible.select(*key, *SOURCE_ORDER)
+        new = insert_first_wins(warehouse.wells, narrow, WELL, SOURCE_ORDER, numbers, stage.save)
+        return blocks.fetch(eligible, _as_kept(new), key)
+
+    def resolve() -> DataFrame:
+        extend_dimensions(warehouse, records)
+        return resolve_foreign_keys(warehouse, records.drop("raw"), blocks)
+
+    kept, resolved, _ = concurrently(
+        warehouse.spark, pick_winners, resolve, lambda: report_unknown_states(warehouse, records)
     )
-    described = records.join(new_wells.drop(*WELL.natural_key), SOURCE_ORDER)
+    new_wells = attach(resolved, kept, key).where("record_id = kept_record_id")
+    rejected = rejected_records(_restore_cells(records), kept)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.append(WELL, resolve_foreign_keys(warehouse, described)),
-        lambda: set_aside(rejected_records(records, new_wells), warehouse.root, "rejected_records"),
+        lambda: warehouse.append(WELL, new_wells),
+        lambda: set_aside(rejected, warehouse.root, "rejected_records"),
     )
-    return records.drop("raw")
+    return records.drop("raw"), resolved

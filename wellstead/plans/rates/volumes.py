@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wellstead.functions.numbers import rate_to_volume
 from wellstead.operators.merge import last_per_key
+from wellstead.operators.staging import BLOCK, Blocks, Staging, block_of
 from wellstead.plans.rates.sheets import NO_FAULT, REPEATED_KEY, read_rates
 from wellstead.runtime import checkpoint
 from wellstead.schema import PRODUCTS
@@ -20,6 +21,9 @@ DELIVERY_ORDER = ["received_at", "delivery_id"]
 # A file with a repeated key still converts; it only cannot be paired one to one.
 _CONVERTIBLE = (NO_FAULT, REPEATED_KEY)
 
+# A modest guess at the areas times months of a delivery. It only sizes the blocks.
+_CELLS_PER_DELIVERY = 32
+
 
 def _spread(deliveries: DataFrame) -> DataFrame:
     """One Parquet row group of files is minutes of parsing, so one split per core is too few."""
@@ -123,7 +127,9 @@ def paired_volumes(parsed: DataFrame) -> DataFrame:
         rate_to_volume(F.get(product, f"{product}_line"), "period_month").alias(volume)
         for product, volume in PRODUCTS.items()
     )
-    return cells.select("delivery_id", "received_at", "period_month", "state_name", *volumes)
+    return cells.select(
+        "delivery_id", "received_at", "period_month", "state_name", *volumes, *block_of(parsed)
+    )
 
 
 def accept_deliveries(
@@ -131,12 +137,15 @@ def accept_deliveries(
     out_dir: str,
     include: Collection[str] = (),
     strict: bool = False,
+    stage: Staging | None = None,
 ) -> DataFrame:
     """The paired volumes of the sound deliveries; the others are set aside under ``out_dir``.
 
     With ``strict``, a refused delivery raises ``ValueError`` instead of only being reported.
+    With ``stage``, the parsed files are kept there, and the result lasts only as long as it does.
     """
-    parsed = checkpoint(parse_deliveries(deliveries, include))
+    save = Blocks(stage, _spread(deliveries), _CELLS_PER_DELIVERY).save if stage else checkpoint
+    parsed = save(parse_deliveries(deliveries, include))
     refused = set_aside(refused_deliveries(parsed), out_dir, "refused_deliveries")
     if strict and (example := refused.first()):
         raise ValueError(f"A delivery of rate files is faulty: {example.asDict()}")
@@ -146,4 +155,10 @@ def accept_deliveries(
 def latest_volumes(paired: DataFrame) -> DataFrame:
     """Each area and month as its last delivery has it; ``first_seen`` orders its first delivery."""
     first_seen = F.min(F.struct(*DELIVERY_ORDER)).alias("first_seen")
-    return last_per_key(paired, AREA_MONTH, DELIVERY_ORDER, first_seen)
+    latest = last_per_key(paired, [*block_of(paired), *AREA_MONTH], DELIVERY_ORDER, first_seen)
+    if not block_of(paired):
+        return latest
+    # A block has left each area one row a month. Sent together, these compress to a fraction.
+    by_area = latest.drop(BLOCK).repartition("state_name")
+    latest = last_per_key(by_area, AREA_MONTH, DELIVERY_ORDER, F.min("first_seen").alias("_first"))
+    return latest.drop("first_seen").withColumnRenamed("_first", "first_seen")

@@ -23,6 +23,7 @@ TEXT_CELLS = {
 }
 NUMBER_CELLS = {"surface_latitude": "latitude", "surface_longitude": "longitude"}
 DATE_CELLS = {"date_spudded": "spud_date", "dt_mod": "last_updated"}
+CLEANED_NAMES = {"state_code": "state_code"} | TEXT_CELLS | NUMBER_CELLS | DATE_CELLS
 
 # What a cleaned record says about its well, apart from the well's number.
 DESCRIPTION = [

@@ -18,6 +18,9 @@ PARTITIONS_SETTING = "spark.wellstead.tablePartitions"
 PARTITION_BYTES_SETTING = "spark.wellstead.partitionBytes"
 BROADCAST_KEYS_SETTING = "spark.wellstead.maxBroadcastKeyBytes"
 
+# For all that a load writes: about a third smaller than with Spark's default.
+PARQUET_CODEC = "zstd"
+
 # A way to compute rows once and read them back from the shared folder.
 Save = Callable[[DataFrame], DataFrame]
 
@@ -92,7 +95,7 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     A plain checkpoint keeps the planner's estimate. In a loop with a self-join that estimate is
     squared in every pass, until planning stalls on numbers with millions of digits.
     """
-    return _write_and_reread(rows, output_folder(rows.sparkSession))
+    return write_and_reread(rows, output_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -101,16 +104,24 @@ def scratch_tables(spark: SparkSession) -> Iterator[Save]:
 
     They go to a folder that is made for the block, and that folder is removed with it.
     """
+    with scratch_folder(spark) as folder:
+        yield lambda rows: write_and_reread(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared one, which is removed when the block ends."""
     own_folder = output_folder(spark)
     try:
-        yield lambda rows: _write_and_reread(rows, f"{own_folder}/{uuid.uuid4().hex}")
+        yield own_folder
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def write_and_reread(rows: DataFrame, folder: str, codec: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, and return them as read from there."""
+    rows.write.parquet(folder, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
