@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql, write_table
@@ -125,6 +126,11 @@ def test_the_processed_files_are_plain_csv_and_geojson(first, first_folder):
     assert {len(feature["properties"]) for feature in features.values()} == {15}
 
 
+def test_tables_snapshots_and_rejects_are_tightly_compressed(first, first_folder):
+    footers = [pq.read_metadata(file) for file in first_folder.rglob("part-*.parquet")]
+    assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+
+
 @pytest.mark.parametrize(
     ("job", "options", "expected"),
     [

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellstead.runtime import output_folder
+from wellstead.runtime import PARQUET_CODEC, output_folder
 from wellstead.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def export_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet snapshot in the place of any earlier one, and return it as read back."""
     spark = rows.sparkSession
     with replacing(spark, path) as folder:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 

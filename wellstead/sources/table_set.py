@@ -20,7 +20,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstead.runtime import checkpoint, table_partitions
+from wellstead.runtime import PARQUET_CODEC, checkpoint, table_partitions
 from wellstead.schema import Table
 from wellstead.sources.files import Files
 
@@ -263,12 +263,12 @@ class TableSet:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             dealt = rows.select("*", _partition(table, n_partitions)).hint("rebalance", "partition")
             ordered = dealt.sortWithinPartitions("partition", *table.natural_key)
-            ordered.write.partitionBy("partition").parquet(path)
+            ordered.write.partitionBy("partition").parquet(path, compression=PARQUET_CODEC)
             names = (name.partition("=") for name in self._files.names_in(path))
             written = tuple(sorted(int(number) for _, _, number in names if number))
             parts = (*staying, Part(folder, written)) if written else tuple(staying)
         else:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=PARQUET_CODEC)
         self.layouts[table.name] = Layout(table, parts, n_partitions, largest_id)
 
 
