@@ -1,6 +1,7 @@
 """The jobs and the pipeline with their production settings, on sample tables and on odd ones."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 from random import Random
@@ -54,11 +55,27 @@ def test_near_duplicates_match_their_sql(spark, sample_dir):
     assert_same_rows(rows_of(jobs.near_duplicates(spark, sample_dir)), expected)
 
 
+def bytes_in_repeated_runs(texts: list[str | None], length: int) -> list[int]:
+    """Per text, the bytes that lie in a run of ``length`` words which occurs twice."""
+    runs = []
+    for text in texts:
+        words = list(re.finditer(rb"\S+", (text or "").encode()))
+        windows = (words[at : at + length] for at in range(len(words) - length + 1))
+        runs.append([(b" ".join(w[0] for w in run), run[0], run[-1]) for run in windows])
+    counts = Counter(run for own in runs for run, _, _ in own)
+    return [
+        len({at for run, a, b in own if counts[run] > 1 for at in range(a.start(), b.end())})
+        for own in runs
+    ]
+
+
 def test_the_report_on_repeats_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = list(column_by_id(folder, "documents", "text").items())
+    in_runs = dict(zip(dict(texts), bytes_in_repeated_runs([text for _, text in texts], 51)))
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (in_runs[doc_id], bool(spans or in_runs[doc_id]))
         for doc_id, size, spans, kept in by_brute_force(texts, 400)
     ]
     assert_same_rows(rows_of(jobs.repeated_passage_report(spark, folder)), expected)
@@ -112,6 +129,16 @@ def test_repeats_of_over_fifty_words_are_cut_however_short_the_words(spark, fold
     assert sorted(found) == [(n, text, len(text)) for n, text in expected]
 
 
+def test_the_report_shows_repeats_of_over_fifty_words_that_are_too_short_to_cut(spark, folder):
+    # Made-up passages: 51 words in 101 bytes, and 50 words.
+    over, fifty = " ".join(ascii_letters[:51]), " ".join(f"f{n}" for n in range(50))
+    texts = [f"one {over} two", f"six {over} ten", f"one {fifty} two", f"six {fifty} ten", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{folder}/documents.parquet")
+    report = jobs.repeated_passage_report(spark, folder).orderBy("doc_id")
+    found = report.select("n_removed", "n_word_repeat_bytes", "has_repeated_passage")
+    assert rows_of(found) == [(0, 101, True)] * 2 + [(0, 0, False)] * 3
+
+
 def test_texts_larger_than_an_arrow_batch_stay_whole(spark, folder):
     huge = " ".join(f"word{number}" for number in range(250_000))
     rows = [(1, huge), (2, f"{huge} {QUESTION}"), (3, "a short one")]

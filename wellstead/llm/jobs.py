@@ -17,7 +17,7 @@ from wellstead.llm.language_codes import train_languages
 from wellstead.llm.mixing import Level, mix
 from wellstead.llm.pu_quality import train_quality
 from wellstead.llm.quality_rules import judge_quality
-from wellstead.llm.repeated_passages import cut_repeated_passages
+from wellstead.llm.repeated_passages import MIN_PASSAGE_WORDS, cut_repeated_passages
 from wellstead.llm.token_attribution import attribute_tokens
 from wellstead.llm.toxicity import train_toxicity
 
@@ -112,13 +112,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is repeated elsewhere, and a digest of what is left."""
-    return cut_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
+    """How much of each document is repeated elsewhere, and a digest of what is left.
+
+    A repeat of over 50 words can have too few bytes to be cut. ``n_word_repeat_bytes`` measures all
+    repeats of that many words, and ``has_repeated_passage`` tells of a repeat of either kind.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return cut_repeated_passages(docs, report_words=MIN_PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - octet_length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(word_spans, 0L, (n, span) -> n + span.stop - span.start) AS n_word_repeat_bytes",
+        "size(spans) + size(word_spans) > 0 AS has_repeated_passage",
     )
 
 

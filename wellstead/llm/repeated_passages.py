@@ -40,7 +40,10 @@ _STRIDE_DIVISOR = 12
 
 
 def cut_repeated_passages(
-    docs: DataFrame, length: int = MIN_PASSAGE_BYTES, shard_copies: int = 256
+    docs: DataFrame,
+    length: int = MIN_PASSAGE_BYTES,
+    shard_copies: int = 256,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
@@ -49,16 +52,24 @@ def cut_repeated_passages(
     first included, whether they lie in one document or several, and they may overlap. A null text
     counts as empty, repeated rows are copies of each other, and a null id is an id like any other.
     ``shard_copies`` is how many occurrences of a passage one shard takes; it affects no result.
+
+    With ``report_words``, ``word_spans`` also locates every run of so many whole words that occurs
+    twice, however few bytes it has. That changes neither ``spans`` nor ``kept``.
     """
     texts = texts_of(docs)
-    spans = repeated_spans(texts, length, shard_copies)
-    marked = spans.onto(texts.select("*", row_key()), "left")
+    marked, reported = texts.select("*", row_key()), []
+    if report_words is not None:
+        runs = _spans_of(texts, [WordWindows(report_words)], shard_copies)
+        marked = runs.onto(marked, "left").withColumnRenamed("spans", "word_spans")
+        reported = [F.coalesce("word_spans", F.array()).alias("word_spans")]
+    marked = repeated_spans(texts, length, shard_copies).onto(marked, "left")
     whole = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return marked.select(
         "doc_id",
         F.octet_length(whole).cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce(_remainder(whole, lambda piece: piece), whole).alias("kept"),
+        *reported,
     )
 
 
@@ -90,6 +101,10 @@ def repeated_spans(
 ) -> Decisions:
     """The ``spans`` to remove for each ``row_key`` that has any."""
     kinds = [ByteWindows(length)] if words is None else [ByteWindows(length), WordWindows(words)]
+    return _spans_of(texts, kinds, shard_copies)
+
+
+def _spans_of(texts: DataFrame, kinds: list[Windows], shard_copies: int) -> Decisions:
     if min(windows.length for windows in kinds) < 1 or shard_copies < 4:
         raise ValueError("length and words must be at least 1 and shard_copies at least 4.")
     with scratch_tables(texts.sparkSession) as save:
