@@ -18,7 +18,7 @@ PARTITIONS_SETTING = "spark.wellstead.tablePartitions"
 PARTITION_BYTES_SETTING = "spark.wellstead.partitionBytes"
 BROADCAST_KEYS_SETTING = "spark.wellstead.maxBroadcastKeyBytes"
 
-# For all that a load writes: about a third smaller than with Spark's default.
+# For exports and a load's scratch tables: about a third smaller than with Spark's default.
 PARQUET_CODEC = "zstd"
 
 # A way to compute rows once and read them back from the shared folder.
